@@ -1,0 +1,43 @@
+"""Grouping steps shared by the other operators.
+
+All of them aggregate within each partition before the shuffle, so a key that holds a third of the
+rows costs no more than any other.
+"""
+
+from collections.abc import Sequence
+from math import ceil
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def aggregate(rows: DataFrame, by: Sequence[str], *aggregates: str) -> DataFrame:
+    """``groupBy(...).agg(...)`` for expression text, as ``selectExpr`` is for ``select``."""
+    return rows.groupBy(*map(F.expr, by)).agg(*map(F.expr, aggregates))
+
+
+def _extreme_per(
+    extreme: str, rows: DataFrame, keys: Sequence[str], order: Sequence[str], extras: Sequence[str]
+) -> DataFrame:
+    values = ", ".join(name for name in rows.columns if name not in keys)
+    pick = f"{extreme}(struct({values}), struct({', '.join(order)})) AS picked"
+    return aggregate(rows, keys, pick, *extras).selectExpr("* EXCEPT (picked)", "picked.*")
+
+
+def last_per(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *extras: str) -> DataFrame:
+    """For each key the whole row that comes last in ``order``, and any ``extras`` aggregates."""
+    return _extreme_per("max_by", rows, keys, order, extras)
+
+
+def first_per(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """For each key the whole row that comes first in ``order``."""
+    return _extreme_per("min_by", rows, keys, order, ())
+
+
+def partitions_for(spark: SparkSession, amount: int, least: int, most: int) -> int:
+    """How many partitions to use where Spark cannot adapt their number by itself.
+
+    Each gets no more than ``most`` of ``amount``, and all cores are used if each gets ``least``.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    return max(1, min(cores, amount // least), ceil(amount / most))

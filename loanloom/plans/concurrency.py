@@ -1,0 +1,17 @@
+"""Running independent Spark actions side by side, so that small writes do not leave a cluster idle."""
+
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+MAX_THREADS = 8
+
+
+def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """The results of ``actions`` in order. All have ended before the first failure is raised."""
+    with ThreadPoolExecutor(MAX_THREADS) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in started]

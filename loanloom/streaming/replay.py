@@ -1,0 +1,51 @@
+"""Feeding a stream job from a landing folder, and backfilling one from a stored table."""
+
+from collections.abc import Callable
+from dataclasses import replace
+
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
+
+from loanloom.operators.grouping import partitions_for
+from loanloom.sources.folders import Folder
+from loanloom.sources.scratch import new_folder
+from loanloom.streaming.sinks import StreamJob
+
+WAVES = 3
+
+# Bytes of landed Parquet per state partition: the fewest that are worth one, and the most.
+STATE_PARTITION_BYTES = (2**18, 2**26)
+
+
+def read_landing(landing: Folder, schema: StructType | str) -> DataFrame:
+    """The Parquet files that appear in any folder directly below ``landing``, as a stream."""
+    return landing.spark.readStream.schema(schema).parquet((landing / "*").path)
+
+
+def replay(
+    rows: DataFrame,
+    define: Callable[[DataFrame, Folder], StreamJob],
+    folder: Folder,
+    waves: int = WAVES,
+) -> DataFrame:
+    """Run all ``rows`` through the job that ``define`` makes in ``folder``, and return its table.
+
+    The rows are dealt at random into ``waves``, which land one after the other. The job stops after
+    each and resumes from its checkpoint for the next, as it would on a schedule. Afterwards it can
+    carry on with new files in the same ``landing`` folder.
+    """
+    spark = rows.sparkSession
+    waiting, landing = new_folder(spark, "waves"), folder / "landing"
+    dealt = rows.selectExpr("*", f"int(rand(0) * {waves}) AS _wave")
+    dealt.write.partitionBy("_wave").parquet(waiting.path)
+    landing.create()
+
+    job = define(read_landing(landing, rows.schema), folder)
+    partitions = partitions_for(spark, waiting.size(), *STATE_PARTITION_BYTES)
+    job = replace(job, settings={"spark.sql.shuffle.partitions": str(partitions), **job.settings})
+    for number in range(waves):
+        wave = waiting / f"_wave={number}"
+        if wave.exists():
+            wave.move_to(landing / f"wave-{number}")
+            job.catch_up()
+    return job.read()
