@@ -1,4 +1,4 @@
-"""Running independent Spark actions side by side, so that small writes do not leave a cluster idle."""
+"""Running independent Spark actions side by side, so that small ones leave no cluster idle."""
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor

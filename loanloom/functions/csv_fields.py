@@ -4,48 +4,33 @@
 These expressions refuse such records instead.
 """
 
-from loanloom.functions.parsing import PLAIN_DECIMAL
-from loanloom.functions.text import first_match, literal, matches
+from loanloom.functions.text import first_match, literal
 
 # A bare field, or quoted stretches back to back, which is how a doubled quote reads.
 FIELD = r'(?:[^",\r\n]*|(?:"[^"]*")++)'
 
+# What stands between a field's enclosing quotes.
+QUOTED_TEXT = r'[^"]*(?:""[^"]*)*+'
+
 
 def leading_fields(record: str, width: int, count: int) -> str:
-    """An array starting with the first ``count`` fields, still quoted as written.
+    """An array that starts with the first ``count`` fields, unquoted, and null if empty.
 
     The array is empty unless the record has exactly ``width`` well-formed fields. Records without
-    quotes or line breaks, which are most, never reach the regular expression.
+    quotes or line breaks, which are most, never reach a regular expression.
     """
     shape = literal(rf"^((?:{FIELD},){{{count}}}+)(?:{FIELD},){{{width - count}}}+\z")
     head = f"regexp_extract(concat({record}, ','), {shape}, 1)"
+    content = literal(rf'"?+((?<="){QUOTED_TEXT}|[^,]*)"?+,')
     special = " OR ".join(f"contains({record}, {literal(mark)})" for mark in '"\n\r')
     all_but_last = f"octet_length(substring_index({record}, ',', {width - 1}))"
     last = f"octet_length(substring_index({record}, ',', -1))"
-    return first_match(
+    has_width = f"{all_but_last} + 1 + {last} = octet_length({record})"
+    written = first_match(
         [
-            (special, f"regexp_extract_all({head}, {literal(f'({FIELD}),')}, 1)"),
-            (
-                f"{all_but_last} + 1 + {last} = octet_length({record})",
-                f"split({record}, ',', {count + 1})",
-            ),
+            (special, f"regexp_extract_all({head}, {content}, 1)"),
+            (has_width, f"split({record}, ',', {count + 1})"),
         ],
         "array()",
     )
-
-
-def field_text(field: str) -> str:
-    """A field's content without its quoting; null if there is none."""
-    inner = f"substr({field}, 2, length({field}) - 2)"
-    return first_match(
-        [
-            (f"""{field} IN ('', '""')""", "NULL"),
-            (f"""startswith({field}, '"')""", f"""replace({inner}, '""', '"')"""),
-        ],
-        field,
-    )
-
-
-def is_number_or_empty(field: str) -> str:
-    """Whether a field, quoted or not, holds a plain decimal or nothing."""
-    return matches(field, f'(?:{PLAIN_DECIMAL})?|"(?:{PLAIN_DECIMAL})?"')
+    return f"""transform({written}, field -> if(field = '', NULL, replace(field, '""', '"')))"""

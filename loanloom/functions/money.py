@@ -4,6 +4,8 @@ Amounts are stored as dollars and added up as whole cents. Integer sums do not d
 in which partitions finish, cost a fraction of decimal sums, and hold 92 quadrillion dollars.
 """
 
+from collections.abc import Iterable
+
 
 def cents(amount: str) -> str:
     """An amount in hundredths: cents of dollars, or basis points of a rate in percent."""
@@ -15,6 +17,15 @@ def dollars(amount_in_cents: str) -> str:
     return f"(({amount_in_cents}) / 100D)"
 
 
+def balance(received: Iterable[str], paid: str) -> str:
+    """The ``received`` amounts of one row less the ``paid`` one, exact to the cent.
+
+    The cents stay in doubles, so that not even an absurd amount can stop a load.
+    """
+    total = " + ".join(f"rint({amount} * 100)" for amount in received)
+    return dollars(f"0D + {total} - rint({paid} * 100)")
+
+
 def rounded_ratio(numerator: str, denominator: str, places: int, times: int = 1) -> str:
     """``times * numerator / denominator`` of two integers, rounded half away from zero.
 

@@ -2,12 +2,12 @@
 
 from collections.abc import Iterable
 
-from loanloom.functions.money import cents, dollars
+from loanloom.functions.money import balance
 from loanloom.functions.text import literal
 from loanloom.rules import STANDARD_RULES, Rules
 
-UNPAID_PRINCIPAL_CENTS = f"({cents('funded_amnt')} - {cents('total_rec_prncp')})"
-EARNED_CENTS = " + ".join(map(cents, ("total_rec_int", "total_rec_late_fee", "recoveries")))
+RECEIPTS = ("total_rec_prncp", "total_rec_int", "total_rec_late_fee", "recoveries")
+UNPAID_PRINCIPAL = balance(["funded_amnt"], "total_rec_prncp")
 
 
 def _status_test(status: str, phrases: Iterable[str], exact: Iterable[str]) -> str:
@@ -28,10 +28,10 @@ def closed(status: str, rules: Rules = STANDARD_RULES) -> str:
 
 
 def net_profit(is_closed: str) -> str:
-    """Interest, fees and recoveries less unpaid principal; null while open or if one is missing."""
-    return f"if({is_closed}, {dollars(f'{EARNED_CENTS} - {UNPAID_PRINCIPAL_CENTS}')}, NULL)"
+    """All that a closed loan paid back less its funding; null if it is open or lacks an amount."""
+    return f"if({is_closed}, {balance(RECEIPTS, 'funded_amnt')}, NULL)"
 
 
 def gross_loss(is_default: str) -> str:
     """Unpaid principal of a defaulted loan, before recoveries; null for any other loan."""
-    return f"if({is_default}, {dollars(UNPAID_PRINCIPAL_CENTS)}, NULL)"
+    return f"if({is_default}, {UNPAID_PRINCIPAL}, NULL)"

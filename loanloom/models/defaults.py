@@ -4,18 +4,15 @@ A model is a standard ``PipelineModel`` from typed loans to a probability, so it
 and applied to streams like any other.
 """
 
-from collections.abc import Sequence
-
-from pyspark.ml import Estimator, PipelineModel
+from pyspark.ml import Estimator, Model, PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 
-from loanloom.models.features import BASIC, BROAD, Features, learn_encoding
-from loanloom.operators.grouping import partitions_for
-from loanloom.plans.concurrency import together
+from loanloom.grouping import partitions_for
+from loanloom.models.features import BROAD, Encoding, Features, learn_encoding
 
 HOLDOUT_FROM_YEAR = 2016
 
@@ -23,36 +20,39 @@ HOLDOUT_FROM_YEAR = 2016
 LIGHT_PENALTY = 1e-4
 
 # Training loans per partition: the fewest that are worth a task, and the most.
-LOANS_PER_PARTITION = (20_000, 2_000_000)
+LOANS_PER_PARTITION = (15_000, 2_000_000)
 
 
 def split_by_year(loans: DataFrame, year: int = HOLDOUT_FROM_YEAR) -> tuple[DataFrame, DataFrame]:
-    """Closed loans issued before ``year`` to learn from, and the later ones to be judged on."""
+    """Closed loans issued before ``year`` to learn from, and the later ones to test on."""
     closed = loans.where("is_closed = 1")
     return closed.where(f"issue_year < {year}"), closed.where(f"issue_year >= {year}")
 
 
-def _fit(training: DataFrame, features: Features, estimator: Estimator) -> PipelineModel:
-    """Encode the loans once, keep them for the estimator's passes, and chain both steps.
+def _adding(*columns: str) -> SQLTransformer:
+    return SQLTransformer(statement=f"SELECT *, {', '.join(columns)} FROM __THIS__")
+
+
+def _assembler(encoding: Encoding) -> VectorAssembler:
+    return VectorAssembler(inputCols=list(encoding.columns), outputCol="features")
 
-    Loans are laid out by id, so the model does not depend on how its input happened to be split.
-    Without both outcomes there is nothing to tell apart, and every loan gets the observed rate.
-    """
-    encoding = learn_encoding(training, features)
-    if encoding.default_rate in (0, 1):
-        constant = f"SELECT *, {encoding.default_rate}D AS probability FROM __THIS__"
-        return PipelineModel([SQLTransformer(statement=constant)])
 
-    columns = [f"{sql} AS {name}" for name, sql in encoding.columns.items()]
-    encode = SQLTransformer(statement=f"SELECT *, {', '.join(columns)} FROM __THIS__")
-    assemble = VectorAssembler(inputCols=list(encoding.columns), outputCol="features")
+def _constant_model(encoding: Encoding) -> PipelineModel:
+    """Without both outcomes there is nothing to learn, so every loan gets the observed rate."""
+    return PipelineModel([_adding(f"{encoding.default_rate}D AS probability")])
 
+
+def _train(estimator: Estimator, training: DataFrame, encoding: Encoding) -> Model:
+    """Encode the loans once and keep them for the estimator's passes.
+
+    They are laid out by id, so the model does not depend on how its input happened to be split.
+    """
     partitions = partitions_for(training.sparkSession, encoding.loans, *LOANS_PER_PARTITION)
-    encoded = training.selectExpr("id", "double(is_default) AS label", *columns)
+    encoded = training.selectExpr("id", "double(is_default) AS label", *encoding.selection())
     laid_out = encoded.repartition(partitions, "id").sortWithinPartitions("id")
-    examples = assemble.transform(laid_out).select("label", "features").persist()
+    examples = _assembler(encoding).transform(laid_out).select("label", "features").persist()
     try:
-        return PipelineModel([encode, assemble, estimator.fit(examples)])
+        return estimator.fit(examples)
     finally:
         examples.unpersist()
 
@@ -60,31 +60,30 @@ def _fit(training: DataFrame, features: Features, estimator: Estimator) -> Pipel
 def fit_logistic(
     training: DataFrame, features: Features = BROAD, penalty: float = LIGHT_PENALTY
 ) -> PipelineModel:
-    """Logistic regression by Newton's method, which converges in a handful of passes."""
-    regression = GeneralizedLinearRegression(
-        family="binomial", regParam=penalty, tol=1e-8, predictionCol="probability"
-    )
-    return _fit(training, features, regression)
-
+    """Logistic regression by Newton's method, which converges in about five passes.
 
-def fit_boosted(training: DataFrame, features: Features = BROAD, trees: int = 20) -> PipelineModel:
-    """Gradient-boosted trees, kept shallow because defaults are mostly noise given the features."""
-    boosting = GBTClassifier(maxIter=trees, maxDepth=3, stepSize=0.1, minInstancesPerNode=50, seed=1)
-    return _fit(training, features, boosting.setProbabilityCol("outcome_chances"))
-
-
-def fit_best_logistic(
-    training: DataFrame, candidates: Sequence[Features] = (BASIC, BROAD)
-) -> PipelineModel:
-    """The regression on whichever set of features has the best information criterion (AIC)."""
+    The fitted model is a single formula, so scoring needs no feature vectors.
+    """
+    encoding = learn_encoding(training, features)
+    if not encoding.has_both_outcomes:
+        return _constant_model(encoding)
+    regression = GeneralizedLinearRegression(family="binomial", regParam=penalty, tol=1e-5)
+    fitted = _train(regression, training, encoding)
+    weighted = zip(fitted.coefficients.toArray().tolist(), encoding.columns.values())
+    log_odds = " + ".join([f"{fitted.intercept!r}D", *(f"{w!r}D * {sql}" for w, sql in weighted)])
+    return PipelineModel([_adding(f"1 / (1 + exp(-({log_odds}))) AS probability")])
 
-    def attempt(features: Features) -> tuple[float, PipelineModel]:
-        model = fit_logistic(training, features)
-        fitted = model.stages[-1]
-        return (0.0 if isinstance(fitted, SQLTransformer) else fitted.summary.aic), model
 
-    attempts = (lambda features=features: attempt(features) for features in candidates)
-    return min(together(training.sparkSession, *attempts), key=lambda scored: scored[0])[1]
+def fit_boosted(training: DataFrame, features: Features = BROAD, trees: int = 15) -> PipelineModel:
+    """Gradient-boosted trees, kept shallow because defaults are mostly noise given the features."""
+    encoding = learn_encoding(training, features)
+    if not encoding.has_both_outcomes:
+        return _constant_model(encoding)
+    boosting = GBTClassifier(
+        maxIter=trees, maxDepth=3, stepSize=0.15, minInstancesPerNode=50, seed=1
+    )
+    fitted = _train(boosting.setProbabilityCol("outcome_chances"), training, encoding)
+    return PipelineModel([_adding(*encoding.selection()), _assembler(encoding), fitted])
 
 
 def with_probability(loans: DataFrame, model: PipelineModel) -> DataFrame:

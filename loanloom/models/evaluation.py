@@ -1,8 +1,13 @@
 """How well scores rank defaulted loans above repaid ones."""
 
+from collections.abc import Callable
+
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 
-from loanloom.operators.grouping import aggregate
+from loanloom.concurrency import together
+from loanloom.grouping import aggregate
+from loanloom.models.defaults import fit_logistic, with_probability
 
 # Probabilities are ranked within this many equal ranges, side by side.
 SCORE_RANGES = 2**16
@@ -50,3 +55,22 @@ def model_against_rule(holdout: DataFrame) -> DataFrame:
         f"{auc} FILTER (WHERE scorer = 'rule') AS rule_auc",
         f"{auc} FILTER (WHERE scorer = 'model') AS model_auc",
     )
+
+
+def challenge_rule(
+    training: DataFrame,
+    holdout: DataFrame,
+    fit: Callable[[DataFrame], PipelineModel] = fit_logistic,
+) -> DataFrame:
+    """Fit a model on ``training`` alone, and compare it with the risk points on ``holdout``."""
+    outcomes = training.selectExpr("count(*)", "min(is_default) < max(is_default)")
+    (loans, has_both), model = together(
+        training.sparkSession, outcomes.first, lambda: fit(training)
+    )
+    model_auc = "model_auc" if has_both else "double(NULL)"
+    return model_against_rule(with_probability(holdout, model)).selectExpr(
+        f"{loans}L AS train_loans",
+        "* EXCEPT (model_auc)",
+        f"{model_auc} AS model_auc",
+        f"{model_auc} - rule_auc AS auc_gain",
+    )

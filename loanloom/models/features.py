@@ -6,8 +6,9 @@ from math import log
 
 from pyspark.sql import DataFrame
 
+from loanloom.concurrency import together
 from loanloom.functions.text import first_match, literal
-from loanloom.operators.grouping import aggregate
+from loanloom.grouping import aggregate
 
 # A category's commonest values get a weight of their own; rarer and unseen ones count as average.
 VALUES_PER_CATEGORY = 64
@@ -75,12 +76,24 @@ class Encoding:
     default_rate: float
     columns: Mapping[str, str]
 
+    @property
+    def has_both_outcomes(self) -> bool:
+        """Whether some training loans defaulted and some did not."""
+        return 0 < self.default_rate < 1
+
+    def selection(self) -> list[str]:
+        """The expressions under their names."""
+        return [f"{sql} AS {name}" for name, sql in self.columns.items()]
+
 
 def learn_encoding(training: DataFrame, features: Features) -> Encoding:
     """Fill missing numbers with their training mean, and weigh categories by their evidence."""
-    loans, rate, *means = training.selectExpr(
-        "count(*)", "avg(is_default)", *(f"avg({sql})" for sql in features.numbers.values())
-    ).first()
+    averages = (f"avg({sql})" for sql in ("is_default", *features.numbers.values()))
+    (loans, rate, *means), common = together(
+        training.sparkSession,
+        training.selectExpr("count(*)", *averages).first,
+        lambda: _common_values(training, features.categories),
+    )
     rate = rate or 0.0
     columns = {
         f"x_{name}": f"coalesce({sql}, {mean or 0.0!r}D)"
@@ -88,8 +101,9 @@ def learn_encoding(training: DataFrame, features: Features) -> Encoding:
     }
 
     weights = {name: [] for name in features.categories}
-    for name, value, count, defaults in _common_values(training, features.categories):
-        weights[name].append((f"{name} = {literal(value)}", f"{evidence(count, defaults, rate)!r}D"))
+    for name, value, count, defaults in common:
+        weight = evidence(count, defaults, rate)
+        weights[name].append((f"{name} = {literal(value)}", f"{weight!r}D"))
     columns |= {f"x_{name}": first_match(known, "0D") for name, known in weights.items()}
     return Encoding(loans, rate, columns)
 

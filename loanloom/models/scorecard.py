@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 
 from loanloom.functions import risk
 from loanloom.functions.text import first_match, literal
+from loanloom.grouping import aggregate
 from loanloom.models.defaults import LIGHT_PENALTY
 from loanloom.models.features import VALUES_PER_CATEGORY, evidence
-from loanloom.operators.grouping import aggregate
 from loanloom.operators.scoring import with_risk
 from loanloom.rules import STANDARD_RULES, UNKNOWN, Bands, Rules
 from loanloom.sources.scratch import checkpointed
@@ -48,8 +48,8 @@ def outcome_counts(loans: DataFrame) -> DataFrame:
         return f"if({number} IS NULL, NULL, {rounded})"
 
     grain = ["grade", f"{step('fico_mid', 300, 850, 5)} AS fico", f"{step('dti', 0, 60, 1)} AS dti"]
-    closed = loans.where("is_closed = 1")
-    return checkpointed(aggregate(closed, grain, "count(*) AS loans", "sum(is_default) AS defaults"))
+    outcomes = ("count(*) AS loans", "sum(is_default) AS defaults")
+    return checkpointed(aggregate(loans.where("is_closed = 1"), grain, *outcomes))
 
 
 def best_edges(histogram: Histogram, bands: int, min_share: float) -> list:
@@ -101,11 +101,11 @@ def _band_evidence(histogram: Histogram, bands: Bands, rate: float) -> dict[str,
     return {label: evidence(loans, defaults, rate) for label, (loans, defaults) in totals.items()}
 
 
-def _with_bands(counts: DataFrame, rules: Rules) -> DataFrame:
+def _with_bands(counts: DataFrame, fico: Bands, dti: Bands) -> DataFrame:
     return counts.selectExpr(
         "*",
-        f"{risk.band('fico', rules.fico_bands)} AS fico_band",
-        f"{risk.band('dti', rules.dti_bands)} AS dti_band",
+        f"{risk.band('fico', fico)} AS fico_band",
+        f"{risk.band('dti', dti)} AS dti_band",
     )
 
 
@@ -125,7 +125,7 @@ def _joint_weights(banded: DataFrame, weights: Mapping[str, Mapping[str, float]]
 
 
 def learn_rules(counts: DataFrame, base: Rules = STANDARD_RULES, bands: int = 4) -> Rules:
-    """``base`` with the score relearned from ``outcome_counts``; unchanged without both outcomes."""
+    """``base`` with the score relearned from ``outcome_counts``, if they hold both outcomes."""
     fico, dti = _histogram(counts, "fico"), _histogram(counts, "dti")
     loans, defaults = (sum(totals[n] for totals in fico.values()) for n in (0, 1))
     if not 0 < defaults < loans:
@@ -135,16 +135,13 @@ def learn_rules(counts: DataFrame, base: Rules = STANDARD_RULES, bands: int = 4)
     fico_bands = _bands(best_edges(fico, bands, MIN_BAND_SHARE))
     dti_bands = _bands(best_edges(dti, bands, MIN_BAND_SHARE))
     grades = _histogram(counts, "grade", VALUES_PER_CATEGORY)
+    common = sorted(grade for grade, (size, _) in grades.items() if size >= MIN_GRADE_LOANS)
     weights = {
-        "grade": {g: evidence(*n, rate) for g, n in sorted(grades.items()) if n[0] >= MIN_GRADE_LOANS},
+        "grade": {grade: evidence(*grades[grade], rate) for grade in common},
         "fico_band": _band_evidence(fico, fico_bands, rate),
         "dti_band": _band_evidence(dti, dti_bands, rate),
     }
-    banded = counts.selectExpr(
-        "*",
-        f"{risk.band('fico', fico_bands)} AS fico_band",
-        f"{risk.band('dti', dti_bands)} AS dti_band",
-    )
+    banded = _with_bands(counts, fico_bands, dti_bands)
     factors = dict(zip(weights, _joint_weights(banded, weights)))
 
     def points(name: str, *extra: float) -> tuple[int, ...]:
@@ -172,18 +169,20 @@ def describe(counts: DataFrame, rules: Rules) -> DataFrame:
 
     Every line shows the closed loans behind it and how often they defaulted.
     """
-    scored = with_risk(_with_bands(counts, rules), rules)
+    scored = with_risk(_with_bands(counts, rules.fico_bands, rules.dti_bands), rules)
     grade = "grade"
     if rules.other_grade_points is not None:
         listed = ((f"grade = {literal(name)}", "grade") for name in rules.grade_points)
         grade = first_match(listed, literal(OTHER_GRADES))
+    fico = risk.band_points("fico_band", rules.fico_bands, rules.fico_points)
+    dti = risk.band_points("dti_band", rules.dti_bands, rules.dti_points)
     lines = scored.selectExpr(
         "loans",
         "defaults",
         f"""stack(4,
             1, 'grade', {grade}, {risk.grade_points("grade", rules)},
-            2, 'fico', fico_band, {risk.band_points("fico_band", rules.fico_bands, rules.fico_points)},
-            3, 'dti', dti_band, {risk.band_points("dti_band", rules.dti_bands, rules.dti_points)},
+            2, 'fico', fico_band, {fico},
+            3, 'dti', dti_band, {dti},
             4, 'segment', risk_segment, risk_points
         ) AS (section, characteristic, band, points)""",
     )

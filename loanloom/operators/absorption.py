@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from loanloom.functions import outcomes
-from loanloom.operators.grouping import aggregate
+from loanloom.grouping import aggregate
 from loanloom.rules import STANDARD_RULES, Rules
 from loanloom.sources.scratch import checkpointed
 

@@ -9,7 +9,7 @@ from loanloom.functions.money import cents, dollars
 from loanloom.functions.parsing import percent_points
 from loanloom.functions.risk import band
 from loanloom.functions.text import literal
-from loanloom.operators.grouping import aggregate
+from loanloom.grouping import aggregate
 from loanloom.rules import STANDARD_RULES, UNKNOWN, Rules
 
 DECISIONS = (

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from loanloom.functions.money import cents, dollars, gap, rounded_ratio
 from loanloom.functions.text import literal
-from loanloom.operators.grouping import aggregate, last_per
+from loanloom.grouping import aggregate, last_per
 from loanloom.operators.measures import Filters, apply_filters, roll_up
 from loanloom.rules import CALENDAR, UNKNOWN
 

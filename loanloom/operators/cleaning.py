@@ -129,8 +129,9 @@ def parse_failures(raw: DataFrame, key: str = "id") -> DataFrame:
     """Every term and issue month of a loan that is given but cannot be read, with its text."""
     readers = {"term": parsing.term_months, "issue_d": parsing.month_start}
     attempts = ", ".join(
-        f"struct({literal(name)} AS field_name, if({read(name)} IS NULL, {name}, NULL) AS raw_value)"
-        for name, read in readers.items()
+        f"{literal(name)}, if({read(name)} IS NULL, {name}, NULL)" for name, read in readers.items()
+    )
+    tried = require_fields(raw).selectExpr(
+        key, f"stack({len(readers)}, {attempts}) AS (field_name, raw_value)"
     )
-    tried = require_fields(raw).selectExpr(key, f"inline(array({attempts}))")
     return tried.where("raw_value IS NOT NULL")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.functions.money import dollars
-from loanloom.operators.grouping import aggregate
+from loanloom.grouping import aggregate
 from loanloom.operators.measures import evaluate, roll_up
 from loanloom.rules import STANDARD_RULES, UNKNOWN, Bands
 
@@ -112,7 +112,7 @@ def profit_waterfall(book: DataFrame) -> DataFrame:
     grades = roll_up(book, ["grade"], ["profit_cents"])
     total = aggregate(grades, [], "string(NULL) AS grade", "sum(profit_cents) AS profit_cents")
     in_order = "ORDER BY grade NULLS LAST"
-    earlier = f"sum(profit_cents) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    earlier = f"sum(profit_cents) OVER ({in_order}) - coalesce(profit_cents, 0)"
     steps = grades.union(total).selectExpr(
         "*",
         f"row_number() OVER ({in_order}) AS step",

@@ -9,16 +9,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from loanloom.functions import parsing
-from loanloom.functions.csv_fields import field_text, is_number_or_empty, leading_fields
+from loanloom.functions.csv_fields import leading_fields
 from loanloom.functions.text import first_match, literal, matches
-from loanloom.operators.grouping import aggregate
+from loanloom.grouping import aggregate
 from loanloom.sources.schemas import CORE, CORE_COLUMNS, DELIVERY_LAYOUT, REQUIRED_FIELDS
 
 # From narrowest to widest; a field has the widest type that one of its values needs.
 COLUMN_TYPES = ("bigint", "double", "string")
 
-IS_GOOD = "(reason IS NULL OR reason = 'missing_required')"
-IS_LOAN = "(reason IS NULL)"
+NUMBER_OR_EMPTY = f"(?:{parsing.PLAIN_DECIMAL})?"
+QUARANTINE_COLUMNS = ("record_id", "file_name", "reason", "field_name", "record_text")
 
 
 def _positions(layout: Sequence[str]) -> dict[str, int]:
@@ -29,73 +29,77 @@ def _positions(layout: Sequence[str]) -> dict[str, int]:
     return {name: position for position, name in enumerate(layout) if name in wanted}
 
 
-def _fault(fields: dict[str, str]) -> str:
-    """The first thing wrong with a record, as a struct of reason and field name."""
-
-    def fault(reason: str | None = None, name: str | None = None) -> str:
-        reason, name = (literal(text) if text else "string(NULL)" for text in (reason, name))
-        return f"struct({reason} AS reason, {name} AS field_name)"
-
-    numeric = [name for name in fields if CORE.get(name) == "double"]
-    required = [name for name in fields if name in REQUIRED_FIELDS]
-    checks = [
-        ("size(_fields) = 0", fault("field_count")),
-        (f"{field_text(fields['id'])} = 'id'", fault("header")),
-        *((f"NOT {is_number_or_empty(fields[n])}", fault("bad_number", n)) for n in numeric),
-        *((f"{field_text(fields[n])} IS NULL", fault("missing_required", n)) for n in required),
-    ]
-    return first_match(checks, fault())
-
-
 def _checked(records: DataFrame, layout: Sequence[str], count: int) -> DataFrame:
-    """Add the first ``count`` fields as ``_fields``, then ``reason`` and ``field_name``.
+    """Add the first ``count`` fields as ``_fields``, and the verdict on the record.
 
-    Both come out of a one-row generator. Spark would copy a plain projection into every filter
-    that uses it, and so split each record dozens of times.
+    The fields come out of a one-row generator. Spark would copy a plain projection into every
+    filter that uses it, and so split each record dozens of times.
     """
     fields = {name: f"get(_fields, {at})" for name, at in _positions(layout).items()}
+    numbers = {name: field for name, field in fields.items() if CORE.get(name) == "double"}
+    required = {name: field for name, field in fields.items() if name in REQUIRED_FIELDS}
+
+    all_numbers = f"array_join(array({', '.join(numbers.values())}), ',', '')"
+    numbers_fit = matches(all_numbers, ",".join([NUMBER_OR_EMPTY] * len(numbers)))
+    missing = first_match((f"{field} IS NULL", literal(name)) for name, field in required.items())
+    unfit = first_match(
+        (f"NOT {matches(field, NUMBER_OR_EMPTY)}", literal(name)) for name, field in numbers.items()
+    )
+    reason = f"""CASE
+        WHEN size(_fields) = 0 THEN 'field_count'
+        WHEN {fields["id"]} = 'id' THEN 'header'
+        WHEN NOT is_good THEN 'bad_number'
+        WHEN {missing} IS NOT NULL THEN 'missing_required' END"""
+    culprit = f"""CASE reason
+        WHEN 'bad_number' THEN {unfit}
+        WHEN 'missing_required' THEN {missing} END"""
+
     split = leading_fields("record_text", len(layout), count)
     return records.selectExpr("*", f"explode(array({split})) AS _fields").selectExpr(
-        "*", f"inline(array({_fault(fields)}))"
+        "*",
+        f"size(_fields) > 0 AND {numbers_fit} AS is_good",
+        f"is_good AND {missing} IS NULL AS is_loan",
+        f"{reason} AS reason",
+        f"{culprit} AS field_name",
     )
 
 
 def parse_records(records: DataFrame, layout: Sequence[str] = DELIVERY_LAYOUT) -> DataFrame:
     """Every record with its verdict, its ``id`` if that is an integer, and the core columns.
 
-    ``reason`` is null for a loan, and otherwise the first that applies of ``field_count``,
-    ``header``, ``bad_number`` and ``missing_required``; for the last two, ``field_name`` is the
-    first field at fault. The core columns mean something only for good records.
+    The verdict is ``is_good``, ``is_loan`` and a ``reason``, the first that applies of
+    ``field_count``, ``header``, ``bad_number`` and ``missing_required``; for the last two,
+    ``field_name`` is the first field at fault. The core columns hold only for good records.
     """
     positions = _positions(layout)
-    text = {name: field_text(f"get(_fields, {at})") for name, at in positions.items()}
+    fields = {name: f"get(_fields, {at})" for name, at in positions.items()}
     return _checked(records, layout, max(positions.values()) + 1).selectExpr(
         "* EXCEPT (_fields)",
-        f"{parsing.integer(text['id'])} AS id",
-        *(f"try_cast({text[name]} AS {kind}) AS {name}" for name, kind in CORE.items()),
+        f"{parsing.integer(fields['id'])} AS id",
+        *(f"try_cast({fields[name]} AS {kind}) AS {name}" for name, kind in CORE.items()),
     )
 
 
 def good_records(records: DataFrame, layout: Sequence[str] = DELIVERY_LAYOUT) -> DataFrame:
     """``record_id``, ``id`` and the core columns of the good records, repeats included."""
     parsed = parse_records(records, layout)
-    return parsed.where(IS_GOOD).selectExpr("record_id", "id", *CORE_COLUMNS)
+    return parsed.where("is_good").selectExpr("record_id", "id", *CORE_COLUMNS)
 
 
 def rejected_records(records: DataFrame, layout: Sequence[str] = DELIVERY_LAYOUT) -> DataFrame:
     """The records that are not loans, each with the reason and its original text."""
-    rejected = parse_records(records, layout).where(f"NOT {IS_LOAN}")
-    return rejected.selectExpr("record_id", "file_name", "reason", "field_name", "record_text")
+    parsed = parse_records(records, layout)
+    return parsed.where("reason IS NOT NULL").selectExpr(*QUARANTINE_COLUMNS)
 
 
 def column_types(records: DataFrame, layout: Sequence[str] = DELIVERY_LAYOUT) -> DataFrame:
     """The type of each field of the layout, from its values in all good records."""
-    good = _checked(records, layout, len(layout)).where(IS_GOOD)
-    fields = good.selectExpr("posexplode(_fields) AS (position, field)")
-    values = fields.selectExpr("position", f"{field_text('field')} AS value")
+    good = _checked(records, layout, len(layout)).where("is_good")
+    values = good.selectExpr("posexplode(_fields) AS (position, value)")
+    single_digit = "octet_length(value) = 1 AND value >= '0' AND value <= '9'"
     width = first_match(
         [
-            (f"{parsing.integer('value')} IS NOT NULL", 1),
+            (f"({single_digit}) OR {parsing.integer('value')} IS NOT NULL", 1),
             (matches("value", parsing.PLAIN_DECIMAL), 2),
         ],
         3,

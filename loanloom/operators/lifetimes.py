@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from loanloom.functions.money import cents
 from loanloom.functions.parsing import month_start, months_since
-from loanloom.operators.grouping import aggregate
+from loanloom.grouping import aggregate
 
 # Enough halvings to narrow any starting range to the precision of a double.
 BISECTION_STEPS = 64
@@ -38,12 +38,13 @@ def cohort_curves(loans: DataFrame, horizon: int = 60) -> DataFrame:
     )
     every_age = cohorts.selectExpr("*", f"explode(sequence(0, {horizon})) AS age_months")
     defaults = "coalesce(defaults_by_age[age_months], 0)"
+    so_far = "OVER (PARTITION BY issue_year ORDER BY age_months)"
     curves = every_age.selectExpr(
         "issue_year",
         "age_months",
         "loans",
         f"{defaults} AS defaults",
-        f"sum({defaults}) OVER (PARTITION BY issue_year ORDER BY age_months) AS cumulative_defaults",
+        f"sum({defaults}) {so_far} AS cumulative_defaults",
     )
     return curves.selectExpr("*", "cumulative_defaults / loans AS cumulative_rate")
 

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from loanloom.functions.money import cents, dollars
 from loanloom.functions.text import first_match, literal
+from loanloom.grouping import aggregate
 from loanloom.operators.cleaning import fill_unknown, typed_loans
-from loanloom.operators.grouping import aggregate
 from loanloom.operators.scoring import with_risk
 from loanloom.operators.star import with_gross_loss
 from loanloom.rules import HIGH_RISK, STANDARD_RULES, Rules

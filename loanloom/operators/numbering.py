@@ -5,36 +5,36 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanloom.operators.grouping import aggregate
+from loanloom.grouping import aggregate
 from loanloom.sources.scratch import staged
 
-# At most 2**18 buckets, so their offsets are a few megabytes however many rows there are.
-MAX_BUCKET_BITS = 18
-BUCKETS_PER_PARTITION = 32
+# The offsets of this many buckets are a few megabytes, however many rows there are.
+BUCKETS = 2**18
+
+# Runs of 2**10 neighbouring keys share a bucket, so rows stored in key order need little sorting.
+RUN_BITS = 10
 
 
 def dense_ids(rows: DataFrame, name: str, unique_key: str | None = None) -> DataFrame:
     """Add the column ``name`` with the numbers 1 to N.
 
-    Rows are numbered in the order of their key's hash. The hash's leading bits form buckets of
-    even size; a row's number is the size of all earlier buckets plus its place in its own. It
-    therefore depends on the set of keys alone, not on partitioning, row order or task retries.
+    Rows are hashed by their integer ``unique_key`` into buckets of even size. A row's number is
+    the size of all earlier buckets plus its place in its own, so it depends on the set of keys
+    alone: not on partitioning, row order or task retries. That is worth the one shuffle it costs.
 
-    Rows without a ``unique_key`` are first stored with an arbitrary one.
+    Rows without such a key are first stored with an arbitrary one.
     """
     if unique_key is None:
         keyed = rows.selectExpr("*", "monotonically_increasing_id() AS _key")
         return dense_ids(staged(keyed, "keyed").read(keyed.schema), name, "_key").drop("_key")
 
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    bits = min((partitions * BUCKETS_PER_PARTITION).bit_length(), MAX_BUCKET_BITS)
-    hashed = f"xxhash64({unique_key})"
-    bucketed = rows.selectExpr("*", f"shiftright({hashed}, {64 - bits}) AS _bucket")
+    bucket = f"pmod(xxhash64(shiftright({unique_key}, {RUN_BITS})), {BUCKETS})"
+    bucketed = rows.selectExpr("*", f"{bucket} AS _bucket")
     offsets = aggregate(bucketed, ["_bucket"], "count(*) AS size").selectExpr(
         "_bucket", "sum(size) OVER (ORDER BY _bucket) - size AS _offset"
     )
     placed = bucketed.selectExpr(
-        "*", f"row_number() OVER (PARTITION BY _bucket ORDER BY {hashed}, {unique_key}) AS _place"
+        "*", f"row_number() OVER (PARTITION BY _bucket ORDER BY {unique_key}) AS _place"
     )
     return placed.join(F.broadcast(offsets), "_bucket", "left").selectExpr(
         "* EXCEPT (_bucket, _place, _offset)", f"_offset + _place AS {name}"

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from loanloom.functions.text import literal
-from loanloom.operators.grouping import aggregate
+from loanloom.grouping import aggregate
 
 # 2**14 registers give a standard error of about 0.8%.
 SKETCH_BITS = 14
@@ -19,18 +19,18 @@ PERCENTILES = (10, 25, 50, 75, 90, 99)
 
 def column_profile(table: DataFrame) -> DataFrame:
     """For every column, its exact number of nulls and an estimate of its distinct values."""
-
-    def profile(name: str) -> str:
-        column = "`" + name.replace("`", "``") + "`"
-        hashed = f"if({column} IS NULL, NULL, xxhash64({column}))"
-        return f"""struct(
+    quoted = ("`" + name.replace("`", "``") + "`" for name in table.columns)
+    hashed = (f"if({column} IS NULL, NULL, xxhash64({column}))" for column in quoted)
+    hashes = table.selectExpr(*(f"{value} AS h{n}" for n, value in enumerate(hashed)))
+    profiles = ", ".join(
+        f"""struct(
             {literal(name)} AS column_name,
             count(*) AS row_count,
-            count(*) - count({column}) AS null_count,
-            hll_sketch_estimate(hll_sketch_agg({hashed}, {SKETCH_BITS})) AS approx_distinct)"""
-
-    profiles = table.selectExpr(f"array({', '.join(map(profile, table.columns))}) AS profiles")
-    return profiles.selectExpr("inline(profiles)")
+            count(*) - count(h{n}) AS null_count,
+            hll_sketch_estimate(hll_sketch_agg(h{n}, {SKETCH_BITS})) AS approx_distinct)"""
+        for n, name in enumerate(table.columns)
+    )
+    return hashes.selectExpr(f"array({profiles}) AS profiles").selectExpr("inline(profiles)")
 
 
 def quantiles(

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from loanloom.functions.money import cents, percent, rounded_ratio
 from loanloom.functions.text import literal
-from loanloom.operators.grouping import aggregate
+from loanloom.grouping import aggregate
 from loanloom.operators.star import GRADE, Dimension, star_join
 
 

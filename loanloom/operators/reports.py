@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from loanloom.functions.money import percent, rounded_ratio
 from loanloom.functions.text import literal
-from loanloom.operators.grouping import aggregate
+from loanloom.grouping import aggregate
 from loanloom.rules import GRADES
 
 CENTS_PER_MILLION = 100_000_000
@@ -60,7 +60,7 @@ def vintage_open_share(vintages: DataFrame, grade: str = "A") -> DataFrame:
 
 
 def profit_by_grade(book: DataFrame) -> DataFrame:
-    """What the closed loans of each grade charged, how often they defaulted and what they earned."""
+    """What each grade's closed loans charged, how often they defaulted and what they earned."""
     return aggregate(
         book.where("closed_count > 0"),
         ["grade"],

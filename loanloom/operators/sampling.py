@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.functions.money import cents, dollars
-from loanloom.operators.grouping import aggregate
+from loanloom.grouping import aggregate
 
 YEARLY_CAP = 35_000
 SEED = 2007

@@ -5,11 +5,10 @@ That drops resent copies as a side effect, and limits even the busiest loan to a
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from loanloom.functions import outcomes
 from loanloom.functions.money import cents, dollars
-from loanloom.operators.grouping import aggregate, last_per
+from loanloom.grouping import aggregate, last_per
 from loanloom.rules import STANDARD_RULES, Rules
 
 # One message is later than another by the day it describes, then by its number.

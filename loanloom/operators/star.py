@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.functions import outcomes
-from loanloom.operators.grouping import aggregate
+from loanloom.grouping import aggregate
 from loanloom.operators.numbering import ordered_keys
 from loanloom.rules import CALENDAR
 from loanloom.sources.schemas import PAYMENT_COLUMNS, ddl

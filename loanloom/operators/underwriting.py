@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from loanloom.functions.money import cents, dollars
-from loanloom.operators.grouping import aggregate
+from loanloom.grouping import aggregate
 from loanloom.operators.measures import roll_up
 
 PROFILE = ("grade", "income_band", "dti_band", "fico_band")

@@ -8,11 +8,11 @@ from math import isclose
 
 from pyspark.sql import DataFrame, Row
 
+from loanloom.concurrency import together
 from loanloom.functions.text import literal
 from loanloom.operators import budget, dashboard, quality, reports
 from loanloom.operators.measures import TALLIES, roll_up, tally
 from loanloom.operators.star import BORROWER, GRADE, PURPOSE, STATE, star_join
-from loanloom.plans.concurrency import together
 from loanloom.plans.modelling import CheckFailed
 from loanloom.plans.warehouse import Warehouse
 from loanloom.rules import CALENDAR, STANDARD_RULES, Rules

@@ -4,11 +4,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from loanloom.concurrency import together
+from loanloom.grouping import aggregate, last_per
 from loanloom.operators.cleaning import fill_unknown, require_fields, slim_extract, typed_loans
-from loanloom.operators.delivery import parse_records
-from loanloom.operators.grouping import aggregate, last_per
+from loanloom.operators.delivery import QUARANTINE_COLUMNS, parse_records
 from loanloom.operators.star import Dimension, new_members
-from loanloom.plans.concurrency import together
 from loanloom.plans.modelling import CheckFailed
 from loanloom.rules import STANDARD_RULES, Rules
 from loanloom.sources.folders import Folder
@@ -56,10 +56,7 @@ def merge_delivery(
         book.upsert(latest.join(known, "id", "left").selectExpr("*", origin))
 
     def keep_the_rest() -> None:
-        rest = judged.where("reason IS NOT NULL")
-        set_aside.write(
-            rest.selectExpr("record_id", "file_name", "reason", "field_name", "record_text")
-        )
+        set_aside.write(judged.where("reason IS NOT NULL").selectExpr(*QUARANTINE_COLUMNS))
 
     together(records.sparkSession, upsert, keep_the_rest)
 

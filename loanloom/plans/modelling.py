@@ -7,10 +7,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from loanloom.concurrency import together
 from loanloom.operators import quality, star
 from loanloom.operators.cleaning import clean_loans, fill_unknown, parse_failures
 from loanloom.operators.star import DIMENSIONS, GRADE, Dimension
-from loanloom.plans.concurrency import together
 from loanloom.plans.warehouse import CALENDAR_TABLE, FACT, StoredStar, Warehouse
 from loanloom.rules import CALENDAR, STANDARD_RULES, Rules
 from loanloom.sources.csv_tables import write_csv, write_report
@@ -95,7 +95,7 @@ def store_dimensions(
 def store_star(
     clean: DataFrame, warehouse: Warehouse, days: tuple[date, date] = CALENDAR
 ) -> DataFrame:
-    """Create or replace the six tables of the star, as Parquet and in the catalog; return the fact."""
+    """Create or replace the star's six tables, as Parquet and in the catalog; return the fact."""
     fact = store_dimensions(clean, warehouse.star, days, warehouse.table_name)
     return (warehouse.star.folder / FACT).write(fact, warehouse.table_name(FACT))
 
@@ -122,3 +122,9 @@ def check_star(warehouse: Warehouse) -> DataFrame:
     if orphans := {name: n for name, n in counts.items() if name.startswith("no_") and n}:
         raise CheckFailed(f"fact rows without a dimension member: {orphans}")
     return checks
+
+
+def reconcile(warehouse: Warehouse) -> DataFrame:
+    """Default rates per grade from the stored clean table and from the stored star, compared."""
+    grades = warehouse.star.lookups(GRADE)[GRADE]
+    return quality.star_reconciliation(warehouse.clean.read(), warehouse.star.fact(), grades)

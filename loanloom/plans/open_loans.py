@@ -8,15 +8,12 @@ from loanloom.sources.folders import Folder
 
 
 def train_model(loans: DataFrame, model: Folder) -> None:
-    """Fit the default model on all closed typed ``loans`` and store it, replacing an earlier one."""
+    """Fit the default model on all closed typed ``loans`` and store it over any earlier one."""
     fit_logistic(loans.where("is_closed = 1")).write().overwrite().save(model.path)
 
 
 def score_open_loans(loans: DataFrame, model: Folder, scores: Folder) -> DataFrame:
     """Write and return every open loan's chance of default by the stored model."""
     scored = with_probability(loans.where("is_closed = 0"), PipelineModel.load(model.path))
-    return scores.write(
-        scored.selectExpr(
-            "id", "grade", "out_prncp", "probability", "probability * out_prncp AS principal_at_risk"
-        )
-    )
+    at_risk = "probability * out_prncp AS principal_at_risk"
+    return scores.write(scored.selectExpr("id", "grade", "out_prncp", "probability", at_risk))

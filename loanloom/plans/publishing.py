@@ -5,13 +5,13 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from loanloom.concurrency import together
 from loanloom.operators import quality, reports
 from loanloom.operators.budget import GROWTH, budget_monthly
 from loanloom.operators.measures import TALLIES, roll_up, tally
 from loanloom.operators.sampling import SEED, YEARLY_CAP, yearly_sample
 from loanloom.operators.scoring import scored_fact
 from loanloom.operators.star import BORROWER, GRADE, LEAN_COLUMNS, lean_fact, star_join
-from loanloom.plans.concurrency import together
 from loanloom.plans.modelling import store_dimensions
 from loanloom.plans.warehouse import BUDGET, FACT, Warehouse
 from loanloom.rules import STANDARD_RULES, Rules
@@ -42,8 +42,9 @@ def export_serving(
 
     def write_fact() -> DataFrame:
         published = (serving / FACT).write(fact)
-        totals = write_report(quality.control_totals(published), warehouse.checks / "control_totals")
-        log.info("control totals: %s", totals.first().asDict())
+        totals = quality.control_totals(published)
+        (stored,) = write_report(totals, warehouse.checks / "control_totals").collect()
+        log.info("control totals: %s", stored.asDict())
         return published
 
     dimensions = warehouse.star.dimension_tables()
@@ -103,7 +104,7 @@ def publish_analysis(warehouse: Warehouse, growth: float = GROWTH) -> dict[str,
 def publish_scored_star(
     clean: DataFrame, warehouse: Warehouse, rules: Rules = STANDARD_RULES, growth: float = GROWTH
 ) -> None:
-    """Publish just what the dashboard reads, straight from clean loans: fact, dimensions, budget."""
+    """Publish the scored fact, the dimensions and the budget straight from clean loans."""
     serving = warehouse.serving
 
     def write_star() -> None:

@@ -134,7 +134,7 @@ class Refresh:
         return build(publishing.report_book(self.warehouse))
 
     def inventory(self) -> DataFrame:
-        """Every final table of a finished refresh, with its stored size and the run that wrote it."""
+        """Every final table of a finished refresh, with its size and the run that wrote it."""
         home = self.warehouse
         tables = {
             "loans_slim": ("extract", home.extract),
@@ -146,7 +146,8 @@ class Refresh:
         }
         finished = Journal(self._journal_file).finished
         run = first_match(
-            (f"table_name = {literal(name)}", finished[stage]) for name, (stage, _) in tables.items()
+            (f"table_name = {literal(name)}", finished[stage])
+            for name, (stage, _) in tables.items()
         )
         stored = {name: folder.read_rows_only() for name, (_, folder) in tables.items()}
         return quality.table_sizes(stored).selectExpr("*", f"{run} AS written_by_run")

@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame
 
+from loanloom.concurrency import together
 from loanloom.functions.money import percent
+from loanloom.grouping import aggregate, last_per
 from loanloom.operators.cleaning import typed_loans, with_outcome
-from loanloom.operators.grouping import aggregate, last_per
 from loanloom.operators.servicing import IS_USABLE, MESSAGE_ORDER, usable
-from loanloom.plans.concurrency import together
 from loanloom.rules import STANDARD_RULES, Rules
 from loanloom.sources.folders import Folder
 from loanloom.sources.schemas import PAYMENT_COLUMNS, ddl
@@ -124,13 +124,13 @@ def vintage_table(folder: Folder) -> VersionedTable:
 
 
 def refresh_vintages(loans: VersionedTable, report: VersionedTable) -> None:
-    """Build the report if there is none, or else add the loans changed since it was stored.
+    """Build the report for newly loaded loans, or else add those changed since it was stored.
 
-    Its change columns count from when it was first built. A refresh that was missed or cut short
+    Its change columns count from when it was last built. A refresh that was missed or cut short
     is made up by the next one.
     """
     version, reported = loans.version(), report.version()
-    if reported < 0:
+    if loans.replaced_since(reported):
         entries = loans.read().selectExpr(
             "issue_year",
             "grade",

@@ -244,10 +244,11 @@ FROM loans GROUP BY CUBE (issue_year, grade) HAVING count(*) > 0
 
 
 def sliced_time_measures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Growth and budget measures by month, quarter and year, for grades A to C from 2013 to 2018."""
+    """Growth and budget measures by month, quarter and year, for grades A to C in 2013-2018."""
     slicers = {"issue_year": range(2013, 2019), "grade": ("A", "B", "C")}
     months = _funding(spark, data_dir, "grade")
-    return budget.time_measures(months, budget.budget_monthly(months), filters=slicers).drop("loans")
+    targets = budget.budget_monthly(months)
+    return budget.time_measures(months, targets, filters=slicers).drop("loans")
 
 
 SLICED_TIME_MEASURES_SQL = f"""
@@ -271,7 +272,7 @@ WHERE year(period_start) BETWEEN 2013 AND 2018
 
 
 def sliced_visuals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Three visuals for grades C to E in 2015 and 2016; the grade chart ignores the grade slicer."""
+    """Three visuals for grades C to E in 2015-2016; the grade chart ignores the grade slicer."""
     return measures.evaluate_visuals(
         inputs.book(spark, data_dir),
         ["loans", "total_funded", "default_rate", "roi", "high_risk_share"],

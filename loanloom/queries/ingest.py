@@ -12,7 +12,7 @@ from loanloom.queries import inputs, sql
 from loanloom.sources.csv_tables import read_csv, write_csv, write_report
 from loanloom.sources.schemas import CORE, DELIVERY_LAYOUT
 from loanloom.sources.scratch import new_folder
-from loanloom.sources.tables import csv_records, raw_loans
+from loanloom.sources.tables import csv_records, spread_raw_loans
 
 log = logging.getLogger(__name__)
 
@@ -106,7 +106,7 @@ FROM good WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1
 def slim_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The book's core columns written as CSV and read back typed; only empty text becomes null."""
     folder = new_folder(spark, "core-columns")
-    write_csv(slim_extract(raw_loans(spark, data_dir)), folder)
+    write_csv(slim_extract(spread_raw_loans(spark, data_dir)), folder)
     return read_csv(folder, {"id": "bigint", **CORE})
 
 
@@ -119,7 +119,7 @@ def upsert_loan_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored book after the delivery has replaced restated loans and added new ones."""
     folder = new_folder(spark, "book")
     book = deliveries.book_table(folder / "loans")
-    deliveries.store_book(raw_loans(spark, data_dir), book)
+    deliveries.store_book(spread_raw_loans(spark, data_dir), book)
     deliveries.merge_delivery(csv_records(spark, data_dir), book, folder / "set_aside")
     return book.read()
 

@@ -4,7 +4,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.models import defaults, scorecard
-from loanloom.models.evaluation import model_against_rule
+from loanloom.models.evaluation import challenge_rule
 from loanloom.models.features import BASIC
 from loanloom.operators.cleaning import fill_unknown
 from loanloom.operators.scoring import with_risk
@@ -31,18 +31,8 @@ def default_model_boosted(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_vs_rule_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """The AUC of a learned model and of the risk points on the same later loans."""
-    training, holdout = defaults.split_by_year(with_risk(fill_unknown(inputs.loans(spark, data_dir))))
-    loans, learnable = training.selectExpr(
-        "count(*)", "coalesce(min(is_default) < max(is_default), false)"
-    ).first()
-    scored = defaults.with_probability(holdout, defaults.fit_best_logistic(training))
-    model_auc = "model_auc" if learnable else "double(NULL)"
-    return model_against_rule(scored).selectExpr(
-        f"{loans}L AS train_loans",
-        "* EXCEPT (model_auc)",
-        f"{model_auc} AS model_auc",
-        f"{model_auc} - rule_auc AS auc_gain",
-    )
+    scored = with_risk(fill_unknown(inputs.loans(spark, data_dir)))
+    return challenge_rule(*defaults.split_by_year(scored))
 
 
 def score_open_loans(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,8 @@ from loanloom.sources.tables import funding_plan
 
 
 def _published(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return publishing.publish_report(name, inputs.book(spark, data_dir), inputs.new_warehouse(spark))
+    book = inputs.book(spark, data_dir)
+    return publishing.publish_report(name, book, inputs.new_warehouse(spark))
 
 
 def profit_by_grade(spark: SparkSession, data_dir: str) -> DataFrame:

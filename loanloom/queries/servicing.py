@@ -31,10 +31,12 @@ _SERVICED = f"""{sql.LOANS}, {sql.MESSAGES}, states AS (
   SELECT id, as_of_date, update_id, loan_status, {sql.PAYMENTS} FROM messages
   UNION ALL SELECT id, NULL, NULL, loan_status, {sql.PAYMENTS} FROM loans
 ), serviced AS (
-  SELECT s.*, issue_year, grade, funded_amnt, l.is_default AS was_default, l.is_closed AS was_closed,
+  SELECT s.*, issue_year, grade, funded_amnt,
+    l.is_default AS was_default, l.is_closed AS was_closed,
     {sql.defaulted("s.loan_status")} AS is_default, {sql.closed("s.loan_status")} AS is_closed
   FROM states s JOIN loans l USING (id)
-  QUALIFY row_number() OVER (PARTITION BY id ORDER BY as_of_date DESC NULLS LAST, update_id DESC) = 1
+  WINDOW newest_first AS (PARTITION BY id ORDER BY as_of_date DESC NULLS LAST, update_id DESC)
+  QUALIFY row_number() OVER newest_first = 1
 )"""
 
 MERGE_SERVICING_UPDATES_SQL = f"""

@@ -20,7 +20,7 @@ def ratio(numerator: str, denominator: str) -> str:
 
 def difference(left: str, right: str) -> str:
     """A difference in which one null counts as 0 and two give null."""
-    return f"if({left} IS NULL AND {right} IS NULL, NULL, coalesce({left}, 0) - coalesce({right}, 0))"
+    return f"if({left} IS NULL AND {right} IS NULL, NULL, ifnull({left}, 0) - ifnull({right}, 0))"
 
 
 def month(text: str) -> str:

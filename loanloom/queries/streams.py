@@ -1,24 +1,30 @@
 """Backfills of the stream jobs: each runs a whole table through its job and returns the result."""
 
+from collections.abc import Callable, Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanloom.operators.cleaning import slim_extract
 from loanloom.queries import inputs, sql
+from loanloom.sources.schemas import CSV_RECORD, TABLES, ddl
 from loanloom.sources.scratch import new_folder
-from loanloom.sources.tables import csv_records, loan_updates, raw_loans
+from loanloom.sources.tables import table_folder
 from loanloom.streaming import loans, servicing
-from loanloom.streaming.replay import replay
+from loanloom.streaming.backfill import backfill
+
+
+def _streamed(
+    spark: SparkSession, data_dir: str, table: str, columns: Iterable[str], job: Callable
+) -> DataFrame:
+    schema = ddl({name: TABLES[table][name] for name in columns})
+    return backfill(table_folder(spark, data_dir, table), schema, job, new_folder(spark, "stream"))
 
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean table after the CSV records have streamed in, each loan exactly once."""
-    clean = replay(csv_records(spark, data_dir), loans.csv_ingest, new_folder(spark, "ingest"))
-    outcome = ("is_default", "is_closed", "net_profit")
-    return clean.selectExpr(
-        "record_id", "grade", "funded_amnt", "term_months", "issue_date", *outcome
-    )
+    clean = _streamed(spark, data_dir, "loan_csv_records", CSV_RECORD, loans.csv_ingest)
+    terms = ("grade", "funded_amnt", "term_months", "issue_date")
+    return clean.selectExpr("record_id", *terms, "is_default", "is_closed", "net_profit")
 
 
 STREAM_CSV_INGEST_SQL = f"""
@@ -31,8 +37,7 @@ FROM loans
 
 def stream_review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The manual review queue after all loans have streamed in."""
-    arrivals = slim_extract(raw_loans(spark, data_dir))
-    return replay(arrivals, loans.review_queue, new_folder(spark, "review-queue"))
+    return _streamed(spark, data_dir, "loans_raw", loans.REVIEW_INPUT, loans.review_queue)
 
 
 STREAM_REVIEW_QUEUE_SQL = f"""
@@ -43,8 +48,7 @@ SELECT id, grade, loan_amnt, addr_state, risk_points FROM loans WHERE risk_point
 
 def stream_vintage_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly vintages by grade after all loans have streamed in."""
-    arrivals = slim_extract(raw_loans(spark, data_dir))
-    return replay(arrivals, loans.vintage_monitor, new_folder(spark, "vintage-monitor"))
+    return _streamed(spark, data_dir, "loans_raw", loans.VINTAGE_INPUT, loans.vintage_monitor)
 
 
 STREAM_VINTAGE_MONITOR_SQL = f"""
@@ -57,8 +61,7 @@ FROM loans WHERE issue_date IS NOT NULL GROUP BY issue_date, grade
 
 def stream_budget_tracking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly funding against its budget after all loans, late ones included, have streamed in."""
-    arrivals = slim_extract(raw_loans(spark, data_dir))
-    return replay(arrivals, loans.budget_tracking, new_folder(spark, "budget-tracking"))
+    return _streamed(spark, data_dir, "loans_raw", loans.BUDGET_INPUT, loans.budget_tracking)
 
 
 STREAM_BUDGET_TRACKING_SQL = f"""
@@ -70,15 +73,10 @@ FROM months LEFT JOIN budgets USING (month_start) WHERE month_start IS NOT NULL
 """
 
 
-def _feed(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    common = ("update_id", "as_of_date", "loan_status")
-    return loan_updates(spark, data_dir).selectExpr(*common, *columns)
-
-
 def stream_latest_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each loan's latest servicing state after the whole feed has streamed in."""
-    feed = _feed(spark, data_dir, "id", "out_prncp")
-    return replay(feed, servicing.latest_status, new_folder(spark, "latest-status"))
+    job = servicing.latest_status
+    return _streamed(spark, data_dir, "loan_updates", servicing.LATEST_INPUT, job)
 
 
 STREAM_LATEST_STATUS_SQL = f"""
@@ -91,9 +89,8 @@ QUALIFY row_number() OVER (PARTITION BY id ORDER BY as_of_date DESC, update_id D
 
 def stream_default_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert for each loan that the streamed feed newly reports as defaulted."""
-    alerts = partial(servicing.default_alerts, loans=inputs.loans(spark, data_dir))
-    feed = _feed(spark, data_dir, "id", "total_rec_prncp")
-    return replay(feed, alerts, new_folder(spark, "default-alerts"))
+    job = partial(servicing.default_alerts, loans=inputs.loans(spark, data_dir))
+    return _streamed(spark, data_dir, "loan_updates", servicing.ALERT_INPUT, job)
 
 
 STREAM_DEFAULT_ALERTS_SQL = f"""
@@ -108,8 +105,8 @@ QUALIFY row_number() OVER (PARTITION BY id ORDER BY as_of_date, update_id) = 1
 
 def stream_weekly_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages, late messages and reported principal per week and status of the streamed feed."""
-    feed = _feed(spark, data_dir, "posted_at", "out_prncp")
-    return replay(feed, servicing.weekly_status_counts, new_folder(spark, "weekly-counts"))
+    job = servicing.weekly_status_counts
+    return _streamed(spark, data_dir, "loan_updates", servicing.WEEKLY_INPUT, job)
 
 
 STREAM_WEEKLY_STATUS_COUNTS_SQL = f"""

@@ -5,10 +5,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loanloom.concurrency import together
 from loanloom.operators import quality, sampling, star
 from loanloom.operators.cleaning import fill_unknown, parse_failures
 from loanloom.plans import modelling, publishing
-from loanloom.plans.concurrency import together
 from loanloom.plans.refresh import Refresh, RefreshStopped
 from loanloom.plans.warehouse import CALENDAR_TABLE, Warehouse
 from loanloom.queries import inputs, sql
@@ -215,9 +215,8 @@ UNPIVOT checks ON COLUMNS(*) INTO NAME check_name VALUE n
 def star_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Default rates per grade from the stored clean table and from the stored star, compared."""
     warehouse = inputs.new_warehouse(spark)
-    clean = modelling.store_clean(raw_loans(spark, data_dir), warehouse)
-    fact = modelling.store_star(clean, warehouse)
-    return quality.star_reconciliation(clean, fact, warehouse.star.lookups(star.GRADE)[star.GRADE])
+    modelling.store_star(modelling.store_clean(raw_loans(spark, data_dir), warehouse), warehouse)
+    return modelling.reconcile(warehouse)
 
 
 STAR_RECONCILIATION_SQL = f"""
@@ -228,7 +227,7 @@ FROM ({DEFAULT_RATE_BY_GRADE_SQL})
 
 
 def star_join_loans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each loan with its attributes from the stored star; the whole join is the view ``loans_wide``."""
+    """Each loan with its attributes, from the view ``loans_wide`` over the stored star."""
     warehouse, fact = _stored_star(spark, data_dir)
     star.star_join(fact, warehouse.star.lookups()).createOrReplaceTempView(WIDE_VIEW)
     attributes = (name for dimension in star.DIMENSIONS for name in dimension.attributes)
@@ -265,7 +264,7 @@ FROM loans
 
 
 def score_and_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The serving fact, republished with risk scores after which the reports and budget are written."""
+    """The serving fact as republished with risk scores; the reports and budget are written too."""
     warehouse = inputs.new_warehouse(spark)
     publishing.publish_lean_star(inputs.numbered_loans(spark, data_dir), warehouse)
     scored = publishing.score_serving_fact(warehouse)
@@ -285,8 +284,8 @@ def yearly_capped_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     def store(cap: int) -> DataFrame:
         sample = draws.where(f"draw_no <= {cap}")
         (warehouse.root / "sample" / f"cap_{cap}").write(sample.selectExpr(*star.LEAN_COLUMNS))
-        year = "year(issue_date) AS issue_year"
-        return sample.selectExpr(f"{cap} AS cap", year, "draw_no", "year_loans", "id", "funded_amnt")
+        draw = (f"{cap} AS cap", "year(issue_date) AS issue_year", "draw_no", "year_loans")
+        return sample.selectExpr(*draw, "id", "funded_amnt")
 
     large, small = together(spark, *(partial(store, cap) for cap in SAMPLE_CAPS))
     return large.union(small)

@@ -4,6 +4,7 @@ Spark's defaults would trim spaces, treat a backslash as an escape and rewrite l
 options here follow RFC 4180 instead, so text survives a round trip.
 """
 
+import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
@@ -42,7 +43,7 @@ def infer_types(
 ) -> dict[str, str]:
     """The type that Spark infers for each column, from all rows or from a fraction of them."""
     table = folder.spark.read.csv(
-        folder.path,
+        folder.pattern,
         inferSchema=True,
         samplingRatio=sample_fraction,
         multiLine=multi_line,
@@ -66,7 +67,7 @@ def read_csv(
     """
     declared = {**(types or infer_types(folder, multi_line=multi_line)), **(overrides or {})}
     table = folder.spark.read.csv(
-        folder.path,
+        folder.pattern,
         schema=ddl(declared),
         enforceSchema=False,
         mode="DROPMALFORMED" if skip_malformed else "FAILFAST",
@@ -75,4 +76,5 @@ def read_csv(
     )
     # Spark parses only the columns a query uses. Observing them all makes a row malformed or not
     # whatever the query.
-    return table.observe(f"complete rows of {folder.path}", F.count(F.struct(*declared)))
+    filled = F.expr(" + ".join(f"count(`{name}`)" for name in declared))
+    return table.observe(f"values read from CSV {uuid.uuid4()}", filled)

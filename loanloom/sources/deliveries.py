@@ -11,9 +11,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanloom.functions.csv_fields import FIELD, leading_fields
+from loanloom.functions.csv_fields import FIELD, QUOTED_TEXT, leading_fields
 from loanloom.functions.text import matches
-from loanloom.operators.grouping import aggregate
+from loanloom.grouping import aggregate
 from loanloom.sources.csv_tables import RFC_4180
 from loanloom.sources.folders import Folder
 from loanloom.sources.schemas import CSV_RECORD, DELIVERY_LAYOUT, ddl
@@ -23,9 +23,8 @@ from loanloom.sources.scratch import staged
 # own, so they are judged, and quarantined, one by one.
 MAX_RECORD_LINES = 10_000
 
-_QUOTED_TEXT = r'[^"]*(?:""[^"]*)*+'
-ENDS_INSIDE_QUOTES = rf'(?:{FIELD},)*+"{_QUOTED_TEXT}'
-STARTS_INSIDE_QUOTES = rf'{_QUOTED_TEXT}"(?:,(?s:.*)|\r)?'
+ENDS_INSIDE_QUOTES = rf'(?:{FIELD},)*+"{QUOTED_TEXT}'
+STARTS_INSIDE_QUOTES = rf'{QUOTED_TEXT}"(?:,(?s:.*)|\r)?'
 
 
 @dataclass(frozen=True)
@@ -42,9 +41,9 @@ def read_delivery(source: Folder) -> Delivery:
     CSV files may have any fields in any order, but all must start with the same header.
     """
     if source.path.rstrip("/").endswith(".parquet"):
-        return Delivery(source.read(ddl(CSV_RECORD)), DELIVERY_LAYOUT)
+        return Delivery(source.read_spread(ddl(CSV_RECORD), "record_id"), DELIVERY_LAYOUT)
 
-    layout = tuple(source.spark.read.csv(source.path, **RFC_4180).columns)
+    layout = tuple(source.spark.read.csv(source.pattern, **RFC_4180).columns)
     lines = _numbered_lines(source)
     headers = lines.where("starts_file").selectExpr(r"rtrim('\r', text)").distinct()
     if len(headers.take(2)) > 1:
@@ -61,7 +60,7 @@ def _numbered_lines(source: Folder) -> DataFrame:
     edge = f"""struct(
         {matches("value", ENDS_INSIDE_QUOTES)} AS opens,
         {matches("value", STARTS_INSIDE_QUOTES)} AS closes)"""
-    scanned = source.spark.read.text(source.path, lineSep="\n").selectExpr(
+    scanned = source.spark.read.text(source.pattern, lineSep="\n").selectExpr(
         "value AS text",
         "_metadata.file_path AS path",
         "_metadata.file_name AS file_name",

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -15,6 +16,9 @@ COMMIT_MARKER = "_SUCCESS"
 # The most stored bytes that are sent whole to every executor, or to a single task.
 SMALL_TABLE_BYTES = 8 * 2**20
 
+# By default, Spark gives no task less of a file than this.
+MIN_SPLIT_BYTES = 4 * 2**20
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -26,10 +30,25 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    @property
+    def pattern(self) -> str:
+        """The path for Spark's readers, which would take brackets and stars as wildcards."""
+        return re.sub(r"[][{}*?\\]", r"\\\g<0>", self.path)
+
     def read(self, schema: StructType | str | None = None) -> DataFrame:
         """The table stored here. Passing its schema saves the job that would look it up."""
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        return reader.parquet(self.path)
+        return reader.parquet(self.pattern)
+
+    def read_spread(self, schema: StructType | str, unique_key: str) -> DataFrame:
+        """The table stored here, for costly work per row.
+
+        One that is too small for Spark to split among half the cores is dealt out by its key.
+        """
+        cores = self.spark.sparkContext.defaultParallelism
+        table = self.read(schema)
+        too_few_splits = self.size() < MIN_SPLIT_BYTES * (cores // 2)
+        return table.repartition(cores, unique_key) if too_few_splits else table
 
     def read_rows_only(self) -> DataFrame:
         """The table stored here without any column, which is enough to count it from footers."""
@@ -75,7 +94,8 @@ class Folder:
 
     def committed_children(self) -> list[str]:
         """The names of the folders directly below that hold a complete write, sorted."""
-        markers = self._files.globStatus((self / "*" / COMMIT_MARKER)._path) or []
+        below = Folder(self.spark, self.pattern) / "*" / COMMIT_MARKER
+        markers = self._files.globStatus(below._path) or []
         return sorted(marker.getPath().getParent().getName() for marker in markers)
 
     def create(self) -> None:

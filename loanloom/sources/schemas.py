@@ -113,6 +113,14 @@ PLAN_ENTRY = {
     "planned_funded": "double",
 }
 
+TABLES = {
+    "loans_raw": RAW_LOAN,
+    "loan_csv_records": CSV_RECORD,
+    "loan_updates": LOAN_UPDATE,
+    "loans_rejected": REJECTED_APPLICATION,
+    "funding_plan": PLAN_ENTRY,
+}
+
 
 def ddl(types: Mapping[str, str]) -> str:
     """A mapping from column name to type as a schema string."""

@@ -1,11 +1,9 @@
 """The five input tables, each a Parquet file or folder under one data folder."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 
-from loanloom.sources import schemas
 from loanloom.sources.folders import Folder
+from loanloom.sources.schemas import CSV_RECORD, RAW_LOAN, TABLES, ddl
 
 
 def table_folder(spark: SparkSession, data_dir: str, name: str) -> Folder:
@@ -13,30 +11,36 @@ def table_folder(spark: SparkSession, data_dir: str, name: str) -> Folder:
     return Folder(spark, str(data_dir)) / f"{name}.parquet"
 
 
-def _read(spark: SparkSession, data_dir: str, name: str, types: Mapping[str, str]) -> DataFrame:
-    return table_folder(spark, data_dir, name).read(schemas.ddl(types))
+def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return table_folder(spark, data_dir, name).read(ddl(TABLES[name]))
 
 
 def raw_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loan book, typed but not cleaned: one row per accepted loan, with a unique ``id``."""
-    return _read(spark, data_dir, "loans_raw", schemas.RAW_LOAN)
+    return _read(spark, data_dir, "loans_raw")
+
+
+def spread_raw_loans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The loan book for a job that writes all of it out, spread over the cores even if small."""
+    return table_folder(spark, data_dir, "loans_raw").read_spread(ddl(RAW_LOAN), "id")
 
 
 def csv_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """A delivery of loans as CSV text, one row per record; a greater ``record_id`` is later."""
-    return _read(spark, data_dir, "loan_csv_records", schemas.CSV_RECORD)
+    folder = table_folder(spark, data_dir, "loan_csv_records")
+    return folder.read_spread(ddl(CSV_RECORD), "record_id")
 
 
 def loan_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The servicer's feed of statuses and running totals; rows with one ``update_id`` are copies."""
-    return _read(spark, data_dir, "loan_updates", schemas.LOAN_UPDATE)
+    """The servicer's statuses and running totals; rows with one ``update_id`` are copies."""
+    return _read(spark, data_dir, "loan_updates")
 
 
 def rejected_applications(spark: SparkSession, data_dir: str) -> DataFrame:
     """Declined applications, one row each, without a key."""
-    return _read(spark, data_dir, "loans_rejected", schemas.REJECTED_APPLICATION)
+    return _read(spark, data_dir, "loans_rejected")
 
 
 def funding_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log of funding targets; a line's later entry replaces its earlier ones."""
-    return _read(spark, data_dir, "funding_plan", schemas.PLAN_ENTRY)
+    return _read(spark, data_dir, "funding_plan")

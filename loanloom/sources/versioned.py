@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.types import LongType, StructField, StructType
 
-from loanloom.operators.grouping import last_per
+from loanloom.grouping import last_per
 from loanloom.sources.folders import Folder
 
 SNAPSHOT = "snapshot"
@@ -59,6 +59,11 @@ class VersionedTable:
         later = [n for n, kind in self._commits() if kind == CHANGES and n > version]
         return self._read_changes(later) if later else None
 
+    def replaced_since(self, version: int) -> bool:
+        """Whether the whole table was replaced after ``version``, which compaction does not do."""
+        later = {commit for commit in self._commits() if commit[0] > version}
+        return any((number, CHANGES) not in later for number, _ in later)
+
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Commit ``rows`` as the whole table, under the next number unless one is given."""
         version = self.version() + 1 if version is None else version
@@ -97,5 +102,5 @@ class VersionedTable:
 
     def _read_changes(self, versions: list[int]) -> DataFrame:
         stamped = StructType([*self.schema, StructField("_version", LongType())])
-        paths = (self._commit(version, CHANGES).path for version in versions)
+        paths = (self._commit(version, CHANGES).pattern for version in versions)
         return self.folder.spark.read.schema(stamped).parquet(*paths)

@@ -1,4 +1,4 @@
-"""Jobs over a stream of new loans.
+"""Jobs over a stream of new loans, each with the raw columns that its stream needs.
 
 None has a watermark: a loan may arrive years after its issue month and still counts. Their state
 is one row per month, or per month and grade, so it stays small all the same.
@@ -8,22 +8,33 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
+from loanloom.functions import outcomes, risk
+from loanloom.functions.money import cents
+from loanloom.functions.parsing import month_start
 from loanloom.functions.text import literal
-from loanloom.operators.budget import FUNDING_TALLIES, GROWTH, budget_progress
-from loanloom.operators.cleaning import CLEAN_COLUMNS, with_derived
-from loanloom.operators.delivery import IS_LOAN, parse_records
-from loanloom.operators.measures import loan_book, roll_up
+from loanloom.grouping import aggregate
+from loanloom.operators.budget import GROWTH, budget_progress
+from loanloom.operators.cleaning import CLEAN_COLUMNS, require_fields, with_derived
+from loanloom.operators.delivery import QUARANTINE_COLUMNS, parse_records
 from loanloom.operators.reports import vintage_report
+from loanloom.operators.scoring import with_risk
 from loanloom.rules import HIGH_RISK, STANDARD_RULES, Rules
 from loanloom.sources.folders import Folder
+from loanloom.sources.schemas import REQUIRED_FIELDS
 from loanloom.streaming.sinks import StreamJob, append_job, report_job
 
+REVIEW_INPUT = ("id", *REQUIRED_FIELDS, "addr_state", "dti", "fico_range_low", "fico_range_high")
+VINTAGE_INPUT = (*REQUIRED_FIELDS, "loan_status")
+BUDGET_INPUT = (*REQUIRED_FIELDS, "funded_amnt")
+
 INGESTED_COLUMNS = tuple(name for name in CLEAN_COLUMNS if name != "loan_id")
-QUARANTINE_COLUMNS = ("record_id", "file_name", "reason", "field_name", "record_text")
 BUDGET_PROGRESS = (
     "month_start date, funded double, budget double, variance double, variance_pct double"
 )
 
+# Parsing and cleaning in one generated method would be too long for the JVM to compile.
+SHORT_METHODS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
 
 def csv_ingest(records: DataFrame, folder: Folder, rules: Rules = STANDARD_RULES) -> StreamJob:
     """Append each CSV record to the clean loans or, with its text, to the quarantine.
@@ -31,22 +42,18 @@ def csv_ingest(records: DataFrame, folder: Folder, rules: Rules = STANDARD_RULES
     The two are partitions of one table, ``outcome=clean`` and ``outcome=quarantine``, so a record
     is parsed once and a batch appears in both at the same moment.
     """
-    loans = with_derived(parse_records(records), rules)
-    routed = loans.selectExpr(
-        "record_id",
-        "file_name",
-        "reason",
-        "field_name",
-        f"if({IS_LOAN}, NULL, record_text) AS record_text",
-        *(f"if({IS_LOAN}, {name}, NULL) AS {name}" for name in INGESTED_COLUMNS),
-        f"if({IS_LOAN}, 'clean', 'quarantine') AS outcome",
+    routed = with_derived(parse_records(records), rules).selectExpr(
+        *(name for name in QUARANTINE_COLUMNS if name != "record_text"),
+        "if(is_loan, NULL, record_text) AS record_text",
+        *INGESTED_COLUMNS,
+        "if(is_loan, 'clean', 'quarantine') AS outcome",
     )
     job = append_job(routed, folder, ["outcome"])
 
     def clean_loans() -> DataFrame:
         return job.read().where("outcome = 'clean'").selectExpr("record_id", *INGESTED_COLUMNS)
 
-    return replace(job, read=clean_loans)
+    return replace(job, read=clean_loans, settings=SHORT_METHODS)
 
 
 def quarantined(folder: Folder) -> DataFrame:
@@ -56,19 +63,35 @@ def quarantined(folder: Folder) -> DataFrame:
 
 def review_queue(raw: DataFrame, folder: Folder, rules: Rules = STANDARD_RULES) -> StreamJob:
     """Append every high-risk loan to a queue for manual review."""
-    risky = loan_book(raw, rules).where(f"risk_segment = {literal(HIGH_RISK)}")
+    banded = require_fields(raw).selectExpr(
+        "*",
+        f"{risk.band(risk.fico_midpoint(), rules.fico_bands)} AS fico_band",
+        f"{risk.band('dti', rules.dti_bands)} AS dti_band",
+    )
+    risky = with_risk(banded, rules).where(f"risk_segment = {literal(HIGH_RISK)}")
     queued = risky.selectExpr("id", "grade", "loan_amnt", "addr_state", "risk_points")
     return append_job(queued, folder)
 
 
+def _dated_loans(raw: DataFrame) -> DataFrame:
+    loans = require_fields(raw).selectExpr("*", f"{month_start('issue_d')} AS issue_date")
+    return loans.where("issue_date IS NOT NULL")
+
+
 def vintage_monitor(raw: DataFrame, folder: Folder, rules: Rules = STANDARD_RULES) -> StreamJob:
     """Keep the vintage report by issue month and grade current."""
-    dated = loan_book(raw, rules).where("issue_date IS NOT NULL")
-    return report_job(vintage_report(dated, "issue_date AS month_start"), folder)
+    book = _dated_loans(raw).selectExpr(
+        "issue_date AS month_start",
+        "grade",
+        "1 AS loan_count",
+        f"int({outcomes.closed('loan_status', rules)}) AS closed_count",
+        f"int({outcomes.defaulted('loan_status', rules)}) AS default_count",
+    )
+    return report_job(vintage_report(book, "month_start"), folder)
 
 
 def budget_tracking(raw: DataFrame, folder: Folder, growth: float = GROWTH) -> StreamJob:
     """Keep monthly funding and its variance current; a late loan also moves next year's budget."""
-    dated = loan_book(raw).where("issue_date IS NOT NULL")
-    months = roll_up(dated, ["issue_date"], FUNDING_TALLIES)
+    funded = f"sum({cents('funded_amnt')}) AS funded_cents"
+    months = aggregate(_dated_loans(raw), ["issue_date"], funded)
     return report_job(months, folder, lambda book: budget_progress(book, growth), BUDGET_PROGRESS)

@@ -10,13 +10,18 @@ from pyspark.sql import DataFrame
 
 from loanloom.functions import outcomes
 from loanloom.functions.money import cents, dollars
-from loanloom.operators.grouping import aggregate, first_per, last_per
+from loanloom.grouping import aggregate, first_per, last_per
 from loanloom.operators.servicing import MESSAGE_ORDER, usable
 from loanloom.rules import STANDARD_RULES, Rules
 from loanloom.sources.folders import Folder
 from loanloom.sources.scratch import staged
 from loanloom.streaming.sinks import LARGE_STATE, StreamJob, report_job, upsert_job
 
+MESSAGE = ("update_id", "as_of_date", "loan_status")
+LATEST_INPUT = (*MESSAGE, "id", "out_prncp")
+ALERT_INPUT = (*MESSAGE, "id", "total_rec_prncp")
+WEEKLY_INPUT = (*MESSAGE, "posted_at", "out_prncp")
+
 LATE_AFTER_DAYS = 7
 ALERT = (
     "id bigint, update_id bigint, default_date date, grade string, addr_state string, "
@@ -62,14 +67,14 @@ def default_alerts(
 
     def describe(defaults: DataFrame) -> DataFrame:
         found = watched.join(staged(defaults, "defaults").read_for_join(defaults.schema), "id")
-        loss = dollars(outcomes.UNPAID_PRINCIPAL_CENTS)
+        loss = outcomes.UNPAID_PRINCIPAL
         return found.selectExpr("*", "as_of_date AS default_date", f"{loss} AS gross_loss")
 
     return upsert_job(first_per(reported, ["id"], MESSAGE_ORDER), folder, describe, ALERT)
 
 
 def weekly_status_counts(updates: DataFrame, folder: Folder) -> StreamJob:
-    """Keep, per week of event and status, the messages, the late ones and the principal reported."""
+    """Keep the messages, the late ones and the principal reported, per week and status."""
     dated = updates.where("as_of_date IS NOT NULL").selectExpr(
         "update_id",
         "trunc(as_of_date, 'week') AS week_start",
