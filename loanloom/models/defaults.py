@@ -60,27 +60,35 @@ def _train(estimator: Estimator, training: DataFrame, encoding: Encoding) -> Mod
 def fit_logistic(
     training: DataFrame, features: Features = BROAD, penalty: float = LIGHT_PENALTY
 ) -> PipelineModel:
-    """Logistic regression by Newton's method, which converges in about five passes.
+    """Logistic regression by Newton's method, which converges in about six passes.
 
     The fitted model is a single formula, so scoring needs no feature vectors.
     """
     encoding = learn_encoding(training, features)
     if not encoding.has_both_outcomes:
         return _constant_model(encoding)
-    regression = GeneralizedLinearRegression(family="binomial", regParam=penalty, tol=1e-5)
+    regression = GeneralizedLinearRegression(
+        family="binomial", regParam=penalty, tol=1e-8, maxIter=50
+    )
     fitted = _train(regression, training, encoding)
     weighted = zip(fitted.coefficients.toArray().tolist(), encoding.columns.values())
     log_odds = " + ".join([f"{fitted.intercept!r}D", *(f"{w!r}D * {sql}" for w, sql in weighted)])
     return PipelineModel([_adding(f"1 / (1 + exp(-({log_odds}))) AS probability")])
 
 
-def fit_boosted(training: DataFrame, features: Features = BROAD, trees: int = 15) -> PipelineModel:
+def fit_boosted(
+    training: DataFrame,
+    features: Features = BROAD,
+    trees: int = 12,
+    depth: int = 2,
+    learning_rate: float = 0.3,
+) -> PipelineModel:
     """Gradient-boosted trees, kept shallow because defaults are mostly noise given the features."""
     encoding = learn_encoding(training, features)
     if not encoding.has_both_outcomes:
         return _constant_model(encoding)
     boosting = GBTClassifier(
-        maxIter=trees, maxDepth=3, stepSize=0.15, minInstancesPerNode=50, seed=1
+        maxIter=trees, maxDepth=depth, stepSize=learning_rate, minInstancesPerNode=50, seed=1
     )
     fitted = _train(boosting.setProbabilityCol("outcome_chances"), training, encoding)
     return PipelineModel([_adding(*encoding.selection()), _assembler(encoding), fitted])

@@ -1,4 +1,4 @@
-"""How well scores rank defaulted loans above repaid ones."""
+"""How well scores rank and predict defaults among loans that they were not learned from."""
 
 from collections.abc import Callable
 
@@ -74,3 +74,15 @@ def challenge_rule(
         f"{model_auc} AS model_auc",
         f"{model_auc} - rule_auc AS auc_gain",
     )
+
+
+def calibration(holdout: DataFrame, bands: int = 20) -> DataFrame:
+    """Predicted against observed default rates, in equal bands of ``probability``."""
+    band = f"least(floor(probability * {bands}), {bands - 1})"
+    return aggregate(
+        holdout,
+        [f"{band} / {bands} AS probability_from"],
+        "count(*) AS closed_loans",
+        "avg(probability) AS predicted_rate",
+        "avg(is_default) AS observed_rate",
+    )

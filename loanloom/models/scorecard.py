@@ -21,6 +21,7 @@ from loanloom.functions.text import first_match, literal
 from loanloom.grouping import aggregate
 from loanloom.models.defaults import LIGHT_PENALTY
 from loanloom.models.features import VALUES_PER_CATEGORY, evidence
+from loanloom.operators.measures import evaluate
 from loanloom.operators.scoring import with_risk
 from loanloom.rules import STANDARD_RULES, UNKNOWN, Bands, Rules
 from loanloom.sources.scratch import checkpointed
@@ -195,3 +196,20 @@ def describe(counts: DataFrame, rules: Rules) -> DataFrame:
         "sum(defaults) AS defaults",
         "sum(defaults) / sum(loans) AS default_rate",
     ).orderBy("section", "band")
+
+
+def swap_set(book: DataFrame, challenger: Rules) -> DataFrame:
+    """How the loans fared that ``challenger`` would move between segments, or leave where they are.
+
+    ``book`` has one row per loan, scored by the rules in force.
+    """
+    fico, dti = risk.band("fico_mid", challenger.fico_bands), risk.band("dti", challenger.dti_bands)
+    rescored = book.selectExpr(
+        "*",
+        f"{fico} AS new_fico_band",
+        f"{dti} AS new_dti_band",
+        f"{risk.risk_points('grade', 'new_fico_band', 'new_dti_band', challenger)} AS new_points",
+        f"{risk.risk_segment('new_points', challenger)} AS new_segment",
+    )
+    figures = ["closed_loans", "default_rate", "net_profit", "roi"]
+    return evaluate(rescored, figures, ["risk_segment", "new_segment"])

@@ -11,13 +11,15 @@ from pyspark.sql import DataFrame
 from loanloom.functions import parsing
 from loanloom.functions.csv_fields import leading_fields
 from loanloom.functions.text import first_match, literal, matches
-from loanloom.grouping import aggregate
+from loanloom.grouping import aggregate, last_per
+from loanloom.operators.cleaning import require_fields
 from loanloom.sources.schemas import CORE, CORE_COLUMNS, DELIVERY_LAYOUT, REQUIRED_FIELDS
 
 # From narrowest to widest; a field has the widest type that one of its values needs.
 COLUMN_TYPES = ("bigint", "double", "string")
 
 NUMBER_OR_EMPTY = f"(?:{parsing.PLAIN_DECIMAL})?"
+REASONS = ("field_count", "header", "bad_number", "missing_required")
 QUARANTINE_COLUMNS = ("record_id", "file_name", "reason", "field_name", "record_text")
 
 
@@ -67,9 +69,9 @@ def _checked(records: DataFrame, layout: Sequence[str], count: int) -> DataFrame
 def parse_records(records: DataFrame, layout: Sequence[str] = DELIVERY_LAYOUT) -> DataFrame:
     """Every record with its verdict, its ``id`` if that is an integer, and the core columns.
 
-    The verdict is ``is_good``, ``is_loan`` and a ``reason``, the first that applies of
-    ``field_count``, ``header``, ``bad_number`` and ``missing_required``; for the last two,
-    ``field_name`` is the first field at fault. The core columns hold only for good records.
+    The verdict is ``is_good``, ``is_loan`` and a ``reason``, the first of ``REASONS`` that applies.
+    For a bad number or a missing field, ``field_name`` is the first field at fault. The core
+    columns hold only for good records.
     """
     positions = _positions(layout)
     fields = {name: f"get(_fields, {at})" for name, at in positions.items()}
@@ -133,3 +135,29 @@ def duplicate_ids(good: DataFrame) -> DataFrame:
         "min(first_record_id) AS first_record_id",
         "max(last_record_id) AS last_record_id",
     ).where("records > 1")
+
+
+def file_summary(records: DataFrame, layout: Sequence[str] = DELIVERY_LAYOUT) -> DataFrame:
+    """What became of each file's records, so that a damaged or cut-off file stands out."""
+    return aggregate(
+        parse_records(records, layout),
+        ["file_name"],
+        "count(*) AS records",
+        "count_if(reason IS NULL) AS loans",
+        *(f"count_if(reason = {literal(reason)}) AS {reason}" for reason in REASONS),
+    )
+
+
+def restated_fields(good: DataFrame, raw: DataFrame) -> DataFrame:
+    """For each core column, how many known loans the delivery would change, and how many blank."""
+    delivered = last_per(require_fields(good).where("id IS NOT NULL"), ["id"], ["record_id"])
+    pairs = delivered.alias("new").join(require_fields(raw).alias("old"), "id")
+    counts = ", ".join(
+        f"""struct(
+            {literal(name)} AS field_name,
+            count(*) AS restated_loans,
+            count_if(new.{name} IS DISTINCT FROM old.{name}) AS changed,
+            count_if(new.{name} IS NULL AND old.{name} IS NOT NULL) AS blanked)"""
+        for name in CORE_COLUMNS
+    )
+    return pairs.selectExpr(f"array({counts}) AS fields").selectExpr("inline(fields)")

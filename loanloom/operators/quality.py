@@ -5,11 +5,26 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from loanloom.functions.money import cents, percent, rounded_ratio
+from loanloom.functions.money import balance, cents, percent, rounded_ratio
+from loanloom.functions.outcomes import RECEIPTS
+from loanloom.functions.parsing import month_start
 from loanloom.functions.text import literal
 from loanloom.grouping import aggregate
 from loanloom.operators.star import GRADE, Dimension, star_join
 
+# Conditions that no sound loan meets.
+CONTRADICTIONS = {
+    "payments_do_not_add_up": f"{balance(RECEIPTS, 'total_pymnt')} != 0",
+    "nothing_funded": "funded_amnt <= 0",
+    "funded_above_request": "funded_amnt > loan_amnt",
+    "principal_above_funding": "total_rec_prncp > funded_amnt",
+    "repaid_but_owing": "is_closed = 1 AND is_default = 0 AND out_prncp > 0",
+    "paid_before_issue": f"{month_start('last_pymnt_d')} < issue_date",
+    "sub_grade_of_other_grade": "NOT startswith(sub_grade, grade)",
+    "fico_range_reversed": "fico_range_low > fico_range_high",
+    "negative_dti": "dti < 0",
+}
+
 
 def preview(rows: DataFrame, count: int = 5) -> DataFrame:
     """Any ``count`` rows, for a look at a table."""
@@ -18,9 +33,10 @@ def preview(rows: DataFrame, count: int = 5) -> DataFrame:
 
 def status_distribution(extract: DataFrame) -> DataFrame:
     """How often each loan status occurs, largest first, beside the extract's row count."""
-    return aggregate(extract, ["loan_status"], "count(*) AS n").selectExpr(
+    statuses = aggregate(extract, ["loan_status"], "count(*) AS n").selectExpr(
         "*", "rank() OVER (ORDER BY n DESC) AS size_rank", "sum(n) OVER () AS total_rows"
     )
+    return statuses.orderBy("size_rank", "loan_status")
 
 
 def clean_table_summary(clean: DataFrame) -> DataFrame:
@@ -64,6 +80,16 @@ def loans_per_year(loans: DataFrame) -> DataFrame:
     return aggregate(loans, ["issue_year"], "count(*) AS n")
 
 
+def contradictions(loans: DataFrame, tests: Mapping[str, str] = CONTRADICTIONS) -> DataFrame:
+    """For each test, how many typed loans fail it and the lowest id among them, from one scan."""
+    failing = loans.selectExpr(*(f"if({test}, id, NULL) AS {name}" for name, test in tests.items()))
+    findings = ", ".join(
+        f"struct({literal(name)} AS check_name, count({name}) AS loans, min({name}) AS first_id)"
+        for name in tests
+    )
+    return failing.selectExpr(f"array({findings}) AS findings").selectExpr("inline(findings)")
+
+
 def sub_grade_conflicts(loans: DataFrame) -> DataFrame:
     """Sub-grades filed under several grades, and the rows a lookup by sub-grade would add."""
     pairs = aggregate(loans, ["sub_grade", "grade"], "count(*) AS loans")

@@ -13,12 +13,12 @@ from loanloom.rules import STANDARD_RULES, Rules
 
 # One message is later than another by the day it describes, then by its number.
 MESSAGE_ORDER = ("as_of_date", "update_id")
-IS_USABLE = "(id IS NOT NULL AND as_of_date IS NOT NULL)"
 
 
 def usable(updates: DataFrame, *columns: str) -> DataFrame:
     """The messages that name a loan and a day, with their order and the given columns."""
-    return updates.where(IS_USABLE).selectExpr("id", *MESSAGE_ORDER, *columns)
+    complete = updates.where("id IS NOT NULL AND as_of_date IS NOT NULL")
+    return complete.selectExpr("id", *MESSAGE_ORDER, *columns)
 
 
 def _month_end_reports(updates: DataFrame, *columns: str) -> DataFrame:

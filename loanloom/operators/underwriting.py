@@ -92,6 +92,35 @@ def points_separation(book: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def points_drift(book: DataFrame) -> DataFrame:
+    """How far each year's mix of risk points has moved from that of the year before.
+
+    ``psi`` is the population stability index; above 0.1 is usually read as a shift worth a look.
+    A points value that only one of the two years has counts as half a loan in the other.
+    """
+    dated = book.where("issue_year IS NOT NULL")
+    entries = roll_up(dated, ["issue_year", "risk_points"], ["loan_count"]).selectExpr(
+        "risk_points",
+        """stack(2, issue_year, loan_count, 0L, issue_year + 1, 0L, loan_count)
+            AS (issue_year, now, before)""",
+    )
+    levels = roll_up(entries, ["issue_year", "risk_points"], ["now", "before"])
+    shares = levels.selectExpr(
+        "*",
+        *(
+            f"try_divide(greatest({n}, 0.5D), sum({n}) OVER (PARTITION BY issue_year)) AS share_{n}"
+            for n in ("now", "before")
+        ),
+    )
+    return aggregate(
+        shares,
+        ["issue_year"],
+        "sum(now) AS loans",
+        "try_divide(sum(now * risk_points), sum(now)) AS mean_points",
+        "sum((share_now - share_before) * ln(share_now / share_before)) AS psi",
+    ).where("loans > 0")
+
+
 def mix_adjusted_vintages(book: DataFrame) -> DataFrame:
     """Each year's defaults against those that its mix of grades and terms would predict."""
     peers = "OVER (PARTITION BY grade, term_months)"

@@ -15,7 +15,7 @@ from loanloom.operators.star import BORROWER, GRADE, LEAN_COLUMNS, lean_fact, st
 from loanloom.plans.modelling import store_dimensions
 from loanloom.plans.warehouse import BUDGET, FACT, Warehouse
 from loanloom.rules import STANDARD_RULES, Rules
-from loanloom.sources.csv_tables import write_csv, write_report
+from loanloom.sources.csv_tables import write_report
 from loanloom.sources.scratch import checkpointed, staged
 
 log = logging.getLogger(__name__)
@@ -28,28 +28,35 @@ REPORTS = {
 }
 
 
-def export_serving(
-    fact: DataFrame, warehouse: Warehouse, cap: int = YEARLY_CAP, seed: int = SEED
-) -> DataFrame:
-    """Publish a lean or scored form of the stored star's fact, and return it as published.
+def export_dimensions(warehouse: Warehouse) -> None:
+    """Copy the stored star's five dimensions to the serving folder."""
+    serving, tables = warehouse.serving.folder, warehouse.star.dimension_tables()
+    copies = (partial((serving / name).write, table) for name, table in tables.items())
+    together(warehouse.spark, *copies)
 
-    The dimensions, the fallback sample and the control totals are written along with it.
-    """
-    serving = warehouse.serving.folder
 
-    def write_sample() -> None:
-        warehouse.sample.write(yearly_sample(fact, cap, seed).selectExpr(*LEAN_COLUMNS))
+def export_fact(
+    fact: DataFrame, warehouse: Warehouse, cap: int = YEARLY_CAP, seed: int = SEED
+) -> DataFrame:
+    """Publish a lean or scored fact with its fallback sample and control totals, and return it."""
 
     def write_fact() -> DataFrame:
-        published = (serving / FACT).write(fact)
+        published = (warehouse.serving.folder / FACT).write(fact)
         totals = quality.control_totals(published)
         (stored,) = write_report(totals, warehouse.checks / "control_totals").collect()
         log.info("control totals: %s", stored.asDict())
         return published
 
-    dimensions = warehouse.star.dimension_tables()
-    copies = (partial((serving / name).write, table) for name, table in dimensions.items())
-    return together(warehouse.spark, write_fact, write_sample, *copies)[0]
+    def write_sample() -> None:
+        warehouse.sample.write(yearly_sample(fact, cap, seed).selectExpr(*LEAN_COLUMNS))
+
+    return together(warehouse.spark, write_fact, write_sample)[0]
+
+
+def export_serving(warehouse: Warehouse, cap: int = YEARLY_CAP, seed: int = SEED) -> DataFrame:
+    """Publish the stored star with a lean fact, and return that fact."""
+    fact = partial(export_fact, lean_fact(warehouse.star.fact()), warehouse, cap, seed)
+    return together(warehouse.spark, fact, partial(export_dimensions, warehouse))[0]
 
 
 def publish_lean_star(clean: DataFrame, warehouse: Warehouse) -> DataFrame:

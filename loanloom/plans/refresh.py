@@ -5,6 +5,7 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -39,10 +40,10 @@ class Settings:
 
 @dataclass(frozen=True)
 class Stage:
-    """A step of the refresh, and the folders that it writes."""
+    """A part of the refresh that is kept or redone as a whole, and the folders that it writes."""
 
     name: str
-    run: Callable[[], object]
+    steps: Sequence[Callable[[], object]]
     outputs: Sequence[Folder]
 
 
@@ -102,8 +103,8 @@ class Refresh:
     def run(self, resume: bool = False, stop_if: Callable[[str], bool] | None = None) -> None:
         """Run all stages or, with ``resume``, those that an earlier run left unfinished.
 
-        ``stop_if`` is given each stage's name before that stage is accepted as finished. If it
-        says yes, as a scheduler's deadline might, the run ends there with ``RefreshStopped``.
+        ``stop_if`` is given the stage's name after every step. If it says yes, as at the end of a
+        maintenance window, the run ends with ``RefreshStopped`` and that stage stays unfinished.
         """
         stages = self._stages()
         journal = Journal(self._journal_file)
@@ -120,9 +121,10 @@ class Refresh:
         log.info("run %d reuses: %s", journal.run, ", ".join(reused) or "nothing")
 
         for stage in stages[len(reused) :]:
-            stage.run()
-            if stop_if is not None and stop_if(stage.name):
-                raise RefreshStopped(f"stopped during the {stage.name} stage")
+            for step in stage.steps:
+                step()
+                if stop_if is not None and stop_if(stage.name):
+                    raise RefreshStopped(f"stopped during the {stage.name} stage")
             journal.finish(stage.name)
             log.info("finished the %s stage", stage.name)
 
@@ -154,14 +156,17 @@ class Refresh:
 
     def _stages(self) -> list[Stage]:
         home = self.warehouse
-        serving = home.serving.folder
+        star = [home.star.folder / name for name in STAR_TABLES]
+        serving = [home.serving.folder / name for name in STAR_TABLES]
         reports = [home.reports / name for name in publishing.REPORTS]
+        check_star = partial(modelling.check_star, home)
+        export_dimensions = partial(publishing.export_dimensions, home)
         return [
-            Stage("extract", self._extract, [home.extract]),
-            Stage("clean", self._clean, [home.clean]),
-            Stage("star", self._star, [home.star.folder / name for name in STAR_TABLES]),
-            Stage("export", self._export, [home.sample, *(serving / t for t in STAR_TABLES)]),
-            Stage("analysis", self._analyse, [serving / BUDGET, *reports]),
+            Stage("extract", [self._extract], [home.extract]),
+            Stage("clean", [self._clean], [home.clean]),
+            Stage("star", [self._star, check_star], star),
+            Stage("export", [export_dimensions, self._export_fact], [*serving, home.sample]),
+            Stage("analysis", [self._analyse], [*reports, home.serving.folder / BUDGET]),
         ]
 
     def _extract(self) -> None:
@@ -174,12 +179,11 @@ class Refresh:
 
     def _star(self) -> None:
         modelling.store_star(self.warehouse.clean.read(), self.warehouse, self.settings.days)
-        modelling.check_star(self.warehouse)
 
-    def _export(self) -> None:
+    def _export_fact(self) -> None:
         star, settings = self.warehouse.star, self.settings
         scored = scored_fact(lean_fact(star.fact()), star.lookups(GRADE, BORROWER), settings.rules)
-        publishing.export_serving(scored, self.warehouse, settings.sample_cap, settings.sample_seed)
+        publishing.export_fact(scored, self.warehouse, settings.sample_cap, settings.sample_seed)
 
     def _analyse(self) -> None:
         self._analysis = publishing.publish_analysis(self.warehouse, self.settings.growth)

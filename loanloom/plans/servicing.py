@@ -1,18 +1,23 @@
 """Keeping stored loans, and the vintage report over them, current from the servicing feed."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from loanloom.concurrency import together
 from loanloom.functions.money import percent
+from loanloom.functions.text import first_match
 from loanloom.grouping import aggregate, last_per
 from loanloom.operators.cleaning import typed_loans, with_outcome
-from loanloom.operators.servicing import IS_USABLE, MESSAGE_ORDER, usable
+from loanloom.operators.servicing import MESSAGE_ORDER, usable
 from loanloom.rules import STANDARD_RULES, Rules
 from loanloom.sources.folders import Folder
 from loanloom.sources.schemas import PAYMENT_COLUMNS, ddl
 from loanloom.sources.scratch import staged
 from loanloom.sources.versioned import VersionedTable
 
+MESSAGE_PLACE = f"struct({', '.join(MESSAGE_ORDER)})"
+MAX_BROADCAST_IDS = 1_000_000
+
 FIXED_AT_ISSUE = {"id": "bigint", "issue_year": "int", "grade": "string", "funded_amnt": "double"}
 
 # ``was_closed`` and ``was_default`` are the flags before the row's last change, which lets a
@@ -61,36 +66,54 @@ def store_loans(raw: DataFrame, loans: VersionedTable, rules: Rules = STANDARD_R
     )
 
 
-def apply_updates(updates: DataFrame, loans: VersionedTable, rules: Rules = STANDARD_RULES) -> None:
-    """Commit each loan's latest message if it is later than the one already applied.
-
-    That test makes the result independent of how the feed is cut into batches, of their order and
-    of replays. Only changed loans are written.
-    """
-    order = f"struct({', '.join(MESSAGE_ORDER)})"
+def _beside_stored(updates: DataFrame, loans: VersionedTable) -> DataFrame:
+    """Each id's latest message beside its stored loan; ``applied`` is null if there is none."""
     latest = last_per(usable(updates, "loan_status", *PAYMENT_COLUMNS), ["id"], MESSAGE_ORDER)
     stored = loans.read().selectExpr(
         *FIXED_AT_ISSUE,
-        f"{order} AS applied",
+        f"{MESSAGE_PLACE} AS applied",
         "is_default AS was_default",
         "is_closed AS was_closed",
     )
-    loans.upsert(with_outcome(latest.join(stored, "id").where(f"{order} > applied"), rules))
+    return latest.join(stored, "id", "left")
+
 
+def _commit_later(matched: DataFrame, loans: VersionedTable, rules: Rules) -> None:
+    loans.upsert(with_outcome(matched.where(f"{MESSAGE_PLACE} > applied"), rules))
 
-def unmatched_updates(updates: DataFrame, loans: DataFrame) -> DataFrame:
-    """The messages that cannot be applied, with the ``reason``.
 
-    Unknown ids are found among distinct ids first. They are usually few, and then the feed itself
-    is not shuffled.
+def apply_updates(updates: DataFrame, loans: VersionedTable, rules: Rules = STANDARD_RULES) -> None:
+    """Commit each loan's latest message if it is later than the one already applied.
+
+    That test makes the result independent of how the feed is cut into batches, of their order and
+    of replays. Only changed loans are written.
     """
-    unknown = usable(updates).select("id").distinct().join(loans, "id", "left_anti")
-    unknown = staged(unknown, "unknown-loans").read_for_join(unknown.schema)
-    strays = updates.where(IS_USABLE).join(unknown, "id", "left_semi")
-    incomplete = updates.where(f"NOT {IS_USABLE}")
-    return strays.selectExpr("*", "'unknown_loan' AS reason").unionByName(
-        incomplete.selectExpr("*", "if(id IS NULL, 'missing_id', 'missing_date') AS reason")
-    )
+    _commit_later(_beside_stored(updates, loans), loans, rules)
+
+
+def merge_batch(
+    updates: DataFrame, loans: VersionedTable, set_aside: Folder, rules: Rules = STANDARD_RULES
+) -> None:
+    """Apply a batch like ``apply_updates``, and write messages that cannot apply to ``set_aside``.
+
+    The stored loans are looked up once for both. Unknown ids are usually few, and then the
+    messages themselves are never shuffled.
+    """
+    matched = _beside_stored(updates, loans)
+    matched = staged(matched, "matched-updates").read(matched.schema)
+
+    def keep_the_rest() -> None:
+        unknown = matched.where("applied IS NULL").selectExpr("id", "'unknown_loan' AS reason")
+        if unknown.count() <= MAX_BROADCAST_IDS:
+            unknown = F.broadcast(unknown)
+        reason = first_match(
+            [("id IS NULL", "'missing_id'"), ("as_of_date IS NULL", "'missing_date'")], "reason"
+        )
+        judged = updates.join(unknown, "id", "left")
+        rest = judged.selectExpr(*updates.columns, f"{reason} AS reason")
+        set_aside.write(rest.where("reason IS NOT NULL"))
+
+    together(updates.sparkSession, keep_the_rest, lambda: _commit_later(matched, loans, rules))
 
 
 def posting_batches(updates: DataFrame, count: int) -> list[DataFrame]:
@@ -106,18 +129,6 @@ def posting_batches(updates: DataFrame, count: int) -> list[DataFrame]:
     return [updates.where(f"{start} AND {end}") for start, end in zip(starts, ends)]
 
 
-def merge_batch(
-    updates: DataFrame, loans: VersionedTable, set_aside: Folder, rules: Rules = STANDARD_RULES
-) -> None:
-    """Apply one batch of the feed, and write the messages that do not apply to ``set_aside``."""
-    stored = loans.read()
-    together(
-        updates.sparkSession,
-        lambda: apply_updates(updates, loans, rules),
-        lambda: set_aside.write(unmatched_updates(updates, stored)),
-    )
-
-
 def vintage_table(folder: Folder) -> VersionedTable:
     """The stored vintage report. Its version is that of the loans it was last brought up to."""
     return VersionedTable.at(folder, ddl(VINTAGE))

@@ -12,7 +12,7 @@ from loanloom.queries import inputs, sql
 from loanloom.sources.csv_tables import read_csv, write_csv, write_report
 from loanloom.sources.schemas import CORE, DELIVERY_LAYOUT
 from loanloom.sources.scratch import new_folder
-from loanloom.sources.tables import csv_records, spread_raw_loans
+from loanloom.sources.tables import csv_records, raw_loans, spread_raw_loans
 
 log = logging.getLogger(__name__)
 
@@ -90,6 +90,19 @@ FROM verdicts WHERE verdict IS NOT NULL
 """
 
 
+def delivery_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each delivered file, its loans and its rejected records by reason."""
+    return delivery.file_summary(csv_records(spark, data_dir))
+
+
+DELIVERY_FILE_SUMMARY_SQL = f"""
+SELECT file_name, count(*) AS records, count(*) - count(reason) AS loans,
+  {", ".join(f"count(*) FILTER (reason = '{name}') AS {name}" for name in delivery.REASONS)}
+FROM loan_csv_records LEFT JOIN ({CSV_REJECTED_RECORDS_SQL}) USING (record_id, file_name)
+GROUP BY file_name
+"""
+
+
 def duplicate_source_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loan ids that the delivery lists more than once, as plain repeats or conflicting versions."""
     return delivery.duplicate_ids(delivery.good_records(csv_records(spark, data_dir)))
@@ -115,6 +128,26 @@ SLIM_CSV_ROUND_TRIP_SQL = "SELECT id, {} FROM loans_raw".format(
 )
 
 
+def delivery_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which columns of known loans the delivery would change, for review before it is merged."""
+    delivered = delivery.good_records(csv_records(spark, data_dir))
+    return delivery.restated_fields(delivered, raw_loans(spark, data_dir))
+
+
+_BOOK_AND_DELIVERY = f"""{sql.LOANS}, delivered AS (
+  WITH {sql.DELIVERED_LOANS}
+  SELECT DISTINCT ON (id) * FROM typed WHERE id IS NOT NULL ORDER BY id, record_id DESC
+)"""
+
+DELIVERY_RESTATEMENTS_SQL = f"WITH {_BOOK_AND_DELIVERY} " + " UNION ALL ".join(
+    f"""SELECT '{name}' AS field_name, count(*) AS restated_loans,
+      count(*) FILTER (d.{name} IS DISTINCT FROM t.{name}) AS changed,
+      count(t.{name}) FILTER (d.{name} IS NULL) AS blanked
+    FROM delivered d JOIN typed t USING (id)"""
+    for name in CORE
+)
+
+
 def upsert_loan_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored book after the delivery has replaced restated loans and added new ones."""
     folder = new_folder(spark, "book")
@@ -125,10 +158,7 @@ def upsert_loan_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 UPSERT_LOAN_DELIVERY_SQL = f"""
-WITH {sql.LOANS}, delivered AS (
-  WITH {sql.DELIVERED_LOANS}
-  SELECT DISTINCT ON (id) * FROM typed WHERE id IS NOT NULL ORDER BY id, record_id DESC
-)
+WITH {_BOOK_AND_DELIVERY}
 SELECT id, {sql.CORE_COLUMNS}, 'kept' AS origin FROM typed ANTI JOIN delivered USING (id)
 UNION ALL
 SELECT id, {sql.CORE_COLUMNS}, if(id IN (SELECT id FROM typed), 'replaced', 'inserted')

@@ -4,7 +4,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.models import defaults, scorecard
-from loanloom.models.evaluation import challenge_rule
+from loanloom.models.evaluation import calibration, challenge_rule
 from loanloom.models.features import BASIC
 from loanloom.operators.cleaning import fill_unknown
 from loanloom.operators.scoring import with_risk
@@ -35,6 +35,12 @@ def model_vs_rule_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return challenge_rule(*defaults.split_by_year(scored))
 
 
+def default_model_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether later loans defaulted as often as a model of the earlier ones said they would."""
+    training, holdout = defaults.split_by_year(inputs.loans(spark, data_dir))
+    return calibration(defaults.with_probability(holdout, defaults.fit_logistic(training)))
+
+
 def score_open_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every running loan's chance of default and principal at risk, by a newly stored model."""
     loans, folder = inputs.loans(spark, data_dir), new_folder(spark, "open-loans")
@@ -46,3 +52,9 @@ def learned_risk_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """A scorecard with band edges, points and segment cuts relearned from the closed loans."""
     counts = scorecard.outcome_counts(inputs.loans(spark, data_dir))
     return scorecard.describe(counts, scorecard.learn_rules(counts))
+
+
+def scorecard_swap_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Defaults and return of the later loans that a relearned scorecard would move or keep."""
+    training, holdout = defaults.split_by_year(inputs.book(spark, data_dir))
+    return scorecard.swap_set(holdout, scorecard.learn_rules(scorecard.outcome_counts(training)))

@@ -66,10 +66,10 @@ def income_band(income: str) -> str:
     return f"coalesce(['1. <40k', '2. 40-70k', '3. 70-100k', '4. 100k+'][1 + {step}], 'Unknown')"
 
 
-PROFIT = (
-    f"({exact('total_rec_prncp')} + {exact('total_rec_int')} + {exact('total_rec_late_fee')}"
-    f" + {exact('recoveries')} - {exact('funded_amnt')})"
+RECEIVED = " + ".join(
+    map(exact, ("total_rec_prncp", "total_rec_int", "total_rec_late_fee", "recoveries"))
 )
+PROFIT = f"({RECEIVED} - {exact('funded_amnt')})"
 
 
 def loans_of(source: str) -> str:

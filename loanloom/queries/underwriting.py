@@ -66,6 +66,29 @@ FROM ranked GROUP BY issue_year
 """
 
 
+def risk_score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much the mix of risk points changed from each issue year to the next."""
+    return underwriting.points_drift(inputs.book(spark, data_dir))
+
+
+RISK_SCORE_DRIFT_SQL = f"""
+WITH {sql.LOANS}, years AS (
+  SELECT issue_year, count(*) AS loans, avg(risk_points) AS mean_points,
+    histogram(risk_points) AS mix
+  FROM loans WHERE issue_year IS NOT NULL GROUP BY ALL
+), levels AS (
+  SELECT y.*, e.loans AS earlier_loans, e.mix AS earlier_mix,
+    unnest(list_distinct(list_concat(map_keys(y.mix), map_keys(e.mix)))) AS points
+  FROM years y LEFT JOIN years e ON e.issue_year = y.issue_year - 1
+), shares AS (
+  SELECT *, ifnull(mix[points], 0.5) / loans AS p,
+    ifnull(earlier_mix[points], 0.5) / earlier_loans AS q
+  FROM levels
+)
+SELECT issue_year, loans, mean_points, sum((p - q) * ln(p / q)) AS psi FROM shares GROUP BY ALL
+"""
+
+
 def break_even_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The interest rate at which each grade and term would have broken even."""
     return underwriting.break_even_rates(inputs.book(spark, data_dir))

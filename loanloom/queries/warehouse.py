@@ -22,9 +22,10 @@ WIDE_VIEW = "loans_wide"
 SAMPLE_CAPS = (sampling.YEARLY_CAP, 100)
 
 
-def _stored_star(spark: SparkSession, data_dir: str) -> tuple[Warehouse, DataFrame]:
+def _stored_star(spark: SparkSession, data_dir: str) -> Warehouse:
     warehouse = inputs.new_warehouse(spark)
-    return warehouse, modelling.store_star(inputs.numbered_loans(spark, data_dir), warehouse)
+    modelling.store_star(inputs.numbered_loans(spark, data_dir), warehouse)
+    return warehouse
 
 
 def _dimension(spark: SparkSession, data_dir: str, dimension: star.Dimension) -> DataFrame:
@@ -107,6 +108,22 @@ def loans_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
 LOANS_PER_YEAR_SQL = f"WITH {sql.LOANS} SELECT issue_year, count(*) AS n FROM loans GROUP BY ALL"
 
 
+def contradictory_loans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many loans have values that contradict each other, with an example of each kind."""
+    return quality.contradictions(inputs.loans(spark, data_dir))
+
+
+CONTRADICTORY_LOANS_SQL = f"WITH {sql.LOANS} " + " UNION ALL ".join(
+    f"SELECT '{name}' AS check_name, count(*) AS loans, min(id) AS first_id FROM typed WHERE {test}"
+    for name, test in {
+        **quality.CONTRADICTIONS,
+        "payments_do_not_add_up": f"{sql.RECEIVED} != {sql.exact('total_pymnt')}",
+        "paid_before_issue": f"{sql.month('last_pymnt_d')} < issue_date",
+        "sub_grade_of_other_grade": "left(sub_grade, length(grade)) != grade",
+    }.items()
+)
+
+
 def sub_grade_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sub-grades that are filed under more than one grade."""
     return quality.sub_grade_conflicts(fill_unknown(inputs.loans(spark, data_dir)))
@@ -196,8 +213,7 @@ FACT_WITHOUT_LOAN_ID_SQL = _fact_sql(*star.FACT_COLUMNS)
 
 def check_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of each stored star table, and the fact rows whose keys lead nowhere."""
-    warehouse, _ = _stored_star(spark, data_dir)
-    return modelling.star_checks(warehouse.star)
+    return modelling.star_checks(_stored_star(spark, data_dir).star)
 
 
 CHECK_STAR_SCHEMA_SQL = f"""
@@ -228,8 +244,8 @@ FROM ({DEFAULT_RATE_BY_GRADE_SQL})
 
 def star_join_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each loan with its attributes, from the view ``loans_wide`` over the stored star."""
-    warehouse, fact = _stored_star(spark, data_dir)
-    star.star_join(fact, warehouse.star.lookups()).createOrReplaceTempView(WIDE_VIEW)
+    stored = _stored_star(spark, data_dir).star
+    star.star_join(stored.fact(), stored.lookups()).createOrReplaceTempView(WIDE_VIEW)
     attributes = (name for dimension in star.DIMENSIONS for name in dimension.attributes)
     return spark.table(WIDE_VIEW).selectExpr("id", "funded_amnt", *attributes)
 
@@ -242,8 +258,7 @@ SELECT id, funded_amnt, grade, sub_grade, purpose, state, {sql.BORROWER} FROM lo
 
 def export_serving_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lean fact, as published with the dimensions, the fallback sample and control totals."""
-    warehouse, fact = _stored_star(spark, data_dir)
-    return publishing.export_serving(star.lean_fact(fact), warehouse)
+    return publishing.export_serving(_stored_star(spark, data_dir))
 
 
 LEAN_FACT_WITHOUT_LOAN_ID_SQL = _fact_sql(*star.LEAN_COLUMNS)

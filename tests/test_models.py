@@ -1,5 +1,6 @@
 """Models against brute-force arithmetic and on loans that they have not seen."""
 
+from collections import Counter
 from itertools import combinations
 from math import log
 from random import Random
@@ -103,6 +104,14 @@ def test_the_model_beats_the_rule_on_later_loans(spark, medium_dir):
     assert result.auc_gain == result.model_auc - result.rule_auc > 0
 
 
+def test_predicted_rates_come_close_to_observed_ones(spark, medium_dir):
+    bands = models.default_model_calibration(spark, medium_dir).collect()
+    assert sum(row.closed_loans for row in bands) == len(closed_loans(medium_dir, "1", ">= 2016"))
+    for start, size, predicted, observed in bands:
+        assert start <= predicted < start + 0.05
+        assert abs(observed - predicted) < 4 * (predicted * (1 - predicted) / size) ** 0.5
+
+
 def test_there_is_no_model_auc_without_both_training_outcomes(spark):
     later = [loan(issue_d="Jan-2016"), loan(issue_d="Jan-2016", grade="G", loan_status="Default")]
     book = loan_book(raw_frame(spark, [loan(), *later]))
@@ -158,6 +167,15 @@ def test_every_section_of_the_scorecard_covers_all_closed_loans(spark, mixed_dir
     assert sections == [(name, *totals) for name in ("dti", "fico", "grade", "segment")]
 
 
+def test_the_swap_set_equals_scoring_later_loans_by_each_policy(spark, medium_dir):
+    training, _ = defaults.split_by_year(inputs.loans(spark, medium_dir))
+    policies = (STANDARD_RULES, scorecard.learn_rules(scorecard.outcome_counts(training)))
+    books = (loan_book(raw_loans(spark, medium_dir), rules) for rules in policies)
+    moves = Counter(zip(*(column(defaults.split_by_year(b)[1], "risk_segment") for b in books)))
+    swaps = models.scorecard_swap_set(spark, medium_dir).collect()
+    assert {row[:2]: row.closed_loans for row in swaps} == moves
+
+
 def test_nothing_is_learned_without_defaults(spark):
     counts = scorecard.outcome_counts(typed_loans(raw_frame(spark, [loan()])))
     assert scorecard.learn_rules(counts) == STANDARD_RULES
