@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -13,5 +14,8 @@ MAX_THREADS = 8
 def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """The results of ``actions`` in order. All have ended before the first failure is raised."""
     with ThreadPoolExecutor(MAX_THREADS) as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        started = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
     return [action.result() for action in started]

@@ -14,7 +14,7 @@ QUOTED_TEXT = r'[^"]*(?:""[^"]*)*+'
 
 
 def leading_fields(record: str, width: int, count: int) -> str:
-    """An array that starts with the first ``count`` fields, unquoted, and null if empty.
+    """An array that starts with the first ``count`` fields, without their enclosing quotes.
 
     The array is empty unless the record has exactly ``width`` well-formed fields. Records without
     quotes or line breaks, which are most, never reach a regular expression.
@@ -26,11 +26,17 @@ def leading_fields(record: str, width: int, count: int) -> str:
     all_but_last = f"octet_length(substring_index({record}, ',', {width - 1}))"
     last = f"octet_length(substring_index({record}, ',', -1))"
     has_width = f"{all_but_last} + 1 + {last} = octet_length({record})"
-    written = first_match(
+    return first_match(
         [
             (special, f"regexp_extract_all({head}, {content}, 1)"),
             (has_width, f"split({record}, ',', {count + 1})"),
         ],
         "array()",
     )
-    return f"""transform({written}, field -> if(field = '', NULL, replace(field, '""', '"')))"""
+
+
+def field_value(field: str, kind: str) -> str:
+    """One of ``leading_fields`` as text or as a number; null if it is empty."""
+    if kind == "string":
+        return f"""if({field} = '', NULL, replace({field}, '""', '"'))"""
+    return f"if({field} = '', NULL, try_cast({field} AS {kind}))"

@@ -9,6 +9,11 @@ def literal(text: str) -> str:
     return f"'{escaped}'"
 
 
+def literals(texts: Iterable[str]) -> str:
+    """``texts`` as an array literal."""
+    return f"array({', '.join(map(literal, texts))})"
+
+
 def first_match(branches: Iterable[tuple[str, object]], otherwise: object = "NULL") -> str:
     """The value of the first ``(condition, value)`` pair whose condition holds."""
     whens = " ".join(f"WHEN {condition} THEN {value}" for condition, value in branches)

@@ -11,7 +11,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 
 from loanloom.functions.money import cents, dollars, gap, rounded_ratio
-from loanloom.functions.text import literal
+from loanloom.functions.text import literal, literals
 from loanloom.grouping import aggregate, last_per
 from loanloom.operators.measures import Filters, apply_filters, roll_up
 from loanloom.rules import CALENDAR, UNKNOWN
@@ -111,7 +111,7 @@ def time_measures(
     entries = entries.selectExpr(
         "*",
         "year(month_start) AS issue_year",
-        f"explode(array({', '.join(map(literal, grains))})) AS grain",
+        f"explode({literals(grains)}) AS grain",
     )
     amounts = ("loan_count", "funded_cents", "last_year_cents", "budget_cents")
     periods = aggregate(

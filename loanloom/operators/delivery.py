@@ -4,13 +4,13 @@ A record is *good* if it has exactly the layout's fields and every numeric core
 a plain decimal. It is a *loan* if it also has the required fields. Nothing is trimmed.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
 from loanloom.functions import parsing
-from loanloom.functions.csv_fields import leading_fields
-from loanloom.functions.text import first_match, literal, matches
+from loanloom.functions.csv_fields import field_value, leading_fields
+from loanloom.functions.text import first_match, literal, literals, matches
 from loanloom.grouping import aggregate, last_per
 from loanloom.operators.cleaning import require_fields
 from loanloom.sources.schemas import CORE, CORE_COLUMNS, DELIVERY_LAYOUT, REQUIRED_FIELDS
@@ -31,39 +31,41 @@ def _positions(layout: Sequence[str]) -> dict[str, int]:
     return {name: position for position, name in enumerate(layout) if name in wanted}
 
 
-def _checked(records: DataFrame, layout: Sequence[str], count: int) -> DataFrame:
-    """Add the first ``count`` fields as ``_fields``, and the verdict on the record.
+def _fields(layout: Sequence[str]) -> dict[str, str]:
+    return {name: f"get(record.fields, {at})" for name, at in _positions(layout).items()}
 
-    The fields come out of a one-row generator. Spark would copy a plain projection into every
-    filter that uses it, and so split each record dozens of times.
+
+def _split(records: DataFrame, width: int, count: int) -> DataFrame:
+    """The single column ``record``, which holds a record's columns and its first ``fields``.
+
+    It comes out of a one-row generator, because Spark would copy a plain projection into every
+    filter that uses it. As one column, it lets Spark generate the later steps as separate methods;
+    together they are too long for the JVM to compile.
     """
-    fields = {name: f"get(_fields, {at})" for name, at in _positions(layout).items()}
+    fields = leading_fields("record_text", width, count)
+    return records.selectExpr(f"explode(array(struct(*, {fields} AS fields))) AS record")
+
+
+def _verdict(fields: Mapping[str, str]) -> dict[str, str]:
     numbers = {name: field for name, field in fields.items() if CORE.get(name) == "double"}
     required = {name: field for name, field in fields.items() if name in REQUIRED_FIELDS}
-
-    all_numbers = f"array_join(array({', '.join(numbers.values())}), ',', '')"
-    numbers_fit = matches(all_numbers, ",".join([NUMBER_OR_EMPTY] * len(numbers)))
-    missing = first_match((f"{field} IS NULL", literal(name)) for name, field in required.items())
-    unfit = first_match(
-        (f"NOT {matches(field, NUMBER_OR_EMPTY)}", literal(name)) for name, field in numbers.items()
-    )
-    reason = f"""CASE
-        WHEN size(_fields) = 0 THEN 'field_count'
-        WHEN {fields["id"]} = 'id' THEN 'header'
-        WHEN NOT is_good THEN 'bad_number'
-        WHEN {missing} IS NOT NULL THEN 'missing_required' END"""
-    culprit = f"""CASE reason
-        WHEN 'bad_number' THEN {unfit}
-        WHEN 'missing_required' THEN {missing} END"""
-
-    split = leading_fields("record_text", len(layout), count)
-    return records.selectExpr("*", f"explode(array({split})) AS _fields").selectExpr(
-        "*",
-        f"size(_fields) > 0 AND {numbers_fit} AS is_good",
-        f"is_good AND {missing} IS NULL AS is_loan",
-        f"{reason} AS reason",
-        f"{culprit} AS field_name",
-    )
+    listed = ", ".join(numbers.values())
+    numbers_fit = matches(f"concat_ws(',', {listed})", ",".join([NUMBER_OR_EMPTY] * len(numbers)))
+    each_fits = f"transform(array({listed}), number -> {matches('number', NUMBER_OR_EMPTY)})"
+    unfit = f"get({literals(numbers)}, int(array_position({each_fits}, false)) - 1)"
+    missing = first_match((f"{field} = ''", literal(name)) for name, field in required.items())
+    return {
+        "is_good": f"size(record.fields) > 0 AND {numbers_fit}",
+        "is_loan": f"is_good AND {missing} IS NULL",
+        "reason": f"""CASE
+            WHEN size(record.fields) = 0 THEN 'field_count'
+            WHEN {fields["id"]} = 'id' THEN 'header'
+            WHEN NOT is_good THEN 'bad_number'
+            WHEN NOT is_loan THEN 'missing_required' END""",
+        "field_name": f"""CASE reason
+            WHEN 'bad_number' THEN {unfit}
+            WHEN 'missing_required' THEN {missing} END""",
+    }
 
 
 def parse_records(records: DataFrame, layout: Sequence[str] = DELIVERY_LAYOUT) -> DataFrame:
@@ -73,12 +75,12 @@ def parse_records(records: DataFrame, layout: Sequence[str] = DELIVERY_LAYOUT) -
     For a bad number or a missing field, ``field_name`` is the first field at fault. The core
     columns hold only for good records.
     """
-    positions = _positions(layout)
-    fields = {name: f"get(_fields, {at})" for name, at in positions.items()}
-    return _checked(records, layout, max(positions.values()) + 1).selectExpr(
-        "* EXCEPT (_fields)",
+    fields = _fields(layout)
+    return _split(records, len(layout), max(_positions(layout).values()) + 1).selectExpr(
+        *(f"record.{name} AS {name}" for name in records.columns),
+        *(f"{value} AS {name}" for name, value in _verdict(fields).items()),
         f"{parsing.integer(fields['id'])} AS id",
-        *(f"try_cast({fields[name]} AS {kind}) AS {name}" for name, kind in CORE.items()),
+        *(f"{field_value(fields[name], kind)} AS {name}" for name, kind in CORE.items()),
     )
 
 
@@ -96,8 +98,8 @@ def rejected_records(records: DataFrame, layout: Sequence[str] = DELIVERY_LAYOUT
 
 def column_types(records: DataFrame, layout: Sequence[str] = DELIVERY_LAYOUT) -> DataFrame:
     """The type of each field of the layout, from its values in all good records."""
-    good = _checked(records, layout, len(layout)).where("is_good")
-    values = good.selectExpr("posexplode(_fields) AS (position, value)")
+    good = _split(records, len(layout), len(layout)).where(_verdict(_fields(layout))["is_good"])
+    values = good.selectExpr("posexplode(record.fields) AS (position, value)")
     single_digit = "octet_length(value) = 1 AND value >= '0' AND value <= '9'"
     width = first_match(
         [
@@ -106,15 +108,15 @@ def column_types(records: DataFrame, layout: Sequence[str] = DELIVERY_LAYOUT) ->
         ],
         3,
     )
-    seen = values.where("value IS NOT NULL").selectExpr("position", f"{width} AS width")
+    seen = values.where("value != ''").selectExpr("position", f"{width} AS width")
     every_field = records.sparkSession.range(len(layout), numPartitions=1).selectExpr(
         "int(id) AS position", "int(NULL) AS width"
     )
     widest = aggregate(seen.union(every_field), ["position"], "max(width) AS width")
     return widest.selectExpr(
         "position + 1 AS field_no",
-        f"array({', '.join(map(literal, layout))})[position] AS column_name",
-        f"elt(coalesce(width, 3), {', '.join(map(literal, COLUMN_TYPES))}) AS column_type",
+        f"{literals(layout)}[position] AS column_name",
+        f"element_at({literals(COLUMN_TYPES)}, coalesce(width, 3)) AS column_type",
     )
 
 

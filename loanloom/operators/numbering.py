@@ -15,6 +15,11 @@ BUCKETS = 2**18
 RUN_BITS = 10
 
 
+def bucket_of(key: str) -> str:
+    """The bucket in which a row with this integer key is numbered."""
+    return f"pmod(xxhash64(shiftright({key}, {RUN_BITS})), {BUCKETS})"
+
+
 def dense_ids(rows: DataFrame, name: str, unique_key: str | None = None) -> DataFrame:
     """Add the column ``name`` with the numbers 1 to N.
 
@@ -28,8 +33,7 @@ def dense_ids(rows: DataFrame, name: str, unique_key: str | None = None) -> Data
         keyed = rows.selectExpr("*", "monotonically_increasing_id() AS _key")
         return dense_ids(staged(keyed, "keyed").read(keyed.schema), name, "_key").drop("_key")
 
-    bucket = f"pmod(xxhash64(shiftright({unique_key}, {RUN_BITS})), {BUCKETS})"
-    bucketed = rows.selectExpr("*", f"{bucket} AS _bucket")
+    bucketed = rows.selectExpr("*", f"{bucket_of(unique_key)} AS _bucket")
     offsets = aggregate(bucketed, ["_bucket"], "count(*) AS size").selectExpr(
         "_bucket", "sum(size) OVER (ORDER BY _bucket) - size AS _offset"
     )

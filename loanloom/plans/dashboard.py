@@ -20,11 +20,7 @@ from loanloom.sources.scratch import checkpointed
 
 # The fact is read only to fill these small books, each given by its dimensions, grain and tallies.
 BOOKS = {
-    "years": (
-        (GRADE,),
-        ("trunc(issue_date, 'year') AS issue_date", "grade", "term_months", "risk_segment"),
-        TALLIES,
-    ),
+    "months": ((GRADE,), ("issue_date", "grade", "term_months", "risk_segment"), TALLIES),
     "borrowers": (
         (GRADE, BORROWER),
         ("grade", *dashboard.RISK_ATTRIBUTES),
@@ -53,22 +49,22 @@ def _datasets(targets: DataFrame, rules: Rules, days: tuple[date, date]) -> list
     heatmap = partial(dashboard.grade_fico_heatmap, bands=rules.fico_bands)
     variance = partial(budget.budget_variance, budget=targets)
     return [
-        Dataset("overview_kpis", "overview", "years", dashboard.overview_kpis),
-        Dataset("grade_summary", "overview", "years", dashboard.grade_summary),
-        Dataset("funding_by_year", "overview", "years", by_year),
-        Dataset("loan_kpis", "loans", "years", dashboard.loan_kpis),
+        Dataset("overview_kpis", "overview", "months", dashboard.overview_kpis),
+        Dataset("grade_summary", "overview", "months", dashboard.grade_summary),
+        Dataset("funding_by_year", "overview", "months", by_year),
+        Dataset("loan_kpis", "loans", "months", dashboard.loan_kpis),
         Dataset("funding_by_purpose", "loans", "markets", dashboard.funding_by_purpose),
         Dataset("top_states", "loans", "markets", dashboard.top_states),
-        Dataset("term_split", "loans", "years", dashboard.term_split),
-        Dataset("risk_kpis", "risk", "years", dashboard.risk_kpis),
+        Dataset("term_split", "loans", "months", dashboard.term_split),
+        Dataset("risk_kpis", "risk", "months", dashboard.risk_kpis),
         Dataset("default_rate_by_band", "risk", "borrowers", dashboard.default_rate_by_band),
         Dataset("grade_fico_heatmap", "risk", "borrowers", heatmap),
-        Dataset("risk_segment_summary", "risk", "years", reports.risk_segment_summary),
-        Dataset("vintage_pivot", "risk", "years", vintage_pivot),
-        Dataset("finance_kpis", "finance", "years", dashboard.finance_kpis),
-        Dataset("profit_waterfall", "finance", "years", dashboard.profit_waterfall),
-        Dataset("budget_variance", "finance", "years", variance),
-        Dataset("interest_vs_loss", "finance", "years", dashboard.interest_vs_loss),
+        Dataset("risk_segment_summary", "risk", "months", reports.risk_segment_summary),
+        Dataset("vintage_pivot", "risk", "months", vintage_pivot),
+        Dataset("finance_kpis", "finance", "months", dashboard.finance_kpis),
+        Dataset("profit_waterfall", "finance", "months", dashboard.profit_waterfall),
+        Dataset("budget_variance", "finance", "months", variance),
+        Dataset("interest_vs_loss", "finance", "months", dashboard.interest_vs_loss),
     ]
 
 

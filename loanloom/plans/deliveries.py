@@ -13,7 +13,7 @@ from loanloom.plans.modelling import CheckFailed
 from loanloom.rules import STANDARD_RULES, Rules
 from loanloom.sources.folders import Folder
 from loanloom.sources.schemas import CORE, DELIVERY_LAYOUT, ddl
-from loanloom.sources.scratch import checkpointed, staged
+from loanloom.sources.scratch import checkpointed, staged, staging_scope
 from loanloom.sources.versioned import VersionedTable
 
 BOOK_SCHEMA = ddl({"id": "bigint", **CORE, "origin": "string"})
@@ -29,16 +29,15 @@ def store_book(raw: DataFrame, book: VersionedTable) -> None:
     book.replace(slim_extract(require_fields(raw)).selectExpr("*", "'kept' AS origin"))
 
 
+@staging_scope()
 def merge_delivery(
-    records: DataFrame,
-    book: VersionedTable,
-    set_aside: Folder,
-    layout: Sequence[str] = DELIVERY_LAYOUT,
+    records: DataFrame, book: VersionedTable, name: str, layout: Sequence[str] = DELIVERY_LAYOUT
 ) -> None:
-    """Upsert a delivery's loans by id, the last record of an id winning, and set the rest aside.
+    """Upsert a delivery's loans by id, and set its other records aside under its ``name``.
 
-    A loan of the first load becomes ``replaced`` and any other ``inserted``, so merging a delivery
-    again changes nothing. Only the book's ids are read, and only delivered loans are written.
+    The last record of an id wins. A loan of the first load becomes ``replaced`` and any other
+    ``inserted``, so merging a delivery again changes nothing. Only the book's ids are read, and
+    only delivered loans are written.
     """
     reason = "coalesce(reason, if(id IS NULL, 'missing_id', NULL))"
     judged = parse_records(records, layout).selectExpr(
@@ -56,7 +55,8 @@ def merge_delivery(
         book.upsert(latest.join(known, "id", "left").selectExpr("*", origin))
 
     def keep_the_rest() -> None:
-        set_aside.write(judged.where("reason IS NOT NULL").selectExpr(*QUARANTINE_COLUMNS))
+        rest = judged.where("reason IS NOT NULL").selectExpr(*QUARANTINE_COLUMNS)
+        book.set_aside(name).write(rest)
 
     together(records.sparkSession, upsert, keep_the_rest)
 

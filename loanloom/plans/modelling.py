@@ -14,6 +14,7 @@ from loanloom.operators.star import DIMENSIONS, GRADE, Dimension
 from loanloom.plans.warehouse import CALENDAR_TABLE, FACT, StoredStar, Warehouse
 from loanloom.rules import CALENDAR, STANDARD_RULES, Rules
 from loanloom.sources.csv_tables import write_csv, write_report
+from loanloom.sources.scratch import staging_scope
 
 log = logging.getLogger(__name__)
 
@@ -30,6 +31,7 @@ class UnreadableLoans(ValueError):
         self.failures = failures
 
 
+@staging_scope()
 def store_clean(
     raw: DataFrame,
     warehouse: Warehouse,
@@ -64,6 +66,7 @@ def check_clean(warehouse: Warehouse) -> DataFrame:
     return summary
 
 
+@staging_scope()
 def store_dimensions(
     clean: DataFrame,
     target: StoredStar,

@@ -6,14 +6,19 @@ from pyspark.sql import DataFrame
 from loanloom.models.defaults import fit_logistic, with_probability
 from loanloom.sources.folders import Folder
 
+MODEL = "default_model"
+SCORES = "open_loan_scores"
 
-def train_model(loans: DataFrame, model: Folder) -> None:
+
+def train_model(loans: DataFrame, home: Folder) -> None:
     """Fit the default model on all closed typed ``loans`` and store it over any earlier one."""
-    fit_logistic(loans.where("is_closed = 1")).write().overwrite().save(model.path)
+    fit_logistic(loans.where("is_closed = 1")).write().overwrite().save((home / MODEL).path)
 
 
-def score_open_loans(loans: DataFrame, model: Folder, scores: Folder) -> DataFrame:
-    """Write and return every open loan's chance of default by the stored model."""
-    scored = with_probability(loans.where("is_closed = 0"), PipelineModel.load(model.path))
-    at_risk = "probability * out_prncp AS principal_at_risk"
-    return scores.write(scored.selectExpr("id", "grade", "out_prncp", "probability", at_risk))
+def score_open_loans(loans: DataFrame, home: Folder) -> DataFrame:
+    """Write and return every open loan's chance of default by the model stored under ``home``."""
+    model = PipelineModel.load((home / MODEL).path)
+    scored = with_probability(loans.where("is_closed = 0"), model).selectExpr(
+        "id", "grade", "out_prncp", "probability", "probability * out_prncp AS principal_at_risk"
+    )
+    return (home / SCORES).write(scored)

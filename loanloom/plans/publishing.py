@@ -16,7 +16,7 @@ from loanloom.plans.modelling import store_dimensions
 from loanloom.plans.warehouse import BUDGET, FACT, Warehouse
 from loanloom.rules import STANDARD_RULES, Rules
 from loanloom.sources.csv_tables import write_report
-from loanloom.sources.scratch import checkpointed, staged
+from loanloom.sources.scratch import checkpointed, staged, staging_scope
 
 log = logging.getLogger(__name__)
 
@@ -65,6 +65,7 @@ def publish_lean_star(clean: DataFrame, warehouse: Warehouse) -> DataFrame:
     return (warehouse.serving.folder / FACT).write(lean_fact(fact))
 
 
+@staging_scope()
 def score_serving_fact(warehouse: Warehouse, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Replace the published fact with its scored form, and return that.
 

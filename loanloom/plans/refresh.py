@@ -21,6 +21,7 @@ from loanloom.plans.warehouse import BUDGET, FACT, STAR_TABLES, Warehouse
 from loanloom.rules import CALENDAR, STANDARD_RULES, Rules
 from loanloom.sources.deliveries import read_delivery
 from loanloom.sources.folders import Folder
+from loanloom.sources.scratch import staging_scope
 
 log = logging.getLogger(__name__)
 
@@ -169,6 +170,7 @@ class Refresh:
             Stage("analysis", [self._analyse], [*reports, home.serving.folder / BUDGET]),
         ]
 
+    @staging_scope()
     def _extract(self) -> None:
         delivery = read_delivery(self.source)
         self.warehouse.extract.write(good_records(delivery.records, delivery.layout))

@@ -12,7 +12,7 @@ from loanloom.operators.servicing import MESSAGE_ORDER, usable
 from loanloom.rules import STANDARD_RULES, Rules
 from loanloom.sources.folders import Folder
 from loanloom.sources.schemas import PAYMENT_COLUMNS, ddl
-from loanloom.sources.scratch import staged
+from loanloom.sources.scratch import staged, staging_scope
 from loanloom.sources.versioned import VersionedTable
 
 MESSAGE_PLACE = f"struct({', '.join(MESSAGE_ORDER)})"
@@ -91,10 +91,11 @@ def apply_updates(updates: DataFrame, loans: VersionedTable, rules: Rules = STAN
     _commit_later(_beside_stored(updates, loans), loans, rules)
 
 
+@staging_scope()
 def merge_batch(
-    updates: DataFrame, loans: VersionedTable, set_aside: Folder, rules: Rules = STANDARD_RULES
+    updates: DataFrame, loans: VersionedTable, name: str, rules: Rules = STANDARD_RULES
 ) -> None:
-    """Apply a batch like ``apply_updates``, and write messages that cannot apply to ``set_aside``.
+    """Apply a batch like ``apply_updates``, and set what cannot apply aside under its ``name``.
 
     The stored loans are looked up once for both. Unknown ids are usually few, and then the
     messages themselves are never shuffled.
@@ -111,7 +112,7 @@ def merge_batch(
         )
         judged = updates.join(unknown, "id", "left")
         rest = judged.selectExpr(*updates.columns, f"{reason} AS reason")
-        set_aside.write(rest.where("reason IS NOT NULL"))
+        loans.set_aside(name).write(rest.where("reason IS NOT NULL"))
 
     together(updates.sparkSession, keep_the_rest, lambda: _commit_later(matched, loans, rules))
 

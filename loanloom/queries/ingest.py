@@ -150,10 +150,9 @@ DELIVERY_RESTATEMENTS_SQL = f"WITH {_BOOK_AND_DELIVERY} " + " UNION ALL ".join(
 
 def upsert_loan_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored book after the delivery has replaced restated loans and added new ones."""
-    folder = new_folder(spark, "book")
-    book = deliveries.book_table(folder / "loans")
+    book = deliveries.book_table(new_folder(spark, "book"))
     deliveries.store_book(spread_raw_loans(spark, data_dir), book)
-    deliveries.merge_delivery(csv_records(spark, data_dir), book, folder / "set_aside")
+    deliveries.merge_delivery(csv_records(spark, data_dir), book, "delivery")
     return book.read()
 
 

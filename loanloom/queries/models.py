@@ -44,8 +44,8 @@ def default_model_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_open_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every running loan's chance of default and principal at risk, by a newly stored model."""
     loans, folder = inputs.loans(spark, data_dir), new_folder(spark, "open-loans")
-    open_loans.train_model(loans, folder / "model")
-    return open_loans.score_open_loans(loans, folder / "model", folder / "scores")
+    open_loans.train_model(loans, folder)
+    return open_loans.score_open_loans(loans, folder)
 
 
 def learned_risk_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:

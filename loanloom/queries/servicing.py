@@ -16,12 +16,11 @@ POSTING_BATCHES = 3
 
 def merge_servicing_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored loans after the feed has been merged into them, batch by batch."""
-    folder = new_folder(spark, "serviced")
-    loans = merges.loans_table(folder / "loans")
+    loans = merges.loans_table(new_folder(spark, "serviced"))
     merges.store_loans(raw_loans(spark, data_dir), loans)
     batches = merges.posting_batches(loan_updates(spark, data_dir), POSTING_BATCHES)
     for number, batch in enumerate(batches, 1):
-        merges.merge_batch(batch, loans, folder / "set_aside" / f"batch={number}")
+        merges.merge_batch(batch, loans, str(number))
     return loans.read().selectExpr(
         "id", "as_of_date", "loan_status", *PAYMENT_COLUMNS, "is_default", "is_closed", "net_profit"
     )

@@ -45,7 +45,7 @@ def read_delivery(source: Folder) -> Delivery:
 
     layout = tuple(source.spark.read.csv(source.pattern, **RFC_4180).columns)
     lines = _numbered_lines(source)
-    headers = lines.where("starts_file").selectExpr(r"rtrim('\r', text)").distinct()
+    headers = lines.where("starts_file").selectExpr(_without_line_end("text")).distinct()
     if len(headers.take(2)) > 1:
         raise ValueError(f"the files in {source.path} do not all have the same header")
     return Delivery(_records(lines, len(layout)), layout)

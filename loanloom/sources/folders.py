@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -92,11 +93,10 @@ class Folder:
         """When this path last changed, in milliseconds since the epoch."""
         return self._files.getFileStatus(self._path).getModificationTime()
 
-    def committed_children(self) -> list[str]:
-        """The names of the folders directly below that hold a complete write, sorted."""
-        below = Folder(self.spark, self.pattern) / "*" / COMMIT_MARKER
-        markers = self._files.globStatus(below._path) or []
-        return sorted(marker.getPath().getParent().getName() for marker in markers)
+    def names_descending(self, wildcard: str = "*") -> Iterator[str]:
+        """The names directly below that fit ``wildcard``, from last to first."""
+        found = self._files.globStatus(Folder(self.spark, f"{self.pattern}/{wildcard}")._path)
+        return (entry.getPath().getName() for entry in reversed(found or []))
 
     def create(self) -> None:
         """Make this folder, and any above it, if it is missing."""

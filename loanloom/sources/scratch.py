@@ -6,12 +6,25 @@ never loses them or changes them.
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.sources.folders import Folder
 
 
+class _Staging(Folder):
+    """A folder that ``staged`` created, which is the only kind that the library ever deletes."""
+
+    def delete(self) -> None:
+        self._files.delete(self._path, True)
+
+
+_staged_in_scope: ContextVar[list[_Staging] | None] = ContextVar("staged_in_scope", default=None)
+
+
 def shared_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
     context = spark.sparkContext
@@ -32,11 +45,26 @@ def new_folder(spark: SparkSession, purpose: str) -> Folder:
 
 def staged(rows: DataFrame, purpose: str) -> Folder:
     """``rows`` written to a new shared folder, which fixes them and makes their size known."""
-    folder = new_folder(rows.sparkSession, purpose)
-    rows.write.parquet(folder.path)
+    folder = _Staging(rows.sparkSession, new_folder(rows.sparkSession, purpose).path)
+    rows.write.mode("errorifexists").parquet(folder.path)
+    if (scope := _staged_in_scope.get()) is not None:
+        scope.append(folder)
     return folder
 
 
+@contextmanager
+def staging_scope() -> Iterator[None]:
+    """Delete at the end whatever is ``staged`` within; for jobs that store all their results."""
+    made: list[_Staging] = []
+    token = _staged_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _staged_in_scope.reset(token)
+        for folder in made:
+            folder.delete()
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """``rows`` computed once, for a result that several later steps read."""
     shared_root(rows.sparkSession)

@@ -7,7 +7,9 @@ was, and a reader is never disturbed by a later one. Old commits are left for a
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import LongType, StructField, StructType
@@ -37,7 +39,7 @@ class VersionedTable:
 
     def version(self) -> int:
         """The number of the last commit, or -1 before the first."""
-        return max((number for number, _ in self._commits()), default=-1)
+        return next((number for number, _ in self._commits()), -1)
 
     def read(self) -> DataFrame:
         """The table as of its last commit."""
@@ -56,12 +58,12 @@ class VersionedTable:
 
     def changes_since(self, version: int) -> DataFrame | None:
         """Every row upserted after ``version``, with its commit as ``_version``; None if none."""
-        later = [n for n, kind in self._commits() if kind == CHANGES and n > version]
+        later = [number for number, kind in self._commits(after=version) if kind == CHANGES]
         return self._read_changes(later) if later else None
 
     def replaced_since(self, version: int) -> bool:
         """Whether the whole table was replaced after ``version``, which compaction does not do."""
-        later = {commit for commit in self._commits() if commit[0] > version}
+        later = set(self._commits(after=version))
         return any((number, CHANGES) not in later for number, _ in later)
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
@@ -81,24 +83,32 @@ class VersionedTable:
         """Fold pending changes into a snapshot, so that reading is a plain scan again."""
         _, pending = self._current()
         if pending:
-            self.replace(self.read(), pending[-1])
+            self.replace(self.read(), max(pending))
+
+    def set_aside(self, batch: str) -> Folder:
+        """Where the rows of a named batch are kept that could not be merged."""
+        return self.folder / "set_aside" / f"batch={quote(batch, safe='')}"
 
     def _commit(self, version: int, kind: str) -> Folder:
         return self.folder / f"{version:010d}.{kind}"
 
-    def _commits(self) -> list[tuple[int, str]]:
-        names = (name.partition(".") for name in self.folder.committed_children())
-        return [(int(number), kind) for number, _, kind in names if kind in (SNAPSHOT, CHANGES)]
+    def _commits(self, after: int = -1) -> Iterator[tuple[int, str]]:
+        """Complete commits, newest first, so that a long history need not be looked at."""
+        for name in self.folder.names_descending("[0-9]*.*"):
+            number, kind = name.split(".")
+            if int(number) <= after:
+                return
+            if (self.folder / name).is_committed():
+                yield int(number), kind
 
     def _current(self) -> tuple[int | None, list[int]]:
         """The last snapshot, and the commits of changes made after it."""
-        snapshot, pending = None, []
+        pending = []
         for number, kind in self._commits():
             if kind == SNAPSHOT:
-                snapshot, pending = number, []
-            else:
-                pending.append(number)
-        return snapshot, pending
+                return number, pending
+            pending.append(number)
+        return None, pending
 
     def _read_changes(self, versions: list[int]) -> DataFrame:
         stamped = StructType([*self.schema, StructField("_version", LongType())])

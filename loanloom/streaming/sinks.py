@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from loanloom.sources.folders import Folder
+from loanloom.sources.scratch import staging_scope
 from loanloom.sources.versioned import VersionedTable
 
 Finish = Callable[[DataFrame], DataFrame]
@@ -75,6 +76,7 @@ def _commit_batches(
     """Commit each batch under its number. A replayed one is only read, which saves its state."""
     commit = table.replace if mode == "complete" else table.upsert
 
+    @staging_scope()
     def handle(batch: DataFrame, batch_id: int) -> None:
         if batch_id > table.version():
             commit(finish(batch) if finish else batch, batch_id)

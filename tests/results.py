@@ -1,7 +1,9 @@
 """Reading and comparing results."""
 
 import csv
+import io
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -68,3 +70,9 @@ def csv_rows(folder: Folder) -> list[dict]:
 def file_states(folder: Folder) -> dict[Path, int]:
     """When each data file below ``folder`` was written."""
     return {path: path.stat().st_mtime_ns for path in Path(folder.path).rglob("part-*")}
+
+
+def physical_plan(rows: DataFrame, mode: str = "simple") -> str:
+    with redirect_stdout(io.StringIO()) as shown:
+        rows.explain(mode)
+    return shown.getvalue()

@@ -6,7 +6,7 @@ from random import Random
 
 import pytest
 
-from loanloom.functions.csv_fields import leading_fields
+from loanloom.functions.csv_fields import field_value, leading_fields
 from loanloom.operators import delivery
 from loanloom.sources import deliveries
 from loanloom.sources.csv_tables import infer_types, read_csv, write_csv, write_report
@@ -28,9 +28,10 @@ def test_fields_come_back_as_they_were_written(spark):
     rows.append(['x",' * 30_000, "", "y" * 100_000, '""'])
     quoting = [csv.QUOTE_MINIMAL, csv.QUOTE_ALL]
     texts = [csv_text(dict(enumerate(r)), range(4), quoting=random.choice(quoting)) for r in rows]
+    value = field_value("field", "string")
     split = record_frame(spark, texts).selectExpr(
         "record_id",
-        f"{leading_fields('record_text', 4, 4)} AS fields",
+        f"transform({leading_fields('record_text', 4, 4)}, field -> {value}) AS fields",
         f"{leading_fields('record_text', 3, 2)} || {leading_fields('record_text', 5, 2)} AS other",
     )
     assert column(split, "fields", "record_id") == [[field or None for field in r] for r in rows]

@@ -15,13 +15,13 @@ def test_merging_a_delivery_twice_changes_nothing(spark, folder):
     delivered = [loan(id=2, dti=1), loan(id=2, dti=None), loan(id=3), loan(), loan(id=1, dti="n/a")]
     records = record_frame(spark, map(csv_text, delivered))
     for _ in range(2):
-        deliveries.merge_delivery(records, book, folder / "aside")
+        deliveries.merge_delivery(records, book, "june")
         assert in_order(book.read().select("id", "dti", "origin")) == [
             (1, 15.0, "kept"),
             (2, None, "replaced"),
             (3, 15.0, "inserted"),
         ]
-        aside = (folder / "aside").read().select("record_id", "reason", "record_text")
+        aside = book.set_aside("june").read().select("record_id", "reason", "record_text")
         assert in_order(aside) == [
             (4, "missing_id", csv_text(delivered[3])),
             (5, "bad_number", csv_text(delivered[4])),
@@ -63,9 +63,9 @@ def test_messages_that_do_not_apply_are_set_aside(spark, folder, loans):
     day = "2019-03-01"
     batch = [update(1, 1, day, None), update(2, 7, day, ""), update(3, None, day, "")]
     batch.append(update(4, 2, None, ""))
-    servicing.merge_batch(update_frame(spark, batch), loans, folder / "aside")
+    servicing.merge_batch(update_frame(spark, batch), loans, "march")
     assert column(loans.read(), "loan_status") == [None, "Fully Paid"]
-    assert in_order((folder / "aside").read().select("update_id", "reason")) == [
+    assert in_order(loans.set_aside("march").read().select("update_id", "reason")) == [
         (2, "unknown_loan"),
         (3, "missing_id"),
         (4, "missing_date"),

@@ -10,7 +10,7 @@ from loanloom.plans import modelling
 from loanloom.plans.dashboard import check_overview
 from loanloom.plans.warehouse import STAR_TABLES, Warehouse
 from loanloom.sources import folders
-from tests.results import csv_rows, in_order
+from tests.results import csv_rows, in_order, physical_plan
 from tests.rows import loan, raw_frame
 
 LOANS = [
@@ -66,7 +66,7 @@ def test_dimensions_too_large_to_broadcast_give_the_same_fact(spark, warehouse,
         other = Warehouse(warehouse.root / "other")
         fact = modelling.store_dimensions(warehouse.clean.read(), other.star)
         assert in_order(fact) == in_order(warehouse.star.fact())
-        assert "Broadcast" not in fact._jdf.queryExecution().executedPlan().toString()
+        assert "Broadcast" not in physical_plan(fact)
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 

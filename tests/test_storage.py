@@ -70,6 +70,15 @@ def test_only_a_local_session_falls_back_to_a_local_folder():
         scratch.shared_root(session_like("yarn", {}))
 
 
+def test_a_scope_deletes_only_what_was_staged_within_it(spark):
+    earlier = scratch.staged(spark.range(1), "earlier")
+    with scratch.staging_scope():
+        result = scratch.new_folder(spark, "result")
+        (inner,) = together(spark, lambda: scratch.staged(spark.range(1), "inner"))
+        result.write(inner.read())
+    assert [folder.exists() for folder in (earlier, result, inner)] == [True, True, False]
+
+
 def test_parallel_actions_all_end_before_a_failure_is_raised(spark):
     counted = []
     with pytest.raises(ZeroDivisionError):

@@ -117,6 +117,6 @@ def test_a_table_of_several_files_is_streamed_where_it_lies(spark, feed):
     schema = schemas.ddl(schemas.RAW_LOAN)
     table = backfill(stored.landing, schema, loans.vintage_monitor, stored.home)
     assert column(table, "loans", "grade") == [3]
-    assert len((stored.home / "table").committed_children()) == 3
+    assert len(list((stored.home / "table").names_descending())) == 3
     assert not (stored.home / "landing").exists()
     assert dict(spark.conf.getAll) == settings
