@@ -21,6 +21,7 @@ from loanloom.queries import (
     underwriting,
     warehouse,
 )
+from loanloom.session import session_builder
 from loanloom.sources.folders import Folder
 
 QUERY_MODULES = (ingest, warehouse, reports, dashboard, underwriting, servicing, streams, models)
@@ -102,6 +103,6 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("loanloom").setLevel(logging.INFO)
-    spark = SparkSession.builder.appName("loanloom").getOrCreate()
+    spark = session_builder().getOrCreate()
     for result in options.run(spark, options):
         result.show(ROWS_SHOWN, truncate=False)

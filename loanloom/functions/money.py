@@ -29,7 +29,7 @@ def balance(received: Iterable[str], paid: str) -> str:
 def rounded_ratio(numerator: str, denominator: str, places: int, times: int = 1) -> str:
     """``times * numerator / denominator`` of two integers, rounded half away from zero.
 
-    The quotient is cut after one spare digit and rounded as an integer, so ties are judged on the
+    The quotient is cut after one spare digit and rounded as an integer, so ties are decided on the
     exact value. A null operand or a zero denominator gives null.
     """
     unit = 10 ** (places + 1)

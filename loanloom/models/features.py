@@ -68,6 +68,12 @@ def evidence(loans: int, defaults: int, average_rate: float) -> float:
     return log(rate / (1 - rate)) - log(average_rate / (1 - average_rate))
 
 
+def weight_of(column: str, weights: Mapping[str, float]) -> str:
+    """The weight of a text column's value; 0 for a missing or unlisted one."""
+    entries = ", ".join(f"{literal(value)}, {weight!r}D" for value, weight in weights.items())
+    return f"coalesce(try_element_at(map({entries}), {column}), 0D)" if entries else "0D"
+
+
 @dataclass(frozen=True)
 class Encoding:
     """What training loans taught about the features: an expression each that is never null."""
@@ -100,11 +106,10 @@ def learn_encoding(training: DataFrame, features: Features) -> Encoding:
         for (name, sql), mean in zip(features.numbers.items(), means)
     }
 
-    weights = {name: [] for name in features.categories}
+    weights = {name: {} for name in features.categories}
     for name, value, count, defaults in common:
-        weight = evidence(count, defaults, rate)
-        weights[name].append((f"{name} = {literal(value)}", f"{weight!r}D"))
-    columns |= {f"x_{name}": first_match(known, "0D") for name, known in weights.items()}
+        weights[name][value] = evidence(count, defaults, rate)
+    columns |= {f"x_{name}": weight_of(name, known) for name, known in weights.items()}
     return Encoding(loans, rate, columns)
 
 

@@ -20,7 +20,7 @@ from loanloom.functions import risk
 from loanloom.functions.text import first_match, literal
 from loanloom.grouping import aggregate
 from loanloom.models.defaults import LIGHT_PENALTY
-from loanloom.models.features import VALUES_PER_CATEGORY, evidence
+from loanloom.models.features import VALUES_PER_CATEGORY, evidence, weight_of
 from loanloom.operators.measures import evaluate
 from loanloom.operators.scoring import with_risk
 from loanloom.rules import STANDARD_RULES, UNKNOWN, Bands, Rules
@@ -112,11 +112,7 @@ def _with_bands(counts: DataFrame, fico: Bands, dti: Bands) -> DataFrame:
 
 def _joint_weights(banded: DataFrame, weights: Mapping[str, Mapping[str, float]]) -> list[float]:
     """How much of each column's evidence remains once the others are known."""
-    columns = [
-        first_match(((f"{name} = {literal(v)}", f"{w!r}D") for v, w in known.items()), "0D")
-        + f" AS x_{name}"
-        for name, known in weights.items()
-    ]
+    columns = [f"{weight_of(name, known)} AS x_{name}" for name, known in weights.items()]
     cells = aggregate(banded, columns, *COUNTS).selectExpr("*", "defaults / loans AS label")
     assemble = VectorAssembler(inputCols=[f"x_{name}" for name in weights], outputCol="features")
     regression = GeneralizedLinearRegression(

@@ -109,15 +109,20 @@ def new_members(known: DataFrame, seen: DataFrame, dimension: Dimension, after:
     return ordered_keys(members, dimension.key, dimension.order, after)
 
 
-def build_fact(loans: DataFrame, dimensions: Mapping[Dimension, DataFrame]) -> DataFrame:
-    """One row per loan, with keys in place of the attributes.
+def with_keys(loans: DataFrame, dimensions: Mapping[Dimension, DataFrame]) -> DataFrame:
+    """Add each dimension's key to loans whose unknowns are filled.
 
     Each key is looked up by all of its dimension's attributes. A lookup by sub-grade alone would
     double the loans of any sub-grade that is filed under two grades.
     """
     for dimension, members in dimensions.items():
         loans = loans.join(members, list(dimension.attributes), "left")
-    return loans.selectExpr(*FACT_COLUMNS)
+    return loans
+
+
+def build_fact(keyed_loans: DataFrame) -> DataFrame:
+    """One row per loan, with keys in place of the attributes."""
+    return keyed_loans.selectExpr(*FACT_COLUMNS)
 
 
 def star_join(fact: DataFrame, dimensions: Mapping[Dimension, DataFrame]) -> DataFrame:

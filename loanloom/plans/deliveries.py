@@ -40,22 +40,22 @@ def merge_delivery(
     only delivered loans are written.
     """
     reason = "coalesce(reason, if(id IS NULL, 'missing_id', NULL))"
-    judged = parse_records(records, layout).selectExpr(
+    parsed = parse_records(records, layout).selectExpr(
         "* EXCEPT (reason, record_text)",
         f"{reason} AS reason",
         f"if({reason} IS NULL, NULL, record_text) AS record_text",
     )
-    judged = staged(judged, "delivery").read(judged.schema)
+    parsed = staged(parsed, "delivery").read(parsed.schema)
 
     def upsert() -> None:
-        applying = slim_extract(judged.where("reason IS NULL"), keep=("id", "record_id"))
+        applying = slim_extract(parsed.where("reason IS NULL"), keep=("id", "record_id"))
         latest = last_per(applying, ["id"], ["record_id"])
         known = book.read().selectExpr("id", "origin != 'inserted' AS in_first_load")
         origin = "if(in_first_load, 'replaced', 'inserted') AS origin"
         book.upsert(latest.join(known, "id", "left").selectExpr("*", origin))
 
     def keep_the_rest() -> None:
-        rest = judged.where("reason IS NOT NULL").selectExpr(*QUARANTINE_COLUMNS)
+        rest = parsed.where("reason IS NOT NULL").selectExpr(*QUARANTINE_COLUMNS)
         book.set_aside(name).write(rest)
 
     together(records.sparkSession, upsert, keep_the_rest)

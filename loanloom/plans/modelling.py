@@ -73,7 +73,7 @@ def store_dimensions(
     days: tuple[date, date] = CALENDAR,
     table_name: Callable[[str], str | None] = lambda name: None,
 ) -> DataFrame:
-    """Store the five dimensions of the clean loans, and return the fact keyed against them.
+    """Store the five dimensions of the clean loans, and return the loans with their keys.
 
     Each dimension scans only its own columns. Keys shift when a new member appears, so a fact
     belongs with the dimensions of its own run.
@@ -92,14 +92,14 @@ def store_dimensions(
         *(partial(store_dimension, dimension) for dimension in DIMENSIONS),
         lambda: store(CALENDAR_TABLE, star.calendar(spark, days)),
     )
-    return star.build_fact(loans, target.lookups())
+    return star.with_keys(loans, target.lookups())
 
 
 def store_star(
     clean: DataFrame, warehouse: Warehouse, days: tuple[date, date] = CALENDAR
 ) -> DataFrame:
     """Create or replace the star's six tables, as Parquet and in the catalog; return the fact."""
-    fact = store_dimensions(clean, warehouse.star, days, warehouse.table_name)
+    fact = star.build_fact(store_dimensions(clean, warehouse.star, days, warehouse.table_name))
     return (warehouse.star.folder / FACT).write(fact, warehouse.table_name(FACT))
 
 

@@ -10,8 +10,15 @@ from loanloom.operators import quality, reports
 from loanloom.operators.budget import GROWTH, budget_monthly
 from loanloom.operators.measures import TALLIES, roll_up, tally
 from loanloom.operators.sampling import SEED, YEARLY_CAP, yearly_sample
-from loanloom.operators.scoring import scored_fact
-from loanloom.operators.star import BORROWER, GRADE, LEAN_COLUMNS, lean_fact, star_join
+from loanloom.operators.scoring import SCORED_COLUMNS, scored_fact, with_risk
+from loanloom.operators.star import (
+    BORROWER,
+    GRADE,
+    LEAN_COLUMNS,
+    lean_fact,
+    star_join,
+    with_gross_loss,
+)
 from loanloom.plans.modelling import store_dimensions
 from loanloom.plans.warehouse import BUDGET, FACT, Warehouse
 from loanloom.rules import STANDARD_RULES, Rules
@@ -61,8 +68,8 @@ def export_serving(warehouse: Warehouse, cap: int = YEARLY_CAP, seed: int = SEED
 
 def publish_lean_star(clean: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Publish the dimensions and the lean fact straight from clean loans, without the full star."""
-    fact = store_dimensions(clean, warehouse.serving)
-    return (warehouse.serving.folder / FACT).write(lean_fact(fact))
+    keyed = store_dimensions(clean, warehouse.serving)
+    return (warehouse.serving.folder / FACT).write(lean_fact(keyed))
 
 
 @staging_scope()
@@ -116,8 +123,8 @@ def publish_scored_star(
     serving = warehouse.serving
 
     def write_star() -> None:
-        lean = lean_fact(store_dimensions(clean, serving))
-        (serving.folder / FACT).write(scored_fact(lean, serving.lookups(GRADE, BORROWER), rules))
+        scored = with_risk(with_gross_loss(store_dimensions(clean, serving)), rules)
+        (serving.folder / FACT).write(scored.selectExpr(*SCORED_COLUMNS))
 
     funding = clean.selectExpr("issue_date", f"{TALLIES['funded_cents']} AS funded_cents")
     together(warehouse.spark, write_star, partial(publish_budget, funding, warehouse, growth))

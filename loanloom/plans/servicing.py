@@ -110,8 +110,8 @@ def merge_batch(
         reason = first_match(
             [("id IS NULL", "'missing_id'"), ("as_of_date IS NULL", "'missing_date'")], "reason"
         )
-        judged = updates.join(unknown, "id", "left")
-        rest = judged.selectExpr(*updates.columns, f"{reason} AS reason")
+        marked = updates.join(unknown, "id", "left")
+        rest = marked.selectExpr(*updates.columns, f"{reason} AS reason")
         loans.set_aside(name).write(rest.where("reason IS NOT NULL"))
 
     together(updates.sparkSession, keep_the_rest, lambda: _commit_later(matched, loans, rules))

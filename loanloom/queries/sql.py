@@ -120,9 +120,9 @@ _BAD_NUMBER = " ".join(
     if CORE.get(name) == "double"
 )
 
-# Every record with its fields, ``judged``, and the typed ``good`` ones.
+# Every record with its fields, ``parsed``, and the typed ``good`` ones.
 RECORDS = f"""
-judged AS (
+parsed AS (
   SELECT *,
     if(regexp_full_match(record_text, '{_FIELD}(?:,{_FIELD})*'),
        [nullif(if(x[1] = '"', replace(x[2:-2], '""', '"'), x), '')
@@ -130,7 +130,7 @@ judged AS (
        []) AS f
   FROM loan_csv_records
 ), numbers AS (
-  SELECT *, CASE {_BAD_NUMBER} END AS bad_number FROM judged
+  SELECT *, CASE {_BAD_NUMBER} END AS bad_number FROM parsed
 ), good AS (
   SELECT record_id, f,
     if(regexp_full_match(f[1], '-?[0-9]+'), try_cast(f[1] AS BIGINT), NULL) AS id,

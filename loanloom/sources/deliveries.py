@@ -20,7 +20,7 @@ from loanloom.sources.schemas import CSV_RECORD, DELIVERY_LAYOUT, ddl
 from loanloom.sources.scratch import staged
 
 # A quote still open after this many lines is taken as broken. Its lines stay records of their
-# own, so they are judged, and quarantined, one by one.
+# own, so they are checked, and quarantined, one by one.
 MAX_RECORD_LINES = 10_000
 
 ENDS_INSIDE_QUOTES = rf'(?:{FIELD},)*+"{QUOTED_TEXT}'

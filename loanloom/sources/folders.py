@@ -13,12 +13,14 @@ from pyspark.sql.types import StructType
 
 # Spark writes this file last, once every task's output is committed.
 COMMIT_MARKER = "_SUCCESS"
+ALWAYS_MARK = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
 
 # The most stored bytes that are sent whole to every executor, or to a single task.
 SMALL_TABLE_BYTES = 8 * 2**20
 
-# By default, Spark gives no task less of a file than this.
+# The least of a file that Spark gives a task by default, and the least that costly work merits.
 MIN_SPLIT_BYTES = 4 * 2**20
+COSTLY_TASK_BYTES = 2**18
 
 
 @dataclass(frozen=True)
@@ -44,12 +46,12 @@ class Folder:
     def read_spread(self, schema: StructType | str, unique_key: str) -> DataFrame:
         """The table stored here, for costly work per row.
 
-        One that is too small for Spark to split among half the cores is dealt out by its key.
+        One that Spark would give to far fewer tasks than it could keep busy is dealt out by key.
         """
-        cores = self.spark.sparkContext.defaultParallelism
-        table = self.read(schema)
-        too_few_splits = self.size() < MIN_SPLIT_BYTES * (cores // 2)
-        return table.repartition(cores, unique_key) if too_few_splits else table
+        table, size = self.read(schema), self.size()
+        tasks = min(self.spark.sparkContext.defaultParallelism, size // COSTLY_TASK_BYTES)
+        splits = size // MIN_SPLIT_BYTES + 1
+        return table.repartition(tasks, unique_key) if tasks >= 2 * splits else table
 
     def read_rows_only(self) -> DataFrame:
         """The table stored here without any column, which is enough to count it from footers."""
@@ -65,8 +67,8 @@ class Folder:
 
         With ``table``, the same files are also created or replaced as that catalog table.
         """
-        writer = rows.write.format("parquet").mode("overwrite").option("path", self.path)
-        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer = rows.write.format("parquet").mode("overwrite")
+        writer = writer.options(path=self.path, **ALWAYS_MARK)
         if table is None:
             writer.save()
         else:
@@ -85,6 +87,10 @@ class Folder:
         """The bytes stored at or below this path."""
         return self._files.getContentSummary(self._path).getLength()
 
+    def file_count(self) -> int:
+        """The files stored at or below this path, a commit marker included."""
+        return self._files.getContentSummary(self._path).getFileCount()
+
     def is_small(self) -> bool:
         """Whether the stored data may be broadcast or handled by one task."""
         return self.size() <= SMALL_TABLE_BYTES

@@ -2,7 +2,8 @@
 
 Each commit is a folder of its own, holding either the whole table or only the rows that changed.
 It counts from the moment Spark marks its write complete, so a failed merge leaves the table as it
-was, and a reader is never disturbed by a later one. Old commits are left for a retention policy.
+was, and a reader is never disturbed by a later one. A table has one writer at a time. Old commits
+are left for a retention policy: readers need only the last snapshot and what follows it.
 """
 
 from __future__ import annotations

@@ -10,6 +10,8 @@ from loanloom.sources.folders import Folder
 from loanloom.sources.scratch import new_folder
 from loanloom.streaming.sinks import StreamJob
 
+Define = Callable[[DataFrame, Folder], StreamJob]
+
 MIN_BATCHES = 3
 MAX_FILES_PER_BATCH = 10_000
 
@@ -23,36 +25,34 @@ def read_files(folder: Folder, schema: str, batch_files: int = MAX_FILES_PER_BAT
     return folder.spark.readStream.schema(schema).options(**options).parquet(folder.pattern)
 
 
-def backfill(
-    table: Folder, schema: str, define: Callable[[DataFrame, Folder], StreamJob], folder: Folder
-) -> DataFrame:
-    """Stream the ``schema`` columns of ``table`` through a job in ``folder``; return its table.
+def _job_over(source: Folder, like: Folder, schema: str, define: Define, home: Folder) -> StreamJob:
+    """The job that reads ``source``, with batches and state sized for the files in ``like``."""
+    batch_files = min(max(like.file_count() // MIN_BATCHES, 1), MAX_FILES_PER_BATCH)
+    partitions = partitions_for(source.spark, like.size(), *STATE_PARTITION_BYTES)
+    job = define(read_files(source, schema, batch_files), home)
+    return replace(job, settings={"spark.sql.shuffle.partitions": str(partitions), **job.settings})
+
+
+def backfill(table: Folder, schema: str, define: Define, home: Folder) -> DataFrame:
+    """Stream the ``schema`` columns of ``table`` through a job in ``home``, and return its table.
 
     A table of several files is read where it lies. One of too few files to make several batches is
     dealt at random into waves that land one by one; the job stops after the first, and resumes from
     its checkpoint for the rest.
     """
-    spark = table.spark
-    rows = table.read(schema)
-
-    def job_over(source: Folder, files: int, size: int) -> StreamJob:
-        per_batch = min(max(files // MIN_BATCHES, 1), MAX_FILES_PER_BATCH)
-        job = define(read_files(source, schema, per_batch), folder)
-        partitions = str(partitions_for(spark, size, *STATE_PARTITION_BYTES))
-        return replace(job, settings={"spark.sql.shuffle.partitions": partitions, **job.settings})
-
-    if (files := len(rows.inputFiles())) >= MIN_BATCHES:
-        job = job_over(table, files, table.size())
-    else:
-        waiting, landing = new_folder(spark, "waves"), folder / "landing"
-        dealt = rows.selectExpr("*", f"int(rand(0) * {MIN_BATCHES}) AS wave")
-        dealt.write.partitionBy("wave").parquet(waiting.path)
-        landing.create()
-        job = job_over(landing, len(waiting.read(schema).inputFiles()), waiting.size())
-        for number in range(MIN_BATCHES):
+    if table.file_count() > MIN_BATCHES:
+        job = _job_over(table, table, schema, define, home)
+        job.catch_up()
+        return job.read()
+
+    waiting, landing = new_folder(table.spark, "waves"), home / "landing"
+    dealt = table.read(schema).selectExpr("*", f"int(rand(0) * {MIN_BATCHES}) AS wave")
+    dealt.write.partitionBy("wave").parquet(waiting.path)
+    landing.create()
+    job = _job_over(landing, waiting, schema, define, home)
+    for arrivals in ([0], range(1, MIN_BATCHES)):
+        for number in arrivals:
             if (wave := waiting / f"wave={number}").exists():
                 wave.move_to(landing / f"wave-{number}")
-            if number == 0:
-                job.catch_up()
-    job.catch_up()
+        job.catch_up()
     return job.read()

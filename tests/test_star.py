@@ -64,7 +64,7 @@ def test_dimensions_too_large_to_broadcast_give_the_same_fact(spark, warehouse,
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         other = Warehouse(warehouse.root / "other")
-        fact = modelling.store_dimensions(warehouse.clean.read(), other.star)
+        fact = star.build_fact(modelling.store_dimensions(warehouse.clean.read(), other.star))
         assert in_order(fact) == in_order(warehouse.star.fact())
         assert "Broadcast" not in physical_plan(fact)
     finally:

@@ -111,12 +111,12 @@ def test_a_copy_in_a_later_batch_counts_once(feed):
 
 def test_a_table_of_several_files_is_streamed_where_it_lies(spark, feed):
     stored = feed(schemas.RAW_LOAN, None)
-    for _ in range(3):
+    for _ in range(6):
         stored.land(loan())
     settings = dict(spark.conf.getAll)
     schema = schemas.ddl(schemas.RAW_LOAN)
     table = backfill(stored.landing, schema, loans.vintage_monitor, stored.home)
-    assert column(table, "loans", "grade") == [3]
+    assert column(table, "loans", "grade") == [6]
     assert len(list((stored.home / "table").names_descending())) == 3
     assert not (stored.home / "landing").exists()
     assert dict(spark.conf.getAll) == settings
