@@ -1,4 +1,4 @@
-"""The command line: refresh a warehouse, check it, fill the dashboard, or run a single query."""
+"""Inspect a delivery, refresh and check a warehouse, fill the dashboard, or run a single query."""
 
 import argparse
 import inspect
@@ -7,8 +7,11 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loanloom.operators import quality
+from loanloom.operators.reports import vintage_open_share, vintage_pivot
 from loanloom.plans import modelling
 from loanloom.plans.dashboard import refresh_dashboard
+from loanloom.plans.deliveries import inspect_delivery
 from loanloom.plans.refresh import Refresh, Settings
 from loanloom.plans.warehouse import Warehouse
 from loanloom.queries import (
@@ -38,17 +41,34 @@ def queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     }
 
 
+def _inspect(spark: SparkSession, options: argparse.Namespace) -> list[DataFrame]:
+    stored = Warehouse(Folder(spark, options.output))
+    return [inspect_delivery(Folder(spark, options.source), stored)]
+
+
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> list[DataFrame]:
     settings = Settings(strict=options.strict, database=options.database)
     refresh = Refresh(spark, options.source, options.output, settings)
     refresh.run(resume=options.resume)
-    return [refresh.report("profit_by_grade")]
+    vintages = refresh.report("vintage_report")
+    return [
+        refresh.report("profit_by_grade"),
+        refresh.report("risk_segment_summary"),
+        vintage_pivot(vintages).orderBy("issue_year"),
+        vintage_open_share(vintages).orderBy("issue_year"),
+    ]
 
 
 def _check(spark: SparkSession, options: argparse.Namespace) -> list[DataFrame]:
     stored = Warehouse(Folder(spark, options.output))
-    checks = (modelling.check_clean, modelling.check_star, modelling.reconcile)
-    return [check(stored) for check in checks]
+    extract = stored.extract.read()
+    return [
+        quality.status_distribution(extract),
+        quality.preview(extract),
+        modelling.check_clean(stored),
+        modelling.check_star(stored),
+        modelling.reconcile(stored),
+    ]
 
 
 def _dashboard(spark: SparkSession, options: argparse.Namespace) -> list[DataFrame]:
@@ -67,8 +87,14 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="loanloom", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
 
+    source = "a CSV file or folder, or a .parquet table of CSV records"
+    look = commands.add_parser("inspect", help="profile a delivery and quarantine bad records")
+    look.add_argument("source", help=source)
+    look.add_argument("output", help="the warehouse folder")
+    look.set_defaults(run=_inspect)
+
     refresh = commands.add_parser("refresh", help="take a CSV delivery to the published reports")
-    refresh.add_argument("source", help="a CSV file or folder, or a .parquet table of CSV records")
+    refresh.add_argument("source", help=source)
     refresh.add_argument("output", help="the warehouse folder")
     refresh.add_argument("--resume", action="store_true", help="keep a stopped run's stages")
     refresh.add_argument("--strict", action="store_true", help="refuse unreadable terms and months")

@@ -4,7 +4,7 @@ A record is *good* if it has exactly the layout's fields and every numeric core
 a plain decimal. It is a *loan* if it also has the required fields. Nothing is trimmed.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
@@ -24,11 +24,10 @@ QUARANTINE_COLUMNS = ("record_id", "file_name", "reason", "field_name", "record_
 
 
 def _positions(layout: Sequence[str]) -> dict[str, int]:
-    """Where the layout holds the id and the core columns, in layout order."""
-    wanted = ("id", *CORE_COLUMNS)
-    if absent := [name for name in wanted if name not in layout]:
+    """Where the layout holds the core columns and, if it has one, the id; in layout order."""
+    if absent := [name for name in CORE_COLUMNS if name not in layout]:
         raise ValueError(f"the delivery's layout lacks {', '.join(absent)}")
-    return {name: position for position, name in enumerate(layout) if name in wanted}
+    return {name: at for at, name in enumerate(layout) if name in CORE or name == "id"}
 
 
 def _fields(layout: Sequence[str]) -> dict[str, str]:
@@ -46,7 +45,9 @@ def _split(records: DataFrame, width: int, count: int) -> DataFrame:
     return records.selectExpr(f"explode(array(struct(*, {fields} AS fields))) AS record")
 
 
-def _verdict(fields: Mapping[str, str]) -> dict[str, str]:
+def _verdict(layout: Sequence[str]) -> dict[str, str]:
+    """The columns of a split record's verdict; later ones use the earlier."""
+    fields = _fields(layout)
     numbers = {name: field for name, field in fields.items() if CORE.get(name) == "double"}
     required = {name: field for name, field in fields.items() if name in REQUIRED_FIELDS}
     listed = ", ".join(numbers.values())
@@ -59,7 +60,7 @@ def _verdict(fields: Mapping[str, str]) -> dict[str, str]:
         "is_loan": f"is_good AND {missing} IS NULL",
         "reason": f"""CASE
             WHEN size(record.fields) = 0 THEN 'field_count'
-            WHEN {fields["id"]} = 'id' THEN 'header'
+            WHEN get(record.fields, 0) = {literal(layout[0])} THEN 'header'
             WHEN NOT is_good THEN 'bad_number'
             WHEN NOT is_loan THEN 'missing_required' END""",
         "field_name": f"""CASE reason
@@ -78,8 +79,8 @@ def parse_records(records: DataFrame, layout: Sequence[str] = DELIVERY_LAYOUT) -
     fields = _fields(layout)
     return _split(records, len(layout), max(_positions(layout).values()) + 1).selectExpr(
         *(f"record.{name} AS {name}" for name in records.columns),
-        *(f"{value} AS {name}" for name, value in _verdict(fields).items()),
-        f"{parsing.integer(fields['id'])} AS id",
+        *(f"{value} AS {name}" for name, value in _verdict(layout).items()),
+        f"{parsing.integer(fields.get('id', 'NULL'))} AS id",
         *(f"{field_value(fields[name], kind)} AS {name}" for name, kind in CORE.items()),
     )
 
@@ -98,7 +99,7 @@ def rejected_records(records: DataFrame, layout: Sequence[str] = DELIVERY_LAYOUT
 
 def column_types(records: DataFrame, layout: Sequence[str] = DELIVERY_LAYOUT) -> DataFrame:
     """The type of each field of the layout, from its values in all good records."""
-    good = _split(records, len(layout), len(layout)).where(_verdict(_fields(layout))["is_good"])
+    good = _split(records, len(layout), len(layout)).where(_verdict(layout)["is_good"])
     values = good.selectExpr("posexplode(record.fields) AS (position, value)")
     single_digit = "octet_length(value) = 1 AND value >= '0' AND value <= '9'"
     width = first_match(

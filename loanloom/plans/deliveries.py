@@ -1,4 +1,4 @@
-"""Bringing stored tables up to date from a new CSV delivery."""
+"""Inspecting a new CSV delivery, and bringing stored tables up to date from it."""
 
 from collections.abc import Sequence
 
@@ -7,10 +7,19 @@ from pyspark.sql import DataFrame
 from loanloom.concurrency import together
 from loanloom.grouping import aggregate, last_per
 from loanloom.operators.cleaning import fill_unknown, require_fields, slim_extract, typed_loans
-from loanloom.operators.delivery import QUARANTINE_COLUMNS, parse_records
+from loanloom.operators.delivery import (
+    QUARANTINE_COLUMNS,
+    column_types,
+    file_summary,
+    parse_records,
+    rejected_records,
+)
 from loanloom.operators.star import Dimension, new_members
 from loanloom.plans.modelling import CheckFailed
+from loanloom.plans.warehouse import Warehouse
 from loanloom.rules import STANDARD_RULES, Rules
+from loanloom.sources.csv_tables import write_csv, write_report
+from loanloom.sources.deliveries import read_delivery
 from loanloom.sources.folders import Folder
 from loanloom.sources.schemas import CORE, DELIVERY_LAYOUT, ddl
 from loanloom.sources.scratch import checkpointed, staged, staging_scope
@@ -19,6 +28,21 @@ from loanloom.sources.versioned import VersionedTable
 BOOK_SCHEMA = ddl({"id": "bigint", **CORE, "origin": "string"})
 
 
+@staging_scope()
+def inspect_delivery(source: Folder, warehouse: Warehouse) -> DataFrame:
+    """Write a delivery's column types, rejected records and file summary; return the summary."""
+    read = read_delivery(source)
+    records, layout = read.records, read.layout
+    files, columns = file_summary(records, layout), column_types(records, layout)
+    summary, *_ = together(
+        source.spark,
+        lambda: write_report(files, warehouse.checks / "delivered_files", ["file_name"]),
+        lambda: write_csv(columns.orderBy("field_no"), warehouse.checks / "delivered_columns"),
+        lambda: warehouse.quarantine.write(rejected_records(records, layout)),
+    )
+    return summary
+
+
 def book_table(folder: Folder) -> VersionedTable:
     """The stored book: each loan's core columns, and its ``origin`` relative to the first load."""
     return VersionedTable.at(folder, BOOK_SCHEMA)

@@ -53,6 +53,10 @@ class Warehouse:
     def extract(self) -> Folder:
         return self.root / "extract" / "loans_slim"
 
+    @property
+    def quarantine(self) -> Folder:
+        return self.root / "quarantine" / "rejected_records"
+
     @property
     def clean(self) -> Folder:
         return self.root / "clean" / "loans_clean"

@@ -60,9 +60,12 @@ def test_each_rejected_record_gets_its_first_reason(spark):
     assert column(rejected, "record_text", "record_id") == texts[1:]
 
 
-def test_a_layout_without_a_core_column_is_refused(spark):
+def test_a_layout_needs_the_core_columns_but_no_id(spark):
+    records = record_frame(spark, [",".join(CORE_COLUMNS), csv_text(loan(), CORE_COLUMNS)])
+    good = delivery.good_records(records, CORE_COLUMNS)
+    assert in_order(good) == [(2, None, *(loan()[name] for name in CORE_COLUMNS))]
     with pytest.raises(ValueError, match="lacks loan_amnt"):
-        delivery.good_records(record_frame(spark, []), ["id", *CORE_COLUMNS[1:]])
+        delivery.good_records(records, CORE_COLUMNS[1:])
 
 
 def test_text_and_numbers_survive_a_round_trip(spark, folder):

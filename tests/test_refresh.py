@@ -69,6 +69,16 @@ def test_commands_publish_and_a_second_run_replaces_everything(refresh, capsys):
     assert all(len(csv_rows(home.reports / name)) == 1 for name in publishing.REPORTS)
 
 
+def test_inspecting_accounts_for_every_record(refresh):
+    home = refresh.warehouse
+    cli.main(["inspect", refresh.source.path, home.root.path])
+    (summary,) = csv_rows(home.checks / "delivered_files")
+    assert list(summary.values()) == ["delivery.csv", "7", "3", "1", "1", "1", "1"]
+    assert home.quarantine.read().count() == 4
+    columns = csv_rows(home.checks / "delivered_columns")
+    assert tuple(row["column_name"] for row in columns) == LAYOUT
+
+
 def test_a_crash_during_the_export_is_resumed_without_rewriting(spark, refresh, monkeypatch):
     home = refresh.warehouse
 
