@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from math import log
+from math import frexp, log
 
 from pyspark.sql import DataFrame
 
@@ -68,6 +68,12 @@ def evidence(loans: int, defaults: int, average_rate: float) -> float:
     return log(rate / (1 - rate)) - log(average_rate / (1 - average_rate))
 
 
+def _filled_and_scaled(number: str, mean: float) -> str:
+    """A number near 1 on average, so that a fit's tolerance means the same for every feature."""
+    unit = 2.0 ** frexp(mean)[1]
+    return f"(coalesce({number}, {mean!r}D) / {unit!r}D)"
+
+
 def weight_of(column: str, weights: Mapping[str, float]) -> str:
     """The weight of a text column's value; 0 for a missing or unlisted one."""
     entries = ", ".join(f"{literal(value)}, {weight!r}D" for value, weight in weights.items())
@@ -102,7 +108,7 @@ def learn_encoding(training: DataFrame, features: Features) -> Encoding:
     )
     rate = rate or 0.0
     columns = {
-        f"x_{name}": f"coalesce({sql}, {mean or 0.0!r}D)"
+        f"x_{name}": _filled_and_scaled(sql, mean or 0.0)
         for (name, sql), mean in zip(features.numbers.items(), means)
     }
 

@@ -11,7 +11,7 @@ import pytest
 
 from loanloom.models import defaults, scorecard
 from loanloom.models.evaluation import challenge_rule, model_against_rule
-from loanloom.models.features import BROAD
+from loanloom.models.features import BASIC, BROAD
 from loanloom.operators.cleaning import typed_loans
 from loanloom.operators.measures import loan_book
 from loanloom.operators.underwriting import points_separation
@@ -53,6 +53,13 @@ def test_the_plain_regression_is_the_maximum_likelihood_fit(spark, medium_dir):
     assert column(predicted, "probability") == pytest.approx(expected.tolist(), rel=1e-9)
 
 
+def test_one_absurd_amount_does_not_end_the_fit_early(spark, small_dir):
+    training, _ = defaults.split_by_year(inputs.loans(spark, small_dir))
+    absurd = typed_loans(raw_frame(spark, [loan(loan_amnt=1e13)]))
+    model = defaults.fit_logistic(training.union(absurd), BASIC, penalty=0.0)
+    assert defaults.with_probability(absurd, model).first().probability < 1e-6
+
+
 def test_boosted_trees_rank_well_and_ignore_holdout_outcomes(spark, medium_dir, tmp_path):
     outcomes, rates = closed_loans(medium_dir, "is_default, ifnull(int_rate, 0)", ">= 2016").T
     chances = column(models.default_model_boosted(spark, medium_dir), "probability")
