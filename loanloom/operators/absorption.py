@@ -6,17 +6,19 @@ a tiny linear system, solved directly; with more than fit in memory, the chain i
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from loanloom.functions import outcomes
 from loanloom.grouping import aggregate
 from loanloom.rules import STANDARD_RULES, Rules
-from loanloom.sources.scratch import checkpointed
+from loanloom.sources.scratch import staged
 
 HORIZON_MONTHS = 12
 
-# The most pairs of statuses that are solved directly, in a matrix of 32 MB at worst.
-DIRECT_SOLVE_PAIRS = 2000
+# The largest chain that is solved directly: its pairs are collected, and its matrix takes 72 MB.
+DIRECT_PAIRS = 250_000
+DIRECT_STATUSES = 3000
 
 # Stepping ends once no chance moves by more than this.
 TOLERANCE = 1e-14
@@ -24,9 +26,7 @@ TOLERANCE = 1e-14
 SCHEMA = "loan_status string, moves bigint, default_12m double, default_ever double"
 
 
-def default_chances(
-    moves: DataFrame, rules: Rules = STANDARD_RULES, direct_limit: int = DIRECT_SOLVE_PAIRS
-) -> DataFrame:
+def default_chances(moves: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
     """For each open status with moves, the chance of defaulting within a year and of ever doing so.
 
     Closed statuses are final, and so are open ones that no loan was seen to move from.
@@ -34,26 +34,25 @@ def default_chances(
     chain = moves.where(f"NOT {outcomes.closed('from_status', rules)}").selectExpr(
         "from_status", "to_status", "moves", f"{outcomes.defaulted('to_status', rules)} AS defaults"
     )
-    pairs = chain.take(direct_limit + 1)
-    if len(pairs) > direct_limit:
-        return _step_by_joins(chain)
-    return moves.sparkSession.createDataFrame(_solve_directly(pairs), SCHEMA)
+    pairs = chain.limit(DIRECT_PAIRS + 1).toArrow()
+    statuses = pc.unique(pairs["from_status"]).sort()
+    if len(pairs) > DIRECT_PAIRS or len(statuses) > DIRECT_STATUSES:
+        return _step_by_joins(staged(chain, "status-moves").read(chain.schema))
+    return moves.sparkSession.createDataFrame(_solve_directly(pairs, statuses), SCHEMA)
 
 
-def _solve_directly(pairs: list) -> pa.Table:
-    statuses = sorted({pair.from_status for pair in pairs})
-    index = {status: position for position, status in enumerate(statuses)}
-    totals = np.zeros(len(statuses), dtype=np.int64)
+def _solve_directly(pairs: pa.Table, statuses: pa.Array) -> pa.Table:
+    source, target = (
+        pc.index_in(pairs[end], statuses).fill_null(-1).to_numpy()
+        for end in ("from_status", "to_status")
+    )
+    counts, defaults = pairs["moves"].to_numpy(), pairs["defaults"].to_numpy()
+    totals = np.bincount(source, counts).astype(np.int64)
+    shares = counts / totals[source]
+    direct = np.bincount(source, shares * defaults)
     onward = np.zeros((len(statuses), len(statuses)))
-    direct = np.zeros(len(statuses))
-    for source, target, count, defaults in pairs:
-        totals[index[source]] += count
-        if defaults:
-            direct[index[source]] += count
-        elif target in index:
-            onward[index[source], index[target]] += count
-    onward /= totals[:, None]
-    direct /= totals
+    goes_on = target >= 0
+    onward[source[goes_on], target[goes_on]] = shares[goes_on]
 
     within_horizon = np.zeros(len(statuses))
     for _ in range(HORIZON_MONTHS):
@@ -70,7 +69,7 @@ def _solve_directly(pairs: list) -> pa.Table:
 
     return pa.table(
         {
-            "loan_status": pa.array(statuses, pa.string()),
+            "loan_status": statuses,
             "moves": totals,
             "default_12m": within_horizon,
             "default_ever": np.clip(ever, within_horizon, 1),
@@ -78,39 +77,33 @@ def _solve_directly(pairs: list) -> pa.Table:
     )
 
 
+def _a_year_on(chain: DataFrame, chances: DataFrame) -> DataFrame:
+    """Each status's ``chance`` of default given one more horizon's worth of steps."""
+    for _ in range(HORIZON_MONTHS):
+        chances = aggregate(
+            chain.join(chances.selectExpr("status AS to_status", "chance"), "to_status", "left"),
+            ["from_status AS status"],
+            "sum(moves) AS moves",
+            "sum(moves * if(defaults, 1, coalesce(chance, 0))) / sum(moves) AS chance",
+        )
+    return staged(chances, "chances").read(chances.schema)
+
+
 def _step_by_joins(chain: DataFrame) -> DataFrame:
     """Both chances by value iteration.
 
     Staying put does not change whether a loan ever defaults, so those moves are left out of that
     chance, which then settles in far fewer steps.
     """
-    chain = checkpointed(chain)
-    chances = chain.selectExpr("from_status AS status", "0D AS soon", "0D AS ever").distinct()
-    leaves = "FILTER (WHERE to_status != from_status)"
-    step, change = 0, 1.0
-    while step < HORIZON_MONTHS or change > TOLERANCE:
-        step += 1
-        targets = chances.selectExpr("status AS to_status", "soon", "ever")
-        stepped = aggregate(
-            chain.join(targets, "to_status", "left"),
-            ["from_status AS status"],
-            "sum(moves) AS moves",
-            "sum(moves * if(defaults, 1, coalesce(soon, 0))) / sum(moves) AS next_soon",
-            f"sum(moves * if(defaults, 1, ever)) {leaves} / sum(moves) {leaves} AS next_ever",
-        )
-        chances = checkpointed(
-            stepped.join(chances.selectExpr("status", "soon", "ever"), "status").selectExpr(
-                "status",
-                "moves",
-                "coalesce(next_ever, 0) - ever AS change",
-                "next_soon AS soon" if step <= HORIZON_MONTHS else "soon",
-                "coalesce(next_ever, 0) AS ever",
-            )
-        )
-        change = chances.selectExpr("max(change)").first()[0]
-    return chances.selectExpr(
+    none_yet = chain.selectExpr("to_status AS status", "0D AS chance").where("false")
+    soon = ever = _a_year_on(chain, none_yet)
+    leaving, change = chain.where("to_status != from_status"), 1.0
+    while change > TOLERANCE:
+        before, ever = ever.selectExpr("status", "chance AS before"), _a_year_on(leaving, ever)
+        change = ever.join(before, "status").selectExpr("max(chance - before)").first()[0] or 0.0
+    return soon.join(ever.selectExpr("status", "chance AS ever"), "status", "left").selectExpr(
         "status AS loan_status",
         "moves",
-        "soon AS default_12m",
-        "greatest(ever, soon) AS default_ever",
+        "chance AS default_12m",
+        "greatest(ever, chance) AS default_ever",
     )

@@ -48,9 +48,10 @@ def book_table(folder: Folder) -> VersionedTable:
     return VersionedTable.at(folder, BOOK_SCHEMA)
 
 
-def store_book(raw: DataFrame, book: VersionedTable) -> None:
-    """Start the book from raw loans, all of them ``kept``."""
-    book.replace(slim_extract(require_fields(raw)).selectExpr("*", "'kept' AS origin"))
+def store_book(raw: DataFrame, book: VersionedTable, buckets: int = 1) -> None:
+    """Start the book from raw loans, all of them ``kept``; see ``buckets_for`` for a large one."""
+    loans = slim_extract(require_fields(raw)).selectExpr("*", "'kept' AS origin")
+    book.replace(loans, buckets=buckets)
 
 
 @staging_scope()
@@ -74,9 +75,8 @@ def merge_delivery(
     def upsert() -> None:
         applying = slim_extract(parsed.where("reason IS NULL"), keep=("id", "record_id"))
         latest = last_per(applying, ["id"], ["record_id"])
-        known = book.read().selectExpr("id", "origin != 'inserted' AS in_first_load")
-        origin = "if(in_first_load, 'replaced', 'inserted') AS origin"
-        book.upsert(latest.join(known, "id", "left").selectExpr("*", origin))
+        origin = "if(stored.origin != 'inserted', 'replaced', 'inserted') AS origin"
+        book.upsert(book.look_up(latest, ["origin"]).selectExpr("*", origin))
 
     def keep_the_rest() -> None:
         rest = parsed.where("reason IS NOT NULL").selectExpr(*QUARANTINE_COLUMNS)

@@ -15,14 +15,14 @@ from loanloom.sources.schemas import PAYMENT_COLUMNS, ddl
 from loanloom.sources.scratch import staged, staging_scope
 from loanloom.sources.versioned import VersionedTable
 
-MESSAGE_PLACE = f"struct({', '.join(MESSAGE_ORDER)})"
 MAX_BROADCAST_IDS = 1_000_000
 
-FIXED_AT_ISSUE = {"id": "bigint", "issue_year": "int", "grade": "string", "funded_amnt": "double"}
+FIXED_AT_ISSUE = {"issue_year": "int", "grade": "string", "funded_amnt": "double"}
 
 # ``was_closed`` and ``was_default`` are the flags before the row's last change, which lets a
 # report follow the table from its changed rows alone.
 SERVICED_LOAN = {
+    "id": "bigint",
     **FIXED_AT_ISSUE,
     "as_of_date": "date",
     "update_id": "bigint",
@@ -53,33 +53,35 @@ def loans_table(folder: Folder) -> VersionedTable:
     return VersionedTable.at(folder, ddl(SERVICED_LOAN))
 
 
-def store_loans(raw: DataFrame, loans: VersionedTable, rules: Rules = STANDARD_RULES) -> None:
-    """Start the table from raw loans, before any message."""
-    loans.replace(
-        typed_loans(raw, rules).selectExpr(
-            "*",
-            "date(NULL) AS as_of_date",
-            "bigint(NULL) AS update_id",
-            "is_default AS was_default",
-            "is_closed AS was_closed",
-        )
+def store_loans(
+    raw: DataFrame, loans: VersionedTable, buckets: int = 1, rules: Rules = STANDARD_RULES
+) -> None:
+    """Start the table from raw loans, before any message; see ``buckets_for`` for a large one."""
+    unserviced = typed_loans(raw, rules).selectExpr(
+        "*",
+        "date(NULL) AS as_of_date",
+        "bigint(NULL) AS update_id",
+        "is_default AS was_default",
+        "is_closed AS was_closed",
     )
+    loans.replace(unserviced, buckets=buckets)
 
 
 def _beside_stored(updates: DataFrame, loans: VersionedTable) -> DataFrame:
-    """Each id's latest message beside its stored loan; ``applied`` is null if there is none."""
+    """Each id's latest message, with its ``stored`` loan if there is one."""
     latest = last_per(usable(updates, "loan_status", *PAYMENT_COLUMNS), ["id"], MESSAGE_ORDER)
-    stored = loans.read().selectExpr(
-        *FIXED_AT_ISSUE,
-        f"{MESSAGE_PLACE} AS applied",
-        "is_default AS was_default",
-        "is_closed AS was_closed",
-    )
-    return latest.join(stored, "id", "left")
+    return loans.look_up(latest, [*FIXED_AT_ISSUE, *MESSAGE_ORDER, "is_default", "is_closed"])
 
 
 def _commit_later(matched: DataFrame, loans: VersionedTable, rules: Rules) -> None:
-    loans.upsert(with_outcome(matched.where(f"{MESSAGE_PLACE} > applied"), rules))
+    new, applied = (", ".join(of + name for name in MESSAGE_ORDER) for of in ("", "stored."))
+    changed = matched.where(f"stored IS NOT NULL AND ({new}) > ({applied})").selectExpr(
+        "*",
+        *(f"stored.{name}" for name in FIXED_AT_ISSUE),
+        "stored.is_default AS was_default",
+        "stored.is_closed AS was_closed",
+    )
+    loans.upsert(with_outcome(changed, rules))
 
 
 def apply_updates(updates: DataFrame, loans: VersionedTable, rules: Rules = STANDARD_RULES) -> None:
@@ -104,7 +106,7 @@ def merge_batch(
     matched = staged(matched, "matched-updates").read(matched.schema)
 
     def keep_the_rest() -> None:
-        unknown = matched.where("applied IS NULL").selectExpr("id", "'unknown_loan' AS reason")
+        unknown = matched.where("stored IS NULL").selectExpr("id", "'unknown_loan' AS reason")
         if unknown.count() <= MAX_BROADCAST_IDS:
             unknown = F.broadcast(unknown)
         reason = first_match(

@@ -151,7 +151,7 @@ DELIVERY_RESTATEMENTS_SQL = f"WITH {_BOOK_AND_DELIVERY} " + " UNION ALL ".join(
 def upsert_loan_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored book after the delivery has replaced restated loans and added new ones."""
     book = deliveries.book_table(new_folder(spark, "book"))
-    deliveries.store_book(spread_raw_loans(spark, data_dir), book)
+    deliveries.store_book(raw_loans(spark, data_dir), book, inputs.book_buckets(spark, data_dir))
     deliveries.merge_delivery(csv_records(spark, data_dir), book, "delivery")
     return book.read()
 

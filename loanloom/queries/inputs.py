@@ -5,8 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from loanloom.operators.cleaning import clean_loans, typed_loans
 from loanloom.operators.measures import loan_book
 from loanloom.plans.warehouse import Warehouse
+from loanloom.sources.buckets import buckets_for
 from loanloom.sources.scratch import new_folder
-from loanloom.sources.tables import raw_loans
+from loanloom.sources.tables import raw_loans, table_folder
 
 
 def loans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,6 +25,11 @@ def book(spark: SparkSession, data_dir: str) -> DataFrame:
     return loan_book(raw_loans(spark, data_dir))
 
 
+def book_buckets(spark: SparkSession, data_dir: str) -> int:
+    """How many buckets suit a stored table with a row per loan."""
+    return buckets_for(table_folder(spark, data_dir, "loans_raw"))
+
+
 def new_warehouse(spark: SparkSession) -> Warehouse:
     """An empty warehouse in the shared folder."""
     return Warehouse(new_folder(spark, "warehouse"))

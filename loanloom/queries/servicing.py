@@ -6,7 +6,7 @@ from loanloom.operators import servicing
 from loanloom.operators.absorption import default_chances
 from loanloom.operators.cleaning import require_fields
 from loanloom.plans import servicing as merges
-from loanloom.queries import sql
+from loanloom.queries import inputs, sql
 from loanloom.sources.schemas import PAYMENT_COLUMNS
 from loanloom.sources.scratch import new_folder
 from loanloom.sources.tables import loan_updates, raw_loans
@@ -17,7 +17,7 @@ POSTING_BATCHES = 3
 def merge_servicing_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored loans after the feed has been merged into them, batch by batch."""
     loans = merges.loans_table(new_folder(spark, "serviced"))
-    merges.store_loans(raw_loans(spark, data_dir), loans)
+    merges.store_loans(raw_loans(spark, data_dir), loans, inputs.book_buckets(spark, data_dir))
     batches = merges.posting_batches(loan_updates(spark, data_dir), POSTING_BATCHES)
     for number, batch in enumerate(batches, 1):
         merges.merge_batch(batch, loans, str(number))
@@ -50,7 +50,7 @@ def incremental_vintage_refresh(spark: SparkSession, data_dir: str) -> DataFrame
     """The stored vintage report, brought up to date from the changed loans alone."""
     folder = new_folder(spark, "vintages")
     loans, report = merges.loans_table(folder / "loans"), merges.vintage_table(folder / "report")
-    merges.store_loans(raw_loans(spark, data_dir), loans)
+    merges.store_loans(raw_loans(spark, data_dir), loans, inputs.book_buckets(spark, data_dir))
     merges.refresh_vintages(loans, report)
     merges.apply_updates(loan_updates(spark, data_dir), loans)
     merges.refresh_vintages(loans, report)

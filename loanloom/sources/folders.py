@@ -7,7 +7,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -38,6 +38,11 @@ class Folder:
         """The path for Spark's readers, which would take brackets and stars as wildcards."""
         return re.sub(r"[][{}*?\\]", r"\\\g<0>", self.path)
 
+    @property
+    def qualified(self) -> str:
+        """The absolute path with its file system, as the catalog needs it."""
+        return self._files.makeQualified(self._path).toString()
+
     def read(self, schema: StructType | str | None = None) -> DataFrame:
         """The table stored here. Passing its schema saves the job that would look it up."""
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
@@ -62,17 +67,19 @@ class Folder:
         table = self.read(schema)
         return F.broadcast(table) if self.is_small() else table
 
+    def writer(self, rows: DataFrame) -> DataFrameWriter:
+        """A writer that replaces the table stored here."""
+        return rows.write.format("parquet").mode("overwrite").options(path=self.path, **ALWAYS_MARK)
+
     def write(self, rows: DataFrame, table: str | None = None) -> DataFrame:
         """Replace the table stored here and return it as stored.
 
         With ``table``, the same files are also created or replaced as that catalog table.
         """
-        writer = rows.write.format("parquet").mode("overwrite")
-        writer = writer.options(path=self.path, **ALWAYS_MARK)
         if table is None:
-            writer.save()
+            self.writer(rows).save()
         else:
-            writer.saveAsTable(table)
+            self.writer(rows).saveAsTable(table, path=self.qualified)
         return self.read(rows.schema)
 
     def exists(self) -> bool:

@@ -2,20 +2,25 @@
 
 Each commit is a folder of its own, holding either the whole table or only the rows that changed.
 It counts from the moment Spark marks its write complete, so a failed merge leaves the table as it
-was, and a reader is never disturbed by a later one. A table has one writer at a time. Old commits
-are left for a retention policy: readers need only the last snapshot and what follows it.
+was, and a reader is never disturbed by a later one. A large snapshot is stored in buckets of the
+key, so that neither a merge nor a read shuffles it.
+
+A table has one writer at a time. Old commits are left for a retention policy: readers need only the
+last snapshot and what follows it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import LongType, StructField, StructType
 
 from loanloom.grouping import last_per
+from loanloom.sources.buckets import buckets_for, read_bucketed, write_bucketed
 from loanloom.sources.folders import Folder
 
 SNAPSHOT = "snapshot"
@@ -25,6 +30,14 @@ CHANGES = "changes"
 COMPACT_AFTER = 16
 
 
+class Commit(NamedTuple):
+    """What a commit's folder name says about it."""
+
+    version: int
+    kind: str
+    buckets: int = 1
+
+
 @dataclass(frozen=True)
 class VersionedTable:
     """The table in ``folder``. Upserts need a ``key`` column, which is unique and never null."""
@@ -40,78 +53,107 @@ class VersionedTable:
 
     def version(self) -> int:
         """The number of the last commit, or -1 before the first."""
-        return next((number for number, _ in self._commits()), -1)
+        return next((commit.version for commit in self._commits()), -1)
 
     def read(self) -> DataFrame:
         """The table as of its last commit."""
         snapshot, pending = self._current()
-        if snapshot is None:
-            nulls = (f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in self.schema)
-            rows = self.folder.spark.range(0).selectExpr(*nulls)
-        else:
-            rows = self._commit(snapshot, SNAPSHOT).read(self.schema)
+        rows = self._read_snapshot(snapshot)
         if not pending:
             return rows
-        changes = self._read_changes(pending)
-        latest = last_per(changes, [self.key], ["_version"]) if len(pending) > 1 else changes
-        untouched = rows.join(changes, self.key, "left_anti")
-        return untouched.unionByName(latest.drop("_version"))
+        untouched = rows.join(self._read_changes(pending), self.key, "left_anti")
+        return untouched.unionByName(self._latest_changes(pending))
+
+    def look_up(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """Add ``stored``, a struct of these columns for each row's key; null for an unknown key."""
+        snapshot, pending = self._current()
+        wanted = f"struct({', '.join(columns)})"
+        if pending:
+            changed = self._latest_changes(pending).selectExpr(self.key, f"{wanted} AS _changed")
+            rows = rows.join(changed, self.key, "left")
+        else:
+            rows = rows.selectExpr("*", "NULL AS _changed")
+        if snapshot and snapshot.buckets > 1:
+            rows = rows.repartition(snapshot.buckets, self.key)
+        original = self._read_snapshot(snapshot).selectExpr(self.key, f"{wanted} AS _original")
+        return rows.join(original, self.key, "left").selectExpr(
+            "* EXCEPT (_changed, _original)", "coalesce(_changed, _original) AS stored"
+        )
 
     def changes_since(self, version: int) -> DataFrame | None:
         """Every row upserted after ``version``, with its commit as ``_version``; None if none."""
-        later = [number for number, kind in self._commits(after=version) if kind == CHANGES]
+        later = [commit for commit in self._commits(after=version) if commit.kind == CHANGES]
         return self._read_changes(later) if later else None
 
     def replaced_since(self, version: int) -> bool:
         """Whether the whole table was replaced after ``version``, which compaction does not do."""
         later = set(self._commits(after=version))
-        return any((number, CHANGES) not in later for number, _ in later)
+        return any(Commit(commit.version, CHANGES) not in later for commit in later)
 
-    def replace(self, rows: DataFrame, version: int | None = None) -> None:
+    def replace(self, rows: DataFrame, version: int | None = None, buckets: int = 1) -> None:
         """Commit ``rows`` as the whole table, under the next number unless one is given."""
         version = self.version() + 1 if version is None else version
-        self._commit(version, SNAPSHOT).write(rows.selectExpr(*self.schema.names))
+        folder = self._folder(Commit(version, SNAPSHOT, buckets))
+        rows = rows.selectExpr(*self.schema.names)
+        if buckets > 1:
+            write_bucketed(rows, folder, self.key, buckets)
+        else:
+            folder.write(rows)
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
         """Commit ``rows`` in place of those with their keys, writing nothing but these rows."""
         version = self.version() + 1 if version is None else version
         stamped = rows.selectExpr(*self.schema.names, f"{version}L AS _version")
-        self._commit(version, CHANGES).write(stamped)
+        self._folder(Commit(version, CHANGES)).write(stamped)
         if len(self._current()[1]) >= COMPACT_AFTER:
             self.compact()
 
     def compact(self) -> None:
-        """Fold pending changes into a snapshot, so that reading is a plain scan again."""
-        _, pending = self._current()
+        """Fold pending changes into a snapshot, with as many buckets as the table now needs."""
+        snapshot, pending = self._current()
         if pending:
-            self.replace(self.read(), max(pending))
+            parts = (self._folder(commit) for commit in (snapshot, *pending) if commit)
+            self.replace(self.read(), pending[0].version, buckets_for(*parts))
 
     def set_aside(self, batch: str) -> Folder:
         """Where the rows of a named batch are kept that could not be merged."""
         return self.folder / "set_aside" / f"batch={quote(batch, safe='')}"
 
-    def _commit(self, version: int, kind: str) -> Folder:
-        return self.folder / f"{version:010d}.{kind}"
+    def _folder(self, commit: Commit) -> Folder:
+        return self.folder / f"{commit.version:010d}.{commit.kind}.{commit.buckets}"
 
-    def _commits(self, after: int = -1) -> Iterator[tuple[int, str]]:
+    def _commits(self, after: int = -1) -> Iterator[Commit]:
         """Complete commits, newest first, so that a long history need not be looked at."""
-        for name in self.folder.names_descending("[0-9]*.*"):
-            number, kind = name.split(".")
-            if int(number) <= after:
+        for name in self.folder.names_descending("[0-9]*.*.*"):
+            version, kind, buckets = name.split(".")
+            if int(version) <= after:
                 return
             if (self.folder / name).is_committed():
-                yield int(number), kind
+                yield Commit(int(version), kind, int(buckets))
 
-    def _current(self) -> tuple[int | None, list[int]]:
-        """The last snapshot, and the commits of changes made after it."""
+    def _current(self) -> tuple[Commit | None, list[Commit]]:
+        """The last snapshot, and the commits of changes made after it, newest first."""
         pending = []
-        for number, kind in self._commits():
-            if kind == SNAPSHOT:
-                return number, pending
-            pending.append(number)
+        for commit in self._commits():
+            if commit.kind == SNAPSHOT:
+                return commit, pending
+            pending.append(commit)
         return None, pending
 
-    def _read_changes(self, versions: list[int]) -> DataFrame:
+    def _read_snapshot(self, commit: Commit | None) -> DataFrame:
+        if commit is None:
+            nulls = (f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in self.schema)
+            return self.folder.spark.range(0).selectExpr(*nulls)
+        if commit.buckets > 1:
+            return read_bucketed(self._folder(commit), self.schema, self.key, commit.buckets)
+        return self._folder(commit).read(self.schema)
+
+    def _read_changes(self, commits: list[Commit]) -> DataFrame:
         stamped = StructType([*self.schema, StructField("_version", LongType())])
-        paths = (self._commit(version, CHANGES).pattern for version in versions)
+        paths = (self._folder(commit).pattern for commit in commits)
         return self.folder.spark.read.schema(stamped).parquet(*paths)
+
+    def _latest_changes(self, commits: list[Commit]) -> DataFrame:
+        changes = self._read_changes(commits)
+        latest = last_per(changes, [self.key], ["_version"]) if len(commits) > 1 else changes
+        return latest.drop("_version")

@@ -1,5 +1,6 @@
 """Cleaning, numbering and scoring single loans."""
 
+import os
 from dataclasses import replace
 from datetime import date
 from random import Random
@@ -96,8 +97,8 @@ def test_keys_follow_code_point_order(spark, monkeypatch, small_table_bytes):
     assert keyed == list(enumerate(sorted(names), 11))
 
 
-def test_table_and_export_are_replaced_together(spark, folder):
-    warehouse = Warehouse(folder)
+def test_table_and_export_are_replaced_together_even_under_a_relative_path(spark, tmp_path):
+    warehouse = Warehouse(folders.Folder(spark, os.path.relpath(tmp_path)))
     store_clean(raw_frame(spark, [loan()] * 5), warehouse)
     store_clean(raw_frame(spark, [loan(), loan(term=None)]), warehouse, strict=True)
     assert warehouse.clean.read().count() == 2

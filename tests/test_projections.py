@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from loanloom.operators.absorption import default_chances
+from loanloom.operators import absorption
 from loanloom.operators.cleaning import typed_loans
 from loanloom.operators.lifetimes import irr_by_grade
 from loanloom.queries import servicing, sql, underwriting
@@ -84,7 +84,8 @@ def test_chances_of_default_match_a_simulation_of_the_feed(spark, mixed_dir):
 
 
 @pytest.mark.parametrize("direct_limit", [100, 0], ids=["solved", "stepped"])
-def test_loops_and_dead_ends(spark, direct_limit):
+def test_loops_and_dead_ends(spark, monkeypatch, direct_limit):
+    monkeypatch.setattr(absorption, "DIRECT_STATUSES", direct_limit)
     moves = [
         ("Current", "Current", 900),
         ("Current", "Late", 1),
@@ -100,7 +101,7 @@ def test_loops_and_dead_ends(spark, direct_limit):
     ]
     types = {"from_status": "string", "to_status": "string", "moves": "bigint"}
     table = frame(spark, (dict(zip(types, move)) for move in moves), types)
-    assert_same_rows(default_chances(table, direct_limit=direct_limit), simulated_chances(moves))
+    assert_same_rows(absorption.default_chances(table), simulated_chances(moves))
 
 
 def test_a_feed_without_moves_has_no_chances(spark, empty_dir):

@@ -8,7 +8,7 @@ import pytest
 from loanloom.concurrency import together
 from loanloom.sources import scratch, versioned
 from loanloom.sources.versioned import VersionedTable
-from tests.results import file_states, in_order
+from tests.results import column, file_states, in_order, physical_plan
 
 
 @pytest.fixture
@@ -36,11 +36,29 @@ def test_changes_are_compacted_as_they_pile_up(spark, table, monkeypatch):
     monkeypatch.setattr(versioned, "COMPACT_AFTER", 2)
     table.upsert(notes(spark, "first", 2))
     table.upsert(notes(spark, "second", 1, 3))
-    assert all(".snapshot/" in path for path in table.read().inputFiles())
+    assert all(".snapshot." in path for path in table.read().inputFiles())
     assert in_order(table.read()) == [(0, "first"), (1, "second"), (2, "second")]
     assert table.version() == 1
 
 
+def test_a_bucketed_snapshot_is_never_shuffled(spark, folder):
+    table = VersionedTable.at(folder / "two words", "id bigint, note string")
+    catalog = spark.catalog.listTables()
+    table.replace(notes(spark, "first", 100), buckets=3)
+    table.upsert(notes(spark, "second", 1, 2))
+    table.upsert(notes(spark, "third", 1, 3))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = table.look_up(spark.range(-1, 2).distinct(), ["note"])
+        for rows in (found, table.read()):
+            assert "SelectedBucketsCount: 3 out of 3" in physical_plan(rows)
+        assert column(found.select("id", "stored.note"), "note") == [None, "first", "third"]
+        assert table.read().count() == 100
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert spark.catalog.listTables() == catalog
+
+
 def test_a_failed_commit_leaves_the_table_as_it_was(spark, table):
     table.replace(notes(spark, "first", 1))
     failing = spark.range(4, numPartitions=2).selectExpr(

@@ -88,7 +88,7 @@ def test_resent_and_older_messages_do_not_replace_the_latest(feed):
     table = latest.send(*[newest] * 30_000, update(9, 1, "2019-03-01", "Default"))
     shown = table.select("id", "update_id", "loan_status", "updates")
     assert in_order(shown) == [(1, 5, None, 2), (2, 6, "Current", 1)]
-    assert column((latest.home / "table" / "0000000001.changes").read(), "id") == [1]
+    assert column((latest.home / "table" / "0000000001.changes.1").read(), "id") == [1]
 
 
 def test_an_earlier_default_corrects_the_alert(spark, feed):
