@@ -34,20 +34,18 @@ def yearly_sample(
         f"int({TIERS_PER_DOUBLING} * log2({ticket} + 1D)) AS _tier",
     )
     tiers = aggregate(entered, ["_year", "_tier"], "count(*) AS size").selectExpr(
-        "*", "sum(size) OVER (PARTITION BY _year ORDER BY _tier) - size AS below"
+        "_year",
+        "_tier",
+        "sum(size) OVER (PARTITION BY _year ORDER BY _tier) - size AS _below",
+        "sum(size) OVER (PARTITION BY _year) AS year_loans",
     )
-    # One row per calendar year, whatever the number of loans.
-    years = aggregate(
-        tiers,
-        ["_year"],
-        f"max(_tier) FILTER (WHERE below < {cap}) AS _last_tier",
-        "sum(size) AS year_loans",
+    # A calendar year has at most 253 tiers, whatever the number of loans.
+    finalists = entered.join(F.broadcast(tiers.where(f"_below < {cap}")), ["_year", "_tier"])
+    place = f"row_number() OVER (PARTITION BY _year, _tier ORDER BY _ticket, {unique_key})"
+    drawn = finalists.selectExpr(
+        "* EXCEPT (_year, _ticket, _tier, _below)", f"int(_below) + {place} AS draw_no"
     )
-    finalists = entered.join(F.broadcast(years), "_year").where("_tier <= _last_tier")
-    return finalists.selectExpr(
-        "* EXCEPT (_year, _ticket, _tier, _last_tier)",
-        f"row_number() OVER (PARTITION BY _year ORDER BY _ticket, {unique_key}) AS draw_no",
-    ).where(f"draw_no <= {cap}")
+    return drawn.where(f"draw_no <= {cap}")
 
 
 def estimate_totals(sample: DataFrame) -> DataFrame:

@@ -1,19 +1,18 @@
 """Building, checking and publishing the clean table, the star schema and the serving tables."""
 
 import logging
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanloom.concurrency import together
 from loanloom.operators import quality, sampling, star
 from loanloom.operators.cleaning import fill_unknown, parse_failures
 from loanloom.plans import modelling, publishing
 from loanloom.plans.refresh import Refresh, RefreshStopped
+from loanloom.plans.samples import store_samples
 from loanloom.plans.warehouse import CALENDAR_TABLE, Warehouse
 from loanloom.queries import inputs, sql
 from loanloom.queries.reports import PROFIT_REPORT
-from loanloom.sources.scratch import checkpointed, new_folder
+from loanloom.sources.scratch import new_folder
 from loanloom.sources.tables import raw_loans, table_folder
 
 log = logging.getLogger(__name__)
@@ -292,17 +291,9 @@ SCORED_FACT_WITHOUT_LOAN_ID_SQL = _fact_sql(*star.LEAN_COLUMNS, "risk_points", "
 
 def yearly_capped_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """The draws of two stored samples of the lean fact, of 35,000 and of 100 loans a year."""
-    warehouse = inputs.new_warehouse(spark)
-    lean = publishing.publish_lean_star(inputs.numbered_loans(spark, data_dir), warehouse)
-    draws = checkpointed(sampling.yearly_sample(lean, max(SAMPLE_CAPS)))
-
-    def store(cap: int) -> DataFrame:
-        sample = draws.where(f"draw_no <= {cap}")
-        (warehouse.root / "sample" / f"cap_{cap}").write(sample.selectExpr(*star.LEAN_COLUMNS))
-        draw = (f"{cap} AS cap", "year(issue_date) AS issue_year", "draw_no", "year_loans")
-        return sample.selectExpr(*draw, "id", "funded_amnt")
-
-    large, small = together(spark, *(partial(store, cap) for cap in SAMPLE_CAPS))
+    samples = store_samples(raw_loans(spark, data_dir), inputs.new_warehouse(spark), SAMPLE_CAPS)
+    shown = ("year(issue_date) AS issue_year", "draw_no", "year_loans", "id", "funded_amnt")
+    large, small = (sample.selectExpr(f"{cap} AS cap", *shown) for cap, sample in samples.items())
     return large.union(small)
 
 

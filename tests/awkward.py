@@ -106,3 +106,24 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
             for n in range(200)
         ],
     }
+
+
+def sparse_tables(seed: int = 3) -> dict[str, list[dict]]:
+    """So few rows and so many nulls and zeros that groups have nothing to sum or divide by."""
+    random = Random(seed)
+    amounts = [None, None, 0.0, 0.0, 100.0, -100.0, 1025.0, 0.05]
+    choices = {
+        **dict.fromkeys(("funded_amnt", "total_rec_prncp", "total_rec_int", "out_prncp"), amounts),
+        "grade": ["A", "A", "C", "G", ""],
+        "issue_d": ["Feb-2016", "Feb-2017", "x", *(f"Jan-{year}" for year in range(2014, 2020))],
+        "loan_status": ["Fully Paid", "Default", "Late", None],
+        "term": [" 36 months", None],
+        "int_rate": [None, 10.01, 10.02],
+        "addr_state": [None, "CA", "TX"],
+    }
+    tables = {name: random.sample(rows, 12) for name, rows in awkward_tables(seed).items()}
+    tables["loans_raw"] = [
+        loan(id=FIRST_ID + n, **{name: random.choice(values) for name, values in choices.items()})
+        for n in range(24)
+    ]
+    return tables

@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 from loanloom.session import session_builder
 from loanloom.sources.folders import Folder
 from loanloom.sources.schemas import TABLES
-from tests.awkward import awkward_tables
+from tests.awkward import awkward_tables, sparse_tables
 from tests.rows import write_table
 
 
@@ -61,6 +61,14 @@ def mixed_dir(small_dir: str, tmp_path_factory: pytest.TempPathFactory) -> str:
     return str(target)
 
 
+@pytest.fixture(scope="session")
+def sparse_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    target = tmp_path_factory.mktemp("sparse")
+    for name, rows in sparse_tables().items():
+        write_table(target, name, rows)
+    return str(target)
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     target = tmp_path_factory.mktemp("empty")

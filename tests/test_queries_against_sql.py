@@ -5,7 +5,7 @@ import inspect
 import pytest
 
 from loanloom.cli import queries
-from loanloom.queries import warehouse
+from loanloom.queries import dashboard, reports, underwriting, warehouse
 from tests.results import assert_matches_sql, column
 
 STATED = {
@@ -14,6 +14,12 @@ STATED = {
     if (statement := getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None))
 }
 
+REPORTS = [
+    name
+    for name, (query, _) in STATED.items()
+    if inspect.getmodule(query) in (reports, dashboard, underwriting)
+]
+
 # Results that have rows, or store tables, even when there is no loan at all.
 WITHOUT_LOANS = (
     "profile_raw_csv",
@@ -34,6 +40,12 @@ def test_ordinary_and_awkward_rows(spark, mixed_dir, name):
     assert_matches_sql(query(spark, mixed_dir), mixed_dir, statement)
 
 
+@pytest.mark.parametrize("name", REPORTS)
+def test_null_sums_and_zero_divisors(spark, sparse_dir, name):
+    query, statement = STATED[name]
+    assert_matches_sql(query(spark, sparse_dir), sparse_dir, statement)
+
+
 @pytest.mark.parametrize("name", WITHOUT_LOANS)
 def test_empty_tables(spark, empty_dir, name):
     query, statement = STATED[name]

@@ -6,9 +6,13 @@ from math import sqrt
 import pytest
 
 from loanloom.operators.sampling import yearly_sample
-from loanloom.queries import sql
+from loanloom.plans.publishing import publish_lean_star
+from loanloom.plans.samples import store_samples
+from loanloom.plans.warehouse import Warehouse
+from loanloom.queries import inputs, sql
 from loanloom.queries.underwriting import sample_estimated_kpis
 from loanloom.queries.warehouse import yearly_capped_sample
+from loanloom.sources.tables import raw_loans
 from tests.results import in_order, run_sql
 
 
@@ -52,6 +56,13 @@ def test_stored_samples_take_the_right_number_of_real_loans(spark, mixed_dir):
     )
 
 
+def test_a_stored_sample_holds_rows_of_the_lean_fact(spark, small_dir, folder):
+    store_samples(raw_loans(spark, small_dir), Warehouse(folder), [5])
+    sample = (folder / "sample" / "cap_5").read().collect()
+    fact = publish_lean_star(inputs.numbered_loans(spark, small_dir), Warehouse(folder))
+    assert sample and set(sample) <= set(fact.collect())
+
+
 def test_estimates_are_within_sampling_error_and_exact_for_whole_years(spark, medium_dir):
     _, years = run_sql(
         medium_dir,
