@@ -1,54 +1,63 @@
-"""Inspect a delivery, refresh and check a warehouse, fill the dashboard, or run a single query."""
+"""Refresh a loan warehouse, keep its tables current, or run a single query."""
 
 import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.operators import quality
+from loanloom.operators.cleaning import typed_loans
 from loanloom.operators.reports import vintage_open_share, vintage_pivot
-from loanloom.plans import modelling
+from loanloom.plans import deliveries, modelling, servicing
 from loanloom.plans.dashboard import refresh_dashboard
-from loanloom.plans.deliveries import inspect_delivery
 from loanloom.plans.refresh import Refresh, Settings
 from loanloom.plans.warehouse import Warehouse
-from loanloom.queries import (
-    dashboard,
-    ingest,
-    models,
-    reports,
-    servicing,
-    streams,
-    underwriting,
-    warehouse,
-)
+from loanloom.queries.catalogue import queries
 from loanloom.session import session_builder
+from loanloom.sources.buckets import buckets_for
+from loanloom.sources.deliveries import read_delivery
 from loanloom.sources.folders import Folder
+from loanloom.sources.schemas import CSV_RECORD, LOAN_UPDATE, RAW_LOAN, ddl
+from loanloom.sources.scratch import staging_scope
+from loanloom.sources.versioned import VersionedTable
+from loanloom.streaming import loans as loan_streams
+from loanloom.streaming import servicing as feed_streams
+from loanloom.streaming.backfill import read_files
 
-QUERY_MODULES = (ingest, warehouse, reports, dashboard, underwriting, servicing, streams, models)
 ROWS_SHOWN = 50
 
+# Each stream job with the columns of the files that it reads.
+STREAMS = {
+    "csv_ingest": (loan_streams.csv_ingest, CSV_RECORD),
+    "review_queue": (loan_streams.review_queue, RAW_LOAN),
+    "vintage_monitor": (loan_streams.vintage_monitor, RAW_LOAN),
+    "budget_tracking": (loan_streams.budget_tracking, RAW_LOAN),
+    "latest_status": (feed_streams.latest_status, LOAN_UPDATE),
+    "default_alerts": (feed_streams.default_alerts, LOAN_UPDATE),
+    "weekly_status_counts": (feed_streams.weekly_status_counts, LOAN_UPDATE),
+}
 
-def queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """Every ready-made query, by name."""
-    return {
-        name: function
-        for module in QUERY_MODULES
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    }
+
+def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
+    return Warehouse(Folder(spark, options.warehouse))
+
+
+def _raw_loans(spark: SparkSession, options: argparse.Namespace) -> Folder:
+    if options.loans is None:
+        raise SystemExit("this run needs the raw loan book; name it with --loans")
+    return Folder(spark, options.loans)
 
 
 def _inspect(spark: SparkSession, options: argparse.Namespace) -> list[DataFrame]:
-    stored = Warehouse(Folder(spark, options.output))
-    return [inspect_delivery(Folder(spark, options.source), stored)]
+    return [deliveries.inspect_delivery(Folder(spark, options.source), _warehouse(spark, options))]
 
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> list[DataFrame]:
     settings = Settings(strict=options.strict, database=options.database)
-    refresh = Refresh(spark, options.source, options.output, settings)
+    refresh = Refresh(spark, options.source, options.warehouse, settings)
     refresh.run(resume=options.resume)
     vintages = refresh.report("vintage_report")
     return [
@@ -60,19 +69,63 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> list[DataFrame
 
 
 def _check(spark: SparkSession, options: argparse.Namespace) -> list[DataFrame]:
-    stored = Warehouse(Folder(spark, options.output))
-    extract = stored.extract.read()
+    warehouse = _warehouse(spark, options)
+    extract = warehouse.extract.read()
     return [
         quality.status_distribution(extract),
         quality.preview(extract),
-        modelling.check_clean(stored),
-        modelling.check_star(stored),
-        modelling.reconcile(stored),
+        modelling.check_clean(warehouse),
+        modelling.check_star(warehouse),
+        modelling.reconcile(warehouse),
     ]
 
 
 def _dashboard(spark: SparkSession, options: argparse.Namespace) -> list[DataFrame]:
-    return [refresh_dashboard(Warehouse(Folder(spark, options.output)))]
+    return [refresh_dashboard(_warehouse(spark, options))]
+
+
+def _start_if_empty(table: VersionedTable, store: Callable, options: argparse.Namespace) -> None:
+    if table.version() < 0:
+        raw = _raw_loans(table.folder.spark, options)
+        store(raw.read(ddl(RAW_LOAN)), table, buckets_for(raw))
+
+
+def _set_aside_by_reason(table: VersionedTable, batch: str) -> DataFrame:
+    return table.set_aside(batch).read().groupBy("reason").count()
+
+
+@staging_scope()
+def _merge_delivery(spark: SparkSession, options: argparse.Namespace) -> list[DataFrame]:
+    book = deliveries.book_table(_warehouse(spark, options).merged / "book")
+    _start_if_empty(book, deliveries.store_book, options)
+    delivery = read_delivery(Folder(spark, options.source))
+    deliveries.merge_delivery(delivery.records, book, options.name, delivery.layout)
+    return [_set_aside_by_reason(book, options.name)]
+
+
+def _merge_updates(spark: SparkSession, options: argparse.Namespace) -> list[DataFrame]:
+    home = _warehouse(spark, options).merged
+    loans = servicing.loans_table(home / "serviced_loans")
+    vintages = servicing.vintage_table(home / "vintages")
+    _start_if_empty(loans, servicing.store_loans, options)
+    servicing.refresh_vintages(loans, vintages)
+    servicing.merge_batch(Folder(spark, options.source).read(ddl(LOAN_UPDATE)), loans, options.name)
+    servicing.refresh_vintages(loans, vintages)
+    worse = vintages.read().where("defaults_change > 0").orderBy("defaults_change", ascending=False)
+    return [_set_aside_by_reason(loans, options.name), worse]
+
+
+def _stream(spark: SparkSession, options: argparse.Namespace) -> list[DataFrame]:
+    define, columns = STREAMS[options.job]
+    if define is feed_streams.default_alerts:
+        define = partial(define, loans=typed_loans(_raw_loans(spark, options).read(ddl(RAW_LOAN))))
+    arrivals = read_files(Folder(spark, options.source), ddl(columns))
+    job = define(arrivals, _warehouse(spark, options).streams / options.job)
+    if options.every:
+        job.start(processingTime=options.every).awaitTermination()
+    else:
+        job.catch_up()
+    return [job.read()]
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> list[DataFrame]:
@@ -87,27 +140,34 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="loanloom", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
 
-    source = "a CSV file or folder, or a .parquet table of CSV records"
-    look = commands.add_parser("inspect", help="profile a delivery and quarantine bad records")
-    look.add_argument("source", help=source)
-    look.add_argument("output", help="the warehouse folder")
-    look.set_defaults(run=_inspect)
-
-    refresh = commands.add_parser("refresh", help="take a CSV delivery to the published reports")
-    refresh.add_argument("source", help=source)
-    refresh.add_argument("output", help="the warehouse folder")
+    def job(name: str, run: Callable, purpose: str, source: str = "") -> argparse.ArgumentParser:
+        command = commands.add_parser(name, help=purpose, description=purpose)
+        if source:
+            command.add_argument("source", help=source)
+        command.add_argument("warehouse", help="the folder that holds all output")
+        command.set_defaults(run=run)
+        return command
+
+    delivery = "a CSV file or folder, or a .parquet table of CSV records"
+    job("inspect", _inspect, "profile a delivery and quarantine its bad records", delivery)
+    refresh = job("refresh", _refresh, "take a delivery to the published reports", delivery)
     refresh.add_argument("--resume", action="store_true", help="keep a stopped run's stages")
     refresh.add_argument("--strict", action="store_true", help="refuse unreadable terms and months")
     refresh.add_argument("--database", help="an existing database for the catalog tables")
-    refresh.set_defaults(run=_refresh)
+    job("check", _check, "check the extract, the clean table and the star schema")
+    job("dashboard", _dashboard, "store the datasets behind the dashboard")
 
-    check = commands.add_parser("check", help="check a warehouse's clean table and star schema")
-    check.add_argument("output", help="the warehouse folder")
-    check.set_defaults(run=_check)
+    for merge in (
+        job("merge-delivery", _merge_delivery, "upsert a delivery into the stored book", delivery),
+        job("merge-updates", _merge_updates, "apply servicing messages", "their Parquet files"),
+    ):
+        merge.add_argument("--name", required=True, help="the batch's name, for rows set aside")
+        merge.add_argument("--loans", help="the raw loan book, which the first merge starts from")
 
-    datasets = commands.add_parser("dashboard", help="store the datasets behind the dashboard")
-    datasets.add_argument("output", help="the warehouse folder")
-    datasets.set_defaults(run=_dashboard)
+    stream = job("stream", _stream, "run a stream job", "the folder in which Parquet files land")
+    stream.add_argument("--job", required=True, choices=STREAMS)
+    stream.add_argument("--every", help="keep running at this interval, such as '1 minute'")
+    stream.add_argument("--loans", help="the raw loan book, for default_alerts")
 
     query = commands.add_parser("query", help="run one query over the input tables")
     query.add_argument("name", choices=sorted(queries()), metavar="name")
@@ -129,6 +189,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("loanloom").setLevel(logging.INFO)
-    spark = session_builder().getOrCreate()
-    for result in options.run(spark, options):
+    try:
+        results = options.run(session_builder().getOrCreate(), options)
+    except modelling.UnreadableLoans as refusal:
+        refusal.failures.show(ROWS_SHOWN, truncate=False)
+        raise SystemExit(str(refusal)) from refusal
+    for result in results:
         result.show(ROWS_SHOWN, truncate=False)

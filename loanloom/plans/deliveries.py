@@ -90,6 +90,7 @@ def dimension_table(folder: Folder, dimension: Dimension) -> VersionedTable:
     return VersionedTable.at(folder, dimension.schema, dimension.key)
 
 
+@staging_scope()
 def extend_dimension(
     delivered: DataFrame, table: VersionedTable, dimension: Dimension, rules: Rules = STANDARD_RULES
 ) -> DataFrame:

@@ -40,7 +40,7 @@ class StoredStar:
 
 @dataclass(frozen=True)
 class Warehouse:
-    """The output of a refresh. Its catalog tables go to ``database``, or to the current one."""
+    """The output of all jobs. Its catalog tables go to ``database``, or to the current one."""
 
     root: Folder
     database: str | None = None
@@ -85,6 +85,14 @@ class Warehouse:
     def dashboard(self) -> Folder:
         return self.root / "dashboard"
 
+    @property
+    def merged(self) -> Folder:
+        return self.root / "merged"
+
+    @property
+    def streams(self) -> Folder:
+        return self.root / "streams"
+
     def table_name(self, name: str) -> str:
         """The name under which a table is kept in the catalog."""
         return f"{self.database}.{name}" if self.database else name

@@ -4,12 +4,12 @@ import re
 
 import pytest
 
-from loanloom.cli import queries
 from loanloom.operators import delivery
 from loanloom.operators.numbering import bucket_of
 from loanloom.plans import modelling
 from loanloom.plans.warehouse import Warehouse
 from loanloom.queries import inputs
+from loanloom.queries.catalogue import queries
 from loanloom.sources.tables import csv_records
 from tests.results import physical_plan
 

@@ -4,8 +4,8 @@ import inspect
 
 import pytest
 
-from loanloom.cli import queries
 from loanloom.queries import dashboard, reports, underwriting, warehouse
+from loanloom.queries.catalogue import queries
 from tests.results import assert_matches_sql, column
 
 STATED = {

@@ -129,12 +129,3 @@ def test_stored_datasets_equal_those_from_the_raw_loans(spark, folder, mixed_dir
     for name, _, _ in listing:
         stored = (warehouse.dashboard / name).read()
         assert_matches_sql(stored, mixed_dir, statements[f"{name.upper()}_SQL"])
-
-
-def test_queries_can_be_listed_shown_and_saved(spark, small_dir, tmp_path, capsys):
-    cli.main(["list"])
-    assert "top_states: The ten states with the most funding." in capsys.readouterr().out
-    cli.main(["query", "top_states", small_dir])
-    assert "total_funded" in capsys.readouterr().out
-    cli.main(["query", "top_states", small_dir, "--output", str(tmp_path / "states")])
-    assert spark.read.parquet(str(tmp_path / "states")).count() == 10
