@@ -2,5 +2,5 @@
 
 Text works unchanged in ``selectExpr``, ``spark.sql``, a streaming query and a saved model
 pipeline; wrap it in ``pyspark.sql.functions.expr`` to get a ``Column``. Everything here compiles
-to built-in expressions and gives the same result with ANSI mode on or off.
+to built-in expressions, and bad text or a zero divisor gives null with ANSI mode on or off.
 """

@@ -11,6 +11,7 @@ from loanloom.functions.parsing import month_start
 from loanloom.functions.text import literal
 from loanloom.grouping import aggregate
 from loanloom.operators.star import GRADE, Dimension, star_join
+from loanloom.sources.scratch import checkpointed
 
 # Conditions that no sound loan meets.
 CONTRADICTIONS = {
@@ -32,11 +33,19 @@ def preview(rows: DataFrame, count: int = 5) -> DataFrame:
 
 
 def status_distribution(extract: DataFrame) -> DataFrame:
-    """How often each loan status occurs, largest first, beside the extract's row count."""
-    statuses = aggregate(extract, ["loan_status"], "count(*) AS n").selectExpr(
-        "*", "rank() OVER (ORDER BY n DESC) AS size_rank", "sum(n) OVER () AS total_rows"
+    """How often each loan status occurs, largest first, beside the extract's row count.
+
+    A damaged delivery can hold any number of statuses, so ranks are found among their distinct
+    counts, of which N rows allow at most the square root of 2N.
+    """
+    statuses = checkpointed(aggregate(extract, ["loan_status"], "count(*) AS n"))
+    ranks = aggregate(statuses, ["n"], "count(*) AS ties").selectExpr(
+        "n",
+        "int(sum(ties) OVER (ORDER BY n DESC) - ties + 1) AS size_rank",
+        "sum(n * ties) OVER () AS total_rows",
     )
-    return statuses.orderBy("size_rank", "loan_status")
+    ranked = statuses.join(ranks, "n").selectExpr("loan_status", "n", "size_rank", "total_rows")
+    return ranked.orderBy("size_rank", "loan_status")
 
 
 def clean_table_summary(clean: DataFrame) -> DataFrame:
