@@ -48,7 +48,7 @@ class Folder:
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(self.pattern)
 
-    def read_spread(self, schema: StructType | str, unique_key: str) -> DataFrame:
+    def read_spread(self, schema: StructType | str | None, unique_key: str) -> DataFrame:
         """The table stored here, for costly work per row.
 
         One that Spark would give to far fewer tasks than it could keep busy is dealt out by key.

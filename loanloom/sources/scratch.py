@@ -6,9 +6,9 @@ never loses them or changes them.
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -65,6 +65,18 @@ def staging_scope() -> Iterator[None]:
             folder.delete()
 
 
+def stored(rows: DataFrame, purpose: str) -> DataFrame:
+    """``rows`` computed once and read back, for a result that several later steps read."""
+    return staged(rows, purpose).read(rows.schema)
+
+
+def stored_result(build: Callable[[], DataFrame], purpose: str) -> DataFrame:
+    """The result of ``build``, stored; whatever it staged on the way is deleted."""
+    outer = copy_context()
+    with staging_scope():
+        return outer.run(stored, build(), purpose)
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """``rows`` computed once, for a result that several later steps read."""
     shared_root(rows.sparkSession)
