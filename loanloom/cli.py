@@ -4,20 +4,26 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.operators import quality
+from loanloom.operators.budget import BUDGET_YEARS, GROWTH
 from loanloom.operators.cleaning import typed_loans
 from loanloom.operators.reports import vintage_open_share, vintage_pivot
+from loanloom.operators.sampling import YEARLY_CAP
 from loanloom.plans import deliveries, modelling, servicing
 from loanloom.plans.dashboard import refresh_dashboard
 from loanloom.plans.refresh import Refresh, Settings
+from loanloom.plans.star_loads import load_delivery
 from loanloom.plans.warehouse import Warehouse
 from loanloom.queries.catalogue import queries
+from loanloom.rules import CALENDAR
 from loanloom.session import session_builder
 from loanloom.sources.buckets import buckets_for
+from loanloom.sources.csv_tables import read_csv
 from loanloom.sources.deliveries import read_delivery
 from loanloom.sources.folders import Folder
 from loanloom.sources.schemas import CSV_RECORD, LOAN_UPDATE, RAW_LOAN, ddl
@@ -56,13 +62,20 @@ def _inspect(spark: SparkSession, options: argparse.Namespace) -> list[DataFrame
 
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> list[DataFrame]:
-    settings = Settings(strict=options.strict, database=options.database)
+    first, last = options.calendar
+    settings = Settings(
+        strict=options.strict,
+        days=(date(first, 1, 1), date(last, 12, 31)),
+        sample_cap=options.sample_cap,
+        growth=options.growth,
+        database=options.database,
+    )
     refresh = Refresh(spark, options.source, options.warehouse, settings)
     refresh.run(resume=options.resume)
     vintages = refresh.report("vintage_report")
     return [
-        refresh.report("profit_by_grade"),
-        refresh.report("risk_segment_summary"),
+        refresh.report("profit_by_grade").orderBy("grade"),
+        refresh.report("risk_segment_summary").orderBy("risk_segment"),
         vintage_pivot(vintages).orderBy("issue_year"),
         vintage_open_share(vintages).orderBy("issue_year"),
     ]
@@ -81,7 +94,15 @@ def _check(spark: SparkSession, options: argparse.Namespace) -> list[DataFrame]:
 
 
 def _dashboard(spark: SparkSession, options: argparse.Namespace) -> list[DataFrame]:
-    return [refresh_dashboard(_warehouse(spark, options))]
+    slicers = {"issue_year": options.years, "grade": options.grades}
+    filters = {name: values for name, values in slicers.items() if values}
+    return [refresh_dashboard(_warehouse(spark, options), filters, budget_years=options.budget_years)]
+
+
+def _load(spark: SparkSession, options: argparse.Namespace) -> list[DataFrame]:
+    warehouse, delivery = _warehouse(spark, options), read_delivery(Folder(spark, options.source))
+    load_delivery(delivery.records, warehouse, delivery.layout, growth=options.growth)
+    return [read_csv(warehouse.checks / "control_totals")]
 
 
 def _start_if_empty(table: VersionedTable, store: Callable, options: argparse.Namespace) -> None:
@@ -94,7 +115,6 @@ def _set_aside_by_reason(table: VersionedTable, batch: str) -> DataFrame:
     return table.set_aside(batch).read().groupBy("reason").count()
 
 
-@staging_scope()
 def _merge_delivery(spark: SparkSession, options: argparse.Namespace) -> list[DataFrame]:
     book = deliveries.book_table(_warehouse(spark, options).merged / "book")
     _start_if_empty(book, deliveries.store_book, options)
@@ -154,8 +174,25 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--resume", action="store_true", help="keep a stopped run's stages")
     refresh.add_argument("--strict", action="store_true", help="refuse unreadable terms and months")
     refresh.add_argument("--database", help="an existing database for the catalog tables")
+    refresh.add_argument(
+        "--calendar",
+        type=int,
+        nargs=2,
+        default=[day.year for day in CALENDAR],
+        metavar=("FIRST", "LAST"),
+        help="the years of the reporting calendar",
+    )
+    refresh.add_argument("--sample-cap", type=int, default=YEARLY_CAP, help="loans sampled per year")
+    load = job("load", _load, "add a delivery to the published star without a rebuild", delivery)
+    for budgeting in (refresh, load):
+        budgeting.add_argument("--growth", type=float, default=GROWTH, help="budget over last year")
     job("check", _check, "check the extract, the clean table and the star schema")
-    job("dashboard", _dashboard, "store the datasets behind the dashboard")
+    dashboard = job("dashboard", _dashboard, "store the datasets behind the dashboard")
+    dashboard.add_argument("--years", type=int, nargs="+", help="the issue years to select")
+    dashboard.add_argument("--grades", nargs="+", help="the grades to select")
+    dashboard.add_argument(
+        "--budget-years", type=int, nargs="+", default=BUDGET_YEARS, help="years set against budget"
+    )
 
     for merge in (
         job("merge-delivery", _merge_delivery, "upsert a delivery into the stored book", delivery),
@@ -179,6 +216,7 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+@staging_scope()
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run a command on the Spark session that the environment or ``spark-submit`` configures."""
     options = _parser().parse_args(arguments)

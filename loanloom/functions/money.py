@@ -12,6 +12,11 @@ def cents(amount: str) -> str:
     return f"CAST(rint(({amount}) * 100) AS BIGINT)"
 
 
+def exact_cents(amount: str) -> str:
+    """``cents`` as a decimal, for delivered amounts of up to 24 digits and 8 decimal places."""
+    return f"CAST(CAST({amount} AS DECIMAL(32, 8)) * 100 AS DECIMAL(32, 6))"
+
+
 def dollars(amount_in_cents: str) -> str:
     """The double nearest to an amount of cents."""
     return f"(({amount_in_cents}) / 100D)"
@@ -27,14 +32,14 @@ def balance(received: Iterable[str], paid: str) -> str:
 
 
 def rounded_ratio(numerator: str, denominator: str, places: int, times: int = 1) -> str:
-    """``times * numerator / denominator`` of two integers, rounded half away from zero.
+    """``times * numerator / denominator`` of integers or decimals, rounded half away from zero.
 
     The quotient is cut after one spare digit and rounded as an integer, so ties are decided on the
     exact value. A null operand or a zero denominator gives null.
     """
     unit = 10 ** (places + 1)
-    scaled = f"CAST({numerator} AS DECIMAL(20, 0)) * {times * unit}"
-    return f"(round({scaled} DIV nullif({denominator}, 0), -1) / {unit}D)"
+    scaled, divisor = f"({numerator}) * {times * unit}BD", f"nullif({denominator}, 0)"
+    return f"(round(({scaled} - {scaled} % {divisor}) / {divisor}, -1) / {unit}D)"
 
 
 def percent(part: str, whole: str, places: int) -> str:

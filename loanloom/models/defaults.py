@@ -1,9 +1,13 @@
 """Models of the chance that a loan defaults.
 
-A model is a standard ``PipelineModel`` from typed loans to a probability, so it is saved, loaded
-and applied to streams like any other.
+A model is a standard ``PipelineModel`` together with a table of the evidence of every category value
+seen in training, which is joined to the loans first.
 """
 
+from __future__ import annotations
+
+from dataclasses import dataclass
+
 from pyspark.ml import Estimator, Model, PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
@@ -12,7 +16,9 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 
 from loanloom.grouping import partitions_for
-from loanloom.models.features import BROAD, Encoding, Features, learn_encoding
+from loanloom.models.features import BROAD, Encoding, Features, learn_encoding, with_evidence
+from loanloom.operators.joins import Lookup
+from loanloom.sources.folders import Folder
 
 HOLDOUT_FROM_YEAR = 2016
 
@@ -23,6 +29,29 @@ LIGHT_PENALTY = 1e-4
 LOANS_PER_PARTITION = (15_000, 2_000_000)
 
 
+@dataclass(frozen=True)
+class DefaultModel:
+    """The stages from loans to a probability, and the evidence of the categories that they read."""
+
+    pipeline: PipelineModel
+    categories: tuple[str, ...] = ()
+    evidence: Lookup | None = None
+
+    def save(self, folder: Folder) -> None:
+        """Store the model over any earlier one."""
+        if self.categories:
+            (folder / "evidence").write(self.evidence.rows)
+        (folder / "categories.txt").write_text("\n".join(self.categories))
+        self.pipeline.write().overwrite().save((folder / "pipeline").path)
+
+    @classmethod
+    def load(cls, folder: Folder) -> DefaultModel:
+        """The model that was stored in ``folder``."""
+        categories, table = (folder / "categories.txt").read_text().split(), folder / "evidence"
+        evidence = Lookup(table.read(), table.is_small()) if categories else None
+        return cls(PipelineModel.load((folder / "pipeline").path), tuple(categories), evidence)
+
+
 def split_by_year(loans: DataFrame, year: int = HOLDOUT_FROM_YEAR) -> tuple[DataFrame, DataFrame]:
     """Closed loans issued before ``year`` to learn from, and the later ones to test on."""
     closed = loans.where("is_closed = 1")
@@ -37,9 +66,9 @@ def _assembler(encoding: Encoding) -> VectorAssembler:
     return VectorAssembler(inputCols=list(encoding.columns), outputCol="features")
 
 
-def _constant_model(encoding: Encoding) -> PipelineModel:
+def _constant_model(encoding: Encoding) -> DefaultModel:
     """Without both outcomes there is nothing to learn, so every loan gets the observed rate."""
-    return PipelineModel([_adding(f"{encoding.default_rate}D AS probability")])
+    return DefaultModel(PipelineModel([_adding(f"{encoding.default_rate}D AS probability")]))
 
 
 def _train(estimator: Estimator, training: DataFrame, encoding: Encoding) -> Model:
@@ -48,7 +77,8 @@ def _train(estimator: Estimator, training: DataFrame, encoding: Encoding) -> Mod
     They are laid out by id, so the model does not depend on how its input happened to be split.
     """
     partitions = partitions_for(training.sparkSession, encoding.loans, *LOANS_PER_PARTITION)
-    encoded = training.selectExpr("id", "double(is_default) AS label", *encoding.selection())
+    weighed = with_evidence(training, encoding.evidence, encoding.categories)
+    encoded = weighed.selectExpr("id", "double(is_default) AS label", *encoding.selection())
     laid_out = encoded.repartition(partitions, "id").sortWithinPartitions("id")
     examples = _assembler(encoding).transform(laid_out).select("label", "features").persist()
     try:
@@ -59,7 +89,7 @@ def _train(estimator: Estimator, training: DataFrame, encoding: Encoding) -> Mod
 
 def fit_logistic(
     training: DataFrame, features: Features = BROAD, penalty: float = LIGHT_PENALTY
-) -> PipelineModel:
+) -> DefaultModel:
     """Logistic regression by Newton's method, which converges in about six passes.
 
     The fitted model is a single formula, so scoring needs no feature vectors.
@@ -73,7 +103,8 @@ def fit_logistic(
     fitted = _train(regression, training, encoding)
     weighted = zip(fitted.coefficients.toArray().tolist(), encoding.columns.values())
     log_odds = " + ".join([f"{fitted.intercept!r}D", *(f"{w!r}D * {sql}" for w, sql in weighted)])
-    return PipelineModel([_adding(f"1 / (1 + exp(-({log_odds}))) AS probability")])
+    pipeline = PipelineModel([_adding(f"1 / (1 + exp(-({log_odds}))) AS probability")])
+    return DefaultModel(pipeline, encoding.categories, encoding.evidence)
 
 
 def fit_boosted(
@@ -82,7 +113,7 @@ def fit_boosted(
     trees: int = 12,
     depth: int = 2,
     learning_rate: float = 0.3,
-) -> PipelineModel:
+) -> DefaultModel:
     """Gradient-boosted trees, kept shallow because defaults are mostly noise given the features."""
     encoding = learn_encoding(training, features)
     if not encoding.has_both_outcomes:
@@ -91,12 +122,13 @@ def fit_boosted(
         maxIter=trees, maxDepth=depth, stepSize=learning_rate, minInstancesPerNode=50, seed=1
     )
     fitted = _train(boosting.setProbabilityCol("outcome_chances"), training, encoding)
-    return PipelineModel([_adding(*encoding.selection()), _assembler(encoding), fitted])
+    pipeline = PipelineModel([_adding(*encoding.selection()), _assembler(encoding), fitted])
+    return DefaultModel(pipeline, encoding.categories, encoding.evidence)
 
 
-def with_probability(loans: DataFrame, model: PipelineModel) -> DataFrame:
+def with_probability(loans: DataFrame, model: DefaultModel) -> DataFrame:
     """Add each loan's ``probability`` of default."""
-    predicted = model.transform(loans)
+    predicted = model.pipeline.transform(with_evidence(loans, model.evidence, model.categories))
     if "outcome_chances" in predicted.columns:
         predicted = predicted.withColumn("probability", vector_to_array("outcome_chances")[1])
     return predicted.selectExpr(*loans.columns, "probability")

@@ -2,12 +2,11 @@
 
 from collections.abc import Callable
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 
 from loanloom.concurrency import together
 from loanloom.grouping import aggregate
-from loanloom.models.defaults import fit_logistic, with_probability
+from loanloom.models.defaults import DefaultModel, fit_logistic, with_probability
 
 # Probabilities are ranked within this many equal ranges, side by side.
 SCORE_RANGES = 2**16
@@ -60,7 +59,7 @@ def model_against_rule(holdout: DataFrame) -> DataFrame:
 def challenge_rule(
     training: DataFrame,
     holdout: DataFrame,
-    fit: Callable[[DataFrame], PipelineModel] = fit_logistic,
+    fit: Callable[[DataFrame], DefaultModel] = fit_logistic,
 ) -> DataFrame:
     """Fit a model on ``training`` alone, and compare it with the risk points on ``holdout``."""
     outcomes = training.selectExpr("count(*)", "min(is_default) < max(is_default)")

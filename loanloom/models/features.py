@@ -1,17 +1,14 @@
 """Model inputs. All are known when a loan is issued; none is an id, a date or an outcome."""
 
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 from math import frexp, log
 
 from pyspark.sql import DataFrame
 
-from loanloom.concurrency import together
 from loanloom.functions.text import first_match, literal
 from loanloom.grouping import aggregate
-
-# A category's commonest values get a weight of their own; rarer and unseen ones count as average.
-VALUES_PER_CATEGORY = 64
+from loanloom.operators.joins import Lookup
 
 # A value's default rate is pulled towards the average as if by this many average loans.
 PRIOR_LOANS = 20
@@ -60,12 +57,31 @@ BROAD = Features(
 )
 
 
-def evidence(loans: int, defaults: int, average_rate: float) -> float:
+def evidence(loans: str, defaults: str, average_rate: float) -> str:
     """A group's weight of evidence: its smoothed log-odds of default less those of all loans."""
     if not 0 < average_rate < 1:
-        return 0.0
-    rate = (defaults + PRIOR_LOANS * average_rate) / (loans + PRIOR_LOANS)
-    return log(rate / (1 - rate)) - log(average_rate / (1 - average_rate))
+        return "0D"
+    defaulted = f"{defaults} + {PRIOR_LOANS * average_rate!r}D"
+    repaid = f"{loans} - {defaults} + {PRIOR_LOANS * (1 - average_rate)!r}D"
+    return f"(ln(({defaulted}) / ({repaid})) - ({log(average_rate / (1 - average_rate))!r}D))"
+
+
+def evidence_table(counts: DataFrame, categories: Sequence[str], average_rate: float) -> Lookup:
+    """The ``weight`` of every ``value`` of each ``category``, from ``loans`` and ``defaults``."""
+    stacked = counts.unpivot(["loans", "defaults"], list(categories), "category", "value")
+    weight = f"{evidence('sum(loans)', 'sum(defaults)', average_rate)} AS weight"
+    return Lookup.of(aggregate(stacked.dropna(), ["category", "value"], weight), "evidence")
+
+
+def with_evidence(
+    rows: DataFrame, table: Lookup | None, categories: Sequence[str], spread_by: str = "id"
+) -> DataFrame:
+    """Add ``w_<category>`` for each category: its value's weight, or 0 if missing or unseen."""
+    for name in categories:
+        own = table.rows.where(f"category = {literal(name)}")
+        weights = replace(table, rows=own.selectExpr(f"value AS {name}", f"weight AS w_{name}"))
+        rows = weights.join_to(rows, [name], spread_by, "left")
+    return rows.fillna(0.0, [f"w_{name}" for name in categories])
 
 
 def _filled_and_scaled(number: str, mean: float) -> str:
@@ -74,19 +90,18 @@ def _filled_and_scaled(number: str, mean: float) -> str:
     return f"(coalesce({number}, {mean!r}D) / {unit!r}D)"
 
 
-def weight_of(column: str, weights: Mapping[str, float]) -> str:
-    """The weight of a text column's value; 0 for a missing or unlisted one."""
-    entries = ", ".join(f"{literal(value)}, {weight!r}D" for value, weight in weights.items())
-    return f"coalesce(try_element_at(map({entries}), {column}), 0D)" if entries else "0D"
-
-
 @dataclass(frozen=True)
 class Encoding:
-    """What training loans taught about the features: an expression each that is never null."""
+    """What training loans taught about the features: an expression each that is never null.
+
+    The expressions read loans ``with_evidence`` of the ``categories``, however many values they have.
+    """
 
     loans: int
     default_rate: float
     columns: Mapping[str, str]
+    categories: tuple[str, ...]
+    evidence: Lookup | None
 
     @property
     def has_both_outcomes(self) -> bool:
@@ -101,34 +116,13 @@ class Encoding:
 def learn_encoding(training: DataFrame, features: Features) -> Encoding:
     """Fill missing numbers with their training mean, and weigh categories by their evidence."""
     averages = (f"avg({sql})" for sql in ("is_default", *features.numbers.values()))
-    (loans, rate, *means), common = together(
-        training.sparkSession,
-        training.selectExpr("count(*)", *averages).first,
-        lambda: _common_values(training, features.categories),
-    )
+    loans, rate, *means = training.selectExpr("count(*)", *averages).first()
     rate = rate or 0.0
     columns = {
         f"x_{name}": _filled_and_scaled(sql, mean or 0.0)
         for (name, sql), mean in zip(features.numbers.items(), means)
     }
-
-    weights = {name: {} for name in features.categories}
-    for name, value, count, defaults in common:
-        weights[name][value] = evidence(count, defaults, rate)
-    columns |= {f"x_{name}": weight_of(name, known) for name, known in weights.items()}
-    return Encoding(loans, rate, columns)
-
-
-def _common_values(training: DataFrame, categories: tuple[str, ...]) -> list:
-    if not categories:
-        return []
-    stacked = training.unpivot("is_default", list(categories), "category", "value")
-    counts = aggregate(
-        stacked.where("value IS NOT NULL"),
-        ["category", "value"],
-        "count(*) AS loans",
-        "sum(is_default) AS defaults",
-    )
-    place = "row_number() OVER (PARTITION BY category ORDER BY loans DESC, value) AS place"
-    common = counts.selectExpr("*", place).where(f"place <= {VALUES_PER_CATEGORY}")
-    return common.drop("place").collect()
+    columns |= {f"x_{name}": f"w_{name}" for name in features.categories}
+    counts = training.selectExpr(*features.categories, "1 AS loans", "is_default AS defaults")
+    table = evidence_table(counts, features.categories, rate) if features.categories else None
+    return Encoding(loans, rate, columns, features.categories, table)

@@ -1,12 +1,11 @@
 """Relearning the risk score's band edges, points and segment cuts from closed loans.
 
-The result is a ``Rules`` value, so a learned scorecard can be tried in any report or refresh in
-place of the standard one. Loans are scanned once, into counts per grade and narrow step of FICO and
-DTI; everything else is learned from those counts.
+Loans are scanned once, into counts per grade and narrow step of FICO and DTI; everything else is
+learned from those counts. Every grade gets its own points, which stay in a table.
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import replace
+from dataclasses import dataclass, replace
 from functools import cache
 from itertools import accumulate
 from math import inf, log
@@ -20,27 +19,54 @@ from loanloom.functions import risk
 from loanloom.functions.text import first_match, literal
 from loanloom.grouping import aggregate
 from loanloom.models.defaults import LIGHT_PENALTY
-from loanloom.models.features import VALUES_PER_CATEGORY, evidence, weight_of
+from loanloom.models.features import evidence_table, with_evidence
+from loanloom.operators.joins import Lookup
 from loanloom.operators.measures import evaluate
-from loanloom.operators.scoring import with_risk
 from loanloom.rules import STANDARD_RULES, UNKNOWN, Bands, Rules
 from loanloom.sources.scratch import checkpointed
 
 # This many more points mean twice the odds of default.
 POINTS_TO_DOUBLE_ODDS = 4
 
-# The least share of loans in a band and in a segment, and the fewest loans of a listed grade.
+# The least share of loans in a band and in a segment.
 MIN_BAND_SHARE = 0.05
 MIN_SEGMENT_SHARE = 0.10
-MIN_GRADE_LOANS = 30
 
-OTHER_GRADES = "any other"
+CHARACTERISTICS = ("grade", "fico_band", "dti_band")
 COUNTS = ("sum(loans) AS loans", "sum(defaults) AS defaults")
 
 # Closed loans and defaults for each value of something.
 Histogram = Mapping[object, tuple[int, int]]
 
 
+@dataclass(frozen=True)
+class Scorecard:
+    """Rules, and a table of ``grade_points`` that goes before them for each ``grade`` it lists."""
+
+    rules: Rules
+    grades: Lookup | None = None
+
+    def score(
+        self, rows: DataFrame, fico: str = "fico_mid", dti: str = "dti", spread_by: str = "id"
+    ) -> DataFrame:
+        """``rows`` with this scorecard's bands, their points, ``risk_points`` and ``risk_segment``."""
+        rules, of_grade = self.rules, risk.grade_points("grade", self.rules)
+        if self.grades:
+            rows = self.grades.join_to(rows, ["grade"], spread_by, "left")
+            of_grade = f"coalesce(grade_points, {of_grade})"
+        for name, formula in {
+            "fico_band": risk.band(fico, rules.fico_bands),
+            "dti_band": risk.band(dti, rules.dti_bands),
+            "grade_points": of_grade,
+            "fico_points": risk.band_points("fico_band", rules.fico_bands, rules.fico_points),
+            "dti_points": risk.band_points("dti_band", rules.dti_bands, rules.dti_points),
+            "risk_points": "grade_points + fico_points + dti_points",
+            "risk_segment": risk.risk_segment("risk_points", rules),
+        }.items():
+            rows = rows.withColumn(name, F.expr(formula))
+        return rows
+
+
 def outcome_counts(loans: DataFrame) -> DataFrame:
     """Closed loans and defaults by grade, FICO in steps of 5, and DTI in whole points."""
 
@@ -79,10 +105,8 @@ def best_edges(histogram: Histogram, bands: int, min_share: float) -> list:
     return list(best(0, bands)[1])
 
 
-def _histogram(counts: DataFrame, value: str, most: int | None = None) -> Histogram:
+def _histogram(counts: DataFrame, value: str) -> Histogram:
     totals = aggregate(counts, [f"{value} AS value"], *COUNTS)
-    if most is not None:
-        totals = totals.orderBy(F.desc("loans"), "value").limit(most)
     return {row.value: (row.loans, row.defaults) for row in totals.collect()}
 
 
@@ -92,36 +116,19 @@ def _bands(edges: Sequence[int]) -> Bands:
     return Bands(tuple(edges), tuple(f"{n}. {text}" for n, text in enumerate(ranges, 1)))
 
 
-def _band_evidence(histogram: Histogram, bands: Bands, rate: float) -> dict[str, float]:
-    """The evidence of each band, and last that of a missing number."""
-    totals = {label: [0, 0] for label in (*bands.labels, UNKNOWN)}
-    for value, (loans, defaults) in histogram.items():
-        label = UNKNOWN if value is None else bands.labels[sum(value >= e for e in bands.edges)]
-        totals[label][0] += loans
-        totals[label][1] += defaults
-    return {label: evidence(loans, defaults, rate) for label, (loans, defaults) in totals.items()}
-
-
-def _with_bands(counts: DataFrame, fico: Bands, dti: Bands) -> DataFrame:
-    return counts.selectExpr(
-        "*",
-        f"{risk.band('fico', fico)} AS fico_band",
-        f"{risk.band('dti', dti)} AS dti_band",
-    )
-
-
-def _joint_weights(banded: DataFrame, weights: Mapping[str, Mapping[str, float]]) -> list[float]:
-    """How much of each column's evidence remains once the others are known."""
-    columns = [f"{weight_of(name, known)} AS x_{name}" for name, known in weights.items()]
-    cells = aggregate(banded, columns, *COUNTS).selectExpr("*", "defaults / loans AS label")
-    assemble = VectorAssembler(inputCols=[f"x_{name}" for name in weights], outputCol="features")
+def _joint_weights(banded: DataFrame, evidence: Lookup) -> list[float]:
+    """How much of each characteristic's evidence remains once the others are known."""
+    columns = [f"w_{name}" for name in CHARACTERISTICS]
+    cells = aggregate(with_evidence(banded, evidence, CHARACTERISTICS, "grade"), columns, *COUNTS)
+    cells = checkpointed(cells.selectExpr("*", "defaults / loans AS label"))
+    assemble = VectorAssembler(inputCols=columns, outputCol="features")
     regression = GeneralizedLinearRegression(
         family="binomial", weightCol="loans", regParam=LIGHT_PENALTY, tol=1e-3
     )
     return regression.fit(assemble.transform(cells)).coefficients.toArray().tolist()
 
 
-def learn_rules(counts: DataFrame, base: Rules = STANDARD_RULES, bands: int = 4) -> Rules:
+def learn_scorecard(counts: DataFrame, base: Rules = STANDARD_RULES, bands: int = 4) -> Scorecard:
     """``base`` with the score relearned from ``outcome_counts``, if they hold both outcomes."""
     fico, dti = _histogram(counts, "fico"), _histogram(counts, "dti")
     loans, defaults = (sum(totals[n] for totals in fico.values()) for n in (0, 1))
@@ -131,55 +138,51 @@ def learn_rules(counts: DataFrame, base: Rules = STANDARD_RULES, bands: int = 4)
 
     fico_bands = _bands(best_edges(fico, bands, MIN_BAND_SHARE))
     dti_bands = _bands(best_edges(dti, bands, MIN_BAND_SHARE))
-    grades = _histogram(counts, "grade", VALUES_PER_CATEGORY)
-    common = sorted(grade for grade, (size, _) in grades.items() if size >= MIN_GRADE_LOANS)
-    weights = {
-        "grade": {grade: evidence(*grades[grade], rate) for grade in common},
-        "fico_band": _band_evidence(fico, fico_bands, rate),
-        "dti_band": _band_evidence(dti, dti_bands, rate),
-    }
     banded = _with_bands(counts, fico_bands, dti_bands)
-    factors = dict(zip(weights, _joint_weights(banded, weights)))
+    evidence = evidence_table(banded, CHARACTERISTICS, rate)
+    factor = first_match(
+        (f"category = {literal(name)}", f"{weight * POINTS_TO_DOUBLE_ODDS / log(2)!r}D")
+        for name, weight in zip(CHARACTERISTICS, _joint_weights(banded, evidence))
+    )
+    # Points start from 0 for the safest value; one that was never seen counts as average.
+    raw = evidence.rows.selectExpr("category", "value", f"weight * {factor} AS points")
+    safest = dict(aggregate(raw, ["category"], "least(min(points), 0)").collect())
+    of_band = {(c, value): points for c, value, points in raw.where("category != 'grade'").collect()}
 
-    def points(name: str, *extra: float) -> tuple[int, ...]:
-        """Whole points from 0 for the safest value."""
-        log_odds = [factors[name] * weight for weight in (*weights[name].values(), *extra)]
-        return tuple(round((x - min(log_odds)) * POINTS_TO_DOUBLE_ODDS / log(2)) for x in log_odds)
+    def points(name: str, scale: Bands) -> tuple[int, ...]:
+        labels = (*scale.labels, UNKNOWN)
+        return tuple(round(of_band.get((name, label), 0) - safest[name]) for label in labels)
 
-    *listed, other = points("grade", 0.0)
+    of_grade = raw.where("category = 'grade'").selectExpr(
+        "value AS grade", f"int(rint(points - ({safest['grade']!r}D))) AS grade_points"
+    )
     rules = replace(
         base,
         fico_bands=fico_bands,
         dti_bands=dti_bands,
-        grade_points=dict(zip(weights["grade"], listed)),
-        other_grade_points=other,
-        fico_points=points("fico_band"),
-        dti_points=points("dti_band"),
+        grade_points={},
+        other_grade_points=round(-safest["grade"]),
+        fico_points=points("fico_band", fico_bands),
+        dti_points=points("dti_band", dti_bands),
     )
-    totals = _histogram(with_risk(banded, rules), "risk_points")
+    card = Scorecard(rules, replace(evidence, rows=of_grade))
+    totals = _histogram(card.score(counts, "fico", spread_by="fico"), "risk_points")
     cuts = [edge - 1 for edge in best_edges(totals, 3, MIN_SEGMENT_SHARE)]
-    return replace(rules, segment_cuts=(*cuts, max(totals), max(totals))[:2])
+    return replace(card, rules=replace(rules, segment_cuts=(*cuts, max(totals), max(totals))[:2]))
 
 
-def describe(counts: DataFrame, rules: Rules) -> DataFrame:
+def describe(counts: DataFrame, card: Scorecard) -> DataFrame:
     """A scorecard to read: the points of each grade and band, and the points of each segment.
 
     Every line shows the closed loans behind it and how often they defaulted.
     """
-    scored = with_risk(_with_bands(counts, rules.fico_bands, rules.dti_bands), rules)
-    grade = "grade"
-    if rules.other_grade_points is not None:
-        listed = ((f"grade = {literal(name)}", "grade") for name in rules.grade_points)
-        grade = first_match(listed, literal(OTHER_GRADES))
-    fico = risk.band_points("fico_band", rules.fico_bands, rules.fico_points)
-    dti = risk.band_points("dti_band", rules.dti_bands, rules.dti_points)
-    lines = scored.selectExpr(
+    lines = card.score(counts, "fico", spread_by="fico").selectExpr(
         "loans",
         "defaults",
-        f"""stack(4,
-            1, 'grade', {grade}, {risk.grade_points("grade", rules)},
-            2, 'fico', fico_band, {fico},
-            3, 'dti', dti_band, {dti},
+        """stack(4,
+            1, 'grade', grade, grade_points,
+            2, 'fico', fico_band, fico_points,
+            3, 'dti', dti_band, dti_points,
             4, 'segment', risk_segment, risk_points
         ) AS (section, characteristic, band, points)""",
     )
@@ -194,18 +197,13 @@ def describe(counts: DataFrame, rules: Rules) -> DataFrame:
     ).orderBy("section", "band")
 
 
-def swap_set(book: DataFrame, challenger: Rules) -> DataFrame:
+def swap_set(book: DataFrame, challenger: Scorecard) -> DataFrame:
     """How the loans fared that ``challenger`` would move between segments, or leave where they are.
 
     ``book`` has one row per loan, scored by the rules in force.
     """
-    fico, dti = risk.band("fico_mid", challenger.fico_bands), risk.band("dti", challenger.dti_bands)
-    rescored = book.selectExpr(
-        "*",
-        f"{fico} AS new_fico_band",
-        f"{dti} AS new_dti_band",
-        f"{risk.risk_points('grade', 'new_fico_band', 'new_dti_band', challenger)} AS new_points",
-        f"{risk.risk_segment('new_points', challenger)} AS new_segment",
-    )
+    rescored = challenger.score(book.withColumnRenamed("risk_segment", "old_segment"))
+    rescored = rescored.withColumnRenamed("risk_segment", "new_segment")
+    rescored = rescored.withColumnRenamed("old_segment", "risk_segment")
     figures = ["closed_loans", "default_rate", "net_profit", "roi"]
     return evaluate(rescored, figures, ["risk_segment", "new_segment"])

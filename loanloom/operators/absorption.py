@@ -1,29 +1,23 @@
 """The chance of default from each open status, reading monthly status moves as a Markov chain.
 
-Spark reduces the feed to one row per pair of statuses. With the usual handful of statuses that is
-a tiny linear system, solved directly; with more than fit in memory, the chain is stepped by joins.
+The sparse table of transitions is squared again and again, so each join doubles the months that it
+spans: even a status that one loan in a billion leaves is settled after about forty.
 """
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
+from collections.abc import Iterator
+from functools import reduce
+
 from pyspark.sql import DataFrame
 
 from loanloom.functions import outcomes
 from loanloom.grouping import aggregate
 from loanloom.rules import STANDARD_RULES, Rules
-from loanloom.sources.scratch import staged
+from loanloom.sources.scratch import stored, stored_result
 
 HORIZON_MONTHS = 12
 
-# The largest chain that is solved directly: its pairs are collected, and its matrix takes 72 MB.
-DIRECT_PAIRS = 250_000
-DIRECT_STATUSES = 3000
-
-# Stepping ends once no chance moves by more than this.
-TOLERANCE = 1e-14
-
-SCHEMA = "loan_status string, moves bigint, default_12m double, default_ever double"
+# Squaring ends once no more than this chance is left in statuses that may still default.
+TOLERANCE = 1e-13
 
 
 def default_chances(moves: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
@@ -31,79 +25,61 @@ def default_chances(moves: DataFrame, rules: Rules = STANDARD_RULES) -> DataFram
 
     Closed statuses are final, and so are open ones that no loan was seen to move from.
     """
-    chain = moves.where(f"NOT {outcomes.closed('from_status', rules)}").selectExpr(
-        "from_status", "to_status", "moves", f"{outcomes.defaulted('to_status', rules)} AS defaults"
-    )
-    pairs = chain.limit(DIRECT_PAIRS + 1).toArrow()
-    statuses = pc.unique(pairs["from_status"]).sort()
-    if len(pairs) > DIRECT_PAIRS or len(statuses) > DIRECT_STATUSES:
-        return _step_by_joins(staged(chain, "status-moves").read(chain.schema))
-    return moves.sparkSession.createDataFrame(_solve_directly(pairs, statuses), SCHEMA)
 
+    def solve() -> DataFrame:
+        monthly = moves.where(f"NOT {outcomes.closed('from_status', rules)}").selectExpr(
+            "from_status AS source",
+            "to_status AS target",
+            f"{outcomes.defaulted('to_status', rules)} AS defaults",
+            "moves / sum(moves) OVER (PARTITION BY from_status) AS chance",
+            "moves",
+        )
+        powers = list(_powers(stored(monthly, "transitions")))
+        horizon = reduce(_then, (p for n, p in enumerate(powers) if HORIZON_MONTHS >> n & 1))
+        parts = (
+            powers[0].selectExpr("source", "moves", "0D AS soon", "0D AS ever"),
+            horizon.where("defaults").selectExpr("source", "0", "chance", "0"),
+            powers[-1].where("defaults").selectExpr("source", "0", "0", "chance"),
+        )
+        return aggregate(
+            reduce(DataFrame.union, parts),
+            ["source AS loan_status"],
+            "sum(moves) AS moves",
+            "least(sum(soon), 1) AS default_12m",
+            "least(greatest(sum(ever), sum(soon)), 1) AS default_ever",
+        )
 
-def _solve_directly(pairs: pa.Table, statuses: pa.Array) -> pa.Table:
-    source, target = (
-        pc.index_in(pairs[end], statuses).fill_null(-1).to_numpy()
-        for end in ("from_status", "to_status")
-    )
-    counts, defaults = pairs["moves"].to_numpy(), pairs["defaults"].to_numpy()
-    totals = np.bincount(source, counts).astype(np.int64)
-    shares = counts / totals[source]
-    direct = np.bincount(source, shares * defaults)
-    onward = np.zeros((len(statuses), len(statuses)))
-    goes_on = target >= 0
-    onward[source[goes_on], target[goes_on]] = shares[goes_on]
-
-    within_horizon = np.zeros(len(statuses))
-    for _ in range(HORIZON_MONTHS):
-        within_horizon = np.minimum(direct + onward @ within_horizon, 1)
-
-    # Statuses that cannot lead to a default would make the system singular; their chance is 0.
-    leads_there = found = direct > 0
-    while found.any():
-        found = onward[:, found].any(axis=1) & ~leads_there
-        leads_there = leads_there | found
-    ever = np.zeros(len(statuses))
-    system = np.eye(leads_there.sum()) - onward[np.ix_(leads_there, leads_there)]
-    ever[leads_there] = np.linalg.solve(system, direct[leads_there])
-
-    return pa.table(
-        {
-            "loan_status": statuses,
-            "moves": totals,
-            "default_12m": within_horizon,
-            "default_ever": np.clip(ever, within_horizon, 1),
-        }
-    )
+    return stored_result(solve, "default-chances")
 
 
-def _a_year_on(chain: DataFrame, chances: DataFrame) -> DataFrame:
-    """Each status's ``chance`` of default given one more horizon's worth of steps."""
-    for _ in range(HORIZON_MONTHS):
-        chances = aggregate(
-            chain.join(chances.selectExpr("status AS to_status", "chance"), "to_status", "left"),
-            ["from_status AS status"],
-            "sum(moves) AS moves",
-            "sum(moves * if(defaults, 1, coalesce(chance, 0))) / sum(moves) AS chance",
-        )
-    return staged(chances, "chances").read(chances.schema)
+def _powers(chain: DataFrame) -> Iterator[DataFrame]:
+    """The transitions over 1, 2, 4, ... months, past the horizon and until nothing is undecided."""
+    months, reaching = 1, None
+    yield chain
+    while True:
+        chain, months, before = stored(_then(chain, chain), "transitions"), 2 * months, reaching
+        yield chain
+        reaching, undecided = chain.selectExpr("count_if(defaults)", "max(undecided)").first()
+        if 2 * months > HORIZON_MONTHS and reaching == before and (undecided or 0) <= TOLERANCE:
+            return
 
 
-def _step_by_joins(chain: DataFrame) -> DataFrame:
-    """Both chances by value iteration.
+def _then(first: DataFrame, second: DataFrame) -> DataFrame:
+    """The transitions of ``first`` followed by ``second``; final statuses merge in a null target.
 
-    Staying put does not change whether a loan ever defaults, so those moves are left out of that
-    chance, which then settles in far fewer steps.
+    ``undecided`` is the chance that stood, between the two, in a status that can lead to a default.
+    Each source's chances are scaled back to a sum of 1, or rounding errors would double every time.
     """
-    none_yet = chain.selectExpr("to_status AS status", "0D AS chance").where("false")
-    soon = ever = _a_year_on(chain, none_yet)
-    leaving, change = chain.where("to_status != from_status"), 1.0
-    while change > TOLERANCE:
-        before, ever = ever.selectExpr("status", "chance AS before"), _a_year_on(leaving, ever)
-        change = ever.join(before, "status").selectExpr("max(chance - before)").first()[0] or 0.0
-    return soon.join(ever.selectExpr("status", "chance AS ever"), "status", "left").selectExpr(
-        "status AS loan_status",
-        "moves",
-        "chance AS default_12m",
-        "greatest(ever, chance) AS default_ever",
+    onward = second.selectExpr(
+        "source AS target",
+        "struct(target, defaults, chance) AS next",
+        "max(defaults) OVER (PARTITION BY source) AS may_default",
+    )
+    paths = aggregate(
+        first.join(onward, "target", "left"),
+        ["source", "next.target AS target", "coalesce(next.defaults, defaults) AS defaults"],
+        "sum(chance * coalesce(next.chance, 1)) AS total",
+        "sum(if(may_default, chance * next.chance, 0)) AS undecided",
     )
+    share = "total / sum(total) OVER (PARTITION BY source) AS chance"
+    return paths.where("total > 0").selectExpr("source", "target", "defaults", share, "undecided")

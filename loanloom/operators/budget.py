@@ -18,7 +18,7 @@ from loanloom.rules import CALENDAR, UNKNOWN
 
 GROWTH = 1.10
 GRAINS = ("month", "quarter", "year")
-BUDGET_SCHEMA = "month_start date, budget_funded double"
+BUDGET_YEARS = (2016, 2017, 2018)
 FUNDING_TALLIES = ("loan_count", "funded_cents")
 
 # Font colours of a missed and of a met budget.
@@ -133,18 +133,25 @@ def time_measures(
     )
 
 
-def funding_by_year(book: DataFrame, days: tuple[date, date] | None = CALENDAR) -> DataFrame:
-    """Loans and funding per calendar year, with growth on the year before."""
-    return time_measures(book, grains=["year"], days=days).selectExpr(
+def funding_by_year(
+    book: DataFrame, filters: Filters | None = None, days: tuple[date, date] | None = CALENDAR
+) -> DataFrame:
+    """Loans and funding per calendar year, with growth on the year before, selected or not."""
+    return time_measures(book, grains=["year"], filters=filters, days=days).selectExpr(
         "year(period_start) AS year", "loans", "total_funded", "funded_ly", "funded_yoy"
     )
 
 
 def budget_variance(
-    book: DataFrame, budget: DataFrame, years: Collection[int] = (2016, 2017, 2018)
+    book: DataFrame,
+    budget: DataFrame,
+    filters: Filters | None = None,
+    years: Collection[int] = BUDGET_YEARS,
 ) -> DataFrame:
-    """Yearly funding against the sum of the year's monthly budgets."""
-    yearly = time_measures(book, budget, ["year"], {"issue_year": years}, days=None)
+    """The selected funding of each of ``years`` against the whole of its monthly budgets."""
+    filters = dict(filters or {})
+    filters["issue_year"] = [year for year in years if year in filters.get("issue_year", years)]
+    yearly = time_measures(book, budget, ["year"], filters, days=None)
     return yearly.selectExpr(
         "year(period_start) AS year",
         "total_funded",

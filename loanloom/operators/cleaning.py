@@ -102,11 +102,9 @@ def typed_loans(raw: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
     return with_derived(require_fields(raw), rules)
 
 
-def clean_loans(
-    raw: DataFrame, rules: Rules = STANDARD_RULES, unique_key: str | None = "id"
-) -> DataFrame:
+def clean_loans(raw: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
     """The clean table: every loan, typed, with a gap-free ``loan_id`` from 1."""
-    numbered = dense_ids(require_fields(raw), "loan_id", unique_key)
+    numbered = dense_ids(slim_extract(require_fields(raw)), "loan_id")
     return with_derived(numbered, rules).selectExpr(*CLEAN_COLUMNS)
 
 

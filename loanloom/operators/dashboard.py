@@ -1,6 +1,6 @@
 """The datasets behind the dashboard's cards and charts.
 
-Each takes a book (see ``measures``); narrow it with ``measures.apply_filters`` to set slicers.
+Each takes a book (see ``measures``) and the ``filters`` that the slicers are set to.
 Windows here run over totals per category, never over loans.
 """
 
@@ -11,46 +11,50 @@ from pyspark.sql import functions as F
 
 from loanloom.functions.money import dollars
 from loanloom.grouping import aggregate
-from loanloom.operators.measures import evaluate, roll_up
+from loanloom.operators.measures import Filters, apply_filters, evaluate, roll_up
 from loanloom.rules import STANDARD_RULES, UNKNOWN, Bands
 
 RISK_ATTRIBUTES = ("risk_segment", "income_band", "dti_band", "fico_band")
 
 
-def overview_kpis(book: DataFrame) -> DataFrame:
+def overview_kpis(book: DataFrame, filters: Filters | None = None) -> DataFrame:
     """The portfolio's health in one row."""
-    return evaluate(book, ["total_funded", "interest_income", "default_rate", "roi", "loans"])
+    figures = ["total_funded", "interest_income", "default_rate", "roi", "loans"]
+    return evaluate(book, figures, filters=filters)
 
 
-def loan_kpis(book: DataFrame) -> DataFrame:
+def loan_kpis(book: DataFrame, filters: Filters | None = None) -> DataFrame:
     """How many loans there are, how large, and at what funding-weighted rate."""
-    return evaluate(book, ["loans", "total_funded", "avg_loan_amount", "avg_interest_rate"])
+    figures = ["loans", "total_funded", "avg_loan_amount", "avg_interest_rate"]
+    return evaluate(book, figures, filters=filters)
 
 
-def risk_kpis(book: DataFrame) -> DataFrame:
+def risk_kpis(book: DataFrame, filters: Filters | None = None) -> DataFrame:
     """How many loans defaulted, what they lost, and how much of the book is high risk."""
-    return evaluate(book, ["default_rate", "defaulted_loans", "gross_loss", "high_risk_share"])
+    figures = ["default_rate", "defaulted_loans", "gross_loss", "high_risk_share"]
+    return evaluate(book, figures, filters=filters)
 
 
-def finance_kpis(book: DataFrame) -> DataFrame:
+def finance_kpis(book: DataFrame, filters: Filters | None = None) -> DataFrame:
     """Profit and loss, in dollars and relative to the funding of closed loans."""
-    return evaluate(book, ["net_profit", "roi", "gross_loss", "loss_rate"])
+    figures = ["net_profit", "roi", "gross_loss", "loss_rate"]
+    return evaluate(book, figures, filters=filters)
 
 
-def grade_summary(book: DataFrame) -> DataFrame:
+def grade_summary(book: DataFrame, filters: Filters | None = None) -> DataFrame:
     """Volume, price, defaults and return of each grade."""
     figures = ["loans", "total_funded", "avg_interest_rate", "default_rate", "roi"]
-    return evaluate(book, figures, ["grade"])
+    return evaluate(book, figures, ["grade"], filters)
 
 
-def interest_vs_loss(book: DataFrame) -> DataFrame:
+def interest_vs_loss(book: DataFrame, filters: Filters | None = None) -> DataFrame:
     """The interest that each grade paid against the principal that it lost."""
-    return evaluate(book, ["interest_income", "gross_loss"], ["grade"])
+    return evaluate(book, ["interest_income", "gross_loss"], ["grade"], filters)
 
 
-def funding_by_purpose(book: DataFrame) -> DataFrame:
+def funding_by_purpose(book: DataFrame, filters: Filters | None = None) -> DataFrame:
     """Funding per purpose and its share of the whole."""
-    purposes = roll_up(book, ["purpose"], ["funded_cents"])
+    purposes = roll_up(apply_filters(book, filters), ["purpose"], ["funded_cents"])
     whole = purposes.selectExpr("sum(funded_cents)").scalar()
     return purposes.select(
         "purpose",
@@ -59,17 +63,17 @@ def funding_by_purpose(book: DataFrame) -> DataFrame:
     )
 
 
-def top_states(book: DataFrame, count: int = 10) -> DataFrame:
+def top_states(book: DataFrame, filters: Filters | None = None, count: int = 10) -> DataFrame:
     """The ``count`` states with the most funding; ties go to the first name."""
-    states = evaluate(book, ["total_funded"], ["state"])
+    states = evaluate(book, ["total_funded"], ["state"], filters)
     leaders = states.orderBy(F.desc("total_funded"), "state").limit(count)
     return leaders.selectExpr("*", "row_number() OVER (ORDER BY total_funded DESC, state) AS place")
 
 
-def term_split(book: DataFrame) -> DataFrame:
+def term_split(book: DataFrame, filters: Filters | None = None) -> DataFrame:
     """Loans and funding per term within each grade and, under a null grade, overall."""
     tallies = ("loan_count", "funded_cents")
-    scopes = roll_up(book, ["grade", "term_months"], tallies).selectExpr(
+    scopes = roll_up(apply_filters(book, filters), ["grade", "term_months"], tallies).selectExpr(
         "explode(array(grade, NULL)) AS grade", "term_months", *tallies
     )
     return roll_up(scopes.repartition("grade"), ["grade", "term_months"], tallies).selectExpr(
@@ -81,10 +85,12 @@ def term_split(book: DataFrame) -> DataFrame:
     )
 
 
-def default_rate_by_band(book: DataFrame, attributes: Sequence[str] = RISK_ATTRIBUTES) -> DataFrame:
+def default_rate_by_band(
+    book: DataFrame, filters: Filters | None = None, attributes: Sequence[str] = RISK_ATTRIBUTES
+) -> DataFrame:
     """The default rate in every band of each attribute, from one scan."""
     tallies = ["closed_count", "default_count"]
-    cells = roll_up(book, attributes, tallies)
+    cells = roll_up(apply_filters(book, filters), attributes, tallies)
     bands = cells.unpivot(tallies, list(attributes), "attribute", "band")
     figures = ["closed_loans", "defaulted_loans", "default_rate"]
     return evaluate(bands, figures, ["attribute", "band"])
@@ -99,17 +105,19 @@ def fico_columns(bands: Bands) -> Mapping[str, str]:
     return {label: f"fico_{name}" for label, name in labelled}
 
 
-def grade_fico_heatmap(book: DataFrame, bands: Bands = STANDARD_RULES.fico_bands) -> DataFrame:
+def grade_fico_heatmap(
+    book: DataFrame, filters: Filters | None = None, bands: Bands = STANDARD_RULES.fico_bands
+) -> DataFrame:
     """Default rates with one row per grade and one column per FICO band."""
     columns = fico_columns(bands)
-    cells = evaluate(book, ["default_rate"], ["grade", "fico_band"])
+    cells = evaluate(book, ["default_rate"], ["grade", "fico_band"], filters)
     matrix = cells.groupBy("grade").pivot("fico_band", list(columns)).agg(F.max("default_rate"))
     return matrix.toDF("grade", *columns.values())
 
 
-def profit_waterfall(book: DataFrame) -> DataFrame:
+def profit_waterfall(book: DataFrame, filters: Filters | None = None) -> DataFrame:
     """Each grade's profit as a step from zero to the total, which ends it under a null grade."""
-    grades = roll_up(book, ["grade"], ["profit_cents"])
+    grades = roll_up(apply_filters(book, filters), ["grade"], ["profit_cents"])
     total = aggregate(grades, [], "string(NULL) AS grade", "sum(profit_cents) AS profit_cents")
     in_order = "ORDER BY grade NULLS LAST"
     earlier = f"sum(profit_cents) OVER ({in_order}) - coalesce(profit_cents, 0)"

@@ -59,10 +59,11 @@ def _verdict(layout: Sequence[str]) -> dict[str, str]:
         "is_good": f"size(record.fields) > 0 AND {numbers_fit}",
         "is_loan": f"is_good AND {missing} IS NULL",
         "reason": f"""CASE
+            WHEN is_loan THEN NULL
             WHEN size(record.fields) = 0 THEN 'field_count'
             WHEN get(record.fields, 0) = {literal(layout[0])} THEN 'header'
             WHEN NOT is_good THEN 'bad_number'
-            WHEN NOT is_loan THEN 'missing_required' END""",
+            ELSE 'missing_required' END""",
         "field_name": f"""CASE reason
             WHEN 'bad_number' THEN {unfit}
             WHEN 'missing_required' THEN {missing} END""",

@@ -1,10 +1,15 @@
 """Exact joins for two awkward shapes: wide rows of which few match, and keys that are very hot."""
 
+from __future__ import annotations
+
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loanloom.sources.scratch import staged
+
 # A sieve is a Bloom filter of at most this many 64-bit words, however many keys it is built from.
 SIEVE_WORDS = 2**19
 BITS_PER_KEY = 3
@@ -53,3 +58,23 @@ def salted_join(
         side.withColumn("_salt", F.xxhash64(*keys, "_salt")) for side in (salted, copies)
     )
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
+@dataclass(frozen=True)
+class Lookup:
+    """A stored table, and whether it was measured small enough to send to every executor."""
+
+    rows: DataFrame
+    is_small: bool
+
+    @classmethod
+    def of(cls, rows: DataFrame, purpose: str) -> Lookup:
+        """Store and measure ``rows``."""
+        folder = staged(rows, purpose)
+        return cls(folder.read(rows.schema), folder.is_small())
+
+    def join_to(self, rows: DataFrame, keys: Sequence[str], spread_by: str, how="inner") -> DataFrame:
+        """``rows`` with this table's columns; a broadcast if it is small, else a salted join."""
+        if self.is_small:
+            return rows.join(F.broadcast(self.rows), list(keys), how)
+        return salted_join(rows, self.rows, keys, spread_by, how)

@@ -12,7 +12,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanloom.functions.money import cents, dollars
+from loanloom.functions.money import cents, dollars, exact_cents
+from loanloom.functions.outcomes import RECEIPTS
 from loanloom.functions.text import first_match, literal
 from loanloom.grouping import aggregate
 from loanloom.operators.cleaning import fill_unknown, typed_loans
@@ -42,6 +43,17 @@ TALLIES = {
     "rate_bps_times_funded_cents": "rint(int_rate * 100) * rint(funded_amnt * 100)",
 }
 
+# The tallies of the published reports, for amounts from CSV text, which may have any size and more
+# than two places. Decimal sums are several times slower.
+_EXACT_PROFIT = f"{' + '.join(map(exact_cents, RECEIPTS))} - {exact_cents('funded_amnt')}"
+EXACT_TALLIES = {name: value for name, value in TALLIES.items() if name.endswith("_count")} | {
+    "funded_cents": exact_cents("funded_amnt"),
+    "closed_funded_cents": f"if(is_closed = 1, {exact_cents('funded_amnt')}, NULL)",
+    "profit_cents": f"if(is_closed = 1, {_EXACT_PROFIT}, NULL)",
+    "rate_bps": exact_cents("int_rate"),
+    "closed_rate_bps": f"if(is_closed = 1, {exact_cents('int_rate')}, NULL)",
+}
+
 # Counts are 0 and sums null when nothing matches. Ratios are fractions, null on a zero divisor.
 MEASURES = {
     "loans": "coalesce(sum(loan_count), 0)",
@@ -61,9 +73,9 @@ MEASURES = {
 }
 
 
-def tally(scored_loans: DataFrame) -> DataFrame:
+def tally(scored_loans: DataFrame, tallies: Mapping[str, str] = TALLIES) -> DataFrame:
     """Turn loans with their outcome, loss and risk segment into a book."""
-    return scored_loans.selectExpr("*", *(f"{value} AS {name}" for name, value in TALLIES.items()))
+    return scored_loans.selectExpr("*", *(f"{value} AS {name}" for name, value in tallies.items()))
 
 
 def loan_book(raw: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:

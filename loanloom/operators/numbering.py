@@ -6,65 +6,50 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.grouping import aggregate
-from loanloom.sources.scratch import staged
+from loanloom.operators.joins import Lookup
+from loanloom.sources.scratch import staged, stored
+from loanloom.sources.splits import is_file_scan, pin_splits
 
-# The offsets of this many buckets are a few megabytes, however many rows there are.
-BUCKETS = 2**18
+# The low bits of Spark's monotonically_increasing_id count the rows of a partition.
+PLACE_BITS = 33
 
-# Runs of 2**10 neighbouring keys share a bucket, so rows stored in key order need little sorting.
-RUN_BITS = 10
 
+def dense_ids(rows: DataFrame, name: str, after: int = 0) -> DataFrame:
+    """Add the column ``name`` with the N numbers that follow ``after``, without a shuffle of rows.
 
-def bucket_of(key: str) -> str:
-    """The bucket in which a row with this integer key is numbered."""
-    return f"pmod(xxhash64(shiftright({key}, {RUN_BITS})), {BUCKETS})"
-
-
-def dense_ids(rows: DataFrame, name: str, unique_key: str | None = None) -> DataFrame:
-    """Add the column ``name`` with the numbers 1 to N.
-
-    Rows are hashed by their integer ``unique_key`` into buckets of even size. A row's number is
-    the size of all earlier buckets plus its place in its own, so it depends on the set of keys
-    alone: not on partitioning, row order or task retries. That is worth the one shuffle it costs.
-
-    Rows without such a key are first stored with an arbitrary one.
+    One narrow scan counts the rows of each file split. A row's number is the size of all earlier
+    splits plus its place in its own, which a retried task finds again. Rows that do not come
+    straight from files are stored first, since their places could change from one read to the next.
     """
-    if unique_key is None:
-        keyed = rows.selectExpr("*", "monotonically_increasing_id() AS _key")
-        return dense_ids(staged(keyed, "keyed").read(keyed.schema), name, "_key").drop("_key")
-
-    bucketed = rows.selectExpr("*", f"{bucket_of(unique_key)} AS _bucket")
-    offsets = aggregate(bucketed, ["_bucket"], "count(*) AS size").selectExpr(
-        "_bucket", "sum(size) OVER (ORDER BY _bucket) - size AS _offset"
-    )
-    placed = bucketed.selectExpr(
-        "*", f"row_number() OVER (PARTITION BY _bucket ORDER BY {unique_key}) AS _place"
-    )
-    return placed.join(F.broadcast(offsets), "_bucket", "left").selectExpr(
-        "* EXCEPT (_bucket, _place, _offset)", f"_offset + _place AS {name}"
+    pin_splits(rows.sparkSession)
+    rows = rows if is_file_scan(rows) else stored(rows, "unnumbered")
+    place = f"monotonically_increasing_id() % {2**PLACE_BITS} + 1"
+    placed = rows.selectExpr("*", "spark_partition_id() AS _split", f"{place} AS _place")
+    # The offsets have one row per task of the scan.
+    sizes = aggregate(placed, ["_split"], "count(*) AS size").coalesce(1)
+    offsets = sizes.selectExpr("_split", "sum(size) OVER (ORDER BY _split) - size AS _offset")
+    return placed.join(F.broadcast(offsets), "_split", "left").selectExpr(
+        "* EXCEPT (_split, _place, _offset)", f"{after} + _offset + _place AS {name}"
     )
 
 
-def ordered_keys(members: DataFrame, name: str, order: Sequence[str], after: int = 0) -> DataFrame:
+def ordered_keys(members: Lookup, name: str, order: Sequence[str], after: int = 0) -> DataFrame:
     """Put the column ``name`` before distinct ``members``, counting up in ``order`` from ``after``.
 
     A small table is numbered by one task. A large one is sorted into files, and a row's number is
     the size of all earlier files plus its place in its own.
     """
     sort_key = ", ".join(order)
-    folder = staged(members, "members")
-    members = folder.read(members.schema)
-    if folder.is_small():
+    if members.is_small:
         number = f"{after}L + row_number() OVER (ORDER BY {sort_key})"
-        return members.selectExpr(f"{number} AS {name}", "*")
+        return members.rows.coalesce(1).selectExpr(f"{number} AS {name}", "*")
 
-    in_files = staged(members.orderBy(*order), "sorted-members").read(members.schema)
-    placed = in_files.selectExpr(
+    placed = stored(members.rows.orderBy(*order), "sorted-members").selectExpr(
         "*", "_metadata.file_name AS _file", "_metadata.row_index + 1 AS _place"
     )
     files = aggregate(placed, ["_file"], "count(*) AS size", f"min(struct({sort_key})) AS head")
     offsets = files.selectExpr("_file", "sum(size) OVER (ORDER BY head) - size AS _offset")
     lookup = staged(offsets, "offsets").read_for_join(offsets.schema)
     return placed.join(lookup, "_file").selectExpr(
-        f"{after} + _offset + _place AS {name}", *members.columns
+        f"{after} + _offset + _place AS {name}", *members.rows.columns
     )

@@ -1,6 +1,6 @@
 """Checks that a load is complete and that its tables agree with each other."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from loanloom.functions.money import balance, cents, percent, rounded_ratio
 from loanloom.functions.outcomes import RECEIPTS
 from loanloom.functions.parsing import month_start
-from loanloom.functions.text import literal
+from loanloom.functions.text import literal, literals
 from loanloom.grouping import aggregate
+from loanloom.operators.joins import Lookup
 from loanloom.operators.star import GRADE, Dimension, star_join
 from loanloom.sources.scratch import checkpointed
 
@@ -107,26 +108,43 @@ def sub_grade_conflicts(loans: DataFrame) -> DataFrame:
 
 
 def table_sizes(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The row count of each named table."""
-    counts = (
-        table.selectExpr(f"{literal(name)} AS table_name", "count(*) AS row_count")
-        for name, table in tables.items()
+    """The row count of each named table, from one job."""
+    spark = next(iter(tables.values())).sparkSession
+    names = spark.sql(f"SELECT explode({literals(tables)}) AS table_name, 0 AS counted")
+    rows = (table.selectExpr(literal(name), "1") for name, table in tables.items())
+    return aggregate(reduce(DataFrame.union, rows, names), ["table_name"], "sum(counted) AS row_count")
+
+
+def _orphan_name(dimension: Dimension) -> str:
+    return f"no_{dimension.key.removesuffix('_key')}"
+
+
+def audit_fact(fact: DataFrame, dimensions: Mapping[Dimension, Lookup]) -> DataFrame:
+    """Per grade its fact rows, their outcomes, and those whose key is null or leads nowhere."""
+    for dimension, members in dimensions.items():
+        fact = members.join_to(fact, [dimension.key], "loan_id", "left")
+    return aggregate(
+        fact,
+        ["grade"],
+        "count(*) AS fact_rows",
+        "sum(is_closed) AS closed_loans",
+        f"{percent('sum(is_default)', 'sum(is_closed)', 1)} AS default_pct",
+        *(f"count_if({d.attributes[0]} IS NULL) AS {_orphan_name(d)}" for d in dimensions),
     )
-    return reduce(DataFrame.union, counts)
 
 
-def orphan_keys(fact: DataFrame, dimensions: Mapping[Dimension, DataFrame]) -> DataFrame:
+def audit_totals(audit: DataFrame) -> DataFrame:
+    """One row with the ``fact_rows`` of an audit and the orphans of each dimension."""
+    counts = [name for name in audit.columns if name == "fact_rows" or name.startswith("no_")]
+    return audit.selectExpr(*(f"coalesce(sum({name}), 0) AS {name}" for name in counts))
+
+
+def orphan_keys(fact: DataFrame, dimensions: Mapping[Dimension, Lookup]) -> DataFrame:
     """One row that counts, per dimension, the fact rows whose key is null or leads nowhere."""
-    counts = []
-    for dimension, members in dimensions.items():
-        subject = dimension.key.removesuffix("_key")
-        keys = members.selectExpr(dimension.key, f"true AS has_{subject}")
-        fact = fact.join(keys, dimension.key, "left")
-        counts.append(f"count_if(has_{subject} IS NULL) AS no_{subject}")
-    return fact.selectExpr(*counts)
+    return audit_totals(audit_fact(fact, dimensions)).drop("fact_rows")
 
 
-def star_reconciliation(clean: DataFrame, fact: DataFrame, grades: DataFrame) -> DataFrame:
+def star_reconciliation(clean: DataFrame, fact: DataFrame, grades: Lookup) -> DataFrame:
     """Default rates per grade from the flat table and through the star, and whether they agree."""
     flat = default_rate_by_grade(clean).toDF("grade", "flat_closed", "flat_default_pct")
     through_star = default_rate_by_grade(star_join(fact, {GRADE: grades}))
@@ -141,11 +159,11 @@ def star_reconciliation(clean: DataFrame, fact: DataFrame, grades: DataFrame) ->
     )
 
 
-def control_totals(fact: DataFrame) -> DataFrame:
+def control_totals(fact: DataFrame, in_cents: Callable[[str], str] = cents) -> DataFrame:
     """The four totals that a dashboard must show after it has loaded the fact."""
 
     def whole_dollars(amount: str) -> str:
-        return rounded_ratio(f"sum({cents(amount)})", "100", 0)
+        return rounded_ratio(f"sum({in_cents(amount)})", "100", 0)
 
     return fact.selectExpr(
         "count(*) AS fact_rows",

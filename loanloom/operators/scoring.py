@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from loanloom.functions import risk
+from loanloom.operators.joins import Lookup
 from loanloom.operators.star import BORROWER, GRADE, LEAN_COLUMNS, Dimension, star_join
 from loanloom.rules import STANDARD_RULES, Rules
 
@@ -23,7 +24,7 @@ def with_risk(loans: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
 
 
 def scored_fact(
-    lean: DataFrame, dimensions: Mapping[Dimension, DataFrame], rules: Rules = STANDARD_RULES
+    lean: DataFrame, dimensions: Mapping[Dimension, Lookup], rules: Rules = STANDARD_RULES
 ) -> DataFrame:
     """The lean fact with its risk, in one pass over two lookups. An earlier score is replaced."""
     needed = {dimension: dimensions[dimension] for dimension in (GRADE, BORROWER)}

@@ -1,13 +1,14 @@
 """The star schema: a loan fact, four keyed dimensions and a calendar."""
 
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.functions import outcomes
 from loanloom.grouping import aggregate
+from loanloom.operators.joins import Lookup
 from loanloom.operators.numbering import ordered_keys
 from loanloom.rules import CALENDAR
 from loanloom.sources.schemas import PAYMENT_COLUMNS, ddl
@@ -43,10 +44,6 @@ BORROWER = Dimension(
 )
 DIMENSIONS = (GRADE, PURPOSE, STATE, BORROWER)
 
-CALENDAR_SCHEMA = (
-    "date date, year int, quarter int, month_num int, month_name string, year_month string"
-)
-
 FACT_COLUMNS = (
     "id",
     "loan_id",
@@ -96,27 +93,46 @@ def loans_per_day(days: DataFrame, loans: DataFrame) -> DataFrame:
     )
 
 
+def find_members(
+    loans: DataFrame, dimensions: Sequence[Dimension] = DIMENSIONS
+) -> dict[Dimension, Lookup]:
+    """Each dimension's members among ``loans``, whose unknowns are filled, from a single scan."""
+    sets = [dimension.attributes for dimension in dimensions]
+    found = Lookup.of(loans.groupingSets(sets, *sum(sets, ())).count(), "members")
+    return {
+        dimension: replace(found, rows=found.rows.select(*dimension.attributes).dropna())
+        for dimension in dimensions
+    }
+
+
+def build_dimensions(
+    loans: DataFrame, dimensions: Sequence[Dimension] = DIMENSIONS
+) -> dict[Dimension, DataFrame]:
+    """The ``find_members`` of each dimension, keyed from 1."""
+    found = find_members(loans, dimensions)
+    return {d: ordered_keys(members, d.key, d.order) for d, members in found.items()}
+
+
 def build_dimension(loans: DataFrame, dimension: Dimension) -> DataFrame:
-    """The members that occur among ``loans``, whose unknowns are filled, keyed from 1."""
-    members = loans.selectExpr(*dimension.attributes).distinct()
-    return ordered_keys(members, dimension.key, dimension.order)
+    """One dimension on its own, for which only its columns are read."""
+    return build_dimensions(loans, [dimension])[dimension]
 
 
 def new_members(known: DataFrame, seen: DataFrame, dimension: Dimension, after: int) -> DataFrame:
     """Those of the distinct members in ``seen`` that ``known`` lacks, keyed from ``after`` + 1."""
     unseen = seen.join(known, list(dimension.attributes), "left_anti")
-    members = unseen.selectExpr(*dimension.attributes)
+    members = Lookup.of(unseen.selectExpr(*dimension.attributes), "members")
     return ordered_keys(members, dimension.key, dimension.order, after)
 
 
-def with_keys(loans: DataFrame, dimensions: Mapping[Dimension, DataFrame]) -> DataFrame:
+def with_keys(loans: DataFrame, dimensions: Mapping[Dimension, Lookup]) -> DataFrame:
     """Add each dimension's key to loans whose unknowns are filled.
 
     Each key is looked up by all of its dimension's attributes. A lookup by sub-grade alone would
     double the loans of any sub-grade that is filed under two grades.
     """
     for dimension, members in dimensions.items():
-        loans = loans.join(members, list(dimension.attributes), "left")
+        loans = members.join_to(loans, dimension.attributes, "loan_id", "left")
     return loans
 
 
@@ -125,10 +141,10 @@ def build_fact(keyed_loans: DataFrame) -> DataFrame:
     return keyed_loans.selectExpr(*FACT_COLUMNS)
 
 
-def star_join(fact: DataFrame, dimensions: Mapping[Dimension, DataFrame]) -> DataFrame:
+def star_join(fact: DataFrame, dimensions: Mapping[Dimension, Lookup]) -> DataFrame:
     """The fact with the attributes that its keys lead to in the given dimensions."""
     for dimension, members in dimensions.items():
-        fact = fact.join(members, dimension.key)
+        fact = members.join_to(fact, [dimension.key], "loan_id")
     return fact
 
 

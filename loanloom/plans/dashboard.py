@@ -1,71 +1,86 @@
 """Refreshing every dataset of the four dashboard pages from the serving tables."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import date
-from functools import partial
+from functools import partial, reduce
 from math import isclose
 
 from pyspark.sql import DataFrame, Row
+from pyspark.sql.types import NumericType
 
 from loanloom.concurrency import together
 from loanloom.functions.text import literal
 from loanloom.operators import budget, dashboard, quality, reports
-from loanloom.operators.measures import TALLIES, roll_up, tally
-from loanloom.operators.star import BORROWER, GRADE, PURPOSE, STATE, star_join
+from loanloom.operators.measures import TALLIES, Filters, apply_filters, roll_up, tally
+from loanloom.operators.sampling import YEARLY_CAP
+from loanloom.operators.star import star_join
 from loanloom.plans.modelling import CheckFailed
-from loanloom.plans.warehouse import Warehouse
+from loanloom.plans.publishing import publish_sample, publish_scored_star
+from loanloom.plans.warehouse import StoredStar, Warehouse, Years
 from loanloom.rules import CALENDAR, STANDARD_RULES, Rules
-from loanloom.sources.scratch import checkpointed
+from loanloom.sources.scratch import checkpointed, staging_scope
 
-# The fact is read only to fill these small books, each given by its dimensions, grain and tallies.
+# The fact is read only to fill these small books, each given by its grain and tallies.
 BOOKS = {
-    "months": ((GRADE,), ("issue_date", "grade", "term_months", "risk_segment"), TALLIES),
-    "borrowers": (
-        (GRADE, BORROWER),
-        ("grade", *dashboard.RISK_ATTRIBUTES),
-        ("closed_count", "default_count"),
-    ),
-    "markets": ((PURPOSE, STATE), ("purpose", "state"), ("funded_cents",)),
+    "months": (("issue_date", "issue_year", "grade", "term_months", "risk_segment"), TALLIES),
+    "borrowers": (("grade", *dashboard.RISK_ATTRIBUTES), ("closed_count", "default_count")),
+    "markets": (("purpose", "state"), ("funded_cents",)),
 }
 
 
 @dataclass(frozen=True)
 class Dataset:
-    """The rows behind one visual: its page, the book it reads and how it is built."""
+    """The rows behind one visual: its page, its book, its key, and the slicers that it ignores."""
 
-    name: str
     page: str
     book: str
-    build: Callable[[DataFrame], DataFrame]
-
-
-def _datasets(targets: DataFrame, rules: Rules, days: tuple[date, date]) -> list[Dataset]:
-    def vintage_pivot(book: DataFrame) -> DataFrame:
-        dated = book.selectExpr("*", "year(issue_date) AS issue_year")
-        return reports.vintage_pivot(reports.vintage_report(dated))
-
-    by_year = partial(budget.funding_by_year, days=days)
-    heatmap = partial(dashboard.grade_fico_heatmap, bands=rules.fico_bands)
-    variance = partial(budget.budget_variance, budget=targets)
-    return [
-        Dataset("overview_kpis", "overview", "months", dashboard.overview_kpis),
-        Dataset("grade_summary", "overview", "months", dashboard.grade_summary),
-        Dataset("funding_by_year", "overview", "months", by_year),
-        Dataset("loan_kpis", "loans", "months", dashboard.loan_kpis),
-        Dataset("funding_by_purpose", "loans", "markets", dashboard.funding_by_purpose),
-        Dataset("top_states", "loans", "markets", dashboard.top_states),
-        Dataset("term_split", "loans", "months", dashboard.term_split),
-        Dataset("risk_kpis", "risk", "months", dashboard.risk_kpis),
-        Dataset("default_rate_by_band", "risk", "borrowers", dashboard.default_rate_by_band),
-        Dataset("grade_fico_heatmap", "risk", "borrowers", heatmap),
-        Dataset("risk_segment_summary", "risk", "months", reports.risk_segment_summary),
-        Dataset("vintage_pivot", "risk", "months", vintage_pivot),
-        Dataset("finance_kpis", "finance", "months", dashboard.finance_kpis),
-        Dataset("profit_waterfall", "finance", "months", dashboard.profit_waterfall),
-        Dataset("budget_variance", "finance", "months", variance),
-        Dataset("interest_vs_loss", "finance", "months", dashboard.interest_vs_loss),
-    ]
+    key: tuple[str, ...] = ()
+    ignores: tuple[str, ...] = ()
+
+
+DATASETS = {
+    "overview_kpis": Dataset("overview", "months"),
+    "grade_summary": Dataset("overview", "months", ("grade",), ignores=("grade",)),
+    "funding_by_year": Dataset("overview", "months", ("year",)),
+    "loan_kpis": Dataset("loans", "months"),
+    "funding_by_purpose": Dataset("loans", "markets", ("purpose",)),
+    "top_states": Dataset("loans", "markets", ("state",)),
+    "term_split": Dataset("loans", "months", ("grade", "term_months")),
+    "risk_kpis": Dataset("risk", "months"),
+    "default_rate_by_band": Dataset("risk", "borrowers", ("attribute", "band")),
+    "grade_fico_heatmap": Dataset("risk", "borrowers", ("grade",)),
+    "risk_segment_summary": Dataset("risk", "months", ("risk_segment",)),
+    "vintage_pivot": Dataset("risk", "months", ("issue_year",)),
+    "finance_kpis": Dataset("finance", "months"),
+    "profit_waterfall": Dataset("finance", "months", ("step",)),
+    "budget_variance": Dataset("finance", "months", ("year",)),
+    "interest_vs_loss": Dataset("finance", "months", ("grade",)),
+}
+
+
+def _builders(
+    serving: StoredStar, rules: Rules, budget_years: Collection[int]
+) -> dict[str, Callable[[DataFrame, Filters], DataFrame]]:
+    """How each dataset is made from its book and the slicers."""
+
+    def vintage_pivot(book: DataFrame, filters: Filters) -> DataFrame:
+        return reports.vintage_pivot(reports.vintage_report(apply_filters(book, filters)))
+
+    def risk_segment_summary(book: DataFrame, filters: Filters) -> DataFrame:
+        return reports.risk_segment_summary(apply_filters(book, filters))
+
+    def budget_variance(book: DataFrame, filters: Filters) -> DataFrame:
+        return budget.budget_variance(book, serving.budget(), filters, budget_years)
+
+    special = {
+        "funding_by_year": partial(budget.funding_by_year, days=serving.days()),
+        "grade_fico_heatmap": partial(dashboard.grade_fico_heatmap, bands=rules.fico_bands),
+        "risk_segment_summary": risk_segment_summary,
+        "vintage_pivot": vintage_pivot,
+        "budget_variance": budget_variance,
+    }
+    return {name: special.get(name) or getattr(dashboard, name) for name in DATASETS}
 
 
 def check_overview(overview: Row, totals: Row) -> None:
@@ -86,30 +101,85 @@ def check_overview(overview: Row, totals: Row) -> None:
             raise CheckFailed(f"the overview shows {name} {shown}, the control total is {control}")
 
 
+def _loans(serving: StoredStar, attributes: Collection[str], years: Years | None) -> DataFrame:
+    """The files of some issue years, joined with just the dimensions that hold ``attributes``."""
+    needed = {d: rows for d, rows in serving.lookups().items() if set(d.attributes) & set(attributes)}
+    return star_join(serving.fact(years), needed).selectExpr("*", "year(issue_date) AS issue_year")
+
+
+@staging_scope()
 def refresh_dashboard(
-    warehouse: Warehouse, rules: Rules = STANDARD_RULES, days: tuple[date, date] = CALENDAR
+    warehouse: Warehouse,
+    filters: Filters | None = None,
+    rules: Rules = STANDARD_RULES,
+    budget_years: Collection[int] = budget.BUDGET_YEARS,
 ) -> DataFrame:
-    """Store all datasets, check the overview, and return each dataset's page and stored size."""
-    spark, serving = warehouse.spark, warehouse.serving
-    fact, lookups = serving.fact(), serving.lookups()
-    tallied = tally(fact)
+    """Store all datasets under the slicers ``filters``; return each one's page and stored size.
 
-    def fill(name: str) -> DataFrame:
-        dimensions, grain, tallies = BOOKS[name]
-        loans = star_join(tallied, {dimension: lookups[dimension] for dimension in dimensions})
-        return checkpointed(roll_up(loans, grain, tallies))
+    Datasets follow the published calendar. With a slicer on ``issue_year`` only those years are
+    read, and the years just before them for last year's funding. The budget is never sliced. The
+    overview is checked against the control totals of the selected loans.
+    """
+    spark, serving, filters = warehouse.spark, warehouse.serving, filters or {}
+    years = filters.get("issue_year")
+    years_and_earlier = years and {*years, *(year - 1 for year in years if year)}
 
-    totals, *filled = together(
-        spark, quality.control_totals(fact).first, *(partial(fill, name) for name in BOOKS)
+    def fill(name: str) -> DataFrame:
+        grain, tallies = BOOKS[name]
+        grain = list(dict.fromkeys([*grain, *filters]))
+        loans = _loans(serving, grain, years_and_earlier if name == "months" else years)
+        return checkpointed(roll_up(tally(loans), grain, tallies))
+
+    builders, totals, *filled = together(
+        spark,
+        partial(_builders, serving, rules, budget_years),
+        quality.control_totals(apply_filters(_loans(serving, filters, years), filters)).first,
+        *(partial(fill, name) for name in BOOKS),
     )
     books = dict(zip(BOOKS, filled))
 
-    def store(dataset: Dataset) -> str:
-        stored = (warehouse.dashboard / dataset.name).write(dataset.build(books[dataset.book]))
-        if dataset.name == "overview_kpis":
+    def store(name: str, dataset: Dataset) -> str:
+        active = {key: values for key, values in filters.items() if key not in dataset.ignores}
+        stored = (warehouse.dashboard / name).write(builders[name](books[dataset.book], active))
+        if name == "overview_kpis":
             check_overview(stored.first(), totals)
-        return f"({literal(dataset.name)}, {literal(dataset.page)}, {stored.count()}L)"
+        return f"({literal(name)}, {literal(dataset.page)}, {stored.count()}L)"
 
-    datasets = _datasets(serving.budget(), rules, days)
-    listing = together(spark, *(partial(store, dataset) for dataset in datasets))
+    listing = together(spark, *(partial(store, *item) for item in DATASETS.items()))
     return spark.sql(f"VALUES {', '.join(listing)} AS datasets(dataset, page, row_count)")
+
+
+def publish_dashboard(
+    clean: DataFrame,
+    warehouse: Warehouse,
+    filters: Filters | None = None,
+    days: tuple[date, date] = CALENDAR,
+    growth: float = budget.GROWTH,
+    sample_cap: int = YEARLY_CAP,
+    rules: Rules = STANDARD_RULES,
+) -> DataFrame:
+    """Publish all clean loans with their calendar, budget and sample, then ``refresh_dashboard``."""
+    fact = publish_scored_star(clean, warehouse, rules, growth, days)
+    return together(
+        warehouse.spark,
+        partial(refresh_dashboard, warehouse, filters, rules),
+        partial(publish_sample, fact, warehouse, sample_cap),
+    )[0]
+
+
+def stored_figures(warehouse: Warehouse) -> DataFrame:
+    """Every number of every stored dataset as a row, by which two refreshes can be compared."""
+
+    def figures(name: str, dataset: Dataset) -> DataFrame:
+        rows = (warehouse.dashboard / name).read()
+        numbers = (field.name for field in rows.schema if isinstance(field.dataType, NumericType))
+        keys = (*dataset.key, "NULL", "NULL")[:2]
+        wide = rows.selectExpr(
+            f"{literal(name)} AS dataset",
+            *(f"string({key}) AS key_{place}" for place, key in enumerate(keys, 1)),
+            *(f"double({number}) AS {number}" for number in numbers if number not in dataset.key),
+        )
+        return wide.unpivot(["dataset", "key_1", "key_2"], None, "measure", "value")
+
+    parts = together(warehouse.spark, *(partial(figures, *item) for item in DATASETS.items()))
+    return reduce(DataFrame.union, parts)

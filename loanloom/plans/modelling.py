@@ -1,7 +1,7 @@
 """Storing the clean table and the star schema built from it."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Mapping
 from datetime import date
 from functools import partial
 
@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame
 from loanloom.concurrency import together
 from loanloom.operators import quality, star
 from loanloom.operators.cleaning import clean_loans, fill_unknown, parse_failures
-from loanloom.operators.star import DIMENSIONS, GRADE, Dimension
-from loanloom.plans.warehouse import CALENDAR_TABLE, FACT, StoredStar, Warehouse
+from loanloom.operators.star import GRADE
+from loanloom.plans.warehouse import CALENDAR_TABLE, FACT, STAR_TABLES, StoredStar, Warehouse
 from loanloom.rules import CALENDAR, STANDARD_RULES, Rules
 from loanloom.sources.csv_tables import write_csv, write_report
-from loanloom.sources.scratch import staging_scope
+from loanloom.sources.scratch import checkpointed, staging_scope
 
 log = logging.getLogger(__name__)
 
@@ -36,20 +36,22 @@ def store_clean(
     raw: DataFrame,
     warehouse: Warehouse,
     rules: Rules = STANDARD_RULES,
-    unique_key: str | None = "id",
+    key: str = "id",
     strict: bool = False,
 ) -> DataFrame:
     """Create or replace ``loans_clean`` and return it.
 
     The catalog table and the Parquet export are the same files, so they cannot disagree. A strict
-    run writes nothing if a term or issue month cannot be read; otherwise such values become null.
+    run writes nothing if a term or issue month cannot be read, and names those rows by ``key``;
+    otherwise such values become null.
     """
     if strict:
-        failures = parse_failures(raw, unique_key or "id")
+        failures = parse_failures(raw, key)
         if not failures.isEmpty():
             raise UnreadableLoans(failures)
-    clean = clean_loans(raw, rules, unique_key)
-    return warehouse.clean.write(clean, warehouse.table_name("loans_clean"))
+    clean = warehouse.clean.write(clean_loans(raw, rules))
+    warehouse.clean.name_in_catalog(warehouse.table_name("loans_clean"), clean.schema)
+    return clean
 
 
 def check_clean(warehouse: Warehouse) -> DataFrame:
@@ -67,67 +69,74 @@ def check_clean(warehouse: Warehouse) -> DataFrame:
 
 
 @staging_scope()
-def store_dimensions(
-    clean: DataFrame,
-    target: StoredStar,
-    days: tuple[date, date] = CALENDAR,
-    table_name: Callable[[str], str | None] = lambda name: None,
-) -> DataFrame:
-    """Store the five dimensions of the clean loans, and return the loans with their keys.
+def store_dimensions(clean: DataFrame, draft: StoredStar, days: tuple[date, date] = CALENDAR) -> None:
+    """Write the calendar and the four dimensions of the clean loans, which are scanned once.
 
-    Each dimension scans only its own columns. Keys shift when a new member appears, so a fact
-    belongs with the dimensions of its own run.
+    Keys shift when a new member appears, so a fact belongs in the same release as its dimensions.
     """
     spark = clean.sparkSession
-    loans = fill_unknown(clean)
 
-    def store(name: str, rows: DataFrame) -> None:
-        (target.folder / name).write(rows, table_name(name))
+    def store_keyed() -> None:
+        built = star.build_dimensions(fill_unknown(clean))
+        together(spark, *(partial(draft.write, d.name, rows) for d, rows in built.items()))
 
-    def store_dimension(dimension: Dimension) -> None:
-        store(dimension.name, star.build_dimension(loans, dimension))
+    together(spark, store_keyed, lambda: draft.write(CALENDAR_TABLE, star.calendar(spark, days)))
 
-    together(
-        spark,
-        *(partial(store_dimension, dimension) for dimension in DIMENSIONS),
-        lambda: store(CALENDAR_TABLE, star.calendar(spark, days)),
-    )
-    return star.with_keys(loans, target.lookups())
+
+def keyed_loans(clean: DataFrame, stored: StoredStar) -> DataFrame:
+    """Clean loans with their unknowns filled and the keys of the stored dimensions."""
+    return star.with_keys(fill_unknown(clean), stored.lookups())
 
 
 def store_star(
     clean: DataFrame, warehouse: Warehouse, days: tuple[date, date] = CALENDAR
 ) -> DataFrame:
     """Create or replace the star's six tables, as Parquet and in the catalog; return the fact."""
-    fact = star.build_fact(store_dimensions(clean, warehouse.star, days, warehouse.table_name))
-    return (warehouse.star.folder / FACT).write(fact, warehouse.table_name(FACT))
+    with warehouse.star.revised() as draft:
+        store_dimensions(clean, draft, days)
+        fact = draft.write_fact(star.build_fact(keyed_loans(clean, draft)))
 
+    def name_in_catalog(name: str) -> None:
+        schema, layout = draft.release.schema(name), "issue_year int" if name == FACT else ""
+        draft.release.written(name).name_in_catalog(warehouse.table_name(name), schema, layout)
 
-def star_checks(stored: StoredStar) -> DataFrame:
+    together(warehouse.spark, *(partial(name_in_catalog, name) for name in STAR_TABLES))
+    return fact
+
+
+def star_checks(stored: StoredStar, audit: DataFrame | None = None) -> DataFrame:
     """The size of each stored table and the orphans of each dimension, one row per check."""
-    fact = stored.fact()
-    sizes = quality.table_sizes({FACT: fact, **stored.dimension_tables()})
-    orphans = quality.orphan_keys(fact, stored.lookups()).unpivot([], None, "check_name", "n")
-    return sizes.toDF("check_name", "n").union(orphans)
+    audit = quality.audit_fact(stored.fact(), stored.lookups()) if audit is None else audit
+    totals = quality.audit_totals(audit).withColumnRenamed("fact_rows", FACT)
+    sizes = quality.table_sizes(stored.dimension_tables())
+    return totals.unpivot([], None, "check_name", "n").union(sizes)
+
+
+def refuse_orphans(counts: Mapping[str, int]) -> None:
+    """Fail if any of the checks named ``no_...`` counted a fact row."""
+    if orphans := {name: n for name, n in counts.items() if name.startswith("no_") and n}:
+        raise CheckFailed(f"fact rows without a dimension member: {orphans}")
 
 
 def check_star(warehouse: Warehouse) -> DataFrame:
-    """Write the checks of the stored star, and fail if a fact row has lost a dimension."""
-    graded = star.star_join(warehouse.star.fact(), warehouse.star.lookups(GRADE))
-    by_grade = quality.default_rate_by_grade(graded).orderBy("grade")
+    """Write the checks of the stored star from one scan of its fact, and fail on any orphan."""
+    stored = warehouse.star
+    audit = checkpointed(quality.audit_fact(stored.fact(), stored.lookups()).orderBy("grade"))
+    by_grade = audit.where("grade IS NOT NULL AND closed_loans > 0")
+    by_grade = by_grade.select("grade", "closed_loans", "default_pct")
     checks, _ = together(
         warehouse.spark,
-        lambda: write_report(star_checks(warehouse.star), warehouse.checks / "star_schema"),
+        lambda: write_report(star_checks(stored, audit), warehouse.checks / "star_schema"),
         partial(write_csv, by_grade, warehouse.checks / "star_default_rate_by_grade"),
     )
     counts = dict(checks.collect())
     log.info("star schema: %s", counts)
-    if orphans := {name: n for name, n in counts.items() if name.startswith("no_") and n}:
-        raise CheckFailed(f"fact rows without a dimension member: {orphans}")
+    refuse_orphans(counts)
     return checks
 
 
 def reconcile(warehouse: Warehouse) -> DataFrame:
     """Default rates per grade from the stored clean table and from the stored star, compared."""
-    grades = warehouse.star.lookups(GRADE)[GRADE]
-    return quality.star_reconciliation(warehouse.clean.read(), warehouse.star.fact(), grades)
+    stored = warehouse.star
+    grades = stored.lookups(GRADE)[GRADE]
+    return quality.star_reconciliation(warehouse.clean.read(), stored.fact(), grades)

@@ -1,14 +1,17 @@
 """Publishing what the dashboard and its readers load: the serving tables, sample and reports."""
 
 import logging
+from collections.abc import Mapping
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from loanloom.concurrency import together
+from loanloom.functions.money import exact_cents
 from loanloom.operators import quality, reports
 from loanloom.operators.budget import GROWTH, budget_monthly
-from loanloom.operators.measures import TALLIES, roll_up, tally
+from loanloom.operators.measures import EXACT_TALLIES, TALLIES, roll_up, tally
 from loanloom.operators.sampling import SEED, YEARLY_CAP, yearly_sample
 from loanloom.operators.scoring import SCORED_COLUMNS, scored_fact, with_risk
 from loanloom.operators.star import (
@@ -19,11 +22,11 @@ from loanloom.operators.star import (
     star_join,
     with_gross_loss,
 )
-from loanloom.plans.modelling import store_dimensions
-from loanloom.plans.warehouse import BUDGET, FACT, Warehouse
-from loanloom.rules import STANDARD_RULES, Rules
-from loanloom.sources.csv_tables import write_report
-from loanloom.sources.scratch import checkpointed, staged, staging_scope
+from loanloom.plans.modelling import keyed_loans, store_dimensions
+from loanloom.plans.warehouse import BUDGET, StoredStar, Warehouse
+from loanloom.rules import CALENDAR, STANDARD_RULES, Rules
+from loanloom.sources.csv_tables import read_csv, write_csv, write_report
+from loanloom.sources.scratch import checkpointed, staging_scope
 
 log = logging.getLogger(__name__)
 
@@ -35,53 +38,56 @@ REPORTS = {
 }
 
 
-def export_dimensions(warehouse: Warehouse) -> None:
-    """Copy the stored star's five dimensions to the serving folder."""
-    serving, tables = warehouse.serving.folder, warehouse.star.dimension_tables()
-    copies = (partial((serving / name).write, table) for name, table in tables.items())
-    together(warehouse.spark, *copies)
+def copy_dimensions(source: StoredStar, draft: StoredStar) -> None:
+    """Copy a stored star's five dimensions to a draft."""
+    copies = (partial(draft.write, name, rows) for name, rows in source.dimension_tables().items())
+    together(draft.release.root.spark, *copies)
 
 
-def export_fact(
-    fact: DataFrame, warehouse: Warehouse, cap: int = YEARLY_CAP, seed: int = SEED
-) -> DataFrame:
-    """Publish a lean or scored fact with its fallback sample and control totals, and return it."""
-
-    def write_fact() -> DataFrame:
-        published = (warehouse.serving.folder / FACT).write(fact)
-        totals = quality.control_totals(published)
-        (stored,) = write_report(totals, warehouse.checks / "control_totals").collect()
-        log.info("control totals: %s", stored.asDict())
-        return published
+@staging_scope()
+def report_control_totals(fact: DataFrame, warehouse: Warehouse) -> None:
+    """Write and log the totals that a dashboard must match."""
+    totals = quality.control_totals(fact, exact_cents)
+    (stored,) = write_report(totals, warehouse.checks / "control_totals").collect()
+    log.info("control totals: %s", stored.asDict())
 
-    def write_sample() -> None:
-        warehouse.sample.write(yearly_sample(fact, cap, seed).selectExpr(*LEAN_COLUMNS))
 
-    return together(warehouse.spark, write_fact, write_sample)[0]
+def publish_sample(
+    fact: DataFrame, warehouse: Warehouse, cap: int, seed: int = SEED, unique_key: str = "id"
+) -> None:
+    """Replace the fallback sample. Drawn by the source id, it does not depend on row order."""
+    warehouse.sample.write(yearly_sample(fact, cap, seed, unique_key).selectExpr(*LEAN_COLUMNS))
 
 
 def export_serving(warehouse: Warehouse, cap: int = YEARLY_CAP, seed: int = SEED) -> DataFrame:
-    """Publish the stored star with a lean fact, and return that fact."""
-    fact = partial(export_fact, lean_fact(warehouse.star.fact()), warehouse, cap, seed)
-    return together(warehouse.spark, fact, partial(export_dimensions, warehouse))[0]
+    """Publish the stored star with a lean fact, its sample and control totals; return that fact."""
+    stored = warehouse.star
+    lean = lean_fact(stored.fact())
+    with warehouse.serving.revised() as draft:
+        published, *_ = together(
+            warehouse.spark,
+            partial(draft.write_fact, lean),
+            partial(copy_dimensions, stored, draft),
+            partial(publish_sample, lean, warehouse, cap, seed),
+        )
+    report_control_totals(published, warehouse)
+    return published
 
 
 def publish_lean_star(clean: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Publish the dimensions and the lean fact straight from clean loans, without the full star."""
-    keyed = store_dimensions(clean, warehouse.serving)
-    return (warehouse.serving.folder / FACT).write(lean_fact(keyed))
+    with warehouse.serving.revised() as draft:
+        store_dimensions(clean, draft)
+        return draft.write_fact(lean_fact(keyed_loans(clean, draft)))
 
 
-@staging_scope()
 def score_serving_fact(warehouse: Warehouse, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Replace the published fact with its scored form, and return that.
 
-    A folder cannot be overwritten while it is read, so the scored rows are staged first. A full
-    refresh avoids that copy by exporting the scored fact in the first place.
+    It is written once, beside the earlier fact, which readers keep until it is complete.
     """
-    serving = warehouse.serving
-    scored = scored_fact(serving.fact(), serving.lookups(GRADE, BORROWER), rules)
-    return (serving.folder / FACT).write(staged(scored, "scored-fact").read(scored.schema))
+    with warehouse.serving.revised() as draft:
+        return draft.write_fact(scored_fact(draft.fact(), draft.lookups(GRADE, BORROWER), rules))
 
 
 def publish_report(name: str, book: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -92,39 +98,56 @@ def publish_report(name: str, book: DataFrame, warehouse: Warehouse) -> DataFram
 
 def publish_budget(book: DataFrame, warehouse: Warehouse, growth: float = GROWTH) -> DataFrame:
     """Write the monthly budget beside the serving tables and return it."""
-    return (warehouse.serving.folder / BUDGET).write(budget_monthly(book, growth))
+    with warehouse.serving.revised() as draft:
+        return draft.write(BUDGET, budget_monthly(book, growth))
 
 
-def report_book(warehouse: Warehouse) -> DataFrame:
+def report_book(warehouse: Warehouse, tallies: Mapping[str, str] = TALLIES) -> DataFrame:
     """The published scored fact, rolled up to all that the reports and the budget tell apart."""
     serving = warehouse.serving
-    loans = tally(star_join(serving.fact(), serving.lookups(GRADE)))
-    months = roll_up(loans, ["issue_date", "grade", "risk_segment"])
+    loans = tally(star_join(serving.fact(), serving.lookups(GRADE)), tallies)
+    months = roll_up(loans, ["issue_date", "grade", "risk_segment"], EXACT_TALLIES.keys())
     return months.selectExpr("*", "year(issue_date) AS issue_year")
 
 
-def publish_analysis(warehouse: Warehouse, growth: float = GROWTH) -> dict[str, DataFrame]:
+@staging_scope()
+def publish_analysis(
+    warehouse: Warehouse, growth: float = GROWTH, tallies: Mapping[str, str] = TALLIES
+) -> None:
     """Write the three reports and the budget from one scan of the published scored fact."""
-    book = checkpointed(report_book(warehouse))
+    book = checkpointed(report_book(warehouse, tallies))
+
+    def report(name: str) -> None:
+        build, order = REPORTS[name]
+        write_csv(build(book).orderBy(*order), warehouse.reports / name)
+
+    def budget() -> None:
+        log.info("budget rows: %d", publish_budget(book, warehouse, growth).count())
+
+    together(warehouse.spark, *(partial(report, name) for name in REPORTS), budget)
 
-    def budget() -> DataFrame:
-        published = publish_budget(book, warehouse, growth)
-        log.info("budget rows: %d", published.count())
-        return published
 
-    written = (partial(publish_report, name, book, warehouse) for name in REPORTS)
-    return dict(zip((*REPORTS, BUDGET), together(warehouse.spark, *written, budget)))
+def read_report(name: str, warehouse: Warehouse) -> DataFrame:
+    """One of ``REPORTS`` as it was published."""
+    build, _ = REPORTS[name]
+    return read_csv(warehouse.reports / name, dict(build(report_book(warehouse)).dtypes))
 
 
 def publish_scored_star(
-    clean: DataFrame, warehouse: Warehouse, rules: Rules = STANDARD_RULES, growth: float = GROWTH
-) -> None:
+    clean: DataFrame,
+    warehouse: Warehouse,
+    rules: Rules = STANDARD_RULES,
+    growth: float = GROWTH,
+    days: tuple[date, date] = CALENDAR,
+) -> DataFrame:
     """Publish the scored fact, the dimensions and the budget straight from clean loans."""
-    serving = warehouse.serving
 
-    def write_star() -> None:
-        scored = with_risk(with_gross_loss(store_dimensions(clean, serving)), rules)
-        (serving.folder / FACT).write(scored.selectExpr(*SCORED_COLUMNS))
+    def write_star(draft: StoredStar) -> DataFrame:
+        store_dimensions(clean, draft, days)
+        scored = with_risk(with_gross_loss(keyed_loans(clean, draft)), rules)
+        return draft.write_fact(scored.selectExpr(*SCORED_COLUMNS))
 
     funding = clean.selectExpr("issue_date", f"{TALLIES['funded_cents']} AS funded_cents")
-    together(warehouse.spark, write_star, partial(publish_budget, funding, warehouse, growth))
+    with warehouse.serving.revised() as draft:
+        write_budget = partial(draft.write, BUDGET, budget_monthly(funding, growth))
+        return together(warehouse.spark, partial(write_star, draft), write_budget)[0]

@@ -2,22 +2,23 @@
 
 import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loanloom.concurrency import together
 from loanloom.functions.text import first_match, literal
 from loanloom.operators import quality
 from loanloom.operators.budget import GROWTH
 from loanloom.operators.delivery import good_records
+from loanloom.operators.measures import EXACT_TALLIES
 from loanloom.operators.sampling import SEED, YEARLY_CAP
 from loanloom.operators.scoring import scored_fact
 from loanloom.operators.star import BORROWER, GRADE, lean_fact
 from loanloom.plans import modelling, publishing
-from loanloom.plans.warehouse import BUDGET, FACT, STAR_TABLES, Warehouse
+from loanloom.plans.warehouse import BUDGET, STAR_TABLES, Warehouse
 from loanloom.rules import CALENDAR, STANDARD_RULES, Rules
 from loanloom.sources.deliveries import read_delivery
 from loanloom.sources.folders import Folder
@@ -41,11 +42,14 @@ class Settings:
 
 @dataclass(frozen=True)
 class Stage:
-    """A part of the refresh that is kept or redone as a whole, and the folders that it writes."""
+    """A part of the refresh that is kept or redone as a whole.
+
+    ``steps`` yields wherever the run may stop, and ``is_intact`` tells whether its output is there.
+    """
 
     name: str
-    steps: Sequence[Callable[[], object]]
-    outputs: Sequence[Folder]
+    steps: Callable[[], Iterator[None]]
+    is_intact: Callable[[], bool]
 
 
 class RefreshStopped(RuntimeError):
@@ -99,8 +103,8 @@ class Refresh:
         self.settings = settings
         self.warehouse = Warehouse(Folder(spark, output), settings.database)
         self._journal_file = self.warehouse.root / "_refresh.json"
-        self._analysis: dict[str, DataFrame] = {}
 
+    @staging_scope()
     def run(self, resume: bool = False, stop_if: Callable[[str], bool] | None = None) -> None:
         """Run all stages or, with ``resume``, those that an earlier run left unfinished.
 
@@ -109,21 +113,19 @@ class Refresh:
         """
         stages = self._stages()
         journal = Journal(self._journal_file)
-        inputs = repr((self.source.path, self.source.size(), self.source.modified(), self.settings))
+        inputs = repr((self.source.fingerprint(), self.settings))
 
         reused: list[str] = []
         if resume and journal.inputs == inputs:
             for stage in stages:
-                intact = all(folder.is_committed() for folder in stage.outputs)
-                if stage.name not in journal.finished or not intact:
+                if stage.name not in journal.finished or not stage.is_intact():
                     break
                 reused.append(stage.name)
         journal.begin(inputs, reused)
         log.info("run %d reuses: %s", journal.run, ", ".join(reused) or "nothing")
 
         for stage in stages[len(reused) :]:
-            for step in stage.steps:
-                step()
+            for _ in stage.steps():
                 if stop_if is not None and stop_if(stage.name):
                     raise RefreshStopped(f"stopped during the {stage.name} stage")
             journal.finish(stage.name)
@@ -131,61 +133,77 @@ class Refresh:
 
     def report(self, name: str) -> DataFrame:
         """One of the published reports."""
-        if name in self._analysis:
-            return self._analysis[name]
-        build, _ = publishing.REPORTS[name]
-        return build(publishing.report_book(self.warehouse))
+        return publishing.read_report(name, self.warehouse)
 
     def inventory(self) -> DataFrame:
         """Every final table of a finished refresh, with its size and the run that wrote it."""
         home = self.warehouse
+        star, serving = home.star, home.serving
         tables = {
-            "loans_slim": ("extract", home.extract),
-            "loans_clean": ("clean", home.clean),
-            **{name: ("star", home.star.folder / name) for name in STAR_TABLES},
-            "fact_scored": ("export", home.serving.folder / FACT),
-            "fact_sample": ("export", home.sample),
-            BUDGET: ("analysis", home.serving.folder / BUDGET),
+            "loans_slim": ("extract", home.extract.read()),
+            "loans_clean": ("clean", home.clean.read()),
+            **{name: ("star", star.release.read(name)) for name in STAR_TABLES},
+            "fact_scored": ("export", serving.fact()),
+            "fact_sample": ("export", home.sample.read()),
+            BUDGET: ("analysis", serving.budget()),
         }
         finished = Journal(self._journal_file).finished
         run = first_match(
             (f"table_name = {literal(name)}", finished[stage])
             for name, (stage, _) in tables.items()
         )
-        stored = {name: folder.read_rows_only() for name, (_, folder) in tables.items()}
+        stored = {name: rows for name, (_, rows) in tables.items()}
         return quality.table_sizes(stored).selectExpr("*", f"{run} AS written_by_run")
 
     def _stages(self) -> list[Stage]:
         home = self.warehouse
-        star = [home.star.folder / name for name in STAR_TABLES]
-        serving = [home.serving.folder / name for name in STAR_TABLES]
-        reports = [home.reports / name for name in publishing.REPORTS]
-        check_star = partial(modelling.check_star, home)
-        export_dimensions = partial(publishing.export_dimensions, home)
+
+        def is_exported() -> bool:
+            return all(map(home.serving.release.is_intact, STAR_TABLES)) and home.sample.is_committed()
+
+        def is_analysed() -> bool:
+            reported = all((home.reports / name).is_committed() for name in publishing.REPORTS)
+            return reported and home.serving.release.is_intact(BUDGET)
+
         return [
-            Stage("extract", [self._extract], [home.extract]),
-            Stage("clean", [self._clean], [home.clean]),
-            Stage("star", [self._star, check_star], star),
-            Stage("export", [export_dimensions, self._export_fact], [*serving, home.sample]),
-            Stage("analysis", [self._analyse], [*reports, home.serving.folder / BUDGET]),
+            Stage("extract", self._extract, home.extract.is_committed),
+            Stage("clean", self._clean, home.clean.is_committed),
+            Stage("star", self._star, lambda: all(map(home.star.release.is_intact, STAR_TABLES))),
+            Stage("export", self._export, is_exported),
+            Stage("analysis", self._analyse, is_analysed),
         ]
 
-    @staging_scope()
-    def _extract(self) -> None:
+    def _extract(self) -> Iterator[None]:
         delivery = read_delivery(self.source)
         self.warehouse.extract.write(good_records(delivery.records, delivery.layout))
+        yield
 
-    def _clean(self) -> None:
+    def _clean(self) -> Iterator[None]:
         extract, settings = self.warehouse.extract.read(), self.settings
         modelling.store_clean(extract, self.warehouse, settings.rules, "record_id", settings.strict)
+        yield
 
-    def _star(self) -> None:
+    def _star(self) -> Iterator[None]:
         modelling.store_star(self.warehouse.clean.read(), self.warehouse, self.settings.days)
+        yield
+        modelling.check_star(self.warehouse)
+        yield
 
-    def _export_fact(self) -> None:
-        star, settings = self.warehouse.star, self.settings
+    def _export(self) -> Iterator[None]:
+        home, star, settings = self.warehouse, self.warehouse.star, self.settings
         scored = scored_fact(lean_fact(star.fact()), star.lookups(GRADE, BORROWER), settings.rules)
-        publishing.export_fact(scored, self.warehouse, settings.sample_cap, settings.sample_seed)
-
-    def _analyse(self) -> None:
-        self._analysis = publishing.publish_analysis(self.warehouse, self.settings.growth)
+        # A delivery's own ids may be missing or repeated, so its sample is drawn by loan id.
+        draw = settings.sample_cap, settings.sample_seed, "loan_id"
+        with home.serving.revised() as draft:
+            publishing.copy_dimensions(star, draft)
+            yield
+            together(
+                home.spark,
+                lambda: publishing.report_control_totals(draft.write_fact(scored), home),
+                lambda: publishing.publish_sample(lean_fact(star.fact()), home, *draw),
+            )
+        yield
+
+    def _analyse(self) -> Iterator[None]:
+        publishing.publish_analysis(self.warehouse, self.settings.growth, EXACT_TALLIES)
+        yield

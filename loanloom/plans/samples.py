@@ -7,14 +7,15 @@ from pyspark.sql import DataFrame
 
 from loanloom.concurrency import together
 from loanloom.functions.parsing import month_start
-from loanloom.operators.cleaning import fill_unknown, require_fields, slim_extract, with_derived
+from loanloom.operators.cleaning import require_fields, slim_extract, with_derived
 from loanloom.operators.numbering import dense_ids
 from loanloom.operators.sampling import SEED, yearly_sample
-from loanloom.operators.star import LEAN_COLUMNS, with_gross_loss, with_keys
-from loanloom.plans.modelling import store_dimensions
-from loanloom.plans.warehouse import Warehouse
+from loanloom.operators.star import LEAN_COLUMNS, with_gross_loss
+from loanloom.plans.modelling import keyed_loans, store_dimensions
+from loanloom.plans.warehouse import StoredStar, Warehouse
 from loanloom.rules import STANDARD_RULES, Rules
-from loanloom.sources.scratch import staged
+from loanloom.sources.releases import Release
+from loanloom.sources.scratch import stored
 
 
 def store_samples(
@@ -26,21 +27,21 @@ def store_samples(
 ) -> dict[int, DataFrame]:
     """Store the dimensions and a sample for each cap; return the samples with their draw numbers.
 
-    Drawn loans get the ``loan_id`` and keys that they have in the full fact, for which only the ids
-    of the other loans are shuffled. All samples come from one draw with the largest cap.
+    Drawn loans get the ``loan_id`` and keys that they have in the full fact. The book is scanned
+    four times: to number it, twice to draw, and for the dimensions. Only drawn loans are shuffled,
+    and all samples come from one draw with the largest cap.
     """
     spark = raw.sparkSession
     loans = slim_extract(require_fields(raw))
-    dated = loans.selectExpr("*", f"{month_start('issue_d')} AS issue_date")
+    dated = dense_ids(loans, "loan_id").selectExpr("*", f"{month_start('issue_d')} AS issue_date")
     drawn = yearly_sample(dated, max(caps), seed, unique_key="id").drop("issue_date")
-    drawn = drawn.join(dense_ids(loans.select("id"), "loan_id", "id"), "id")
-    stored, _ = together(
-        spark,
-        lambda: staged(drawn, "draws").read(drawn.schema),
-        lambda: store_dimensions(with_derived(loans, rules), warehouse.star),
-    )
-    described = with_gross_loss(fill_unknown(with_derived(stored, rules)))
-    draws = with_keys(described, warehouse.star.lookups())
+    with StoredStar(Release.latest(warehouse.root / "sample" / "dimensions")).revised() as draft:
+        drawn, _ = together(
+            spark,
+            partial(stored, drawn, "draws"),
+            lambda: store_dimensions(with_derived(loans, rules), draft),
+        )
+    draws = with_gross_loss(keyed_loans(with_derived(drawn, rules), draft))
 
     def store(cap: int) -> DataFrame:
         sample = draws.where(f"draw_no <= {cap}")

@@ -1,22 +1,19 @@
 """Keeping stored loans, and the vintage report over them, current from the servicing feed."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from loanloom.concurrency import together
 from loanloom.functions.money import percent
-from loanloom.functions.text import first_match
 from loanloom.grouping import aggregate, last_per
 from loanloom.operators.cleaning import typed_loans, with_outcome
+from loanloom.operators.joins import salted_join, sieve
 from loanloom.operators.servicing import MESSAGE_ORDER, usable
 from loanloom.rules import STANDARD_RULES, Rules
 from loanloom.sources.folders import Folder
 from loanloom.sources.schemas import PAYMENT_COLUMNS, ddl
-from loanloom.sources.scratch import staged, staging_scope
+from loanloom.sources.scratch import staging_scope, stored
 from loanloom.sources.versioned import VersionedTable
 
-MAX_BROADCAST_IDS = 1_000_000
-
 FIXED_AT_ISSUE = {"issue_year": "int", "grade": "string", "funded_amnt": "double"}
 
 # ``was_closed`` and ``was_default`` are the flags before the row's last change, which lets a
@@ -99,22 +96,19 @@ def merge_batch(
 ) -> None:
     """Apply a batch like ``apply_updates``, and set what cannot apply aside under its ``name``.
 
-    The stored loans are looked up once for both. Unknown ids are usually few, and then the
-    messages themselves are never shuffled.
+    The stored loans are looked up once for both. Of the messages themselves, only those that pass
+    a Bloom filter of the unknown ids are shuffled.
     """
-    matched = _beside_stored(updates, loans)
-    matched = staged(matched, "matched-updates").read(matched.schema)
+    matched = stored(_beside_stored(updates, loans), "matched-updates")
 
     def keep_the_rest() -> None:
+        incomplete = "id IS NULL OR as_of_date IS NULL"
+        missing = "if(id IS NULL, 'missing_id', 'missing_date') AS reason"
         unknown = matched.where("stored IS NULL").selectExpr("id", "'unknown_loan' AS reason")
-        if unknown.count() <= MAX_BROADCAST_IDS:
-            unknown = F.broadcast(unknown)
-        reason = first_match(
-            [("id IS NULL", "'missing_id'"), ("as_of_date IS NULL", "'missing_date'")], "reason"
-        )
-        marked = updates.join(unknown, "id", "left")
-        rest = marked.selectExpr(*updates.columns, f"{reason} AS reason")
-        loans.set_aside(name).write(rest.where("reason IS NOT NULL"))
+        doubtful, _ = sieve(updates.where(f"NOT ({incomplete})"), unknown, "id")
+        strays = salted_join(doubtful, unknown, ["id"], "update_id")
+        rest = updates.where(incomplete).selectExpr("*", missing).unionByName(strays)
+        loans.set_aside(name).write(rest)
 
     together(updates.sparkSession, keep_the_rest, lambda: _commit_later(matched, loans, rules))
 

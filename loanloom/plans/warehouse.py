@@ -1,12 +1,20 @@
 """Where each job's output lies under one output folder."""
 
+from __future__ import annotations
+
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanloom.operators.budget import BUDGET_SCHEMA
-from loanloom.operators.star import CALENDAR_SCHEMA, DIMENSIONS, Dimension
+from loanloom.operators.joins import Lookup
+from loanloom.operators.star import DIMENSIONS, Dimension
 from loanloom.sources.folders import Folder
+from loanloom.sources.releases import Release
+
+Years = Collection[int | None]
 
 FACT = "fact_loans"
 CALENDAR_TABLE = "dim_date"
@@ -16,26 +24,47 @@ STAR_TABLES = (FACT, CALENDAR_TABLE, *(dimension.name for dimension in DIMENSION
 
 @dataclass(frozen=True)
 class StoredStar:
-    """A fact and the dimensions that its keys refer to, stored side by side in one folder."""
+    """A fact and the dimensions that its keys refer to, as of one release."""
 
-    folder: Folder
+    release: Release
 
-    def fact(self) -> DataFrame:
-        """The fact, with whichever columns it was stored."""
-        return (self.folder / FACT).read()
+    def fact(self, years: Years | None = None) -> DataFrame:
+        """The fact with whichever columns it was stored, or only the files of some issue years."""
+        return self.release.read(FACT, years)
 
     def budget(self) -> DataFrame:
         """The monthly budget, which is published beside a scored fact."""
-        return (self.folder / BUDGET).read(BUDGET_SCHEMA)
+        return self.release.read(BUDGET)
+
+    def days(self) -> tuple[date, date]:
+        """The first and last day of the stored calendar."""
+        return tuple(self.release.read(CALENDAR_TABLE).selectExpr("min(date)", "max(date)").first())
 
     def dimension_tables(self) -> dict[str, DataFrame]:
         """The calendar and the four keyed dimensions, by name."""
-        schemas = {CALENDAR_TABLE: CALENDAR_SCHEMA, **{d.name: d.schema for d in DIMENSIONS}}
-        return {name: (self.folder / name).read(schema) for name, schema in schemas.items()}
+        return {name: self.release.read(name) for name in STAR_TABLES if name != FACT}
+
+    def lookups(self, *dimensions: Dimension) -> dict[Dimension, Lookup]:
+        """The given dimensions, or all four, each with whether its stored size allows a broadcast."""
+        return {
+            d: Lookup(self.release.read(d.name), self.release.folders(d.name)[0].is_small())
+            for d in dimensions or DIMENSIONS
+        }
+
+    @contextmanager
+    def revised(self) -> Iterator[StoredStar]:
+        """A draft to write to. Readers get all its tables at once if the block succeeds, else none."""
+        with self.release.revised() as draft:
+            yield StoredStar(draft)
+
+    def write(self, name: str, rows: DataFrame) -> DataFrame:
+        """Replace a dimension or the budget of a draft."""
+        return self.release.write(name, rows)
 
-    def lookups(self, *dimensions: Dimension) -> dict[Dimension, DataFrame]:
-        """The given dimensions, or all four, each broadcast if its stored size allows."""
-        return {d: (self.folder / d.name).read_for_join(d.schema) for d in dimensions or DIMENSIONS}
+    def write_fact(self, fact: DataFrame, years: Years | None = None) -> DataFrame:
+        """Replace the fact of a draft, or only some of its issue years, which are its partitions."""
+        dated = fact.selectExpr("*", "year(issue_date) AS issue_year")
+        return self.release.write(FACT, dated, "issue_year", years)
 
 
 @dataclass(frozen=True)
@@ -63,11 +92,11 @@ class Warehouse:
 
     @property
     def star(self) -> StoredStar:
-        return StoredStar(self.root / "star")
+        return StoredStar(Release.latest(self.root / "star"))
 
     @property
     def serving(self) -> StoredStar:
-        return StoredStar(self.root / "serving")
+        return StoredStar(Release.latest(self.root / "serving"))
 
     @property
     def sample(self) -> Folder:

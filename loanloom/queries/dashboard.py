@@ -1,11 +1,13 @@
 """The dashboard's datasets, one at a time or all together, with and without slicers."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.operators import budget, dashboard, measures
 from loanloom.operators.measures import Visual
 from loanloom.plans import publishing
-from loanloom.plans.dashboard import refresh_dashboard
+from loanloom.plans.dashboard import publish_dashboard, refresh_dashboard, stored_figures
 from loanloom.queries import inputs, sql
 from loanloom.queries.reports import RISK_SEGMENT_SUMMARY_SQL, VINTAGE_PIVOT_SQL
 from loanloom.sources.scratch import checkpointed
@@ -342,3 +344,63 @@ DASHBOARD_REFRESH_SQL = " UNION ALL ".join(
     for page, datasets in _PAGES.items()
     for name, statement in datasets.items()
 )
+
+
+def sliced_dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every figure of the dashboard for grades B, C and E in 2016, 2018 and 2019."""
+    warehouse = inputs.new_warehouse(spark)
+    slicers = {"issue_year": (2016, 2018, 2019), "grade": ("B", "C", "E")}
+    days = date(2007, 1, 1), date(2019, 12, 31)
+    publish_dashboard(inputs.numbered_loans(spark, data_dir), warehouse, slicers, days)
+    return stored_figures(warehouse)
+
+
+_IN_YEARS = f"year({sql.month('issue_d')}) IN (2016, 2018, 2019)"
+_IN_GRADES = "grade IN ('B', 'C', 'E')"
+
+# Datasets that do not simply follow both slicers: the loans that they read, and their statement.
+_EXCEPTIONS = {
+    "grade_summary": (_IN_YEARS, GRADE_SUMMARY_SQL),
+    "funding_by_year": (
+        _IN_GRADES,
+        f"FROM ({FUNDING_BY_YEAR_SQL.replace('2018', '2019')}) WHERE year IN (2016, 2018, 2019)",
+    ),
+    "budget_variance": (
+        "true",
+        f"""WITH {sql.LOANS}, {sql.BUDGET}
+        SELECT year, actual::DOUBLE AS total_funded, {_VARIANCE}
+        FROM (SELECT issue_year AS year, sum(funded) AS actual FROM loans WHERE {_IN_GRADES} GROUP BY 1)
+        FULL JOIN (SELECT year(month_start) AS year, sum(budget) AS target FROM budgets GROUP BY 1)
+          USING (year)
+        WHERE year IN (2016, 2018)""",
+    ),
+}
+_KEYS = {
+    **dict.fromkeys(("grade_summary", "grade_fico_heatmap", "interest_vs_loss"), ("grade", "NULL")),
+    **dict.fromkeys(("funding_by_year", "budget_variance"), ("year", "NULL")),
+    "funding_by_purpose": ("purpose", "NULL"),
+    "top_states": ("state", "NULL"),
+    "term_split": ("grade", "term_months"),
+    "default_rate_by_band": ("attribute", "band"),
+    "risk_segment_summary": ("risk_segment", "NULL"),
+    "vintage_pivot": ("issue_year", "NULL"),
+    "profit_waterfall": ("step", "NULL"),
+}
+
+
+def _sliced_figures(name: str, statement: str) -> str:
+    selected, statement = _EXCEPTIONS.get(name, (f"{_IN_YEARS} AND {_IN_GRADES}", statement))
+    first, second = _KEYS.get(name, ("NULL", "NULL"))
+    others = (first, second, "grade", "charted", "variance_color")
+    return f"""
+    SELECT '{name}' AS dataset, key_1, key_2, measure, value FROM (
+      WITH loans_raw AS (FROM main.loans_raw WHERE {selected})
+      SELECT {first}::TEXT AS key_1, {second}::TEXT AS key_2,
+        COLUMNS(lambda c: c NOT IN {others})::DOUBLE
+      FROM ({statement})
+    ) UNPIVOT INCLUDE NULLS (value FOR measure IN (COLUMNS(* EXCLUDE (key_1, key_2))))"""
+
+
+SLICED_DASHBOARD_REFRESH_SQL = " UNION ALL ".join(
+    _sliced_figures(*dataset) for datasets in _PAGES.values() for dataset in datasets.items()
+)

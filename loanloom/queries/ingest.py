@@ -78,6 +78,7 @@ CSV_REJECTED_RECORDS_SQL = f"""
 WITH {sql.RECORDS}, verdicts AS (
   SELECT record_id, file_name,
     CASE WHEN len(f) != {len(DELIVERY_LAYOUT)} THEN ['field_count']
+         WHEN bad_number IS NULL AND f[2] || f[7] || f[14] IS NOT NULL THEN NULL
          WHEN f[1] = 'id' THEN ['header']
          WHEN bad_number IS NOT NULL THEN ['bad_number', bad_number]
          WHEN f[2] IS NULL THEN ['missing_required', 'loan_amnt']

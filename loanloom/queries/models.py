@@ -1,6 +1,5 @@
 """Training default models and judging them against the rule-based risk score."""
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.models import defaults, scorecard
@@ -13,7 +12,7 @@ from loanloom.queries import inputs
 from loanloom.sources.scratch import new_folder
 
 
-def _predictions(holdout: DataFrame, model: PipelineModel) -> DataFrame:
+def _predictions(holdout: DataFrame, model: defaults.DefaultModel) -> DataFrame:
     return defaults.with_probability(holdout, model).selectExpr("id", "is_default", "probability")
 
 
@@ -51,10 +50,10 @@ def score_open_loans(spark: SparkSession, data_dir: str) -> DataFrame:
 def learned_risk_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """A scorecard with band edges, points and segment cuts relearned from the closed loans."""
     counts = scorecard.outcome_counts(inputs.loans(spark, data_dir))
-    return scorecard.describe(counts, scorecard.learn_rules(counts))
+    return scorecard.describe(counts, scorecard.learn_scorecard(counts))
 
 
 def scorecard_swap_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Defaults and return of the later loans that a relearned scorecard would move or keep."""
     training, holdout = defaults.split_by_year(inputs.book(spark, data_dir))
-    return scorecard.swap_set(holdout, scorecard.learn_rules(scorecard.outcome_counts(training)))
+    return scorecard.swap_set(holdout, scorecard.learn_scorecard(scorecard.outcome_counts(training)))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanloom.operators import servicing
+from loanloom.operators import cash_flows, servicing
 from loanloom.operators.absorption import default_chances
 from loanloom.operators.cleaning import require_fields
 from loanloom.plans import servicing as merges
@@ -135,3 +135,32 @@ GROUP BY a.status, b.status
 def eventual_default_probability(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance that a loan in each open status defaults within a year, or ever."""
     return default_chances(servicing.status_moves(loan_updates(spark, data_dir)))
+
+
+def monthly_collections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The principal, interest, late fees and recoveries collected each month, by grade."""
+    loans = require_fields(raw_loans(spark, data_dir))
+    return cash_flows.monthly_collections(loans, loan_updates(spark, data_dir))
+
+
+def _collected(total: str) -> str:
+    def before(day: str) -> str:
+        latest = f"arg_max(m.{total}, (m.as_of_date, m.update_id)) FILTER (m.as_of_date < {day})"
+        return sql.exact(f"coalesce({latest}, any_value(typed.{total}))")
+
+    return f"ifnull({before('month_start + INTERVAL 1 MONTH')} - {before('month_start')}, 0)"
+
+
+MONTHLY_COLLECTIONS_SQL = f"""
+WITH {sql.LOANS}, {sql.MESSAGES}, reported AS (
+  SELECT DISTINCT id, date_trunc('month', as_of_date)::DATE AS month_start FROM messages
+), changes AS (
+  SELECT month_start, grade, {_collected("total_rec_prncp")} AS p, {_collected("total_rec_int")} AS i,
+    {_collected("total_rec_late_fee")} AS f, {_collected("recoveries")} AS r
+  FROM reported JOIN typed USING (id) JOIN messages m USING (id) GROUP BY id, month_start, grade
+)
+SELECT month_start, grade, count(*) AS loans_reported, sum(p)::DOUBLE AS principal,
+  sum(i)::DOUBLE AS interest, sum(f)::DOUBLE AS late_fees, sum(r)::DOUBLE AS recoveries,
+  sum(p + i + f + r)::DOUBLE AS collected
+FROM changes GROUP BY month_start, grade
+"""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanloom.operators import approvals, lifetimes, profiling, sampling, underwriting
+from loanloom.operators import approvals, cash_flows, lifetimes, profiling, sampling, underwriting
 from loanloom.queries import inputs, sql
 from loanloom.sources.tables import raw_loans, rejected_applications
 
@@ -159,6 +159,11 @@ FROM grades LEFT JOIN severities USING (grade)
 """
 
 
+def open_book_cash_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The interest and principal that each grade's open loans are due to pay in the next 60 months."""
+    return cash_flows.cash_forecast(inputs.loans(spark, data_dir))
+
+
 def cohort_default_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each issue year's cumulative default rate by months since issue."""
     return lifetimes.cohort_curves(inputs.loans(spark, data_dir))

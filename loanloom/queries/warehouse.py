@@ -3,12 +3,15 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loanloom.operators import quality, sampling, star
 from loanloom.operators.cleaning import fill_unknown, parse_failures
+from loanloom.operators.scoring import SCORED_COLUMNS
 from loanloom.plans import modelling, publishing
 from loanloom.plans.refresh import Refresh, RefreshStopped
 from loanloom.plans.samples import store_samples
+from loanloom.plans.star_loads import load_delivery
 from loanloom.plans.warehouse import CALENDAR_TABLE, Warehouse
 from loanloom.queries import inputs, sql
 from loanloom.queries.reports import PROFIT_REPORT
@@ -115,7 +118,12 @@ def contradictory_loans(spark: SparkSession, data_dir: str) -> DataFrame:
 CONTRADICTORY_LOANS_SQL = f"WITH {sql.LOANS} " + " UNION ALL ".join(
     f"SELECT '{name}' AS check_name, count(*) AS loans, min(id) AS first_id FROM typed WHERE {test}"
     for name, test in {
-        **quality.CONTRADICTIONS,
+        "nothing_funded": "NOT funded > 0",
+        "funded_above_request": f"funded - {sql.exact('loan_amnt')} > 0",
+        "principal_above_funding": f"funded - {sql.exact('total_rec_prncp')} < 0",
+        "repaid_but_owing": "is_closed > is_default AND sign(out_prncp) = 1",
+        "fico_range_reversed": "fico_mid > fico_range_high",
+        "negative_dti": "sign(dti) = -1",
         "payments_do_not_add_up": f"{sql.RECEIVED} != {sql.exact('total_pymnt')}",
         "paid_before_issue": f"{sql.month('last_pymnt_d')} < issue_date",
         "sub_grade_of_other_grade": "left(sub_grade, length(grade)) != grade",
@@ -139,7 +147,7 @@ FROM loans JOIN shared USING (sub_grade) GROUP BY ALL
 
 def dim_date_with_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored calendar, with the number of loans issued on each day."""
-    days = (inputs.new_warehouse(spark).star.folder / CALENDAR_TABLE).write(star.calendar(spark))
+    days = new_folder(spark, CALENDAR_TABLE).write(star.calendar(spark))
     return star.loans_per_day(days, inputs.loans(spark, data_dir))
 
 
@@ -289,6 +297,40 @@ def score_and_report(spark: SparkSession, data_dir: str) -> DataFrame:
 SCORED_FACT_WITHOUT_LOAN_ID_SQL = _fact_sql(*star.LEAN_COLUMNS, "risk_points", "risk_segment")
 
 
+def incremental_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published fact after the CSV delivery has been loaded into it without a rebuild."""
+    warehouse = inputs.new_warehouse(spark)
+    publishing.publish_scored_star(inputs.numbered_loans(spark, data_dir), warehouse)
+    load_delivery(csv_records(spark, data_dir), warehouse)
+    return warehouse.serving.fact().withColumn("issue_year", F.year("issue_date")).select(*_LOADED)
+
+
+_LOADED = (*SCORED_COLUMNS[:3], "issue_year", *SCORED_COLUMNS[3:])
+_MEMBERS = {
+    "grade_key": "sub_grade, grade",
+    "purpose_key": "purpose",
+    "state_key": "state",
+    "borrower_key": sql.BORROWER,
+}
+_IS_NEW = (f"min(is_new) OVER (PARTITION BY {by}) AS new_{key}" for key, by in _MEMBERS.items())
+_KEYS = (f"dense_rank() OVER (ORDER BY new_{key}, {by}) AS {key}" for key, by in _MEMBERS.items())
+
+LOADED_FACT_WITHOUT_LOAN_ID_SQL = f"""
+WITH versions AS (
+  (WITH {sql.LOANS} SELECT *, false AS is_new FROM loans)
+  UNION ALL BY NAME
+  (WITH {sql.DELIVERED_LOANS}
+   SELECT DISTINCT ON (id) *, true AS is_new FROM loans WHERE id IS NOT NULL
+   ORDER BY id, record_id DESC)
+), keyed AS (
+  SELECT *, {", ".join(_KEYS)}, profit::DOUBLE AS net_profit, loss::DOUBLE AS gross_loss
+  FROM (SELECT *, {", ".join(_IS_NEW)} FROM versions)
+)
+SELECT {", ".join(name for name in _LOADED if name != "loan_id")}
+FROM keyed QUALIFY is_new = max(is_new) OVER (PARTITION BY id)
+"""
+
+
 def yearly_capped_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """The draws of two stored samples of the lean fact, of 35,000 and of 100 loans a year."""
     samples = store_samples(raw_loans(spark, data_dir), inputs.new_warehouse(spark), SAMPLE_CAPS)

@@ -1,30 +1,31 @@
 """A CSV delivery as one row of text per record, from plain CSV files or from a table of records.
 
 Spark's CSV reader gives a whole file to one task as soon as fields may hold line breaks. Here files
-are read as lines, which splits any file across the cluster, and only the few lines that belong to
-a longer record are brought together afterwards.
+are read as lines, which splits any file across the cluster, and each task joins the lines of its
+own records. A first pass finds the records that cross from one split into the next. Only their
+lines are shuffled, nothing is copied, and a record may have any number of lines.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
+from itertools import groupby
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from loanloom.functions.csv_fields import FIELD, QUOTED_TEXT, leading_fields
-from loanloom.functions.text import matches
 from loanloom.grouping import aggregate
+from loanloom.sources import csv_lines
 from loanloom.sources.csv_tables import RFC_4180
 from loanloom.sources.folders import Folder
 from loanloom.sources.schemas import CSV_RECORD, DELIVERY_LAYOUT, ddl
-from loanloom.sources.scratch import staged
+from loanloom.sources.splits import pin_splits
 
-# A quote still open after this many lines is taken as broken. Its lines stay records of their
-# own, so they are checked, and quarantined, one by one.
-MAX_RECORD_LINES = 10_000
-
-ENDS_INSIDE_QUOTES = rf'(?:{FIELD},)*+"{QUOTED_TEXT}'
-STARTS_INSIDE_QUOTES = rf'{QUOTED_TEXT}"(?:,(?s:.*)|\r)?'
+SPLIT_PLAN = """path string, split_start bigint,
+    first_line bigint, head_lines bigint, head_record bigint, tail_start bigint, lines bigint"""
 
 
 @dataclass(frozen=True)
@@ -38,88 +39,75 @@ class Delivery:
 def read_delivery(source: Folder) -> Delivery:
     """The delivery at ``source``: a table of records if it ends in ``.parquet``, else CSV files.
 
-    CSV files may have any fields in any order, but all must start with the same header.
+    CSV files may have any fields in any order, but all must start with the same header. A record's
+    id is the number of its first line, counted through the files in order of their paths.
     """
+    spark = source.spark
     if source.path.rstrip("/").endswith(".parquet"):
         return Delivery(source.read_spread(ddl(CSV_RECORD), "record_id"), DELIVERY_LAYOUT)
 
-    layout = tuple(source.spark.read.csv(source.pattern, **RFC_4180).columns)
-    lines = _numbered_lines(source)
-    headers = lines.where("starts_file").selectExpr(_without_line_end("text")).distinct()
-    if len(headers.take(2)) > 1:
-        raise ValueError(f"the files in {source.path} do not all have the same header")
-    return Delivery(_records(lines, len(layout)), layout)
-
-
-def _numbered_lines(source: Folder) -> DataFrame:
-    """All lines, numbered through the files in order of their paths.
-
-    They are stored first: a line's place in its split holds only for the scan that found it.
-    """
-    odd_quotes = """(octet_length(value) - octet_length(replace(value, '"', ''))) % 2 = 1"""
-    edge = f"""struct(
-        {matches("value", ENDS_INSIDE_QUOTES)} AS opens,
-        {matches("value", STARTS_INSIDE_QUOTES)} AS closes)"""
-    scanned = source.spark.read.text(source.pattern, lineSep="\n").selectExpr(
-        "value AS text",
+    layout = tuple(spark.read.csv(source.pattern, **RFC_4180).columns)
+    pin_splits(spark)
+    lines = spark.read.text(source.pattern, lineSep="\n").selectExpr(
+        "binary(value) AS line",
         "_metadata.file_path AS path",
         "_metadata.file_name AS file_name",
         "_metadata.file_block_start AS split_start",
-        "monotonically_increasing_id() AS place",
-        f"if({odd_quotes}, {edge}, NULL) AS edge",
     )
-    lines = staged(scanned, "lines").read(scanned.schema)
-
-    split = ["path", "split_start"]
-    splits = aggregate(lines, split, "count(*) AS size", "min(place) AS first_place").selectExpr(
-        "*", "sum(size) OVER (ORDER BY path, split_start) - size AS lines_before"
-    )
-    return lines.join(staged(splits, "splits").read_for_join(splits.schema), split).selectExpr(
-        "lines_before + place - first_place + 1 AS line_no",
-        "split_start = 0 AND place = first_place AS starts_file",
-        "path",
-        "file_name",
-        "text",
-        "edge",
-    )
-
-
-def _spanned_lines(lines: DataFrame) -> DataFrame:
-    """The lines from each that ends inside quotes to the next with an odd number of quotes.
-
-    That next line is looked for block by block, with each block also shown to the one before it.
-    """
-    block = f"line_no DIV {MAX_RECORD_LINES}"
-    edges = lines.where("edge IS NOT NULL").selectExpr(
-        "line_no", "path", "edge.*", f"explode(array({block}, {block} - 1)) AS block"
-    )
-    following = "lead(struct(line_no, closes)) OVER (PARTITION BY path, block ORDER BY line_no)"
-    spans = edges.selectExpr("*", f"{following} AS last").where(
-        f"block = {block} AND opens AND last.closes AND last.line_no - line_no < {MAX_RECORD_LINES}"
-    )
-    return spans.selectExpr(
-        "line_no AS record_id", "explode(sequence(line_no, last.line_no)) AS line_no"
-    )
-
-
-def _records(lines: DataFrame, width: int) -> DataFrame:
-    """Lines as records. A span is joined only if that gives ``width`` well-formed fields."""
-    spanned = _spanned_lines(lines)
-    spanned_folder = staged(spanned, "spans")
-    lookup = F.broadcast if spanned_folder.is_small() else lambda rows: rows
-    spanned = spanned_folder.read(spanned.schema)
-
-    text = r"array_join(array_sort(collect_list(struct(line_no, text))).text, '\n')"
-    joined = aggregate(
-        lines.join(lookup(spanned), "line_no"), ["record_id", "file_name"], f"{text} AS text"
-    ).where(f"size({leading_fields(_without_line_end('text'), width, 1)}) > 0")
-    joined = staged(joined, "long-records").read(joined.schema)
-
-    used = spanned.join(joined, "record_id", "left_semi")
-    single = lines.join(lookup(used), "line_no", "left_anti")
-    records = single.selectExpr("line_no AS record_id", "file_name", "text").union(joined)
-    return records.selectExpr("* EXCEPT (text)", f"{_without_line_end('text')} AS record_text")
-
-
-def _without_line_end(text: str) -> str:
-    return rf"if(endswith({text}, '\r'), left({text}, length({text}) - 1), {text})"
+    # Both of these have one row per split, like the list of tasks that Spark keeps anyway.
+    ends = lines.select("path", "split_start", "line")
+    ends = _mapped(ends, csv_lines.describe_splits, csv_lines.SPLIT_ENDS, len(layout)).collect()
+    plans = pa.Table.from_pylist(list(_plan_splits(ends, len(layout))), _arrow_schema(SPLIT_PLAN))
+    if len({bytes(split.header) for split in ends if split.header is not None}) > 1:
+        raise ValueError(f"the files in {source.path} do not all have the same header")
+    return Delivery(_records(lines, spark.createDataFrame(plans), len(layout)), layout)
+
+
+def _arrow_schema(schema: str) -> pa.Schema:
+    return to_arrow_schema(StructType.fromDDL(schema))
+
+
+def _mapped(rows: DataFrame, function, schema: str, width: int) -> DataFrame:
+    return rows.mapInArrow(partial(function, width=width, shape=_arrow_schema(schema)), schema)
+
+
+def _plan_splits(ends: Iterable[Mapping], width: int) -> Iterator[dict]:
+    """Rows of ``SPLIT_PLAN``: how many lines at each end of a split belong to a crossing record."""
+    next_line = 1
+    ordered = sorted(ends, key=lambda split: (split["path"], split["split_start"]))
+    for path, splits in groupby(ordered, lambda split: split["path"]):
+        plans, crossed, start, separators = [], [], None, 0
+        for split in splits:
+            size, head_end, more = split["lines"], split["head_end"], split["head_separators"]
+            plan = {"path": path, "split_start": split["split_start"], "first_line": next_line}
+            plan |= {"head_lines": 0, "head_record": 0, "tail_start": size, "lines": size}
+            plans.append(plan)
+            next_line += size
+
+            fits = start is not None and more is not None
+            if fits and head_end is None:
+                crossed, separators = [*crossed, plan], separators + more
+                continue
+            completes = fits and separators + more == width - 1
+            if completes:
+                opener, *passed = crossed
+                opener["tail_start"] = start
+                for inside in (*passed, plan):
+                    inside["head_record"] = opener["first_line"] + start
+                    inside["head_lines"] = head_end + 1 if inside is plan else inside["lines"]
+            crossed, (start, separators) = [plan], split["after_head" if completes else "alone"]
+        yield from plans
+
+
+def _records(lines: DataFrame, plans: DataFrame, width: int) -> DataFrame:
+    def pieces(of_splits: DataFrame) -> DataFrame:
+        planned = lines.join(F.broadcast(of_splits), ["path", "split_start"])
+        plan = "first_line", "head_lines", "head_record", "tail_start"
+        columns = planned.select("line", "file_name", *plan)
+        return _mapped(columns, csv_lines.assemble, csv_lines.PIECE, width)
+
+    whole = pieces(plans).where("part IS NULL")
+    parts = pieces(plans.where("head_lines > 0 OR tail_start < lines")).where("part IS NOT NULL")
+    text = r"array_join(array_sort(collect_list(struct(part, string(text) AS line))).line, '\n')"
+    crossing = aggregate(parts, ["record_id", "file_name"], rf"regexp_replace({text}, '\r\\z', '')")
+    return whole.selectExpr("record_id", "file_name", "string(text) AS record_text").union(crossing)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
@@ -11,6 +12,8 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from loanloom.functions.text import literal
+
 # Spark writes this file last, once every task's output is committed.
 COMMIT_MARKER = "_SUCCESS"
 ALWAYS_MARK = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
@@ -23,6 +26,11 @@ MIN_SPLIT_BYTES = 4 * 2**20
 COSTLY_TASK_BYTES = 2**18
 
 
+def escape_wildcards(path: str) -> str:
+    """``path`` for Spark's readers, which would take brackets and stars as wildcards."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
 @dataclass(frozen=True)
 class Folder:
     """A path that holds one Parquet table or further folders; ``folder / "name"`` steps down."""
@@ -35,8 +43,8 @@ class Folder:
 
     @property
     def pattern(self) -> str:
-        """The path for Spark's readers, which would take brackets and stars as wildcards."""
-        return re.sub(r"[][{}*?\\]", r"\\\g<0>", self.path)
+        """The path with its wildcards escaped."""
+        return escape_wildcards(self.path)
 
     @property
     def qualified(self) -> str:
@@ -58,10 +66,6 @@ class Folder:
         splits = size // MIN_SPLIT_BYTES + 1
         return table.repartition(tasks, unique_key) if tasks >= 2 * splits else table
 
-    def read_rows_only(self) -> DataFrame:
-        """The table stored here without any column, which is enough to count it from footers."""
-        return self.read(StructType())
-
     def read_for_join(self, schema: StructType | str | None = None) -> DataFrame:
         """The table stored here, broadcast if it is measured small and shuffled otherwise."""
         table = self.read(schema)
@@ -71,17 +75,33 @@ class Folder:
         """A writer that replaces the table stored here."""
         return rows.write.format("parquet").mode("overwrite").options(path=self.path, **ALWAYS_MARK)
 
-    def write(self, rows: DataFrame, table: str | None = None) -> DataFrame:
+    def write(self, rows: DataFrame) -> DataFrame:
         """Replace the table stored here and return it as stored.
 
-        With ``table``, the same files are also created or replaced as that catalog table.
+        An earlier table stays until the new one is complete, so a failed write loses nothing. It is
+        then moved to ``_replaced`` beside this folder and left for a retention policy.
         """
-        if table is None:
-            self.writer(rows).save()
+        if self.is_committed():
+            parent, _, name = self.qualified.rpartition("/")
+            aside = Folder(self.spark, parent) / "_replaced" / f"{name}-{uuid.uuid4().hex}"
+            (aside / "new").writer(rows).save()
+            self.move_to(aside / "old")
+            (aside / "new").move_to(self)
         else:
-            self.writer(rows).saveAsTable(table, path=self.qualified)
+            self.writer(rows).save()
         return self.read(rows.schema)
 
+    def name_in_catalog(self, table: str, schema: StructType, partitioned_by: str = "") -> None:
+        """Create or replace the catalog table ``table`` as another name for the files here."""
+        columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in schema)
+        layout = f"PARTITIONED BY ({partitioned_by})" if partitioned_by else ""
+        self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+        self.spark.sql(
+            f"CREATE TABLE {table} ({columns}) USING parquet {layout} LOCATION {literal(self.qualified)}"
+        )
+        if partitioned_by:
+            self.spark.catalog.recoverPartitions(table)
+
     def exists(self) -> bool:
         """Whether anything lies at this path."""
         return self._files.exists(self._path)
@@ -94,17 +114,14 @@ class Folder:
         """The bytes stored at or below this path."""
         return self._files.getContentSummary(self._path).getLength()
 
-    def file_count(self) -> int:
-        """The files stored at or below this path, a commit marker included."""
-        return self._files.getContentSummary(self._path).getFileCount()
-
     def is_small(self) -> bool:
         """Whether the stored data may be broadcast or handled by one task."""
         return self.size() <= SMALL_TABLE_BYTES
 
-    def modified(self) -> int:
-        """When this path last changed, in milliseconds since the epoch."""
-        return self._files.getFileStatus(self._path).getModificationTime()
+    def fingerprint(self) -> int | None:
+        """A hash of the path, length and modification time of every file at or below this path."""
+        files = self.spark.read.load(self.pattern, "binaryFile", recursiveFileLookup=True)
+        return files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]
 
     def names_descending(self, wildcard: str = "*") -> Iterator[str]:
         """The names directly below that fit ``wildcard``, from last to first."""

@@ -16,7 +16,11 @@ from loanloom.sources.folders import Folder
 
 
 class _Staging(Folder):
-    """A folder that ``staged`` created, which is the only kind that the library ever deletes."""
+    """A folder that this module created, which is the only kind that the library ever deletes."""
+
+    def delete_with_scope(self) -> None:
+        if (scope := _staged_in_scope.get()) is not None:
+            scope.append(self)
 
     def delete(self) -> None:
         self._files.delete(self._path, True)
@@ -47,14 +51,13 @@ def staged(rows: DataFrame, purpose: str) -> Folder:
     """``rows`` written to a new shared folder, which fixes them and makes their size known."""
     folder = _Staging(rows.sparkSession, new_folder(rows.sparkSession, purpose).path)
     rows.write.mode("errorifexists").parquet(folder.path)
-    if (scope := _staged_in_scope.get()) is not None:
-        scope.append(folder)
+    folder.delete_with_scope()
     return folder
 
 
 @contextmanager
 def staging_scope() -> Iterator[None]:
-    """Delete at the end whatever is ``staged`` within; for jobs that store all their results."""
+    """Delete at the end all that is staged or checkpointed within; for jobs that store results."""
     made: list[_Staging] = []
     token = _staged_in_scope.set(made)
     try:
@@ -78,6 +81,9 @@ def stored_result(build: Callable[[], DataFrame], purpose: str) -> DataFrame:
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
-    """``rows`` computed once, for a result that several later steps read."""
+    """``rows`` computed once and kept in their order, for a result that several steps read."""
     shared_root(rows.sparkSession)
-    return rows.checkpoint()
+    kept = rows.checkpoint()
+    path = kept._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
+    _Staging(rows.sparkSession, path).delete_with_scope()
+    return kept

@@ -1,13 +1,15 @@
-"""Filling a stream job's table from a stored table, by reading that table as a stream."""
+"""Filling a stream job's table from a stored table, by reading its files where they lie."""
 
 from collections.abc import Callable
 from dataclasses import replace
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
+from loanloom.functions.text import literal
 from loanloom.grouping import partitions_for
-from loanloom.sources.folders import Folder
-from loanloom.sources.scratch import new_folder
+from loanloom.sources.folders import COMMIT_MARKER, Folder, escape_wildcards
 from loanloom.streaming.sinks import StreamJob
 
 Define = Callable[[DataFrame, Folder], StreamJob]
@@ -19,40 +21,52 @@ MAX_FILES_PER_BATCH = 10_000
 STATE_PARTITION_BYTES = (2**18, 2**28)
 
 
-def read_files(folder: Folder, schema: str, batch_files: int = MAX_FILES_PER_BATCH) -> DataFrame:
-    """The Parquet files at any depth below ``folder``, present and future, as a stream."""
-    options = {"maxFilesPerTrigger": batch_files, "recursiveFileLookup": True}
-    return folder.spark.readStream.schema(schema).options(**options).parquet(folder.pattern)
+def read_files(
+    folder: Folder,
+    schema: str,
+    batch_files: int = MAX_FILES_PER_BATCH,
+    names: str = "*",
+    condition: str = "true",
+) -> DataFrame:
+    """The Parquet files at or below ``folder``, present and future, as a stream.
 
-
-def _job_over(source: Folder, like: Folder, schema: str, define: Define, home: Folder) -> StreamJob:
-    """The job that reads ``source``, with batches and state sized for the files in ``like``."""
-    batch_files = min(max(like.file_count() // MIN_BATCHES, 1), MAX_FILES_PER_BATCH)
-    partitions = partitions_for(source.spark, like.size(), *STATE_PARTITION_BYTES)
-    job = define(read_files(source, schema, batch_files), home)
-    return replace(job, settings={"spark.sql.shuffle.partitions": str(partitions), **job.settings})
+    Subfolders such as ``grade=A`` give their column. Only files whose name fits the wildcard
+    ``names`` are read, and none is too old.
+    """
+    options = {
+        "maxFilesPerTrigger": batch_files,
+        "maxFileAge": "36500d",
+        "pathGlobFilter": names,
+        "recursiveFileLookup": not any(folder.names_descending("*=*")),
+    }
+    files = folder.spark.readStream.schema(schema).options(**options).parquet(folder.pattern)
+    return files.where(condition).select(*StructType.fromDDL(schema).names)
 
 
 def backfill(table: Folder, schema: str, define: Define, home: Folder) -> DataFrame:
     """Stream the ``schema`` columns of ``table`` through a job in ``home``, and return its table.
 
-    A table of several files is read where it lies. One of too few files to make several batches is
-    dealt at random into waves that land one by one; the job stops after the first, and resumes from
-    its checkpoint for the rest.
+    The job first runs on half of one file, so that a broken job fails at once, and stops. It then
+    resumes from its checkpoint with all the rest, which is a second source that saw no file before.
     """
-    if table.file_count() > MIN_BATCHES:
-        job = _job_over(table, table, schema, define, home)
-        job.catch_up()
-        return job.read()
-
-    waiting, landing = new_folder(table.spark, "waves"), home / "landing"
-    dealt = table.read(schema).selectExpr("*", f"int(rand(0) * {MIN_BATCHES}) AS wave")
-    dealt.write.partitionBy("wave").parquet(waiting.path)
-    landing.create()
-    job = _job_over(landing, waiting, schema, define, home)
-    for arrivals in ([0], range(1, MIN_BATCHES)):
-        for number in arrivals:
-            if (wave := waiting / f"wave={number}").exists():
-                wave.move_to(landing / f"wave-{number}")
-        job.catch_up()
-    return job.read()
+    files, passed = table.read(schema).inputFiles(), home / "passed_trial.txt"
+    first_file = min(files, default=COMMIT_MARKER).rpartition("/")[2]
+    trial_file = passed.read_text() if passed.exists() else first_file
+    in_trial = f"_metadata.file_name = {literal(trial_file)} AND _metadata.row_index % 2 = 0"
+    batch_files = min(max(len(files) // MIN_BATCHES, 1), MAX_FILES_PER_BATCH)
+    partitions = partitions_for(table.spark, table.size(), *STATE_PARTITION_BYTES)
+
+    def run(released: str) -> StreamJob:
+        trial_name = escape_wildcards(unquote(trial_file))
+        trial = read_files(table, schema, batch_files, trial_name, in_trial)
+        rest = read_files(table, schema, batch_files, released, f"NOT ({in_trial})")
+        job = define(trial.union(rest), home)
+        settings = {"spark.sql.shuffle.partitions": str(partitions), **job.settings}
+        replace(job, settings=settings).catch_up()
+        return job
+
+    if not passed.exists():
+        # Spark reads no file with the commit marker's name, so the second source stays empty.
+        run(released=COMMIT_MARKER)
+        passed.write_text(trial_file)
+    return run(released="*").read()

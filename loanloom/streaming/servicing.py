@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame
 from loanloom.functions import outcomes
 from loanloom.functions.money import cents, dollars
 from loanloom.grouping import aggregate, first_per, last_per
+from loanloom.operators.joins import Lookup
 from loanloom.operators.servicing import MESSAGE_ORDER, usable
 from loanloom.rules import STANDARD_RULES, Rules
 from loanloom.sources.folders import Folder
-from loanloom.sources.scratch import staged
+from loanloom.sources.sorted_tables import SortedTable
 from loanloom.streaming.sinks import LARGE_STATE, StreamJob, report_job, upsert_job
 
 MESSAGE = ("update_id", "as_of_date", "loan_status")
@@ -59,14 +60,19 @@ def default_alerts(
 ) -> StreamJob:
     """Keep one alert for each of the typed ``loans`` that the feed newly reports as defaulted.
 
-    The earliest such message counts, so one that arrives late corrects the alert. Only a batch's
-    defaults are looked up, and ``loans`` is not shuffled while they are few.
+    The earliest such message counts, so one that arrives late corrects the alert. The loans to
+    watch are stored with the job when it is first defined, sorted by id. A batch reads only the
+    files that hold its defaults, and none if it has no default.
     """
     reported = usable(updates.where(outcomes.defaulted("loan_status", rules)), "total_rec_prncp")
-    watched = loans.where("is_default = 0").selectExpr("id", "grade", "addr_state", "funded_amnt")
-
-    def describe(defaults: DataFrame) -> DataFrame:
-        found = watched.join(staged(defaults, "defaults").read_for_join(defaults.schema), "id")
+    sound = loans.where("is_default = 0").select("id", "grade", "addr_state", "funded_amnt")
+    watched = SortedTable(folder / "watched_loans", sound.schema, "id")
+    if not watched.exists():
+        watched.write(sound)
+
+    def describe(batch: DataFrame) -> DataFrame:
+        defaults = Lookup.of(batch, "defaults")
+        found = defaults.join_to(watched.read_around(defaults.rows), ["id"], "id")
         loss = outcomes.UNPAID_PRINCIPAL
         return found.selectExpr("*", "as_of_date AS default_date", f"{loss} AS gross_loss")
 

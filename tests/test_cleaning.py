@@ -8,6 +8,7 @@ from random import Random
 import pytest
 
 from loanloom.operators.cleaning import clean_loans, typed_loans
+from loanloom.operators.joins import Lookup
 from loanloom.operators.measures import loan_book
 from loanloom.operators.numbering import dense_ids, ordered_keys
 from loanloom.plans.modelling import UnreadableLoans, store_clean
@@ -69,15 +70,20 @@ def test_identical_loans_stay_and_incomplete_rows_leave_no_gap(spark):
     assert sorted(column(clean, "loan_id")) == [1, 2, 3]
 
 
-def test_loan_ids_depend_only_on_the_keys(spark):
-    keys = spark.range(-20_000, 20_000).selectExpr("id * abs(id) AS key")
-    numbered = in_order(dense_ids(keys, "n", "key"))
-    assert sorted(n for _, n in numbered) == list(range(1, 40_001))
-    shuffled = keys.repartition(7).sortWithinPartitions(-keys.key)
-    assert in_order(dense_ids(shuffled, "n", "key")) == numbered
+def test_numbers_have_no_gap_across_many_files_and_splits(spark, folder, configure):
+    keys = spark.range(40_000, numPartitions=7).selectExpr("id * id AS key", "id % 3 AS part")
+    keys.write.option("parquet.block.size", 2000).partitionBy("part").parquet(f"{folder.path}/keys")
+    configure("spark.sql.files.maxPartitionBytes", 6000)
+    rows = (folder / "keys").read().where("key % 4 = 0")
+    numbered = dense_ids(rows, "n", after=10)
+    assert rows.rdd.getNumPartitions() > len(rows.inputFiles()) == 21
+    assert set(numbered.inputFiles()) == set(rows.inputFiles())
+    whole = in_order(numbered)
+    assert sorted(n for _, _, n in whole) == list(range(11, 20_011))
+    assert in_order(numbered.where("part = 1")) == [row for row in whole if row[1] == 1]
 
 
-def test_rows_without_a_key_are_numbered_too(spark):
+def test_rows_that_do_not_come_from_files_are_numbered_too(spark):
     numbered = dense_ids(spark.range(5000, numPartitions=3).selectExpr("'same' AS value"), "n")
     assert numbered.columns == ["value", "n"]
     assert column(numbered, "n", "n") == list(range(1, 5001))
@@ -91,7 +97,7 @@ def test_keys_follow_code_point_order(spark, monkeypatch, small_table_bytes):
     members = frame(spark, ({"name": name} for name in names), {"name": "string"})
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
-        keyed = in_order(ordered_keys(members, "key", ["name"], after=10))
+        keyed = in_order(ordered_keys(Lookup.of(members, "members"), "key", ["name"], after=10))
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert keyed == list(enumerate(sorted(names), 11))

@@ -2,6 +2,7 @@
 
 import csv
 import gzip
+import re
 from random import Random
 
 import pytest
@@ -12,7 +13,7 @@ from loanloom.sources import deliveries
 from loanloom.sources.csv_tables import infer_types, read_csv, write_csv, write_report
 from loanloom.sources.schemas import CORE_COLUMNS, DELIVERY_LAYOUT
 from tests.awkward import TEXTS
-from tests.results import column, csv_rows, in_order
+from tests.results import column, csv_rows, in_order, physical_plan
 from tests.rows import csv_text, frame, loan, record_frame
 
 DIRTY = 'id,rate,note\n1,1.5,"a,b"\n2,2.5\n3,3.5,x,extra\n4,4.5,"two\nlines"\n'
@@ -50,7 +51,7 @@ def test_each_rejected_record_gets_its_first_reason(spark):
         csv_text(loan(grade=None, dti="high", int_rate="13.5%")),
         csv_text(loan(issue_d=None, grade="")),
     ]
-    rejected = delivery.rejected_records(record_frame(spark, texts))
+    rejected = delivery.rejected_records(record_frame(spark, [*texts, csv_text(loan(id="id"))]))
     assert in_order(rejected.select("record_id", "reason", "field_name")) == [
         (2, "header", None),
         *((record, "field_count", None) for record in (3, 4, 5, 6)),
@@ -104,12 +105,9 @@ def test_reports_are_written_in_order(spark, folder):
 
 
 @pytest.fixture
-def tiny_splits(spark, monkeypatch):
-    """Makes records straddle both file splits and blocks of lines."""
-    monkeypatch.setattr(deliveries, "MAX_RECORD_LINES", 20)
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "1500")
-    yield
-    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+def tiny_splits(configure):
+    """Makes records straddle file splits."""
+    configure("spark.sql.files.maxPartitionBytes", 300)
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"], ids=["unix", "windows"])
@@ -126,7 +124,9 @@ def test_records_are_rebuilt_from_split_files(folder, tmp_path, tiny_splits, lin
     assert column(read.records, "record_text", "record_id") == files[0] + files[1]
 
 
-def test_a_broken_quote_costs_only_its_own_record(folder, tmp_path):
+@pytest.mark.parametrize("split_bytes", [7, 30, 1000])
+def test_a_broken_quote_costs_only_its_own_record(folder, tmp_path, configure, split_bytes):
+    configure("spark.sql.files.maxPartitionBytes", split_bytes)
     texts = ["a,b,c", '1,"never closed,x', "2,fine,x", '3,"\nstarts on a new line",x']
     texts += ['4,5" nail,x', "", "5,fine,x", '6,"a,b\n\nc",x', '7,x,"cut off']
     (tmp_path / "broken.csv").write_text("\n".join(texts))
@@ -138,3 +138,27 @@ def test_files_with_different_headers_are_refused(folder, tmp_path):
     (tmp_path / "two.csv").write_text("b,a\n2,1\n")
     with pytest.raises(ValueError, match="same header"):
         deliveries.read_delivery(folder)
+
+
+@pytest.mark.parametrize("split_bytes", [20_000, 2**27])
+def test_a_loan_quoted_inside_a_very_long_record_is_no_loan(folder, tmp_path, configure, split_bytes):
+    configure("spark.sql.files.maxPartitionBytes", split_bytes)
+    lines = ["text"] * 15_000 + [csv_text(loan(id=777))] + ['a "quote"'] * 4_999
+    texts = [csv_text(loan(id=n, description="\n".join(lines) * (n == 2))) for n in (1, 2, 3)]
+    (tmp_path / "long.csv").write_text("\n".join([",".join(DELIVERY_LAYOUT), *texts]))
+    records = deliveries.read_delivery(folder).records
+    assert in_order(delivery.good_records(records).select("record_id", "id")) == [
+        (2, 1),
+        (3, 2),
+        (20_003, 3),
+    ]
+    assert column(records, "record_text", "record_id")[1:] == texts
+
+
+def test_only_lines_of_records_that_cross_splits_are_shuffled(folder, tmp_path, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.files.maxPartitionBytes", 10)
+    (tmp_path / "split.csv").write_text('a,b\n1,"first line\nsecond line"\n2,single\n')
+    plan = physical_plan(deliveries.read_delivery(folder).records)
+    _, below_shuffle = re.split(r"\bExchange ", plan)
+    assert "Filter isnotnull(part" in below_shuffle

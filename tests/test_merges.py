@@ -2,6 +2,7 @@
 
 import pytest
 
+from loanloom.operators import joins
 from loanloom.operators.cleaning import fill_unknown, typed_loans
 from loanloom.operators.star import BORROWER, build_dimension
 from loanloom.plans import deliveries, servicing
@@ -59,16 +60,20 @@ def test_a_late_older_message_never_overwrites_a_newer_one(spark, loans):
     assert loans.changes_since(1).isEmpty()
 
 
-def test_messages_that_do_not_apply_are_set_aside(spark, folder, loans):
+@pytest.mark.parametrize("sieve_words", [joins.SIEVE_WORDS, 1], ids=["few ids", "full sieve"])
+def test_messages_that_do_not_apply_are_set_aside(spark, loans, configure, monkeypatch, sieve_words):
+    monkeypatch.setattr(joins, "SIEVE_WORDS", sieve_words)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
     day = "2019-03-01"
     batch = [update(1, 1, day, None), update(2, 7, day, ""), update(3, None, day, "")]
-    batch.append(update(4, 2, None, ""))
+    batch += [update(4, 2, None, ""), *(update(n, n, day, "") for n in range(10, 300))]
     servicing.merge_batch(update_frame(spark, batch), loans, "march")
     assert column(loans.read(), "loan_status") == [None, "Fully Paid"]
     assert in_order(loans.set_aside("march").read().select("update_id", "reason")) == [
         (2, "unknown_loan"),
         (3, "missing_id"),
         (4, "missing_date"),
+        *((n, "unknown_loan") for n in range(10, 300)),
     ]
 
 

@@ -1,6 +1,7 @@
 """Models against brute-force arithmetic and on loans that they have not seen."""
 
 from collections import Counter
+from dataclasses import replace
 from itertools import combinations
 from math import log
 from random import Random
@@ -17,6 +18,7 @@ from loanloom.operators.measures import loan_book
 from loanloom.operators.underwriting import points_separation
 from loanloom.queries import inputs, models, sql
 from loanloom.rules import STANDARD_RULES
+from loanloom.sources import folders
 from loanloom.sources.schemas import PAYMENT_COLUMNS
 from loanloom.sources.tables import raw_loans
 from tests.results import assert_same_rows, column, in_order, run_sql
@@ -155,14 +157,12 @@ def test_band_edges_are_the_best_of_all_allowed_choices():
 
 def test_learned_rules_hold_up_on_later_loans(spark, medium_dir):
     training, _ = defaults.split_by_year(inputs.loans(spark, medium_dir))
-    learned = scorecard.learn_rules(scorecard.outcome_counts(training))
-
-    def later(rules):
-        return defaults.split_by_year(loan_book(raw_loans(spark, medium_dir), rules))[1]
-
-    aucs = [points_separation(later(rules)).first().auc for rules in (learned, STANDARD_RULES)]
+    learned = scorecard.learn_scorecard(scorecard.outcome_counts(training))
+    _, later = defaults.split_by_year(inputs.book(spark, medium_dir))
+    aucs = [points_separation(scored).first().auc for scored in (learned.score(later), later)]
     assert aucs[0] > aucs[1] - 0.01
-    rates = [rate for _, rate in in_order(later(learned).groupBy("risk_segment").avg("is_default"))]
+    segments = learned.score(later).groupBy("risk_segment").avg("is_default")
+    rates = [rate for _, rate in in_order(segments)]
     assert len(rates) == 3 and rates == sorted(rates)
 
 
@@ -176,7 +176,8 @@ def test_every_section_of_the_scorecard_covers_all_closed_loans(spark, mixed_dir
 
 def test_the_swap_set_equals_scoring_later_loans_by_each_policy(spark, medium_dir):
     training, _ = defaults.split_by_year(inputs.loans(spark, medium_dir))
-    policies = (STANDARD_RULES, scorecard.learn_rules(scorecard.outcome_counts(training)))
+    card = scorecard.learn_scorecard(scorecard.outcome_counts(training))
+    policies = (STANDARD_RULES, replace(card.rules, grade_points=dict(card.grades.rows.collect())))
     books = (loan_book(raw_loans(spark, medium_dir), rules) for rules in policies)
     moves = Counter(zip(*(column(defaults.split_by_year(b)[1], "risk_segment") for b in books)))
     swaps = models.scorecard_swap_set(spark, medium_dir).collect()
@@ -185,4 +186,36 @@ def test_the_swap_set_equals_scoring_later_loans_by_each_policy(spark, medium_di
 
 def test_nothing_is_learned_without_defaults(spark):
     counts = scorecard.outcome_counts(typed_loans(raw_frame(spark, [loan()])))
-    assert scorecard.learn_rules(counts) == STANDARD_RULES
+    assert scorecard.learn_scorecard(counts) == scorecard.Scorecard(STANDARD_RULES)
+
+
+@pytest.fixture
+def hundred_grades(tmp_path) -> str:
+    """The two rarest of 100 grades default at 10% and 60%, and all others at 20%."""
+    outcomes = {f"g{n}": (1005, 201) for n in range(98)} | {"safe": (1000, 100), "risky": (1000, 600)}
+    rows = [
+        loan(grade=grade, loan_status=status)
+        for grade, (closed, lost) in outcomes.items()
+        for status in ["Default"] * lost + ["Fully Paid"] * (closed - lost) + ["Current"] * 100
+    ]
+    write_table(tmp_path, "loans_raw", (row | {"id": n} for n, row in enumerate(rows)))
+    return str(tmp_path)
+
+
+def test_the_rarest_of_many_grades_keep_their_evidence(spark, hundred_grades):
+    scores = models.score_open_loans(spark, hundred_grades)
+    means = dict(scores.groupBy("grade").avg("probability").collect())
+    assert [means[g] for g in ("safe", "g0", "risky")] == pytest.approx([0.1, 0.2, 0.6], abs=0.01)
+    card = models.learned_risk_scorecard(spark, hundred_grades).where("characteristic = 'grade'")
+    points = dict(card.select("band", "min_points").collect())
+    assert len(points) == 100 and 0 == points["safe"] < points["g0"] < points["risky"]
+
+
+def test_evidence_too_large_to_broadcast_gives_the_same_scores(spark, small_dir, folder, monkeypatch):
+    training, holdout = defaults.split_by_year(inputs.loans(spark, small_dir))
+    model = defaults.fit_logistic(training, replace(BASIC, categories=("grade", "purpose")))
+    model.save(folder)
+    monkeypatch.setattr(folders, "SMALL_TABLE_BYTES", 0)
+    loaded = defaults.DefaultModel.load(folder)
+    assert not loaded.evidence.is_small
+    assert_same_rows(*(defaults.with_probability(holdout, each) for each in (loaded, model)))

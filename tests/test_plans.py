@@ -5,7 +5,6 @@ import re
 import pytest
 
 from loanloom.operators import delivery
-from loanloom.operators.numbering import bucket_of
 from loanloom.plans import modelling
 from loanloom.plans.warehouse import Warehouse
 from loanloom.queries import inputs
@@ -59,7 +58,9 @@ def test_a_record_is_split_once(spark, small_dir):
 
 def test_the_fact_is_keyed_without_shuffling_the_loans(spark, small_dir, folder):
     clean = (folder / "clean").write(inputs.numbered_loans(spark, small_dir))
-    plan = physical_plan(modelling.store_dimensions(clean, Warehouse(folder).star))
+    with Warehouse(folder).star.revised() as draft:
+        modelling.store_dimensions(clean, draft)
+    plan = physical_plan(modelling.keyed_loans(clean, draft))
     assert plan.count("BroadcastHashJoin") == 4
     assert "hashpartitioning" not in plan
 
@@ -68,8 +69,7 @@ def test_loans_are_not_numbered_for_a_query_that_ignores_the_number(spark, small
     assert "Exchange" not in physical_plan(inputs.numbered_loans(spark, small_dir).select("grade"))
 
 
-@pytest.mark.parametrize("key", ["id", "id * 1048576", "if(id < 300000, id, id * 1000003)"])
-def test_numbering_spreads_dense_strided_and_clustered_keys_evenly(spark, key):
-    keys = spark.range(900_000).selectExpr(f"{key} AS key")
-    tasks = keys.selectExpr(f"pmod(hash({bucket_of('key')}), 8) AS task").groupBy("task").count()
-    assert max(size for _, size in tasks.collect()) < 1.3 * 900_000 / 8
+def test_numbering_shuffles_only_the_count_of_each_split(spark, small_dir):
+    plan = physical_plan(inputs.numbered_loans(spark, small_dir))
+    shuffled = re.findall(r"\bExchange .*\n(.*)", plan)
+    assert len(shuffled) == 1 and "partial_count" in shuffled[0]

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from loanloom.operators import absorption
+from loanloom.operators.cash_flows import cash_forecast
 from loanloom.operators.cleaning import typed_loans
 from loanloom.operators.lifetimes import irr_by_grade
 from loanloom.queries import servicing, sql, underwriting
@@ -83,9 +84,22 @@ def test_chances_of_default_match_a_simulation_of_the_feed(spark, mixed_dir):
     assert_same_rows(found, simulated_chances([roll[:3] for roll in rolls]))
 
 
-@pytest.mark.parametrize("direct_limit", [100, 0], ids=["solved", "stepped"])
-def test_loops_and_dead_ends(spark, monkeypatch, direct_limit):
-    monkeypatch.setattr(absorption, "DIRECT_STATUSES", direct_limit)
+def chances_of(spark, moves: list[tuple[str, str, int]]):
+    types = {"from_status": "string", "to_status": "string", "moves": "bigint"}
+    return absorption.default_chances(frame(spark, (dict(zip(types, m)) for m in moves), types))
+
+
+def test_a_rarely_left_loop_reaches_its_limit_in_few_joins(spark, monkeypatch):
+    joins, join = [], absorption._then
+    monkeypatch.setattr(absorption, "_then", lambda *chains: joins.append(1) or join(*chains))
+    moves = [("Current", "Late", 99_999), ("Current", "Default", 1), ("Late", "Current", 1)]
+    soon = 1 - (1 - 1e-5) ** 6
+    expected = [("Current", 100_000, soon, 1.0), ("Late", 1, soon, 1.0)]
+    assert_same_rows(chances_of(spark, moves), expected)
+    assert len(joins) < 30
+
+
+def test_loops_and_dead_ends(spark):
     moves = [
         ("Current", "Current", 900),
         ("Current", "Late", 1),
@@ -99,10 +113,41 @@ def test_loops_and_dead_ends(spark, monkeypatch, direct_limit):
         ("pong", "ping", 1),
         ("stuck", "stuck", 4),
     ]
-    types = {"from_status": "string", "to_status": "string", "moves": "bigint"}
-    table = frame(spark, (dict(zip(types, move)) for move in moves), types)
-    assert_same_rows(absorption.default_chances(table), simulated_chances(moves))
+    assert_same_rows(chances_of(spark, moves), simulated_chances(moves))
 
 
 def test_a_feed_without_moves_has_no_chances(spark, empty_dir):
     assert in_order(servicing.eventual_default_probability(spark, empty_dir)) == []
+
+
+def paid_month_by_month(loans) -> dict[tuple, np.ndarray]:
+    totals = defaultdict(lambda: np.zeros(3))
+    for grade, balance, installment, rate in loans:
+        for month in range(1, 61):
+            interest = balance * rate / 1200
+            principal = min(installment, balance + interest) - interest
+            balance -= principal
+            totals[grade, month] += (interest, principal, balance)
+    return totals
+
+
+def assert_forecast(found, loans) -> None:
+    expected = paid_month_by_month(loans)
+    assert {row[:2]: row[2:] for row in found.collect()} == {
+        key: pytest.approx(tuple(sums), rel=1e-9, abs=1e-5) for key, sums in expected.items()
+    }
+
+
+def test_the_cash_forecast_equals_paying_every_open_loan_month_by_month(spark, mixed_dir):
+    running = f"""WITH {sql.LOANS} SELECT grade, out_prncp, installment, int_rate FROM loans
+        WHERE is_closed = 0 AND out_prncp > 0 AND installment > 0 AND int_rate BETWEEN 0 AND 100"""
+    found = underwriting.open_book_cash_forecast(spark, mixed_dir)
+    assert_forecast(found, run_sql(mixed_dir, running)[1])
+
+
+def test_free_endless_and_nearly_repaid_loans_are_forecast(spark):
+    terms = [(300.0, 100.0, 0.0), (1000.0, 10.0, 12.0), (1000.0, 1.0, 100.0), (5.0, 100.0, 9.5)]
+    loans = [(str(n), *amounts) for n, amounts in enumerate(terms)]
+    fields = ("grade", "out_prncp", "installment", "int_rate")
+    raw = raw_frame(spark, [loan(loan_status=None, **dict(zip(fields, row))) for row in loans])
+    assert_forecast(cash_forecast(typed_loans(raw)), loans)

@@ -59,8 +59,9 @@ def test_empty_tables(spark, empty_dir, name):
         (warehouse.build_star_schema, warehouse.FACT_WITHOUT_LOAN_ID_SQL),
         (warehouse.export_serving_tables, warehouse.LEAN_FACT_WITHOUT_LOAN_ID_SQL),
         (warehouse.score_and_report, warehouse.SCORED_FACT_WITHOUT_LOAN_ID_SQL),
+        (warehouse.incremental_star_load, warehouse.LOADED_FACT_WITHOUT_LOAN_ID_SQL),
     ],
-    ids=["clean", "fact", "lean", "scored"],
+    ids=["clean", "fact", "lean", "scored", "loaded"],
 )
 def test_numbered_tables(spark, mixed_dir, query, statement):
     table = query(spark, mixed_dir)

@@ -88,8 +88,8 @@ def test_a_crash_during_the_export_is_resumed_without_rewriting(spark, refresh,
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(publishing, "yearly_sample", crash)
         refresh.run()
-    (home.serving.folder / "fact_loans").write(spark.range(99))
-    kept = [home.extract, home.clean, home.star.folder]
+    assert not home.serving.release.tables
+    kept = [home.extract, home.clean, home.star.release.root]
     before = list(map(file_states, kept))
 
     refresh.run(resume=True)
@@ -129,3 +129,39 @@ def test_stored_datasets_equal_those_from_the_raw_loans(spark, folder, mixed_dir
     for name, _, _ in listing:
         stored = (warehouse.dashboard / name).read()
         assert_matches_sql(stored, mixed_dir, statements[f"{name.upper()}_SQL"])
+
+
+def test_an_edit_that_keeps_a_file_its_size_is_extracted_again(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    refresh = Refresh(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    for run, grade in enumerate("AG", 1):
+        deliver(tmp_path / "in" / "june.csv", [loan(grade=grade)])
+        assert stop_at(refresh, "clean") == {"extract": run}
+        assert refresh.warehouse.clean.read().first().grade == grade
+
+
+def test_long_decimals_and_huge_amounts_are_reported_exactly(refresh):
+    huge = "1" + "0" * 19
+    loans = [loan(int_rate="10.125"), loan(grade="C", loan_status="Current", funded_amnt=huge)]
+    loans.append(loan(grade="D", funded_amnt="1", total_rec_prncp="1.00005", total_rec_int="0.004"))
+    loans.append(loan(grade="E", funded_amnt=huge, total_rec_prncp="0", total_rec_int="0"))
+    deliver(Path(refresh.source.path), loans)
+    refresh.run()
+    report = refresh.report("profit_by_grade")
+    assert in_order(report.select("grade", "avg_int_rate", "net_profit_musd", "roi_pct")) == [
+        ("B", 10.13, 0.0, 15.0),
+        ("D", 10.0, 0.0, 0.41),
+        ("E", 10.0, -1e13, -100.0),
+    ]
+
+
+def test_the_dashboard_command_follows_the_calendar_of_the_refresh(refresh):
+    home = refresh.warehouse
+    source = deliver(Path(refresh.source.path), [loan(id=1, issue_d="Jan-2018")])
+    cli.main(["refresh", source, home.root.path, "--calendar", "2018", "2019"])
+    later = [loan(id=n, grade=grade, issue_d="Jan-2019") for n, grade in ((2, "B"), (3, "C"))]
+    cli.main(["load", deliver(Path(source), later), home.root.path, "--growth", "1.5"])
+    slicers = ["--years", "2019", "--grades", "B", "--budget-years", "2019"]
+    cli.main(["dashboard", home.root.path, *slicers])
+    assert in_order((home.dashboard / "funding_by_year").read()) == [(2019, 1, 10000, 10000, 0)]
+    assert (home.dashboard / "budget_variance").read().first()[:4] == (2019, 10000, 15000, -5000)

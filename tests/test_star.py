@@ -39,6 +39,7 @@ def test_a_sub_grade_under_two_grades_doubles_no_loan(spark, warehouse):
     assert in_order(spark.table("dim_grade")) == grades
     assert in_order(warehouse.star.fact().select("id", "grade_key")) == [(1, 2), (2, 3), (3, 1)]
     assert all(spark.catalog.tableExists(name) for name in STAR_TABLES)
+    assert spark.table("fact_loans").where("issue_year = 2015").count() == 3
 
     modelling.check_star(warehouse)
     modelling.check_clean(warehouse)
@@ -50,7 +51,8 @@ def test_a_sub_grade_under_two_grades_doubles_no_loan(spark, warehouse):
 
 def test_a_lost_member_is_found(spark, warehouse):
     remaining = spark.sql("VALUES (1L, 'B', 'B1') AS dim(grade_key, grade, sub_grade)")
-    (warehouse.star.folder / "dim_grade").write(remaining)
+    with warehouse.star.revised() as draft:
+        draft.write("dim_grade", remaining)
     with pytest.raises(modelling.CheckFailed, match="'no_grade': 2"):
         modelling.check_star(warehouse)
     assert in_order(modelling.reconcile(warehouse)) == [
@@ -63,8 +65,9 @@ def test_dimensions_too_large_to_broadcast_give_the_same_fact(spark, warehouse,
     monkeypatch.setattr(folders, "SMALL_TABLE_BYTES", 0)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        other = Warehouse(warehouse.root / "other")
-        fact = star.build_fact(modelling.store_dimensions(warehouse.clean.read(), other.star))
+        with Warehouse(warehouse.root / "other").star.revised() as draft:
+            modelling.store_dimensions(warehouse.clean.read(), draft)
+        fact = star.build_fact(modelling.keyed_loans(warehouse.clean.read(), draft))
         assert in_order(fact) == in_order(warehouse.star.fact())
         assert "Broadcast" not in physical_plan(fact)
     finally:

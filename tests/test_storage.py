@@ -2,11 +2,12 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
 from loanloom.concurrency import together
-from loanloom.sources import scratch, versioned
+from loanloom.sources import scratch, sorted_tables, versioned
 from loanloom.sources.versioned import VersionedTable
 from tests.results import column, file_states, in_order, physical_plan
 
@@ -102,3 +103,32 @@ def test_parallel_actions_all_end_before_a_failure_is_raised(spark):
     with pytest.raises(ZeroDivisionError):
         together(spark, lambda: 1 / 0, lambda: counted.append(spark.range(3).count()))
     assert counted == [3]
+
+
+def test_a_scope_deletes_its_checkpoints_but_not_a_stored_result(spark):
+    def checkpoints() -> set[Path]:
+        return set(Path(urlparse(spark.sparkContext.getCheckpointDir()).path).glob("rdd-*"))
+
+    before = checkpoints()
+    result = scratch.stored_result(lambda: scratch.checkpointed(spark.range(3)), "result")
+    assert result.count() == 3 and checkpoints() == before
+
+
+def test_a_failed_write_keeps_the_earlier_table(spark, folder):
+    table = folder / "table"
+    table.write(spark.range(2))
+    with pytest.raises(Exception, match="lost"):
+        table.write(spark.range(4).selectExpr("if(id = 3, raise_error('lost'), id) AS id"))
+    assert column(table.read(), "id") == [0, 1]
+    assert column(table.write(table.read().selectExpr("id + 5 AS id")), "id") == [5, 6]
+
+
+def test_a_lookup_in_a_sorted_table_opens_only_the_files_of_its_keys(spark, folder, monkeypatch):
+    monkeypatch.setattr(sorted_tables, "ROWS_PER_FILE", 10)
+    rows = spark.range(100).repartition(3)
+    table = sorted_tables.SortedTable(folder, rows.schema, "id")
+    table.write(rows)
+    around = table.read_around(spark.sql("SELECT explode(array(-4L, 50, 59)) AS id"))
+    assert column(around, "id") == [*range(10), *range(50, 60)]
+    assert len(around.inputFiles()) == 2
+    assert table.read_around(spark.range(0)).inputFiles() == []

@@ -1,5 +1,6 @@
 """Stream jobs under late rows, resent messages, stops and replayed batches."""
 
+import os
 from datetime import date
 from functools import partial
 from pathlib import Path
@@ -8,11 +9,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from loanloom.operators.cleaning import typed_loans
+from loanloom.queries import streams
+from loanloom.queries.catalogue import queries
 from loanloom.sources import schemas
 from loanloom.streaming import loans, servicing
 from loanloom.streaming.backfill import backfill, read_files
-from tests.results import column, in_order
-from tests.rows import arrow_table, csv_text, loan, raw_frame, records, update
+from tests.results import assert_matches_sql, column, in_order
+from tests.rows import arrow_table, csv_text, loan, raw_frame, records, update, write_table
 
 
 class Feed:
@@ -109,14 +112,51 @@ def test_a_copy_in_a_later_batch_counts_once(feed):
     assert in_order(after) == [(date(2019, 3, 4), "Current", 2, 0, 0.3)]
 
 
-def test_a_table_of_several_files_is_streamed_where_it_lies(spark, feed):
+def test_a_backfill_stops_resumes_and_later_takes_only_new_files(spark, feed):
     stored = feed(schemas.RAW_LOAN, None)
     for _ in range(6):
-        stored.land(loan())
-    settings = dict(spark.conf.getAll)
-    schema = schemas.ddl(schemas.RAW_LOAN)
-    table = backfill(stored.landing, schema, loans.vintage_monitor, stored.home)
-    assert column(table, "loans", "grade") == [6]
-    assert len(list((stored.home / "table").names_descending())) == 3
-    assert not (stored.home / "landing").exists()
+        stored.land(loan(), loan())
+    settings, schema = dict(spark.conf.getAll), schemas.ddl(schemas.RAW_LOAN)
+    seen = []
+
+    def monitor(raw, home):
+        job = loans.vintage_monitor(raw, home)
+        seen.append(column(job.read(), "loans", "grade"))
+        return job
+
+    assert column(backfill(stored.landing, schema, monitor, stored.home), "loans", "grade") == [12]
+    assert seen == [[], [1]]
+    assert len(list((stored.home / "table").names_descending())) == 4
     assert dict(spark.conf.getAll) == settings
+
+    stored.files = -1
+    stored.land(loan(), loan())
+    os.utime(f"{stored.landing.path}/0.parquet", (0, 0))
+    assert column(backfill(stored.landing, schema, monitor, stored.home), "loans", "grade") == [14]
+
+
+PARTITIONED_BY = {"loans_raw": "grade", "loan_updates": "loan_status", "loan_csv_records": "file_name"}
+
+
+@pytest.fixture(scope="module", params=["many files", "partitioned"])
+def laid_out_dir(request, spark, small_dir, tmp_path_factory) -> str:
+    target = tmp_path_factory.mktemp("layout")
+    (target / "plain").mkdir()
+    for name, key in PARTITIONED_BY.items():
+        rows = spark.read.parquet(f"{small_dir}/{name}.parquet")
+        # A folder name cannot tell empty text from null.
+        rows = rows.where(f"{key} IS NULL OR {key} != ''")
+        pq.write_table(rows.toArrow(), target / "plain" / f"{name}.parquet")
+        by_key = request.param == "partitioned"
+        writer = rows.write.partitionBy(key) if by_key else rows.repartition(4).write
+        writer.parquet(f"{target}/{name}.parquet")
+    for name in schemas.TABLES.keys() - PARTITIONED_BY:
+        write_table(target / "plain", name, [])
+    return str(target)
+
+
+@pytest.mark.parametrize("name", [name for name in queries() if name.startswith("stream_")])
+def test_every_layout_of_a_table_gives_the_batch_result(spark, laid_out_dir, monkeypatch, name):
+    monkeypatch.setattr("loanloom.streaming.backfill.MIN_BATCHES", 2)
+    statement = getattr(streams, f"{name.upper()}_SQL")
+    assert_matches_sql(queries()[name](spark, laid_out_dir), f"{laid_out_dir}/plain", statement)
