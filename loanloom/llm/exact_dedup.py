@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from loanloom.llm.fuse_filter import FuseFilter
 from loanloom.llm.survivors import keep_one_per_group, text_hash
 from loanloom.llm.texts import as_bytes, chunked
-from loanloom.operators.joins import salted_join, sieve, sieved_join
+from loanloom.operators.joins import Lookup, salted_join, sieve, sieved_join
 from loanloom.sources.folders import Folder
 from loanloom.sources.scratch import stored, stored_result
 
@@ -32,6 +32,9 @@ from loanloom.sources.scratch import stored, stored_result
 SHARD_DIGESTS = 2**19
 FILTER = "shard long, shards long, seed long, segment_length long, cells binary"
 
+# Rows with one id and one SHA-256 are repeats of a single document.
+_IDENTITY = "struct(doc_id, sha256) AS identity"
+
 
 @dataclass(frozen=True)
 class Snapshot:
@@ -89,8 +92,9 @@ def shorten(sums: Sequence[bytes]) -> np.ndarray:
 
 
 def digest_table(docs: DataFrame) -> DataFrame:
-    """Per row ``doc_id``, ``text_hash``, and the ``sha256`` and ``digest`` of its normalised text."""
-    return _normalised(docs, with_bytes=False)
+    """Per row ``doc_id``, ``text_hash``, the ``sha256`` and ``digest`` of its normalised text, and
+    a ``row`` number, which holds once the table is stored."""
+    return _normalised(docs, with_bytes=False).withColumn("row", F.monotonically_increasing_id())
 
 
 def build_filters(digests: DataFrame, shard_digests: int = SHARD_DIGESTS) -> DataFrame:
@@ -117,46 +121,52 @@ def _shared_digests(incoming: DataFrame, snapshots: Sequence[Snapshot]) -> DataF
     return reduce(DataFrame.union, found)
 
 
-def _check_bytes(docs: DataFrame, digests: DataFrame, shared: DataFrame) -> DataFrame:
-    """``identity``, ``keep_id`` and ``group_size`` of the documents in the ``shared`` buckets."""
-    identity = F.struct("doc_id", "text_hash").alias("identity")
-    shared = stored(shared.distinct(), "shared-digests")
-    inside = salted_join(sieve(digests, shared, "digest")[0], shared, ["digest"], "doc_id")
-    inside = stored(inside.select("doc_id").distinct(), "suspects")
+def _check_bytes(docs: DataFrame, digests: DataFrame, shared: DataFrame) -> Lookup:
+    """The ``keeper`` and ``group_size`` of each ``identity`` in the buckets of ``shared`` digests."""
+    shared = Lookup.of(shared.distinct(), "shared-digests")
+    inside = shared.join_to(sieve(digests, shared.rows, "digest")[0], ["digest"], "row")
+    inside = inside.groupBy("doc_id", "sha256").agg(F.min("row").alias("row"), F.count("*").alias("n"))
+    inside = stored(inside, "suspects")
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     texts = _normalised(sieve(texts, inside, "doc_id")[0], with_bytes=True)
-    texts = texts.join(inside, texts["doc_id"].eqNullSafe(inside["doc_id"]), "semi")
-    texts = stored(texts.select(identity, "digest", "bytes"), "suspect-texts")
+    texts = texts.selectExpr(_IDENTITY, "digest", "bytes").dropDuplicates(["identity"])
+    texts = stored(texts.join(inside.selectExpr(_IDENTITY, "row", "n"), "identity"), "suspect-texts")
     groups = texts.groupBy("digest", "bytes").agg(
-        F.max("identity.doc_id").alias("keep_id"), F.count("*").alias("group_size")
+        F.max(F.struct("identity.doc_id", "row")).alias("keeper"),
+        F.sum("n").alias("group_size"),
+        F.expr("min(row) < 0 AS seen_before"),
     )
     judged = salted_join(texts, groups, ["digest", "bytes"], "identity")
-    return judged.select("identity", "keep_id", "group_size").distinct()
+    return Lookup.of(judged.select("identity", "keeper", "group_size", "seen_before"), "checked")
 
 
-def _verdicts(digests: DataFrame, checked: DataFrame) -> DataFrame:
-    """One row per row of ``digests``. Of rows that are repeated whole, only the first is kept."""
-    rows = digests.withColumn("identity", F.struct("doc_id", "text_hash"))
-    rows = rows.join(checked, "identity", "left").selectExpr(
+def _verdicts(digests: DataFrame, checked: Lookup) -> DataFrame:
+    rows = checked.join_to(digests.selectExpr("*", _IDENTITY), ["identity"], "row", "left")
+    return rows.selectExpr(
         "doc_id",
-        "if(group_size IS NULL, doc_id, keep_id) AS keep_id",
+        "if(keeper IS NULL, doc_id, keeper.doc_id) AS keep_id",
         "coalesce(group_size, 1L) AS group_size",
+        "coalesce(row = keeper.row, true) AS kept",
         "lower(hex(sha256)) AS text_sha256",
         "text_hash",
+        "coalesce(seen_before, false) AS seen_before",
     )
-    first = "row_number() OVER (PARTITION BY doc_id, text_sha256 ORDER BY text_hash) = 1"
-    kept = f"doc_id <=> keep_id AND {first} AS kept"
-    return rows.selectExpr("doc_id", "keep_id", "group_size", kept, "text_sha256", "text_hash")
 
 
 def match_batch(batch: DataFrame, snapshots: Sequence[Snapshot]) -> DataFrame:
-    """The rows of ``find_copies`` for a new batch, whose groups also count the snapshots' copies."""
+    """The rows of ``find_copies`` for a new batch, whose groups also count the snapshots' copies.
+
+    ``seen_before`` says whether a snapshot has the text, so the rows that add to the corpus are
+    those that are kept and were not seen before.
+    """
 
     def match() -> DataFrame:
         incoming = stored(digest_table(batch), "digests")
         texts = [docs.select("doc_id", "text") for docs in (batch, *(s.docs for s in snapshots))]
-        digests = reduce(DataFrame.union, (s.digests for s in snapshots), incoming)
+        # Negative row numbers mark the rows of snapshots.
+        earlier = (s.digests.withColumn("row", -1 - F.col("row")) for s in snapshots)
+        digests = reduce(DataFrame.union, earlier, incoming)
         shared = _shared_digests(incoming, snapshots)
         return _verdicts(incoming, _check_bytes(reduce(DataFrame.union, texts), digests, shared))
 
@@ -182,7 +192,8 @@ def find_copies(docs: DataFrame, batches: int = 2, shard_digests=SHARD_DIGESTS)
             if number + 1 < batches:
                 filters = stored(build_filters(incoming, shard_digests), "filters")
                 snapshots.append(Snapshot(docs.where(arrives), incoming, filters))
-        return _verdicts(digests, _check_bytes(docs, digests, reduce(DataFrame.union, shared)))
+        checked = _check_bytes(docs, digests, reduce(DataFrame.union, shared))
+        return _verdicts(digests, checked).drop("seen_before")
 
     return stored_result(match, "exact-copies")
 

@@ -2,13 +2,13 @@
 
 A text's tokens are its words, with A to Z in lower case, and then one end mark. Every token of the
 training texts is counted. The frequent words are clustered, and their probabilities travel with
-the tasks. All rarer words share one class and keep their exact counts in a table that is joined.
-Words are known by their ``xxhash64``.
+the tasks. All rarer words share one class and keep their exact counts in a table that is joined,
+so no frequent word is ever a join key. Words are known by their ``xxhash64``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from math import log10
 
@@ -26,6 +26,8 @@ from loanloom.sources.scratch import stored
 # The end mark is the empty word, which no text contains.
 END = int(hashes(pa.array([""]))[0])
 
+_TIER = "int(4 * log2(count))"
+
 
 @dataclass(frozen=True)
 class ModelShape:
@@ -131,8 +133,10 @@ def fit_class_model(docs: DataFrame, shape: ModelShape = ModelShape()) -> ClassM
     """
     texts = docs.select(text_of().alias("text"))
     counts = stored(_word_counts(texts), "word-counts")
-    n_words, n_tokens = counts.selectExpr("count(*)", "coalesce(sum(count), 0)").first()
-    words, word_counts = _most_frequent(counts, max(shape.carried_words, shape.clustered_words + 1))
+    tiers = counts.groupBy(F.expr(_TIER)).agg(F.count("*"), F.sum("count")).collect()
+    n_words, n_tokens = (sum(tier[column] for tier in tiers) for column in (1, 2))
+    carried = max(shape.carried_words, shape.clustered_words + 1)
+    words, word_counts = _most_frequent(counts, {tier: size for tier, size, _ in tiers}, carried)
 
     # Clustered words are numbered by rank. Then come the end mark, and all rarer words as one.
     clustered = min(shape.clustered_words, max(len(words) - 1, 0))
@@ -145,7 +149,7 @@ def fit_class_model(docs: DataFrame, shape: ModelShape = ModelShape()) -> ClassM
     classes = cluster_words(pairs, start, shape.classes, shape.rounds)
 
     members = np.bincount(classes.class_of)
-    members[-1] = max(n_words - clustered - 1, 0) + 1
+    members[-2:] = min(n_words, 1), max(n_words - clustered - 1, 0) + 1
     steps = _steps(classes, members, shape)
     frequent = FrequentWords(
         words, word_counts, classes.class_of[numbers].astype(np.int16), steps, shape.added_word_count
@@ -163,9 +167,14 @@ def _word_counts(texts: DataFrame) -> DataFrame:
     return partial.groupBy("word").agg(F.sum("count").alias("count"))
 
 
-def _most_frequent(counts: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """The end mark and then the most frequent words, ``limit`` in all, with their counts."""
-    table = counts.orderBy(F.col("word") != END, F.desc("count"), "word").limit(limit).toArrow()
+def _most_frequent(counts: DataFrame, tiers: Mapping[int, int], limit: int) -> tuple[np.ndarray, ...]:
+    """The end mark and then the most frequent words, ``limit`` in all, with their counts.
+
+    ``tiers`` has the number of words in each tier of counts, so only the top tiers are sorted.
+    """
+    lowest = max((t for t in tiers if sum(tiers[n] for n in tiers if n >= t) >= limit), default=0)
+    leading = counts.where(f"{_TIER} >= {lowest} OR word = {END}L")
+    table = leading.orderBy(F.col("word") != END, F.desc("count"), "word").limit(limit).toArrow()
     return table["word"].to_numpy(), table["count"].to_numpy()
 
 

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from loanloom.llm.texts import text_of
 from loanloom.llm.training import agreed_labels
-from loanloom.operators.joins import salted_join
-from loanloom.sources.scratch import staged, stored
+from loanloom.operators.joins import Lookup
+from loanloom.sources.scratch import stored
 
 WHITE_SPACE = r"\\x20\\x09-\\x0D"
 SYMBOLS = "[#*$%&|<>]"
@@ -36,11 +36,11 @@ class Rule:
 
 
 RULES = {
-    "symbols": Rule("n_symbols / n_words", (0.1, 0.2, 0.4, 0.8)),
-    "duplicate_lines": Rule("n_dup_lines / n_lines", (0.2, 0.3, 0.5, 0.7)),
-    "repeated_words": Rule("1 - n_distinct_words / n_words", (0.6, 0.7, 0.8, 0.9)),
-    "capitals": Rule("n_capitals / word_chars", (0.1, 0.2, 0.4, 0.6)),
-    "long_words": Rule("word_chars / n_words", (8, 10, 15, 30)),
+    "symbols": Rule("try_divide(n_symbols, n_words)", (0.1, 0.2, 0.4, 0.8)),
+    "duplicate_lines": Rule("try_divide(n_dup_lines, n_lines)", (0.2, 0.3, 0.5, 0.7)),
+    "repeated_words": Rule("1 - try_divide(n_distinct_words, n_words)", (0.6, 0.7, 0.8, 0.9)),
+    "capitals": Rule("try_divide(n_capitals, word_chars)", (0.1, 0.2, 0.4, 0.6)),
+    "long_words": Rule("try_divide(word_chars, n_words)", (8, 10, 15, 30)),
 }
 
 
@@ -168,13 +168,8 @@ def judge_quality(
     and columns not named here are ignored.
     """
     measured = stored(measure(docs, strata), "quality-signals")
-    chosen = calibrate(measured, labels, risk)
-    folder = staged(chosen, "quality-cutoffs")
-    cutoffs = folder.read(chosen.schema)
-    if folder.is_small():
-        joined = measured.join(F.broadcast(cutoffs), "stratum", "left")
-    else:
-        joined = salted_join(measured, cutoffs, ["stratum"], "doc_id", "left")
+    cutoffs = Lookup.of(calibrate(measured, labels, risk), "quality-cutoffs")
+    joined = cutoffs.join_to(measured, ["stratum"], "doc_id", "left")
     broken = ", ".join(f"if({r.signal} > max_{n}, '{n}', NULL)" for n, r in risk.rules.items())
     return joined.selectExpr(
         *measured.columns,

@@ -1,5 +1,7 @@
 """Ready-made corpus queries of the form ``(spark, data_dir)``, each over its whole table."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,6 +67,16 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_copies(tables.documents(spark, data_dir)).drop("text_hash")
 
 
+_LOWERED = f"translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}')"
+
+EXACT_COPIES_SQL = f"""
+SELECT doc_id, max(doc_id) OVER same AS keep_id, count(*) OVER same AS group_size,
+  doc_id = keep_id AS kept, sha256(lowered) AS text_sha256
+FROM (SELECT doc_id, {_LOWERED} AS lowered FROM documents)
+WINDOW same AS (PARTITION BY lowered)
+"""
+
+
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each text is under a class bigram model, beside a unigram baseline."""
     docs, held_out = tables.documents(spark, data_dir), in_fold(*LANGUAGE_HOLDOUT)
@@ -107,11 +119,51 @@ def near_copy_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_near_copies(tables.documents(spark, data_dir))
 
 
+NEAR_COPY_COMPONENTS_SQL = rf"""
+WITH RECURSIVE split AS (
+  SELECT doc_id, regexp_extract_all({_LOWERED}, '[^\x20\x09-\x0D]+') AS words FROM documents
+), sets AS (
+  SELECT doc_id, list_distinct(
+    [array_to_string(words[i:i + 4], ' ') FOR i IN range(1, greatest(len(words) - 3, 2)) IF len(words) > 0]
+  ) AS shingles
+  FROM split
+), cells AS (
+  SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets
+), links AS (
+  SELECT a.doc_id, b.doc_id AS other FROM cells a JOIN cells b USING (shingle)
+  GROUP BY a.doc_id, b.doc_id, a.size, b.size
+  HAVING 100 * count(*) >= 75 * (a.size + b.size - count(*))
+), reached AS (
+  SELECT doc_id, doc_id AS other FROM sets
+  UNION
+  SELECT reached.doc_id, links.other FROM reached JOIN links ON links.doc_id = reached.other
+)
+SELECT doc_id, any_value(len(shingles)) AS n_shingles, min(other) AS component_id,
+  count(*) AS component_size
+FROM sets JOIN reached USING (doc_id) GROUP BY doc_id
+"""
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page is allowed or blocked by ``URL_RULES``; without a rule it is allowed."""
     return judge_urls(tables.pages(spark, data_dir), spark.createDataFrame(URL_RULES, RULE))
 
 
+URL_VERDICTS_SQL = f"""
+WITH tails AS (
+  SELECT page_id, if(url LIKE '%://%', url[strpos(url, '://') + 3:], '') AS tail FROM pages
+), parts AS (
+  SELECT page_id, split_part(split_part(tail, '#', 1), '?', 1) AS place,
+    translate(split_part(place, '/', 1), '{ascii_uppercase}', '{ascii_lowercase}') AS host,
+    place[length(host) + 1:] AS path
+  FROM tails
+), rules (domain, prefix, verdict) AS (VALUES {", ".join(map(str, URL_RULES))})
+SELECT page_id, host, path, domain || prefix AS rule, coalesce(verdict, 'allow') AS verdict
+FROM parts LEFT JOIN rules ON ends_with('.' || host, '.' || domain) AND starts_with(path, prefix)
+QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1
+"""
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probability that each document is good."""
     docs = tables.documents(spark, data_dir)

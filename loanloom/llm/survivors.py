@@ -17,13 +17,13 @@ def keep_one_per_group(docs: DataFrame, members: DataFrame) -> DataFrame:
 
     ``members`` has ``doc_id``, ``text_hash``, ``group`` and ``kept``, and may repeat rows.
     """
-    members = members.groupBy("doc_id", "text_hash", "group").agg(F.max("kept").alias("kept"))
-    id_type = docs.schema["doc_id"].dataType
-    members = stored(members.withColumn("doc_id", F.col("doc_id").cast(id_type)), "copies")
-    doubtful, certain = sieve(docs, members, "doc_id")
+    members = members.withColumn("doc_id", F.col("doc_id").cast(docs.schema["doc_id"].dataType))
+    verdicts = members.groupBy("doc_id", "text_hash", "group").agg(F.max("kept").alias("kept"))
+    verdicts = stored(verdicts, "copies")
+    doubtful, certain = sieve(docs, verdicts, "doc_id")
 
     identity = F.struct("doc_id", "text_hash").alias("identity")
     rows = doubtful.select(F.struct("*").alias("row"), "doc_id", text_hash()).select(identity, "row")
-    judged = rows.join(members.select(identity, "group", "kept"), "identity", "left")
+    judged = rows.join(verdicts.select(identity, "group", "kept"), "identity", "left")
     keepers = judged.where("kept").dropDuplicates(["group"])
     return certain.union(judged.where("kept IS NULL").union(keepers).select("row.*"))

@@ -41,7 +41,8 @@ SECOND_PERSON = (
 # Characters that are written in place of letters to slip past filters.
 LOOKALIKES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s"}
 DISGUISED = r"\pL[0-9@$*._-]+\pL|^[0-9@$]\pL{3}"
-EDGE_MARKS = string.punctuation.replace("@", "").replace("$", "") + "¡¿«»“”‘’…"
+TRAILING_MARKS = string.punctuation + "¡¿«»“”‘’…"
+LEADING_MARKS = "".join(mark for mark in TRAILING_MARKS if mark not in LOOKALIKES)
 # Capitals, exclamation marks, question marks, sentence punctuation and masking symbols.
 MARKS = (string.ascii_uppercase.encode(), b"!", b"?", b".,;:", b"*#@$%&")
 
@@ -57,7 +58,7 @@ NEARBY_WORDS = 4
 
 def _plain_words(words: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Words in lower case without edge punctuation or disguise, and which were disguised."""
-    words = pc.utf8_trim(pc.utf8_lower(words), EDGE_MARKS)
+    words = pc.utf8_ltrim(pc.utf8_rtrim(pc.utf8_lower(words), TRAILING_MARKS), LEADING_MARKS)
     disguised = pc.match_substring_regex(words, DISGUISED)
     unmasked = pc.replace_substring_regex(words.filter(disguised), r"[*._-]", "")
     for sign, letter in LOOKALIKES.items():

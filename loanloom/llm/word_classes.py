@@ -48,8 +48,8 @@ class WordClasses:
             _growth(bigrams[:, after > 0], after[after > 0]).sum(axis=1)
             + _growth(bigrams[before > 0], before[before > 0, None]).sum(axis=0)
             + (_growth(own, after + before + repeats) - _growth(own, after) - _growth(own, before))
-            - _growth(bigrams.sum(axis=1), after.sum() + repeats)
-            - _growth(bigrams.sum(axis=0), before.sum() + repeats)
+            - _growth(bigrams.sum(axis=1) + before, after.sum() + repeats)
+            - _growth(bigrams.sum(axis=0) + after, before.sum() + repeats)
         )
         return joined - joined[home]
 
