@@ -20,6 +20,11 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def salt(rows: DataFrame, spread_by: Column | str) -> Column:
+    """A number that deals ``rows`` evenly and repeatably among the tasks of a shuffle."""
+    return F.pmod(F.xxhash64(spread_by), shuffle_partitions(rows))
+
+
 def sieve(rows: DataFrame, keys: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     """``rows`` split without a shuffle: those whose ``key`` may be in ``keys``, and the others.
 
@@ -52,7 +57,7 @@ def salted_join(
     Rows are salted by ``spread_by``. A row of ``table`` is copied only to the salts that its key
     really has, so rare keys cost nothing extra. ``rows`` is read twice and should be stored.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), shuffle_partitions(rows)))
+    salted = rows.withColumn("_salt", salt(rows, spread_by))
     copies = salted.select(*keys, "_salt").distinct().join(table, list(keys))
     salted, copies = (
         side.withColumn("_salt", F.xxhash64(*keys, "_salt")) for side in (salted, copies)
@@ -60,6 +65,20 @@ def salted_join(
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def with_totals(
+    rows: DataFrame, keys: Sequence[str], spread_by: Column | str, *aggregates: Column
+) -> DataFrame:
+    """``rows`` with ``aggregates`` over all rows of their key, which must not be null.
+
+    A window would bring a key's rows to one task. Here only partial totals meet, and the result is
+    sent back to each salt that the key has. ``rows`` is read twice and should be stored.
+    """
+    salted = rows.withColumn("_salt", salt(rows, spread_by))
+    totals = salted.groupBy(*keys).agg(*aggregates, F.collect_set("_salt").alias("_salt"))
+    copies = totals.withColumn("_salt", F.explode("_salt"))
+    return salted.join(copies, [*keys, "_salt"]).drop("_salt")
+
+
 @dataclass(frozen=True)
 class Lookup:
     """A stored table, and whether it was measured small enough to send to every executor."""

@@ -1,6 +1,7 @@
 """Sieved and salted joins give the rows of plain joins."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from loanloom.operators import joins
 from tests.results import in_order
@@ -28,12 +29,27 @@ def test_a_sieve_parts_the_rows_and_holds_back_no_match(rows, table, monkeypatch
     assert passed.count() == (9000 if words == 1 else pytest.approx(matches, abs=5))
 
 
-@pytest.mark.parametrize("how", ["inner", "left"])
-def test_a_salted_join_shares_a_hot_key_among_tasks(rows, table, configure, how):
+@pytest.fixture
+def plain_shuffles(configure):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     configure("spark.sql.adaptive.enabled", False)
     configure("spark.sql.shuffle.partitions", 32)
+
+
+def largest_task(rows) -> int:
+    tasks = rows.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    return max(size for _, size in tasks.collect())
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_salted_join_shares_a_hot_key_among_tasks(rows, table, plain_shuffles, how):
     joined = joins.salted_join(rows, table, ["key"], "id", how)
     assert in_order(joined) == in_order(rows.join(table, "key", how))
-    tasks = joined.selectExpr("spark_partition_id() AS task").groupBy("task").count()
-    assert max(size for _, size in tasks.collect()) < 1000
+    assert largest_task(joined) < 1000
+
+
+def test_totals_are_those_of_a_window_but_share_a_hot_key_among_tasks(rows, plain_shuffles):
+    keyed = rows.select("key", "id").dropna()
+    totalled = joins.with_totals(keyed, ["key"], "id", F.sum("id").alias("total"))
+    assert in_order(totalled) == in_order(keyed.selectExpr("*", "sum(id) OVER (PARTITION BY key)"))
+    assert largest_task(totalled) < 1000
