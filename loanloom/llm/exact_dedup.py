@@ -1,10 +1,10 @@
 """Exact deduplication of a corpus that grows by immutable snapshots.
 
 Texts are equal if they are identical after lower-casing A to Z; null counts as empty. A sealed
-snapshot stores the 64-bit digest of every text, and a binary fuse filter per shard of digests. The
-distinct digests of a new batch are screened by the filters, and only the positives join the
-snapshot's exact buckets, which are its documents with that digest. Digests that repeat within the
-batch are grouped separately. Only then are texts fetched, and their bytes decide.
+snapshot stores an exact bucket for each 64-bit digest, and a binary fuse filter per shard of
+digests. The digests of a new batch are screened by the filters, and only the positives join the
+buckets. Duplicates within the batch are grouped separately. Only texts that either step suspects
+are fetched, and their bytes decide.
 """
 
 from __future__ import annotations
@@ -18,13 +18,13 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanloom.llm.fuse_filter import FuseFilter
-from loanloom.llm.survivors import keep_one_per_group, text_hash
+from loanloom.llm.survivors import drop_rejected, fetch, keyed_texts
 from loanloom.llm.texts import as_bytes, chunked
-from loanloom.operators.joins import Lookup, salted_join, sieve, sieved_join
+from loanloom.operators.joins import salt, sieved_join
 from loanloom.sources.folders import Folder
 from loanloom.sources.scratch import stored, stored_result
 
@@ -32,30 +32,29 @@ from loanloom.sources.scratch import stored, stored_result
 SHARD_DIGESTS = 2**19
 FILTER = "shard long, shards long, seed long, segment_length long, cells binary"
 
-# Rows with one id and one SHA-256 are repeats of a single document.
-_IDENTITY = "struct(doc_id, sha256) AS identity"
+VERDICT = ("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 
 @dataclass(frozen=True)
 class Snapshot:
-    """Documents that no longer change, with their stored digests and filters."""
+    """Documents that no longer change, with their stored buckets and filters."""
 
     docs: DataFrame
-    digests: DataFrame
+    buckets: DataFrame
     filters: DataFrame
 
     @classmethod
     def seal(cls, docs: DataFrame, folder: Folder, shard_digests=SHARD_DIGESTS) -> Snapshot:
         """Index ``docs`` in ``folder``, which must not hold a snapshot yet."""
-        digest_table(docs).write.parquet((folder / "digests").path)
-        filters = build_filters((folder / "digests").read(), shard_digests)
+        bucket_table(docs).write.parquet((folder / "buckets").path)
+        filters = build_filters((folder / "buckets").read(), shard_digests)
         filters.write.parquet((folder / "filters").path)
         return cls.open(docs, folder)
 
     @classmethod
     def open(cls, docs: DataFrame, folder: Folder) -> Snapshot:
         """The snapshot of ``docs`` that was sealed in ``folder``."""
-        return cls(docs, (folder / "digests").read(), (folder / "filters").read(FILTER))
+        return cls(docs, (folder / "buckets").read(), (folder / "filters").read(FILTER))
 
     def screen(self, digests: DataFrame) -> DataFrame:
         """Of distinct ``digests`` all that the snapshot has, and 1 in 256 of the others."""
@@ -66,139 +65,143 @@ class Snapshot:
             fuse = FuseFilter(**filters.drop_columns(["shard", "shards"]).to_pylist()[0])
             return incoming.select(["digest"]).filter(fuse.may_contain(incoming["digest"].to_numpy()))
 
-        shards = self.filters.agg(F.max("shards")).first()[0] or 1
+        (shards,) = self.filters.select("shards").first() or (1,)
         incoming = digests.select("digest", F.pmod("digest", shards).alias("shard"))
         paired = incoming.groupBy("shard").cogroup(self.filters.groupBy("shard"))
         return paired.applyInArrow(probe, "digest long")
 
+    def matching_buckets(self, digests: DataFrame) -> DataFrame:
+        """The snapshot's buckets for ``digests``. Only the positives of ``screen`` are looked up."""
+        return sieved_join(self.buckets, stored(self.screen(digests), "positives"), "digest", "semi")
 
-def _normalised(docs: DataFrame, with_bytes: bool) -> DataFrame:
-    def normalise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunked(batches):
-            lowered = pc.ascii_lower(batch["text"]).cast(pa.binary())
-            sums = [hashlib.sha256(text).digest() for text in as_bytes(lowered)]
-            columns = {name: batch[name] for name in batch.schema.names if name != "text"}
-            columns |= {"sha256": pa.array(sums, pa.binary()), "digest": shorten(sums)}
-            yield pa.record_batch(columns | ({"bytes": lowered} if with_bytes else {}))
 
-    text = F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
-    schema = "doc_id long, text_hash long, sha256 binary, digest long" + ", bytes binary" * with_bytes
-    return docs.select(F.col("doc_id").cast("long"), text_hash(), text).mapInArrow(normalise, schema)
+def _lowered(texts: pa.Array) -> pa.Array:
+    return pc.ascii_lower(texts).cast(pa.binary())
 
 
-def shorten(sums: Sequence[bytes]) -> np.ndarray:
-    """The digests that filters and buckets use: the first 8 bytes of each SHA-256."""
-    return np.frombuffer(b"".join(sums), "<i8")[::4]
+def checksums(texts: pa.Array) -> list[bytes]:
+    """The SHA-256 of each text with A to Z in lower case."""
+    return [hashlib.sha256(text).digest() for text in as_bytes(_lowered(texts))]
 
 
-def digest_table(docs: DataFrame) -> DataFrame:
-    """Per row ``doc_id``, ``text_hash``, the ``sha256`` and ``digest`` of its normalised text, and
-    a ``row`` number, which holds once the table is stored."""
-    return _normalised(docs, with_bytes=False).withColumn("row", F.monotonically_increasing_id())
+def bucket_table(docs: DataFrame, batches: int = 1) -> DataFrame:
+    """Per ``batch`` and ``sha256``, its number of ``rows`` and the ``key`` of one of them.
+
+    The first 8 bytes are the ``digest``. Rows are dealt into ``batches`` by a hash of their key.
+    """
+
+    def describe(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunked(chunks):
+            sums = checksums(chunk["text"])
+            digests = np.frombuffer(b"".join(sums), "<i8")[::4]
+            yield pa.record_batch({"key": chunk["key"], "digest": digests, "sha256": sums})
+
+    texts = keyed_texts(docs).select("key", "text")
+    described = texts.mapInArrow(describe, "key long, digest long, sha256 binary")
+    grouped = described.groupBy(F.pmod(F.xxhash64("key"), batches).alias("batch"), "digest", "sha256")
+    return grouped.agg(F.count("*").alias("rows"), F.max("key").alias("key"))
 
 
-def build_filters(digests: DataFrame, shard_digests: int = SHARD_DIGESTS) -> DataFrame:
+def build_filters(buckets: DataFrame, shard_digests: int = SHARD_DIGESTS) -> DataFrame:
     """One row of ``FILTER`` for each shard that has a digest."""
-    shards = max(math.ceil(digests.count() / shard_digests), 1)
+    shards = max(math.ceil(buckets.count() / shard_digests), 1)
 
     def build(shard: pa.Table) -> pa.Table:
         fuse = FuseFilter.build(shard["digest"].to_numpy())
         place = {"shard": shard["shard"][0].as_py(), "shards": shards}
         return pa.Table.from_pylist([place | asdict(fuse)])
 
-    distinct = digests.select("digest").distinct().withColumn("shard", F.pmod("digest", shards))
-    return distinct.groupBy("shard").applyInArrow(build, FILTER)
+    dealt = buckets.select("digest", F.pmod("digest", shards).alias("shard"))
+    return dealt.groupBy("shard").applyInArrow(build, FILTER)
 
 
-def _shared_digests(incoming: DataFrame, snapshots: Sequence[Snapshot]) -> DataFrame:
-    """The digests of a batch that it repeats, or for which a snapshot has a bucket."""
-    counts = incoming.groupBy("digest").count()
-    known = (
-        sieved_join(earlier.digests, stored(earlier.screen(counts), "positives"), "digest", "semi")
-        for earlier in snapshots
+def _compare_bytes(texts: DataFrame) -> DataFrame:
+    """The verdicts of ``keyed_texts``, grouped by their bytes; ``earlier`` ones only mark a group.
+
+    A group is first split into parts, each of which keeps its list of rows. Only one text per part
+    goes on to meet the other parts.
+    """
+    row = F.when(~F.col("earlier"), F.struct("doc_id", "text_hash"))
+    parts = (
+        texts.withColumn("bytes", F.arrow_udf(lambda chunk: _lowered(chunk), "binary")("text"))
+        .groupBy("bytes", salt(texts, "key").alias("salt"))
+        .agg(F.sort_array(F.collect_list(row), asc=False).alias("rows"), F.max("earlier").alias("seen"))
     )
-    found = (part.select("digest") for part in (counts.where("count > 1"), *known))
-    return reduce(DataFrame.union, found)
-
-
-def _check_bytes(docs: DataFrame, digests: DataFrame, shared: DataFrame) -> Lookup:
-    """The ``keeper`` and ``group_size`` of each ``identity`` in the buckets of ``shared`` digests."""
-    shared = Lookup.of(shared.distinct(), "shared-digests")
-    inside = shared.join_to(sieve(digests, shared.rows, "digest")[0], ["digest"], "row")
-    inside = inside.groupBy("doc_id", "sha256").agg(F.min("row").alias("row"), F.count("*").alias("n"))
-    inside = stored(inside, "suspects")
-
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    texts = _normalised(sieve(texts, inside, "doc_id")[0], with_bytes=True)
-    texts = texts.selectExpr(_IDENTITY, "digest", "bytes").dropDuplicates(["identity"])
-    texts = stored(texts.join(inside.selectExpr(_IDENTITY, "row", "n"), "identity"), "suspect-texts")
-    groups = texts.groupBy("digest", "bytes").agg(
-        F.max(F.struct("identity.doc_id", "row")).alias("keeper"),
-        F.sum("n").alias("group_size"),
-        F.expr("min(row) < 0 AS seen_before"),
+    parts = stored(parts.withColumn("part", F.monotonically_increasing_id()), "text-parts")
+    same = Window.partitionBy("bytes")
+    totals = parts.selectExpr("part", "bytes", "seen", "get(rows, 0) last", "size(rows) size").select(
+        "part",
+        F.max("last").over(same).alias("keeper"),
+        F.sum("size").over(same).alias("group_size"),
+        F.max("seen").over(same).alias("seen_before"),
+        F.sha2("bytes", 256).alias("text_sha256"),
     )
-    judged = salted_join(texts, groups, ["digest", "bytes"], "identity")
-    return Lookup.of(judged.select("identity", "keeper", "group_size", "seen_before"), "checked")
-
-
-def _verdicts(digests: DataFrame, checked: Lookup) -> DataFrame:
-    rows = checked.join_to(digests.selectExpr("*", _IDENTITY), ["identity"], "row", "left")
-    return rows.selectExpr(
-        "doc_id",
-        "if(keeper IS NULL, doc_id, keeper.doc_id) AS keep_id",
-        "coalesce(group_size, 1L) AS group_size",
-        "coalesce(row = keeper.row, true) AS kept",
-        "lower(hex(sha256)) AS text_sha256",
-        "text_hash",
-        "coalesce(seen_before, false) AS seen_before",
+    rows = parts.select("part", "rows").join(totals, "part")
+    return rows.selectExpr("*", "posexplode(rows) AS (place, row)").selectExpr(
+        *("row.doc_id", "keeper.doc_id AS keep_id", "group_size", "place = 0 AND row = keeper AS kept"),
+        *("text_sha256", "seen_before", "row.text_hash"),
+    )
+
+
+def _verdicts(
+    docs: DataFrame, buckets: DataFrame, matches: Sequence[DataFrame], earlier: Sequence[DataFrame] = ()
+) -> DataFrame:
+    """Rows that are alone in their bucket and among no ``matches`` stay; the rest are compared."""
+    texts, alone = keyed_texts(docs), buckets.where("rows = 1")
+    for match in matches:
+        alone = alone.join(match.select("digest"), "digest", "anti")
+    keys = texts.groupBy("key").agg(F.max("doc_id").alias("doc_id"), F.count("*").alias("rows"))
+    screened = keys.join(alone.select("key", "sha256"), "key", "left")
+    screened = stored(screened.selectExpr("*", "rows > 1 OR sha256 IS NULL AS suspect"), "screened")
+
+    suspects = fetch(texts, screened.where("suspect")).withColumn("earlier", F.lit(False))
+    marked = (known.withColumn("earlier", F.lit(True)) for known in earlier)
+    cleared = screened.where("NOT suspect").selectExpr(
+        *("doc_id", "doc_id AS keep_id", "1L AS group_size", "true AS kept"),
+        *("lower(hex(sha256)) AS text_sha256", "false AS seen_before"),
     )
+    compared = _compare_bytes(reduce(DataFrame.union, marked, suspects))
+    return compared.unionByName(cleared, allowMissingColumns=True)
 
 
 def match_batch(batch: DataFrame, snapshots: Sequence[Snapshot]) -> DataFrame:
-    """The rows of ``find_copies`` for a new batch, whose groups also count the snapshots' copies.
+    """The rows of ``find_copies`` for a new batch, and whether a snapshot has ``seen_before`` each.
 
-    ``seen_before`` says whether a snapshot has the text, so the rows that add to the corpus are
-    those that are kept and were not seen before.
+    The rows that add to the corpus are those that are kept and were not seen before.
     """
 
     def match() -> DataFrame:
-        incoming = stored(digest_table(batch), "digests")
-        texts = [docs.select("doc_id", "text") for docs in (batch, *(s.docs for s in snapshots))]
-        # Negative row numbers mark the rows of snapshots.
-        earlier = (s.digests.withColumn("row", -1 - F.col("row")) for s in snapshots)
-        digests = reduce(DataFrame.union, earlier, incoming)
-        shared = _shared_digests(incoming, snapshots)
-        return _verdicts(incoming, _check_bytes(reduce(DataFrame.union, texts), digests, shared))
+        incoming = stored(bucket_table(batch), "buckets")
+        matches = [stored(snapshot.matching_buckets(incoming), "matches") for snapshot in snapshots]
+        earlier = [fetch(keyed_texts(s.docs), found) for s, found in zip(snapshots, matches)]
+        return _verdicts(batch, incoming, matches, earlier).select(*VERDICT, "seen_before")
 
     return stored_result(match, "exact-copies")
 
 
+def _judge_in_batches(docs: DataFrame, batches: int = 2, shard_digests=SHARD_DIGESTS) -> DataFrame:
+    buckets = stored(bucket_table(docs, batches), "buckets")
+    matches = []
+    for number in range(batches - 1):
+        sealed, later = buckets.where(f"batch = {number}"), buckets.where(f"batch > {number}")
+        snapshot = Snapshot(docs, sealed, stored(build_filters(sealed, shard_digests), "filters"))
+        matches.append(snapshot.matching_buckets(later))
+    return _verdicts(docs, buckets, matches)
+
+
 def find_copies(docs: DataFrame, batches: int = 2, shard_digests=SHARD_DIGESTS) -> DataFrame:
-    """Per row: ``doc_id``, ``keep_id``, ``group_size``, ``kept``, ``text_sha256``, ``text_hash``.
+    """Per row: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``.
 
     The corpus is taken in ``batches`` parts, each a snapshot for those after it; their number does
     not change the result. Of equal texts exactly one row is kept, with the largest ``doc_id``. A
-    null id is the smallest, repeated rows all count, and other columns are ignored.
+    null id is the smallest, repeated rows all count, other columns are ignored, and an empty table
+    gives no rows.
     """
-
-    def match() -> DataFrame:
-        digests = stored(digest_table(docs), "digests")
-        snapshots: list[Snapshot] = []
-        shared = []
-        for number in range(batches):
-            arrives = F.pmod(F.xxhash64(F.col("doc_id").cast("long")), batches) == number
-            incoming = digests.where(arrives)
-            shared.append(_shared_digests(incoming, snapshots))
-            if number + 1 < batches:
-                filters = stored(build_filters(incoming, shard_digests), "filters")
-                snapshots.append(Snapshot(docs.where(arrives), incoming, filters))
-        checked = _check_bytes(docs, digests, reduce(DataFrame.union, shared))
-        return _verdicts(digests, checked).drop("seen_before")
-
-    return stored_result(match, "exact-copies")
+    return stored_result(
+        lambda: _judge_in_batches(docs, batches, shard_digests).select(*VERDICT), "exact-copies"
+    )
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that ``find_copies`` keeps, with all their columns."""
-    copies = find_copies(docs).where("group_size > 1")
-    return keep_one_per_group(docs, copies.withColumnRenamed("text_sha256", "group"))
+    return drop_rejected(docs, lambda: _judge_in_batches(docs).where("group_size > 1"))

@@ -64,7 +64,7 @@ def _predictions(docs: DataFrame, score: Column, holdout: tuple[int, int]) -> Da
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents repeat another's text, and which of each group stays."""
-    return find_copies(tables.documents(spark, data_dir)).drop("text_hash")
+    return find_copies(tables.documents(spark, data_dir))
 
 
 _LOWERED = f"translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}')"

@@ -1,10 +1,59 @@
-"""Applying deduplication verdicts to a corpus while shuffling little more than the copies."""
+"""Fetching or dropping the few documents that may be copies, without shuffling all the others.
 
-from pyspark.sql import Column, DataFrame
+Documents must be the same each time they are read, as stored tables are.
+"""
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanloom.operators.joins import sieve
-from loanloom.sources.scratch import stored
+from loanloom.operators.joins import sieve, sieved_join
+from loanloom.sources.scratch import stored, stored_result
+
+
+def _text_hash() -> Column:
+    return F.xxhash64(F.col("text").cast("string")).alias("text_hash")
+
+
+def _key(text_hash: Column | str) -> Column:
+    return F.coalesce(F.col("doc_id").cast("long"), text_hash).alias("key")
+
+
+def keyed_texts(docs: DataFrame) -> DataFrame:
+    """Per row ``doc_id``, ``text``, its ``text_hash``, and a ``key`` to find the row again.
+
+    The key is the id or, without one, the hash. The hash also tells apart the texts of one id.
+    """
+    text = F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
+    return docs.select(_key(_text_hash()), F.col("doc_id").cast("long"), _text_hash(), text)
+
+
+def fetch(texts: DataFrame, keys: DataFrame) -> DataFrame:
+    """The ``keyed_texts`` whose ``key`` is among the stored ``keys``."""
+    return sieved_join(texts, keys.select("key"), "key", "semi")
+
+
+def drop_rejected(docs: DataFrame, judge: Callable[[], DataFrame]) -> DataFrame:
+    """``docs`` with all their columns, less the rows that ``judge`` does not mark as ``kept``.
+
+    Its verdicts name rows by ``doc_id`` and ``text_hash``. Of rows that agree in both, one stays if
+    any is kept. A row without a verdict stays. Whatever ``judge`` stages is deleted.
+    """
+    identity = ["key", "text_hash"]
+
+    def with_a_loser() -> DataFrame:
+        same = judge().groupBy(_key("text_hash"), "text_hash")
+        counted = same.agg(F.max("kept").alias("kept"), F.count("*").alias("rows"))
+        return counted.where("rows > 1 OR NOT kept")
+
+    contested = stored_result(with_a_loser, "contested")
+    rows = docs.select(_key(_text_hash()), _text_hash(), F.struct("*").alias("row"))
+    doubtful, certain = sieve(rows, contested, "key")
+    place = F.row_number().over(Window.partitionBy(*identity).orderBy(*identity))
+    judged = doubtful.join(contested, identity, "left").withColumn("place", place)
+    left = judged.where("kept IS NULL OR kept AND place = 1")
+    return certain.select("row.*").union(left.select("row.*"))
 
 
 def text_hash() -> Column:

@@ -39,13 +39,15 @@ def test_a_filter_has_all_its_keys_and_few_others(size):
 @pytest.mark.parametrize(("batches", "shard_digests"), [(1, 1000), (3, 20)])
 def test_verdicts_do_not_depend_on_batches_or_shards(spark, batches, shard_digests):
     found = find_copies(documents(spark, ROWS), batches, shard_digests)
-    assert in_order(found.drop("text_hash")) == expected_verdicts(ROWS)
+    assert in_order(found) == expected_verdicts(ROWS)
 
 
 def test_bytes_decide_when_digests_collide(spark, monkeypatch):
-    monkeypatch.setattr(exact_dedup, "shorten", lambda sums: np.array([s[0] % 4 for s in sums]))
-    monkeypatch.setattr("loanloom.sources.folders.SMALL_TABLE_BYTES", 0)
-    assert in_order(find_copies(documents(spark, ROWS)).drop("text_hash")) == expected_verdicts(ROWS)
+    def by_length(texts) -> list[bytes]:
+        return [bytes([len(text) % 2]) * 32 for text in texts.to_pylist()]
+
+    monkeypatch.setattr(exact_dedup, "checksums", by_length)
+    assert in_order(find_copies(documents(spark, ROWS))) == expected_verdicts(ROWS)
 
 
 def test_a_batch_is_matched_against_sealed_snapshots(spark, folder):
@@ -57,10 +59,10 @@ def test_a_batch_is_matched_against_sealed_snapshots(spark, folder):
     assert june.screen(spark.range(5000).toDF("digest")).count() < 50
 
     batch = documents(spark, [(7, "old 7"), (500, "OLD 8"), (501, "new"), (502, "New"), (503, "x")])
-    found = match_batch(batch, [june]).drop("text_sha256", "text_hash")
+    found = match_batch(batch, [june]).drop("text_sha256")
     assert in_order(found) == [
-        (7, 7, 2, False, True),
-        (500, 500, 2, True, True),
+        (7, 7, 1, True, True),
+        (500, 500, 1, True, True),
         (501, 502, 2, False, False),
         (502, 502, 2, True, False),
         (503, 503, 1, True, False),
@@ -76,5 +78,9 @@ def test_one_whole_row_of_each_text_stays(spark):
     assert {lowered(row.text) for row in rows} == {lowered(text) for _, text in ROWS}
 
 
+def test_an_empty_table_has_no_copies(spark):
+    assert find_copies(documents(spark, [])).isEmpty()
+
+
 def test_the_query_matches_its_statement(spark, medium_dir):
     assert_matches_sql(queries.exact_copies(spark, medium_dir), medium_dir, queries.EXACT_COPIES_SQL)
