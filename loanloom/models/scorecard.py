@@ -133,12 +133,16 @@ def learn_scorecard(counts: DataFrame, base: Rules = STANDARD_RULES, bands: int
     fico, dti = _histogram(counts, "fico"), _histogram(counts, "dti")
     loans, defaults = (sum(totals[n] for totals in fico.values()) for n in (0, 1))
     if not 0 < defaults < loans:
-        return base
+        return Scorecard(base)
     rate = defaults / loans
 
     fico_bands = _bands(best_edges(fico, bands, MIN_BAND_SHARE))
     dti_bands = _bands(best_edges(dti, bands, MIN_BAND_SHARE))
-    banded = _with_bands(counts, fico_bands, dti_bands)
+    banded = counts.selectExpr(
+        "*",
+        f"{risk.band('fico', fico_bands)} AS fico_band",
+        f"{risk.band('dti', dti_bands)} AS dti_band",
+    )
     evidence = evidence_table(banded, CHARACTERISTICS, rate)
     factor = first_match(
         (f"category = {literal(name)}", f"{weight * POINTS_TO_DOUBLE_ODDS / log(2)!r}D")

@@ -1,9 +1,8 @@
 """Training, storing and applying the default model for the loans that are still running."""
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 
-from loanloom.models.defaults import fit_logistic, with_probability
+from loanloom.models.defaults import DefaultModel, fit_logistic, with_probability
 from loanloom.sources.folders import Folder
 
 MODEL = "default_model"
@@ -12,12 +11,12 @@ SCORES = "open_loan_scores"
 
 def train_model(loans: DataFrame, home: Folder) -> None:
     """Fit the default model on all closed typed ``loans`` and store it over any earlier one."""
-    fit_logistic(loans.where("is_closed = 1")).write().overwrite().save((home / MODEL).path)
+    fit_logistic(loans.where("is_closed = 1")).save(home / MODEL)
 
 
 def score_open_loans(loans: DataFrame, home: Folder) -> DataFrame:
     """Write and return every open loan's chance of default by the model stored under ``home``."""
-    model = PipelineModel.load((home / MODEL).path)
+    model = DefaultModel.load(home / MODEL)
     scored = with_probability(loans.where("is_closed = 0"), model).selectExpr(
         "id", "grade", "out_prncp", "probability", "probability * out_prncp AS principal_at_risk"
     )

@@ -16,7 +16,7 @@ from loanloom.plans.warehouse import CALENDAR_TABLE, Warehouse
 from loanloom.queries import inputs, sql
 from loanloom.queries.reports import PROFIT_REPORT
 from loanloom.sources.scratch import new_folder
-from loanloom.sources.tables import raw_loans, table_folder
+from loanloom.sources.tables import csv_records, raw_loans, table_folder
 
 log = logging.getLogger(__name__)
 
