@@ -38,11 +38,15 @@ class DefaultModel:
     evidence: Lookup | None = None
 
     def save(self, folder: Folder) -> None:
-        """Store the model over any earlier one."""
-        if self.categories:
-            (folder / "evidence").write(self.evidence.rows)
-        (folder / "categories.txt").write_text("\n".join(self.categories))
-        self.pipeline.write().overwrite().save((folder / "pipeline").path)
+        """Store the model in place of any earlier one, with all its parts at once."""
+
+        def fill(target: Folder) -> None:
+            if self.categories:
+                (target / "evidence").write(self.evidence.rows)
+            (target / "categories.txt").write_text("\n".join(self.categories))
+            self.pipeline.save((target / "pipeline").path)
+
+        folder.replace(fill)
 
     @classmethod
     def load(cls, folder: Folder) -> DefaultModel:

@@ -38,9 +38,13 @@ def _passing_name(spark: SparkSession) -> Iterator[str]:
 
 def write_bucketed(rows: DataFrame, folder: Folder, key: str, buckets: int) -> None:
     """Replace the table in ``folder`` with one file for each bucket, sorted by the key."""
-    writer = folder.writer(rows.repartition(buckets, key)).bucketBy(buckets, key).sortBy(key)
-    with _passing_name(rows.sparkSession) as name:
-        writer.saveAsTable(name, path=folder.qualified)
+
+    def fill(target: Folder) -> None:
+        writer = target.writer(rows.repartition(buckets, key)).bucketBy(buckets, key).sortBy(key)
+        with _passing_name(rows.sparkSession) as name:
+            writer.saveAsTable(name, path=target.qualified)
+
+    folder.replace(fill)
 
 
 def read_bucketed(folder: Folder, schema: StructType, key: str, buckets: int) -> DataFrame:

@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanloom.sources.folders import ALWAYS_MARK, Folder
+from loanloom.sources.folders import Folder
 from loanloom.sources.schemas import ddl
 from loanloom.sources.scratch import checkpointed
 
@@ -27,8 +27,8 @@ ROWS_PER_FILE = 500_000
 
 def write_csv(rows: DataFrame, folder: Folder) -> None:
     """Replace the CSV files in ``folder``. Nulls and empty strings are both written as empty."""
-    writer = rows.write.mode("overwrite").options(maxRecordsPerFile=ROWS_PER_FILE, **ALWAYS_MARK)
-    writer.csv(folder.path, lineSep="\n", **RFC_4180)
+    options = {"format": "csv", "lineSep": "\n", "maxRecordsPerFile": ROWS_PER_FILE, **RFC_4180}
+    folder.replace(lambda target: target.writer(rows).save(**options))
 
 
 def write_report(report: DataFrame, folder: Folder, order_by: Sequence[str] = ()) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -72,23 +72,27 @@ class Folder:
         return F.broadcast(table) if self.is_small() else table
 
     def writer(self, rows: DataFrame) -> DataFrameWriter:
-        """A writer that replaces the table stored here."""
-        return rows.write.format("parquet").mode("overwrite").options(path=self.path, **ALWAYS_MARK)
+        """A Parquet writer into this folder, which should be new or empty. It deletes nothing."""
+        return rows.write.format("parquet").mode("append").options(path=self.path, **ALWAYS_MARK)
 
-    def write(self, rows: DataFrame) -> DataFrame:
-        """Replace the table stored here and return it as stored.
+    def replace(self, fill: Callable[[Folder], object]) -> None:
+        """Replace what lies here with what ``fill`` writes into the folder that it is given.
 
-        An earlier table stays until the new one is complete, so a failed write loses nothing. It is
-        then moved to ``_replaced`` beside this folder and left for a retention policy.
+        Earlier content stays until the new is complete, so a failed write loses nothing. It is then
+        moved to ``_replaced`` beside this folder and left for a retention policy.
         """
-        if self.is_committed():
-            parent, _, name = self.qualified.rpartition("/")
-            aside = Folder(self.spark, parent) / "_replaced" / f"{name}-{uuid.uuid4().hex}"
-            (aside / "new").writer(rows).save()
-            self.move_to(aside / "old")
-            (aside / "new").move_to(self)
-        else:
-            self.writer(rows).save()
+        if not any(self.names_descending()):
+            fill(self)
+            return
+        parent, _, name = self.qualified.rpartition("/")
+        aside = Folder(self.spark, parent) / "_replaced" / f"{name}-{uuid.uuid4().hex}"
+        fill(aside / "new")
+        self.move_to(aside / "old")
+        (aside / "new").move_to(self)
+
+    def write(self, rows: DataFrame, **options) -> DataFrame:
+        """``replace`` the table stored here and return it as stored."""
+        self.replace(lambda target: target.writer(rows).save(**options))
         return self.read(rows.schema)
 
     def name_in_catalog(self, table: str, schema: StructType, partitioned_by: str = "") -> None:

@@ -28,9 +28,8 @@ class SortedTable:
 
     def write(self, rows: DataFrame) -> None:
         """Store ``rows`` and their index."""
-        files = self.folder / "rows"
-        files.writer(rows.orderBy(self.key)).save(maxRecordsPerFile=ROWS_PER_FILE)
-        keys = files.read(self.schema).selectExpr("_metadata.file_name AS file", self.key)
+        files = (self.folder / "rows").write(rows.orderBy(self.key), maxRecordsPerFile=ROWS_PER_FILE)
+        keys = files.selectExpr("_metadata.file_name AS file", self.key)
         (self.folder / "index").write(aggregate(keys, ["file"], f"min({self.key}) AS first_key"))
 
     def read_around(self, keys: DataFrame) -> DataFrame:
