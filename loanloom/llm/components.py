@@ -1,50 +1,78 @@
-"""Connected components of a graph that no single task could hold."""
+"""Connected components of a graph that no single task could hold.
 
-from functools import reduce
+Every node has a home shard. In each round a shard takes all edges of its nodes, finds what they
+connect, and replaces them by stars. A node points to the first node of its star that shares its
+home, and only that one to the centre, so the centre of a huge component has few neighbours abroad.
+Nodes are ranked by a hash, which shortens a path of n nodes in about log n rounds.
+"""
 
+import math
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanloom.operators.joins import salted_join
+from loanloom.llm.arrays import mix
 from loanloom.sources.scratch import stored
 
+SHARD_EDGES = 2**20
+
+_STARS = """node long, parent long, root long, home long, parent_home long,
+    at_home boolean, settled boolean"""
+
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """``node`` and ``root``, the smallest node connected to it, for every node that is not a root.
+def connected_components(edges: DataFrame, shard_edges: int = SHARD_EDGES) -> DataFrame:
+    """Every ``node`` with an edge, and as ``root`` one node that its whole component shares.
 
-    ``edges`` has two columns of ids. In each round every node hooks onto its smallest neighbour and
-    the resulting trees are contracted. Two rounds at least halve the nodes that still have an edge.
+    ``edges`` has two columns of 64-bit ids without nulls, and is read once.
     """
-    edges = _oriented(edges)
-    forests = []
-    while not edges.isEmpty():
-        roots = _flattened(edges.groupBy("node").agg(F.min("root").alias("root")))
-        forests.append(roots)
-        edges = _oriented(_followed(_followed(edges, "node", roots), "root", roots))
-    if len(forests) > 1:
-        return _flattened(reduce(DataFrame.union, forests))
-    return forests[0] if forests else edges
-
-
-def _oriented(edges: DataFrame) -> DataFrame:
-    ends = edges.columns[:2]
-    ordered = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
-    return stored(ordered.where("node <> root").distinct(), "edges")
-
-
-def _followed(pairs: DataFrame, end: str, forest: DataFrame) -> DataFrame:
-    """``pairs`` with the column ``end`` moved one step up ``forest``, and whether it ``moved``."""
-    other = "root" if end == "node" else "node"
-    steps = forest.select(F.col("node").alias(end), F.col("root").alias("above"))
-    joined = salted_join(pairs.select("node", "root"), steps, [end], other, "left")
-    moved = joined.withColumns({end: F.coalesce("above", end), "moved": F.isnotnull("above")})
-    return moved.select("node", "root", "moved")
-
-
-def _flattened(forest: DataFrame) -> DataFrame:
-    """Every node pointed straight at its tree's root, by doubling the steps."""
-    forest = stored(forest, "forest")
+    edges = stored(edges.toDF("node", "parent"), "edges")
+    shards = max(math.ceil(edges.count() / shard_edges), 1)
+
+    def as_stars(dealt: DataFrame) -> DataFrame:
+        return dealt.groupBy("shard").applyInArrow(lambda shard: _stars(shard, shards), _STARS)
+
+    # Edges are first dealt at random, because one node may have a large share of them.
+    stars = as_stars(edges.withColumn("shard", F.pmod(F.xxhash64("node", "parent"), shards)))
+    homes = "explode(array_distinct(array(home, parent_home))) AS shard"
     while True:
-        forest = stored(_followed(forest, "root", forest), "forest")
-        if forest.where("moved").isEmpty():
-            return forest.drop("moved")
+        dealt = stars.where("node <> parent").selectExpr("node", "parent", homes)
+        stars = stored(as_stars(dealt), "stars")
+        if stars.where("NOT settled").isEmpty():
+            return stars.where("at_home").select("node", "root")
+
+
+def _stars(edges: pa.Table, shards: int) -> pa.Table:
+    """One shard's round. Once every edge between two homes ends in a centre, all roots agree."""
+    ends = np.concatenate([edges["node"].to_numpy(), edges["parent"].to_numpy()])
+    ranks, first, numbers = np.unique(mix(ends.view(np.uint64)), True, True)
+    nodes, homes = ends[first], (ranks % np.uint64(shards)).view(np.int64)
+    low, high = np.sort(numbers.reshape(2, -1), axis=0)
+    roots = least_connected(low, high, len(nodes))
+
+    _, heads, star = np.unique(roots * shards + homes, True, True)
+    parents = np.where(heads[star] == np.arange(len(nodes)), roots, heads[star])
+    settled = np.all((homes[low] == homes[high]) | (roots[low] == low))
+    return pa.table(
+        {
+            "node": nodes,
+            "parent": nodes[parents],
+            "root": nodes[roots],
+            "home": homes,
+            "parent_home": homes[parents],
+            "at_home": homes == edges["shard"][0].as_py(),
+            "settled": np.full(len(nodes), settled),
+        }
+    )
+
+
+def least_connected(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:
+    """For each of ``size`` nodes the least one that the edges ``left`` to ``right`` connect it to."""
+    roots = np.arange(size)
+    while (apart := roots[left] != roots[right]).any():
+        left, right = roots[left[apart]], roots[right[apart]]
+        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(above := roots[roots], roots):
+            roots = above
+    return roots

@@ -1,44 +1,36 @@
 """An exact Jaccard self-join on word shingles, by a token-group matrix.
 
 1. Documents that cannot reach the threshold against the union of all others are set aside.
-2. Equal sets are merged. The rest are dealt by their least shingle into blocks of bounded size, and
-   each block falls into *groups* of linked sets. A group stores the union of its tokens.
+2. The rest are partitioned into *groups* of similar documents, of bounded size. A group stores the
+   union of its tokens.
 3. The matrix says which groups hold which token. Groups meet through their rarest tokens only.
 4. Where two groups meet, each query's overlap with the other union bounds its similarity to all the
    members, and only groups that qualify are opened.
 
 No step loses a link; shingles are compared by 64-bit hashes. To find components, each group first
-meets only one group per token. Groups that this connects never meet again, so the work on a large
-family of near copies grows with its size and not with its number of pairs.
+meets only the leaders of its tokens. Groups that this connects never meet again, so the work on a
+large family of near copies grows with its size and not with its number of pairs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import groupby
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from loanloom.llm.components import connected_components
-from loanloom.llm.shingles import Similarity, isolated_documents, shingle_table
-from loanloom.llm.survivors import keep_one_per_group
-from loanloom.llm.token_groups import TokenGroup, connected_parts
-from loanloom.operators.joins import salted_join, sieve, sieved_join
+from loanloom.llm.shingles import Similarity, screen
+from loanloom.llm.survivors import drop_rejected, fetch, keyed_texts
+from loanloom.llm.token_groups import TokenGroup
+from loanloom.llm.token_matrix import BLOCK_SETS, build_matrix, form_groups
+from loanloom.llm.transport import map_rows
+from loanloom.operators.joins import salt, salted_join, with_totals
 from loanloom.sources.scratch import stored, stored_result
 
-# A block holds about this many sets, or fewer sets with this many shingles.
-BLOCK_SETS = 256
-BLOCK_SHINGLES = 2**18
-# Tasks hand over their output once it holds this many values.
-BATCH_VALUES = 2**18
-
-_COMPATIBLE = "size <= other_reach AND other_size <= reach"
+_CELLS = "inline(arrays_zip(token, size, reach, leads))"
+_COMPATIBLE = "size <= other.reach AND other.size <= reach"
 
 
 @dataclass(frozen=True)
@@ -46,57 +38,43 @@ class GroupIndex:
     """The stored tables of the join.
 
     A null or blank text has no shingles and links with nothing. Every row is a document, even with
-    a null or repeated ``doc_id``; repeated rows link with each other. Other columns are ignored.
+    a null or repeated ``doc_id``; repeated rows link with each other. Other columns are ignored, and
+    an empty table gives empty results.
     """
 
     similarity: Similarity
     isolated: DataFrame
-    members: DataFrame
     groups: DataFrame
-    probes: DataFrame
+    matrix: DataFrame
 
     @classmethod
     def build(cls, docs: DataFrame, similarity=Similarity(), block_sets=BLOCK_SETS) -> GroupIndex:
         """Index ``docs``. ``block_sets`` affects only how the work is divided."""
-        docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-        isolated = stored(isolated_documents(docs, similarity), "isolated")
-        others = stored(docs.select("doc_id").distinct().join(isolated, "doc_id", "anti"), "others")
-        texts = sieve(docs, others, "doc_id")[0]
-        texts = texts.join(others, texts["doc_id"].eqNullSafe(others["doc_id"]), "semi")
-        sets = shingle_table(texts, similarity).withColumn("row", F.monotonically_increasing_id())
-        sets = stored(sets, "shingle-sets")
-
-        groups = _grouped(sets, similarity, block_sets)
-        groups = stored(groups.withColumn("group", F.monotonically_increasing_id()), "token-groups")
-        homes = groups.selectExpr("group", "posexplode(set_ids) AS (member, set_id)")
-        members = salted_join(sets.drop("shingles", "min_hash"), homes, ["set_id"], "row", "left")
-        members = stored(members.drop("set_id"), "group-members")
-        probes = stored(_probes(groups, similarity), "probes")
-        return cls(similarity, isolated, members, groups, probes)
+        texts = keyed_texts(docs)
+        screened = stored(screen(texts, similarity), "screened")
+        doubtful = fetch(texts, screened.where("NOT isolated"))
+        groups = stored(form_groups(doubtful, similarity, block_sets), "token-groups")
+        matrix = stored(build_matrix(groups, similarity), "token-matrix")
+        isolated = screened.where("isolated").selectExpr("key AS doc_id", "n_shingles")
+        return cls(similarity, isolated, groups, matrix)
 
     def components(self) -> DataFrame:
         """Per row ``doc_id``, ``n_shingles``, ``component_id`` and ``component_size``.
 
         The component's id is the smallest ``doc_id`` reachable by links, and null if it has none.
         """
-        columns = "doc_id", "n_shingles", "component_id", "component_size"
         alone = self.isolated.selectExpr("*", "doc_id AS component_id", "1L AS component_size")
-        return alone.union(self.judged_members().select(*columns))
+        return alone.union(self.judged_members().select(*alone.columns))
 
     def judged_members(self) -> DataFrame:
-        """The rows that were not set aside, with the ``family`` of groups that is their component."""
-        roots = connected_components(self._linked(self._leader_pairs()))
-        late = stored(self._linked(self._remaining_pairs(roots)), "late-links")
-        if not late.isEmpty():
-            roots = connected_components(roots.union(late))
-        members = stored(_with_family(self.members, roots, "row"), "families")
-        families = members.groupBy("family").agg(
-            F.min("doc_id").alias("least"), F.count("*").alias("rows")
-        )
-        return salted_join(members, families, ["family"], "row", "left").selectExpr(
-            *("doc_id", "text_hash", "n_shingles", "family"),
-            "if(family IS NULL, doc_id, least) AS component_id",
-            "coalesce(rows, 1L) AS component_size",
+        """``components`` of the rows that were not set aside, with ``text_hash`` and ``is_first``."""
+        groups = _with_family(self.groups.select("group", "members"), self._families())
+        ranked = "transform(members, m -> struct(m.doc_id IS NULL, m.doc_id, m.text_hash))"
+        totals = F.expr(f"min(array_min({ranked})) AS first"), F.expr("sum(size(members)) AS rows")
+        rows = with_totals(groups, ["family"], "group", *totals).selectExpr("*", "inline(members)")
+        return rows.selectExpr(
+            *("doc_id", "n_shingles", "first.doc_id AS component_id", "rows AS component_size"),
+            *("text_hash", "doc_id <=> first.doc_id AND text_hash = first.text_hash AS is_first"),
         )
 
     def link_counts(self) -> DataFrame:
@@ -107,158 +85,90 @@ class GroupIndex:
         """
         similarity = self.similarity
 
-        def count(rows: Iterator[dict]) -> Iterator[tuple]:
-            for row in rows:
-                linked = _group(row).links_to(_group(row, "other_"), similarity)
-                yield row["group"], linked @ row["other_copies"]
-                yield row["other_group"], row["copies"] @ linked
+        def count(rows: Iterator[dict]) -> Iterator[dict]:
+            for one, other in (row["groups"] for row in rows):
+                linked = TokenGroup.unpack(one).links_to(TokenGroup.unpack(other), similarity)
+                yield {"group": one["group"], "links": linked @ other["copies"]}
+                yield {"group": other["group"], "links": one["copies"] @ linked}
 
-        pairs = self._opened(self._remaining_pairs(None))
-        counts = _map_rows(pairs, count, "group long, links array<long>")
+        pairs = stored(meeting_pairs(self.matrix.withColumn("family", F.col("group"))), "group-pairs")
+        counts = map_rows(self._opened(pairs), count, "group long, links array<long>")
         counts = counts.union(self.groups.select("group", "links"))
         totals = counts.selectExpr("group", "posexplode(links) AS (member, links)")
-        totals = totals.groupBy("group", "member").agg(F.sum("links").alias("links"))
-        counted = salted_join(self.members, totals, ["group", "member"], "row", "left")
-        counted = counted.selectExpr("doc_id", "coalesce(links, 0L) AS n_links")
-        return counted.union(self.isolated.selectExpr("doc_id", "0L"))
-
-    def _leader_pairs(self) -> DataFrame:
-        """Each group with, for each of its probes, the group that reaches furthest there."""
-        leading = F.max(F.struct("reach", "group", "size")).alias("leader")
-        leaders = self.probes.where("leads").groupBy("token").agg(leading)
-        leaders = stored(_as_other(leaders.select("token", "leader.*"), "token"), "leaders")
-        return _distinct_pairs(self.probes.join(leaders, "token"))
-
-    def _remaining_pairs(self, roots: DataFrame | None) -> DataFrame:
-        """All groups that meet through a probe, but for those that ``roots`` connects already."""
-        probes = self.probes.withColumn("family", F.col("group"))
-        if roots is not None:
-            probes = stored(_with_family(self.probes, roots), "family-probes")
-        present = probes.groupBy("token", "family").agg(
-            F.min("size").alias("size"), F.max("reach").alias("reach"), F.max("leads").alias("leads")
-        )
-        present = stored(present, "family-tokens")
-        meetings = present.join(_as_other(present.where("leads"), "token"), "token")
-        meetings = meetings.where(f"family <> other_family AND {_COMPATIBLE}")
-        meetings = stored(meetings.select("token", "family", "other_family"), "meetings")
-        leading = _as_other(probes.where("leads"), "token")
-        met = probes.join(meetings, ["token", "family"]).join(leading, ["token", "other_family"])
-        return _distinct_pairs(met)
+        totals = totals.groupBy("group", "member").agg(F.sum("links").alias("n_links"))
+        members = self.groups.selectExpr("group", "inline(members)").join(totals, ["group", "member"])
+        return members.select("doc_id", "n_links").union(self.isolated.selectExpr("doc_id", "0L"))
+
+    def _families(self) -> DataFrame:
+        roots = connected_components(self._linked(stored(leader_pairs(self.matrix), "group-pairs")))
+        pairs = stored(meeting_pairs(_with_family(self.matrix, roots)), "group-pairs")
+        return roots if pairs.isEmpty() else connected_components(roots.union(self._linked(pairs)))
 
     def _opened(self, pairs: DataFrame) -> DataFrame:
-        groups = self.groups.select("group", "tokens", "bits", "copies")
-        pairs = stored(pairs, "group-pairs")
-        others = sieve(_as_other(groups), pairs, "other_group")[0]
-        halves = salted_join(pairs, others, ["other_group"], "group")
-        return sieve(groups, pairs, "group")[0].join(halves, "group")
+        """The two ``groups`` of each pair. Either may be in a large share of all pairs."""
+        halves = pairs.selectExpr("pair", "explode(pair) AS group")
+        packed = self.matrix.selectExpr("group", "struct(group, copies, tokens, bits, sizes) packed")
+        filled = salted_join(halves, packed, ["group"], "pair")
+        return filled.groupBy("pair").agg(F.collect_list("packed").alias("groups")).drop("pair")
 
     def _linked(self, pairs: DataFrame) -> DataFrame:
         similarity = self.similarity
 
-        def verify(rows: Iterator[dict]) -> Iterator[tuple]:
-            for row in rows:
-                if _group(row).links_to(_group(row, "other_"), similarity).any():
-                    yield row["group"], row["other_group"]
-
-        return _map_rows(self._opened(pairs), verify, "node long, root long")
-
-
-def _grouped(sets: DataFrame, similarity: Similarity, block_sets: int) -> DataFrame:
-    """Per group its members' ``set_ids``, ``copies`` and ``links`` inside, ``tokens`` and ``bits``."""
-    distinct = sets.where("n_shingles > 0").groupBy("set_id", "min_hash", "n_shingles")
-    distinct = distinct.agg(F.min("row").alias("row"), F.count("*").alias("copies"))
-    distinct = stored(distinct, "distinct-sets")
-    needed = f"ceil(greatest(count(*) / {block_sets}, sum(n_shingles) / {BLOCK_SHINGLES})) AS blocks"
-    blocks = distinct.groupBy("min_hash").agg(F.expr(needed))
-    dealt = salted_join(distinct, blocks, ["min_hash"], "row").selectExpr(
-        "row", "copies", "xxhash64(min_hash, pmod(xxhash64(set_id), blocks)) AS block"
-    )
-
-    def split(rows: Iterator[dict]) -> Iterator[tuple]:
-        for _, block in groupby(rows, lambda row: row["block"]):
-            block = list(block)
-            tokens = [np.frombuffer(row["shingles"], np.int64) for row in block]
-            for part, linked in connected_parts(tokens, similarity):
-                group = TokenGroup.of([tokens[place] for place in part])
-                copies = np.array([block[place]["copies"] for place in part])
-                set_ids = [block[place]["set_id"] for place in part]
-                yield set_ids, copies, linked @ copies - 1, group.union, group.bits
+        def verify(rows: Iterator[dict]) -> Iterator[dict]:
+            for one, other in (row["groups"] for row in rows):
+                if TokenGroup.unpack(one).links_to(TokenGroup.unpack(other), similarity).any():
+                    yield {"node": one["group"], "root": other["group"]}
 
-    rows = sets.select("row", "set_id", "shingles").join(dealt, "row").drop("row")
-    rows = rows.repartition("block").sortWithinPartitions("block", "set_id")
-    members = "set_ids array<binary>, copies array<long>, links array<long>"
-    return _map_rows(rows, split, f"{members}, tokens array<long>, bits binary")
+        return map_rows(self._opened(pairs), verify, "node long, root long")
 
 
-def _probes(groups: DataFrame, similarity: Similarity) -> DataFrame:
-    """The cells of the token-group matrix through which groups meet; see ``TokenGroup.probes``."""
-    matrix = groups.select("group", F.explode("tokens").alias("token"))
-    frequencies = stored(matrix.groupBy("token").count().where("count > 1"), "token-frequencies")
-    shared = sieved_join(matrix, frequencies, "token").groupBy("group")
-    shared = shared.agg(F.collect_list(F.struct("token", "count")).alias("cells"))
-    shared = shared.selectExpr("group", "cells.token AS shared", "cells.count AS counts")
+def leader_pairs(matrix: DataFrame) -> DataFrame:
+    """Each group with the two leaders of each of its probes, as a ``pair`` of group numbers.
 
-    def choose(rows: Iterator[dict]) -> Iterator[tuple]:
-        for row in rows:
-            group = _group(row)
-            counts = np.ones(len(group.union), np.int64)
-            counts[np.searchsorted(group.union, row["shared"])] = row["counts"]
-            yield row["group"], *group.probes(counts, similarity).values()
+    One leader reaches furthest for its size, as the original of many edited copies does. The other
+    is drawn by hash, in case the first only quotes the text that the rest have in common.
+    """
 
-    schema = "group long, token array<long>, size array<long>, reach array<long>, leads array<boolean>"
-    chosen = _map_rows(groups.select("group", "tokens", "bits").join(shared, "group"), choose, schema)
-    return chosen.selectExpr("group", "inline(arrays_zip(token, size, reach, leads))")
+    def leader(merit: str) -> str:
+        return f"max_by(struct(group, size, reach), if(leads, struct({merit}, group), NULL))"
 
+    leaders = F.expr(f"array({leader('reach / size')}, {leader('xxhash64(group)')}) AS leaders")
+    led = with_totals(matrix.selectExpr("group", _CELLS), ["token"], "group", leaders)
+    return _distinct_pairs(led.selectExpr("*", "explode(array_distinct(leaders)) AS other"))
 
-def _group(row: dict, prefix: str = "") -> TokenGroup:
-    return TokenGroup.unpack(row[f"{prefix}tokens"], row[f"{prefix}bits"])
 
+def meeting_pairs(matrix: DataFrame) -> DataFrame:
+    """Every ``pair`` of groups that meet through a probe and are not of one ``family``.
 
-def _as_other(rows: DataFrame, *unchanged: str) -> DataFrame:
-    return rows.toDF(*(name if name in unchanged else f"other_{name}" for name in rows.columns))
+    A probe first meets whole families, and only where one could hold a partner their groups.
+    """
+    cells = matrix.selectExpr("family", "group", _CELLS)
+    leading = cells.where("leads").select(
+        "token",
+        F.col("family").alias("other_family"),
+        salt(cells, "group").alias("other_salt"),
+        F.struct("group", "size", "reach").alias("other"),
+    )
+    families = leading.groupBy("token", "other_family").agg(
+        F.expr("struct(min(other.size) AS size, max(other.reach) AS reach) AS other"),
+        F.collect_set("other_salt").alias("other_salt"),
+    )
+    met = salted_join(cells, families, ["token"], "group")
+    met = met.where(f"family <> other_family AND {_COMPATIBLE}").drop("other")
+    met = met.withColumn("other_salt", F.explode("other_salt"))
+    return _distinct_pairs(met.join(leading, ["token", "other_family", "other_salt"]))
 
 
 def _distinct_pairs(met: DataFrame) -> DataFrame:
-    pairs = met.where(f"group <> other_group AND {_COMPATIBLE}")
-    ordered = "greatest(group, other_group) AS group", "least(group, other_group) AS other_group"
-    return pairs.selectExpr(*ordered).distinct()
+    pairs = met.where(f"group <> other.group AND {_COMPATIBLE}")
+    return pairs.selectExpr("sort_array(array(group, other.group)) AS pair").distinct()
 
 
-def _with_family(rows: DataFrame, roots: DataFrame, spread_by: str | None = None) -> DataFrame:
-    roots = roots.withColumnRenamed("node", "group")
-    if spread_by is None:
-        joined = rows.join(roots, "group", "left")
-    else:
-        joined = salted_join(rows, roots, ["group"], spread_by, "left")
+def _with_family(groups: DataFrame, roots: DataFrame) -> DataFrame:
+    joined = groups.join(roots.withColumnRenamed("node", "group"), "group", "left")
     return joined.withColumn("family", F.coalesce("root", "group")).drop("root")
 
 
-def _map_rows(
-    rows: DataFrame, function: Callable[[Iterator[dict]], Iterable[tuple]], schema: str
-) -> DataFrame:
-    """Apply ``function`` to each task's rows, in which lists are NumPy arrays."""
-    shape = to_arrow_schema(StructType.fromDDL(schema))
-
-    def values(column: pa.Array) -> Iterable:
-        if pa.types.is_list(column.type):
-            return (cell.values.to_numpy() for cell in column)
-        return (cell.as_py() for cell in column)
-
-    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        read = (dict(zip(b.schema.names, row)) for b in batches for row in zip(*map(values, b.columns)))
-        pending, size = [], 0
-        for row in function(read):
-            pending.append(row)
-            size += sum(getattr(value, "size", 1) for value in row)
-            if size >= BATCH_VALUES:
-                yield pa.record_batch(list(zip(*pending)), schema=shape)
-                pending, size = [], 0
-        if pending:
-            yield pa.record_batch(list(zip(*pending)), schema=shape)
-
-    return rows.mapInArrow(apply, schema)
-
-
 def find_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """``GroupIndex.components`` of ``docs``; the index itself is deleted."""
     return stored_result(lambda: GroupIndex.build(docs, similarity).components(), "near-copies")
@@ -267,9 +177,8 @@ def find_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
 def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """``docs`` with all their columns, and of each component one row: that with the smallest id."""
 
-    def copies() -> DataFrame:
+    def verdicts() -> DataFrame:
         members = GroupIndex.build(docs, similarity).judged_members().where("component_size > 1")
-        kept = "doc_id <=> component_id AS kept"
-        return members.selectExpr("doc_id", "text_hash", "family AS group", kept)
+        return members.selectExpr("doc_id", "text_hash", "is_first AS kept")
 
-    return keep_one_per_group(docs, stored_result(copies, "near-copies"))
+    return drop_rejected(docs, verdicts)

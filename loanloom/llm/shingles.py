@@ -2,23 +2,25 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loanloom.grouping import partitions_for
 from loanloom.llm.arrays import mix, offsets_of, owners_of, run_offsets
-from loanloom.llm.survivors import text_hash
-from loanloom.llm.texts import Words, chunked, flat_bytes, hashes, text_of
+from loanloom.llm.texts import Words, chunked, hashes
+from loanloom.llm.transport import as_blobs, from_blobs
 
-# The bytes of text whose shingles one task compares at a time.
-SHARD_TEXT_BYTES = 2**23
+# The fewest and the most bytes of text whose shingles one task compares at a time.
+SHARD_TEXT_BYTES = (2**20, 2**25)
+
+# What a task has learned about the rows of one key.
+TALLY = np.dtype([("key", "<i8"), ("rows", "<i4"), ("n_shingles", "<i4"), ("witnesses", "<i4")])
 
 
 @dataclass(frozen=True)
@@ -62,84 +64,106 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return shingles[first], offsets_of(first)[offsets]
 
 
-def as_blobs(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    """Ragged rows of numbers as a binary column, which Spark moves without looking inside."""
-    buffers = [None, pa.py_buffer((offsets * values.itemsize).astype(np.int32)), pa.py_buffer(values)]
-    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+def short_codes(shingles: np.ndarray, shards: int) -> np.ndarray:
+    """Each shingle's shard in the high 32 bits, and what stands for it there in the low ones."""
+    return (shingles >> 40 & 0xFFFFFF) * shards >> 24 << 32 | shingles & 0xFFFFFFFF
 
 
-def shingle_table(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Per row its ``shingles``, their number, their ``min_hash``, and a ``set_id`` for equal sets."""
+def screen(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Per ``key`` of some ``keyed_texts``, whether it is ``isolated``, and if so its ``n_shingles``.
 
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunked(batches):
-            shingles, offsets = shingle_sets(batch["text"], similarity.words)
-            blobs = as_blobs(shingles, offsets)
-            yield pa.record_batch(
-                {
-                    "doc_id": batch["doc_id"],
-                    "text_hash": batch["text_hash"],
-                    "n_shingles": np.diff(offsets),
-                    "set_id": [xxhash.xxh3_128_digest(blob) for blob in blobs.to_pylist()],
-                    "min_hash": np.append(shingles, 0)[offsets[:-1]],
-                    "shingles": blobs,
-                }
-            )
-
-    schema = "doc_id long, text_hash long, n_shingles long, set_id binary, min_hash long"
-    texts = docs.select("doc_id", text_hash(), text_of().alias("text"))
-    return texts.mapInArrow(describe, f"{schema}, shingles binary")
-
-
-def isolated_documents(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """``doc_id`` and ``n_shingles`` of documents that provably link with no other.
-
-    A shingle that occurs once in the corpus is in no intersection, and a document with too many of
-    them cannot reach the threshold even against the union of all others. Only shingles with an even
-    hash are sent as witnesses, cut to 32 bits within their shard. Both savings can only lose
-    witnesses, so a document may be passed on needlessly but is never cleared wrongly.
+    An isolated key is the id of one document that provably links with no other. A shingle that
+    occurs once in the corpus is in no intersection, and a document with too many of them cannot
+    reach the threshold even against the union of all others. Only a share of the shingles, chosen by
+    hash, are sent as witnesses, cut to ``short_codes``. Both savings can only lose witnesses, so a
+    document may be passed on needlessly but is never cleared wrongly.
     """
-    size = docs.agg(F.sum(F.octet_length(F.col("text").cast("string")))).first()[0] or 0
-    shards = max(math.ceil(size / SHARD_TEXT_BYTES), 1)
-    fields = {"witnesses": np.uint32, "doc_ids": np.int64, "sizes": np.int32}
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    shards = partitions_for(texts.sparkSession, size, *SHARD_TEXT_BYTES)
 
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunked(batches):
-            shingles, offsets = shingle_sets(batch["text"], similarity.words)
-            even = shingles & 1 == 0
-            # A shingle that several documents of the chunk hold is sent once, with size 0.
-            witnesses, owners, alone = _distinct(shingles[even].view(np.uint64))
-            owners = owners_of(offsets)[even][owners]
-            shard = ((witnesses >> 33) * np.uint64(shards) >> 31).view(np.int64)
-            order = np.argsort(shard << 32 | owners)
-            columns = witnesses >> 1, batch["doc_id"].to_numpy()[owners], np.diff(offsets)[owners] * alone
-            runs = run_offsets(shard)
-            blobs = (as_blobs(c[order].astype(t), runs) for c, t in zip(columns, fields.values()))
-            yield pa.record_batch([shard[runs[:-1]], *blobs], ["shard", *fields])
+            keys, sets = batch["key"].to_numpy(), shingle_sets(batch["text"], similarity.words)
+            yield _witnesses(keys, *sets, similarity, shards)
+            yield _dealt_by_key(_row_counts(batch, np.diff(sets[1])), shards)
 
     def count_lone(shard: pa.Table) -> pa.Table:
-        witnesses, doc_ids, sizes = (
-            flat_bytes(shard[name].combine_chunks())[0].view(kind) for name, kind in fields.items()
-        )
-        _, places, alone = _distinct(witnesses)
-        places = places[alone & (sizes[places] > 0)]
-        ids, first, counts = np.unique(doc_ids[places], return_index=True, return_counts=True)
-        return pa.table({"doc_id": ids, "n_shingles": sizes[places[first]], "lone": counts})
-
-    texts = docs.select(F.coalesce("doc_id", F.lit(-1)).alias("doc_id"), text_of().alias("text"))
-    blocks = texts.mapInArrow(scatter, "shard long, " + ", ".join(f"{n} binary" for n in fields))
-    lone = blocks.groupBy("shard").applyInArrow(count_lone, "doc_id long, n_shingles int, lone long")
-    totals = lone.groupBy("doc_id").agg(
-        F.max("n_shingles").cast("long").alias("n_shingles"), F.sum("lone").alias("lone")
+        return pa.table(_dealt_by_key(_lone_witnesses(shard), shards))
+
+    def add_up(shard: pa.Table) -> pa.Table:
+        tallies, _ = from_blobs(shard["tallies"], TALLY)
+        keys, places = np.unique(tallies["key"], return_inverse=True)
+        sums = {name: np.bincount(places, tallies[name]).astype(np.int64) for name in TALLY.names[1:]}
+        return pa.table({"key": keys, **sums})
+
+    parcel = "shard long, tallies binary, codes binary"
+    totals = (
+        texts.select("key", F.isnull("doc_id").alias("nameless"), "text")
+        .mapInArrow(scatter, parcel)
+        .groupBy("shard")
+        .applyInArrow(count_lone, parcel)
+        .groupBy("shard")
+        .applyInArrow(add_up, "key long, rows long, n_shingles long, witnesses long")
+    )
+    hopeless = f"100 * (n_shingles - witnesses) < {similarity.percent} * n_shingles OR n_shingles = 0"
+    return totals.selectExpr("key", "n_shingles", f"rows = 1 AND ({hopeless}) AS isolated")
+
+
+def _row_counts(batch: pa.RecordBatch, sizes: np.ndarray) -> np.ndarray:
+    """Witnesses prove nothing for a key of several rows. A row without an id counts as several."""
+    keys, first, counts = np.unique(batch["key"].to_numpy(), return_index=True, return_counts=True)
+    tallies = np.zeros(len(keys), TALLY)
+    tallies["key"], tallies["n_shingles"] = keys, sizes[first]
+    tallies["rows"] = counts + np.asarray(batch["nameless"])[first]
+    return tallies
+
+
+def _witnesses(keys, shingles, offsets, similarity: Similarity, shards: int) -> pa.RecordBatch:
+    """Per shard a chunk's witnesses, and how many of them in turn belong to each key."""
+    # Twice the share that a document needs to be cleared.
+    chosen = np.flatnonzero(100 * (shingles >> 32 & 0xFF) < 2 * 256 * max(100 - similarity.percent, 1))
+    chosen = chosen[np.argsort(shingles[chosen])]
+    # Two occurrences show that a shingle is shared, so a very common one cannot flood its shard.
+    needed = np.ones(len(chosen), bool)
+    needed[2:] = shingles[chosen[2:]] != shingles[chosen[:-2]]
+    chosen = chosen[needed]
+
+    cells = np.sort(short_codes(shingles[chosen], shards) >> 32 << 32 | chosen)
+    shard, chosen = cells >> 32, cells & 0xFFFFFFFF
+    owners = owners_of(offsets)[chosen]
+    parcels, runs = run_offsets(shard), run_offsets(shard << 32 | owners)
+    tallies = np.zeros(len(runs) - 1, TALLY)
+    tallies["key"], tallies["witnesses"] = keys[owners[runs[:-1]]], np.diff(runs)
+    return pa.record_batch(
+        {
+            "shard": shard[parcels[:-1]],
+            "tallies": as_blobs(tallies, np.searchsorted(runs, parcels)),
+            "codes": as_blobs(shingles[chosen].astype(np.uint32), parcels),
+        }
     )
-    # Witnesses are credited by id, which proves nothing for an id that several rows have.
-    ambiguous = texts.groupBy("doc_id").count().where("count > 1 OR doc_id = -1")
-    cleared = totals.where(f"100 * (n_shingles - lone) < {similarity.percent} * n_shingles")
-    return cleared.join(ambiguous, "doc_id", "anti").select("doc_id", "n_shingles")
 
 
-def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct values in order, a place where each occurs, and whether that is its only one."""
-    order = np.argsort(values)
-    runs = run_offsets(values[order])
-    return values[order[runs[:-1]]], order[runs[:-1]], np.diff(runs) == 1
+def _lone_witnesses(shard: pa.Table) -> np.ndarray:
+    """A shard's tallies, counting only the witnesses that occur once in it."""
+    tallies = from_blobs(shard["tallies"], TALLY)[0].copy()
+    cells = from_blobs(shard["codes"], np.uint32)[0].astype(np.uint64) << 32
+    cells |= np.repeat(np.arange(len(tallies), dtype=np.uint32), tallies["witnesses"])
+    cells.sort()
+    differs = np.ones(len(cells) + 1, bool)
+    differs[1:-1] = cells[1:] ^ cells[:-1] > 0xFFFFFFFF
+    owners = cells.astype(np.uint32)[differs[:-1] & differs[1:]]
+    tallies["witnesses"] = np.bincount(owners, minlength=len(tallies))
+    return tallies[(tallies["witnesses"] > 0) | (tallies["rows"] > 0)]
+
+
+def _dealt_by_key(tallies: np.ndarray, shards: int) -> pa.RecordBatch:
+    shard = (mix(tallies["key"].astype(np.uint64)) % np.uint64(shards)).view(np.int64)
+    order = np.argsort(shard, kind="stable")
+    parcels = run_offsets(shard[order])
+    return pa.record_batch(
+        {
+            "shard": shard[order[parcels[:-1]]],
+            "tallies": as_blobs(tallies[order], parcels),
+            "codes": pa.repeat(b"", len(parcels) - 1),
+        }
+    )

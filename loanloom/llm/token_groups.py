@@ -2,49 +2,58 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 
-from loanloom.llm.arrays import places_in, tally
+from loanloom.llm.arrays import places_in, run_offsets, tally
+from loanloom.llm.components import least_connected
 from loanloom.llm.shingles import Similarity
 
 # The columns of a bit matrix that are multiplied at a time.
 SLAB_COLUMNS = 2**13
 
+PACKED = "tokens binary, bits binary, sizes array<long>"
+PROBES = "token array<long>, size array<long>, reach array<long>, leads array<boolean>"
+
 
 @dataclass(frozen=True)
 class TokenGroup:
-    """``holds[i, j]`` says whether member ``i`` has the token ``union[j]``; ``union`` is sorted."""
+    """``holds[i, j]`` says whether member ``i`` has the token ``union[j]``; ``union`` is sorted.
+
+    Tokens that cannot matter may be left out, so ``sizes`` has the full size of each member.
+    """
 
     union: np.ndarray
     holds: np.ndarray
+    sizes: np.ndarray
 
     @classmethod
-    def of(cls, sets: Sequence[np.ndarray], union: np.ndarray | None = None) -> TokenGroup:
-        """The group of ``sets``, or its columns for the sorted tokens ``union`` only."""
-        union = tally(np.concatenate(sets))[0] if union is None else union
+    def of(cls, sets: Sequence[np.ndarray], least_holders: int = 1) -> TokenGroup:
+        """The group of sorted ``sets``, with the tokens that ``least_holders`` of them have."""
+        tokens, holders = tally(np.concatenate(sets))
+        union = tokens[holders >= least_holders]
         holds = np.zeros((len(sets), len(union) + 1), bool)
-        for row, tokens in zip(holds, sets):
-            row[places_in(union, tokens)] = True
-        return cls(union, holds[:, :-1])
+        for row, own in zip(holds, sets):
+            row[places_in(union, own)] = True
+        return cls(union, holds[:, :-1], np.array([len(own) for own in sets]))
 
     @classmethod
-    def unpack(cls, union: np.ndarray, bits: bytes) -> TokenGroup:
-        """The group that ``bits`` was taken from."""
-        rows = np.frombuffer(bits, np.uint8).reshape(-1, (len(union) + 7) // 8)
-        return cls(union, np.unpackbits(rows, axis=1, count=len(union)).view(bool))
+    def unpack(cls, row: Mapping) -> TokenGroup:
+        """The group that was ``packed`` into ``row``."""
+        union, sizes = np.frombuffer(row["tokens"], np.int64), np.array(row["sizes"])
+        bits = np.frombuffer(row["bits"], np.uint8).reshape(len(sizes), -1)
+        return cls(union, np.unpackbits(bits, axis=1, count=len(union)).view(bool), sizes)
 
-    @property
-    def bits(self) -> bytes:
-        """``holds`` with eight columns to a byte."""
-        return np.packbits(self.holds, axis=1).tobytes()
+    def packed(self) -> dict:
+        """The columns in ``PACKED``."""
+        bits = np.packbits(self.holds, axis=1)
+        return {"tokens": self.union.tobytes(), "bits": bits.tobytes(), "sizes": self.sizes}
 
-    @property
-    def sizes(self) -> np.ndarray:
-        """The number of tokens of each member."""
-        return np.count_nonzero(self.holds, axis=1)
+    def narrowed(self, kept: np.ndarray) -> TokenGroup:
+        """The group with only the tokens marked in ``kept``."""
+        return TokenGroup(self.union[kept], self.holds[:, kept], self.sizes)
 
     def links_to(self, group: TokenGroup, similarity: Similarity) -> np.ndarray:
         """Which members of this group, as queries, link with which members of ``group``.
@@ -53,17 +62,17 @@ class TokenGroup:
         for the queries for which that bound reaches the threshold.
         """
         places = places_in(group.union, self.union)
-        queries, sizes, other_sizes = self.holds[:, places >= 0], self.sizes, group.sizes
+        queries = self.holds[:, places >= 0]
         bounds = np.count_nonzero(queries, axis=1)
-        qualify = similarity.links(bounds, sizes, np.maximum(bounds, other_sizes.min()))
-        linked = np.zeros((len(sizes), len(other_sizes)), bool)
+        qualify = similarity.links(bounds, self.sizes, np.maximum(bounds, group.sizes.min()))
+        linked = np.zeros((len(self.sizes), len(group.sizes)), bool)
         if qualify.any():
             shared = overlaps(queries[qualify], group.holds[:, places[places >= 0]])
-            linked[qualify] = similarity.links(shared, sizes[qualify, None], other_sizes)
+            linked[qualify] = similarity.links(shared, self.sizes[qualify, None], group.sizes)
         return linked
 
     def probes(self, frequencies: np.ndarray, similarity: Similarity) -> dict[str, np.ndarray]:
-        """The tokens through which another group could first meet a member that it links with.
+        """The ``PROBES``: tokens through which another group could first meet a member's partner.
 
         ``frequencies`` counts the groups that hold each token. With all tokens ordered by it, two
         sets share at most what is left of either from their first common token on. That bounds the
@@ -75,16 +84,16 @@ class TokenGroup:
         size, reach = np.full(len(order), np.iinfo(np.int64).max), np.zeros(len(order), np.int64)
         leads = np.zeros(len(order), bool)
         for row, own in zip(self.holds, self.sizes):
+            held = order[row[order]]
             least_shared = -(-own * similarity.percent // 100)
-            prefix = order[row[order]][: own - least_shared + 1]
-            left = own - np.arange(len(prefix))
+            left = np.arange(len(held), least_shared - 1, -1)
+            prefix = held[: len(left)]
             largest = left * (100 + similarity.percent) // similarity.percent - own
             size[prefix] = np.minimum(size[prefix], own)
             reach[prefix] = np.maximum(reach[prefix], largest)
             leads[prefix] |= largest >= own
-        useful = (reach > 0) & (frequencies > 1)
         columns = {"token": self.union, "size": size, "reach": reach, "leads": leads}
-        return {name: column[useful] for name, column in columns.items()}
+        return {name: column[reach > 0] for name, column in columns.items()}
 
 
 def overlaps(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -98,15 +107,13 @@ def overlaps(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 def connected_parts(sets: Sequence[np.ndarray], similarity: Similarity) -> Iterator[tuple]:
     """The places of each part of ``sets`` that links connect, and which of its sets link."""
-    tokens, counts = tally(np.concatenate(sets))
-    common = TokenGroup.of(sets, tokens[counts > 1]).holds
-    sizes = np.array([len(tokens) for tokens in sets])
-    linked = similarity.links(overlaps(common, common), sizes[:, None], sizes)
+    if len(sets) == 1:
+        yield [0], np.ones((1, 1), bool)
+        return
+    block = TokenGroup.of(sets, least_holders=2)
+    linked = similarity.links(overlaps(block.holds, block.holds), block.sizes[:, None], block.sizes)
     linked |= np.eye(len(sets), dtype=bool)
-    left = np.ones(len(sets), bool)
-    while left.any():
-        part = linked[left.argmax()]
-        while (grown := linked[part].any(axis=0)).sum() > part.sum():
-            part = grown
-        left &= ~part
-        yield np.flatnonzero(part), linked[np.ix_(part, part)]
+    roots = least_connected(*np.nonzero(linked), len(sets))
+    order = np.argsort(roots, kind="stable")
+    for part in np.split(order, run_offsets(roots[order])[1:-1]):
+        yield part, linked[np.ix_(part, part)]
