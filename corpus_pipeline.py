@@ -1,13 +1,12 @@
 """From raw documents to packed training sequences, in five stages.
 
-Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder that holds the
-labels, and works on all that the stage before it kept. The filters return the rows of ``docs``
-unchanged, whatever other columns they have. Null texts count as empty, rows with a null or repeated
-``doc_id`` are documents like any other, and an empty table gives an empty table.
+Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. The
+classifiers learn from the labelled documents of the data folder ``sf_dir``, so a text's verdict does
+not depend on the rest of ``docs``. The filters return the rows of ``docs`` unchanged, whatever other
+columns they have. Null texts count as empty, rows with a null or repeated ``doc_id`` are documents
+like any other, and an empty table gives an empty table.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.llm import tables
@@ -19,12 +18,12 @@ from loanloom.sources.scratch import stored_result
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality classifier rejects. Without any label, nothing is rejected."""
-    return docs.where(quality_model(docs, sf_dir).score() >= THRESHOLD)
+    return docs.where(quality_model(spark, sf_dir).score() >= THRESHOLD)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the toxicity classifier rejects. Without any label, nothing is rejected."""
-    return docs.where(toxicity_model(docs, sf_dir).score() < THRESHOLD)
+    return docs.where(toxicity_model(spark, sf_dir).score() < THRESHOLD)
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,8 +51,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply ``STAGES`` to the folder's documents; each result is stored as Parquet for the next."""
-    docs = tables.documents(spark, sf_dir)
-    for name, stage in STAGES:
-        docs = stored_result(partial(stage, spark, docs, sf_dir), name)
-    return docs
+    """Apply ``STAGES`` to the folder's documents.
+
+    Each result is stored as Parquet for the next stage, and deleted once that has stored its own.
+    """
+
+    def after(count: int) -> DataFrame:
+        if count == 0:
+            return tables.documents(spark, sf_dir)
+        name, stage = STAGES[count - 1]
+        return stored_result(lambda: stage(spark, after(count - 1), sf_dir), name)
+
+    return after(len(STAGES))

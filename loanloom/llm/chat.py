@@ -9,14 +9,13 @@ place, so it may be of any length.
 import heapq
 from collections.abc import Iterator, Mapping, Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from loanloom.llm.json_values import canonical, parse, require_supported, violations
-from loanloom.llm.texts import chunked, text_of
+from loanloom.llm.texts import text_of
+from loanloom.llm.transport import map_rows
 from loanloom.operators.joins import salted_join
 from loanloom.sources.scratch import stored
 
@@ -147,15 +146,11 @@ def format_chats(messages: DataFrame, schemas: Mapping[str, Mapping]) -> DataFra
 
 
 def _prepare(messages: DataFrame, schemas: Mapping[str, Mapping]) -> DataFrame:
-    shape = to_arrow_schema(StructType.fromDDL(_PREPARED))
-
-    def prepare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunked(batches):
-            rows = [_prepared(message, schemas) for message in batch.to_pylist()]
-            yield pa.RecordBatch.from_pylist(rows, shape)
+    def prepare(rows: Iterator[dict]) -> Iterator[dict]:
+        return (_prepared(message, schemas) for message in rows)
 
     typed = messages.select(*(F.col(f.name).cast(f.dataType) for f in StructType.fromDDL(MESSAGE)))
-    return typed.withColumn("text", text_of()).mapInArrow(prepare, _PREPARED)
+    return map_rows(typed.withColumn("text", text_of()), prepare, _PREPARED)
 
 
 def _unmet_dependencies(calls: DataFrame, links: DataFrame) -> DataFrame:

@@ -39,16 +39,16 @@ URL_RULES = (
 )
 
 
-def quality_model(docs: DataFrame, data_dir: str) -> QualityModel:
-    """The quality classifier learned from ``docs`` and the folder's labels outside the holdout."""
-    labels = tables.labels(docs.sparkSession, data_dir, "quality")
-    return fit_quality(docs, labels.where(~in_fold(*QUALITY_HOLDOUT)), QUALITY_METADATA)
+def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
+    """The quality classifier learned from the folder's labelled documents outside the holdout."""
+    labels = tables.labels(spark, data_dir, "quality").where(~in_fold(*QUALITY_HOLDOUT))
+    return fit_quality(tables.documents(spark, data_dir), labels, QUALITY_METADATA)
 
 
-def toxicity_model(docs: DataFrame, data_dir: str) -> ToxicityModel:
-    """The toxicity classifier learned from ``docs`` and the folder's labels outside the holdout."""
-    labels = tables.labels(docs.sparkSession, data_dir, "toxic")
-    return fit_toxicity(docs, labels.where(~in_fold(*TOXICITY_HOLDOUT)))
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The toxicity classifier learned from the folder's labelled documents outside the holdout."""
+    labels = tables.labels(spark, data_dir, "toxic").where(~in_fold(*TOXICITY_HOLDOUT))
+    return fit_toxicity(tables.documents(spark, data_dir), labels)
 
 
 def packing_plan(docs: DataFrame) -> DataFrame:
@@ -111,7 +111,7 @@ def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probability that each document is toxic."""
     docs = tables.documents(spark, data_dir)
-    return _predictions(docs, toxicity_model(docs, data_dir).score(), TOXICITY_HOLDOUT)
+    return _predictions(docs, toxicity_model(spark, data_dir).score(), TOXICITY_HOLDOUT)
 
 
 def near_copy_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,7 +167,7 @@ QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probability that each document is good."""
     docs = tables.documents(spark, data_dir)
-    return _predictions(docs, quality_model(docs, data_dir).score(), QUALITY_HOLDOUT)
+    return _predictions(docs, quality_model(spark, data_dir).score(), QUALITY_HOLDOUT)
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

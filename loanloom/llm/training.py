@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.llm.texts import text_of
+from loanloom.sources.scratch import stored
 
 MAX_TRAINING_ROWS = 40_000
 
@@ -14,6 +15,16 @@ def in_fold(folds: int, remainder: int) -> Column:
     return (checksum % folds).eqNullSafe(remainder)
 
 
+def draw(rows: DataFrame, key: str, size: int) -> DataFrame:
+    """The ``size`` stored ``rows`` whose unique ``key`` has the least hash.
+
+    Rows whose hash is far too large are left out first, so that tasks do not each propose ``size``.
+    """
+    ticket = F.shiftrightunsigned(F.xxhash64(key), 1)
+    share = (2 * size + 100) / max(rows.count(), 1)
+    return rows.where(ticket <= share * 2.0**63).orderBy(ticket, key).limit(size)
+
+
 def agreed_labels(labels: DataFrame) -> DataFrame:
     """One ``label`` of 0 or 1 per ``doc_id``. Nulls, other values and disputed ids are left out."""
     usable = labels.where("doc_id IS NOT NULL AND label IN (0, 1)")
@@ -28,7 +39,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int, **more: C
     occurs several times gives one example, so that a much-copied text cannot sway a model.
     """
     present = agreed_labels(labels).join(docs.select("doc_id").distinct(), "doc_id")
-    drawn = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
+    drawn = draw(stored(present, "labelled-ids"), "doc_id", max_rows)
     extras = [column.alias(name) for name, column in more.items()]
     rows = docs.select("doc_id", text_of().alias("text"), *extras).join(F.broadcast(drawn), "doc_id")
     for key in (F.col("doc_id"), F.xxhash64("text")):

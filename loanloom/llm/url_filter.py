@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.llm.texts import as_bytes, text_of
+from loanloom.llm.training import draw
 from loanloom.operators.joins import shuffle_partitions, sieve
 from loanloom.sources.scratch import stored
 
@@ -107,7 +108,7 @@ def _sweep(rules: DataFrame, points: DataFrame) -> DataFrame:
     """For each key inside an interval, its ``row`` and the innermost rule."""
     ranges = shuffle_partitions(points)
     keys = points.select("key").union(rules.select("key"))
-    sample = keys.orderBy(F.xxhash64("key")).limit(ranges * SAMPLES_PER_RANGE)
+    sample = draw(keys, "key", ranges * SAMPLES_PER_RANGE)
     sample = sample.select(F.substring("key", 1, BOUNDARY_BYTES)).toArrow().column(0)
     ordered = np.sort(sample.to_numpy())
     boundaries = ordered[np.arange(1, ranges if len(ordered) else 1) * len(ordered) // ranges]
