@@ -1,14 +1,17 @@
-"""Scoring texts with a Brown class bigram model: P(word | previous) = P(class | class) P(word | class).
+"""Scoring texts with Brown class bigrams: P(word | previous) = P(class | class) P(word | class).
 
 A text's tokens are its words, with A to Z in lower case, and then one end mark. Every token of the
-training texts is counted. The frequent words are clustered, and their probabilities travel with
-the tasks. All rarer words share one class and keep their exact counts in a table that is joined,
-so no frequent word is ever a join key. Words are known by their ``xxhash64``.
+training texts is counted, and exchange clustering gives every word a class. It moves *units*: a
+frequent word is a unit of its own, and rarer words, whose few neighbours prove little, move together
+with those that end alike. An unknown word takes the class of its ending too.
+
+The counts of frequent words travel with the tasks. The others stay in a table that is joined, so no
+frequent word is ever a join key. Words are known by their ``xxhash64``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 from dataclasses import dataclass
 from math import log10
 
@@ -18,54 +21,86 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanloom.llm.arrays import as_lists, offsets_of, places_in, row_sums, tally
-from loanloom.llm.texts import Words, chunked, hashes, text_of
+from loanloom.llm.arrays import as_lists, mix, offsets_of, places_in, row_sums, tally
+from loanloom.llm.texts import Words, chunked, flat_bytes, hashes, text_of
 from loanloom.llm.word_classes import WordClasses, cluster_words
 from loanloom.sources.scratch import stored
 
-# The end mark is the empty word, which no text contains.
-END = int(hashes(pa.array([""]))[0])
-
-_TIER = "int(4 * log2(count))"
+# The first units are hashes of a word's last bytes. The end mark follows, then the frequent words.
+ENDING_BYTES = 3
+ENDINGS = 1024
+END_UNIT = ENDINGS
 
 
 @dataclass(frozen=True)
 class ModelShape:
-    """The sizes and smoothing of a model. ``carried_words`` affects speed only, never a score."""
+    """The classes and smoothing of a model.
+
+    A word is a unit of its own if it makes up ``unit_share`` of all tokens and occurs ``unit_count``
+    times. Its count travels with the tasks from ``carried_share`` on, which never changes a score.
+    At most ``1 / share`` words can reach a share, whatever the size of the corpus.
+    """
 
     classes: int = 48
-    clustered_words: int = 4096
-    carried_words: int = 2**19
-    rounds: int = 6
+    unit_share: float = 2**-16
+    unit_count: int = 20
+    carried_share: float = 2**-21
+    rounds: int = 8
     added_word_count: float = 0.1
     added_class_count: float = 1.0
 
 
-def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct words of a chunk, sorted, and each text's tokens as indexes into them."""
-    words = Words.of(pc.ascii_lower(texts))
-    distinct, places = np.unique(np.append(hashes(words.distinct), END), return_inverse=True)
-    codes = np.insert(places[words.codes], words.offsets[1:], places[-1])
-    return distinct, codes, offsets_of(words.counts + 1)
+@dataclass(frozen=True)
+class Tokens:
+    """A chunk's distinct ``words`` with their ``endings``, and its texts as indexes into them."""
+
+    words: np.ndarray
+    endings: np.ndarray
+    codes: np.ndarray
+    offsets: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pa.Array) -> Tokens:
+        """Split ``texts``. The end mark is the empty word, which no text contains."""
+        split = Words.of(pc.ascii_lower(texts))
+        words = np.append(hashes(split.distinct), hashes(pa.array([""])))
+        codes = np.insert(split.codes, split.offsets[1:], len(split.distinct))
+        units = np.append(endings(split.distinct), END_UNIT)
+        return cls(words, units, codes, offsets_of(split.counts + 1))
+
+    def units(self, unit_words: np.ndarray) -> np.ndarray:
+        """The unit of every token, given the sorted words that are units of their own."""
+        places = places_in(unit_words, self.words)
+        return np.where(places < 0, self.endings, END_UNIT + 1 + places)[self.codes]
+
+
+def endings(words: pa.Array) -> np.ndarray:
+    """The unit that each word shares with those that end like it."""
+    data, offsets = flat_bytes(words)
+    tails = np.zeros(len(words), np.uint64)
+    for back in range(1, ENDING_BYTES + 1):
+        tails = tails << 8 | data[np.maximum(offsets[1:] - back, offsets[:-1])]
+    return (mix(tails) % ENDINGS).astype(np.int64)
 
 
 @dataclass(frozen=True)
 class FrequentWords:
-    """The bounded part of a model: sorted words with their counts and classes."""
+    """The bounded part of a model: sorted words with their counts, and the class of each unit."""
 
     words: np.ndarray
     counts: np.ndarray
-    classes: np.ndarray
+    unit_words: np.ndarray
+    class_of: np.ndarray
     # log10 of P(next class | class) divided by the smoothed count of the next class's words.
     steps: np.ndarray
     added_word_count: float
 
     def score(self, batch: pa.RecordBatch) -> pa.RecordBatch:
         """Scores as if all other words were unknown, and those ``other_words`` to be looked up."""
-        distinct, codes, offsets = _tokens(batch["text"])
-        places = places_in(self.words, distinct)
+        tokens = Tokens.of(batch["text"])
+        codes, offsets, places = tokens.codes, tokens.offsets, places_in(self.words, tokens.words)
         emitted = np.log10(np.append(self.counts, 0)[places] + self.added_word_count)[codes]
-        classes = np.append(self.classes, len(self.steps) - 1)[places][codes]
+        classes = self.class_of[tokens.units(self.unit_words)]
         other = (places < 0)[codes]
         other_offsets = offsets_of(other)[offsets]
         # Each text follows an end mark, the first one too once the chunk is read as a circle.
@@ -76,7 +111,7 @@ class FrequentWords:
                 "n_known": np.diff(offsets - other_offsets),
                 "word_score": row_sums(emitted, offsets),
                 "class_score": row_sums(self.steps[np.roll(classes, 1), classes], offsets),
-                "other_words": as_lists(distinct[codes[other]], other_offsets),
+                "other_words": as_lists(tokens.words[codes[other]], other_offsets),
             }
         )
 
@@ -127,32 +162,31 @@ class ClassModel:
 def fit_class_model(docs: DataFrame, shape: ModelShape = ModelShape()) -> ClassModel:
     """Learn from every ``text`` of ``docs``; a repeated row counts each time.
 
-    Word counts are smoothed within their class by ``added_word_count``, with one unknown word among
-    the rare ones, and class transitions towards the classes' own frequencies. Without any training
-    text every token is unknown.
+    Word counts are smoothed within their class by ``added_word_count``, with one unknown word for
+    each ending, and class transitions towards the classes' own frequencies. Without any training
+    text every token is unknown, and all are equally likely.
     """
     texts = docs.select(text_of().alias("text"))
     counts = stored(_word_counts(texts), "word-counts")
-    tiers = counts.groupBy(F.expr(_TIER)).agg(F.count("*"), F.sum("count")).collect()
-    n_words, n_tokens = (sum(tier[column] for tier in tiers) for column in (1, 2))
-    carried = max(shape.carried_words, shape.clustered_words + 1)
-    words, word_counts = _most_frequent(counts, {tier: size for tier, size, _ in tiers}, carried)
-
-    # Clustered words are numbered by rank. Then come the end mark, and all rarer words as one.
-    clustered = min(shape.clustered_words, max(len(words) - 1, 0))
-    numbers = np.minimum(np.arange(len(words)) - 1, clustered)
-    numbers = np.where(words == END, clustered, numbers + (numbers == clustered))
-    start = np.append(np.arange(clustered) % shape.classes, [shape.classes, shape.classes + 1])
-    order = np.argsort(words)
-    words, word_counts, numbers = words[order], word_counts[order], numbers[order]
-    pairs = _pair_counts(texts, words[numbers <= clustered], numbers[numbers <= clustered], len(start))
-    classes = cluster_words(pairs, start, shape.classes, shape.rounds)
-
-    members = np.bincount(classes.class_of)
-    members[-2:] = min(n_words, 1), max(n_words - clustered - 1, 0) + 1
-    steps = _steps(classes, members, shape)
+    totals = counts.groupBy("ending").agg(F.count("*"), F.sum("count")).collect()
+    n_words, n_tokens = (sum(total[column] for total in totals) for column in (1, 2))
+    unit_count = max(shape.unit_share * n_tokens, shape.unit_count)
+    carried = counts.where(F.col("count") >= min(shape.carried_share * n_tokens, unit_count))
+    words, word_endings, word_counts = (c.to_numpy() for c in carried.toArrow().sort_by("word"))
+
+    is_unit = (word_counts >= unit_count) & (word_endings != END_UNIT)
+    ranks = np.argsort(np.argsort(-word_counts[is_unit], kind="stable"))
+    # The end mark stays in a class of its own.
+    start = np.r_[np.arange(ENDINGS) % shape.classes, shape.classes, ranks % shape.classes]
+    classes = cluster_words(_pair_counts(texts, words[is_unit]), start, shape.classes, shape.rounds)
+
+    members = np.ones(len(start), np.int64)
+    for ending, size, _ in totals:
+        members[ending] += size * (ending != END_UNIT)
+    np.subtract.at(members, word_endings[is_unit], 1)
+    steps = _steps(classes, np.bincount(classes.class_of, members), shape)
     frequent = FrequentWords(
-        words, word_counts, classes.class_of[numbers].astype(np.int16), steps, shape.added_word_count
+        words, word_counts, words[is_unit], classes.class_of, steps, shape.added_word_count
     )
     return ClassModel(counts, n_words, n_tokens, frequent)
 
@@ -160,33 +194,22 @@ def fit_class_model(docs: DataFrame, shape: ModelShape = ModelShape()) -> ClassM
 def _word_counts(texts: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunked(batches):
-            distinct, codes, _ = _tokens(batch["text"])
-            yield pa.record_batch({"word": distinct, "count": np.bincount(codes)})
-
-    partial = texts.mapInArrow(count, "word long, count long")
-    return partial.groupBy("word").agg(F.sum("count").alias("count"))
-
+            tokens = Tokens.of(batch["text"])
+            columns = [tokens.words, tokens.endings, np.bincount(tokens.codes)]
+            yield pa.record_batch(columns, ["word", "ending", "count"])
 
-def _most_frequent(counts: DataFrame, tiers: Mapping[int, int], limit: int) -> tuple[np.ndarray, ...]:
-    """The end mark and then the most frequent words, ``limit`` in all, with their counts.
-
-    ``tiers`` has the number of words in each tier of counts, so only the top tiers are sorted.
-    """
-    lowest = max((t for t in tiers if sum(tiers[n] for n in tiers if n >= t) >= limit), default=0)
-    leading = counts.where(f"{_TIER} >= {lowest} OR word = {END}L")
-    table = leading.orderBy(F.col("word") != END, F.desc("count"), "word").limit(limit).toArrow()
-    return table["word"].to_numpy(), table["count"].to_numpy()
+    partial = texts.mapInArrow(count, "word long, ending long, count long")
+    return partial.groupBy("word").agg(F.max("ending").alias("ending"), F.sum("count").alias("count"))
 
 
-def _pair_counts(texts: DataFrame, words: np.ndarray, numbers: np.ndarray, size: int) -> DataFrame:
-    """How often each number follows each; a word that is not in ``words`` has the last number."""
-    numbers = np.append(numbers, size - 1)
+def _pair_counts(texts: DataFrame, unit_words: np.ndarray) -> DataFrame:
+    """How often each unit follows each."""
+    size = END_UNIT + 1 + len(unit_words)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunked(batches):
-            distinct, codes, _ = _tokens(batch["text"])
-            tokens = numbers[places_in(words, distinct)][codes]
-            yield pa.record_batch(list(tally(np.roll(tokens, 1) * size + tokens)), ["pair", "count"])
+            units = Tokens.of(batch["text"]).units(unit_words)
+            yield pa.record_batch(list(tally(np.roll(units, 1) * size + units)), ["pair", "count"])
 
     partial = texts.mapInArrow(count, "pair long, count long")
     totals = partial.groupBy("pair").agg(F.sum("count").alias("count"))

@@ -2,8 +2,9 @@
 
 The classes maximise the likelihood of a class bigram model. Each round Spark totals the class
 bigrams, and tasks try each of their words in every class and propose the exchange that gains most.
-Proposals do not see each other, so only half of the words may move in a round, and the classes of
-the best round are returned. The result does not depend on how the words are shared among tasks.
+Proposals do not see each other, so a random half of the words moves in one round and the other half
+in the next, and the classes of the best round are returned. The result does not depend on how the
+words are shared among tasks.
 """
 
 from collections.abc import Iterator
@@ -72,12 +73,12 @@ def cluster_words(pairs: DataFrame, start: np.ndarray, open_classes: int, rounds
     listed = F.collect_list(F.struct("neighbour", "count")).alias("listed")
     neighbours = pairs.selectExpr(sides, "count").groupBy("word").agg(listed)
     neighbours = neighbours.selectExpr("word", "listed.neighbour", "listed.count")
-    half = np.random.default_rng(SEED).integers(2, size=len(start))
+    halves = np.random.default_rng(SEED).integers(2, size=(rounds, len(start)))
     with staging_scope():
         neighbours = stored(neighbours, "word-neighbours")
         best = current = _with_totals(neighbours, start, max(start.max() + 1, open_classes))
         for number in range(rounds):
-            movable = (start < open_classes) & (half == number % 2)
+            movable = (start < open_classes) & (halves[number // 2] == number % 2)
             class_of = _exchanged(neighbours, current, movable, open_classes)
             current = _with_totals(neighbours, class_of, len(current.bigrams))
             best = max(best, current, key=lambda classes: classes.likelihood)

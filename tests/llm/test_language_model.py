@@ -11,8 +11,7 @@ import pyarrow as pa
 import pytest
 
 from loanloom.llm import queries
-from loanloom.llm.language_model import ModelShape, fit_class_model
-from loanloom.llm.texts import hashes
+from loanloom.llm.language_model import ENDINGS, ModelShape, Tokens, fit_class_model
 from loanloom.llm.word_classes import WordClasses
 from tests.llm.corpora import documents, lowered, odd_rows, prose, sample_rows, words_of
 from tests.results import assert_same_rows
@@ -30,6 +29,11 @@ def unigram_figures(text: str | None, counts: Counter, total: int) -> tuple:
     return len(tokens), sum(token in counts for token in tokens), score
 
 
+def classes_of(model, words: list[str]) -> dict[str, int]:
+    units = Tokens.of(pa.array([" ".join(words)])).units(model.frequent.unit_words)
+    return dict(zip(words, model.frequent.class_of[units]))
+
+
 def test_the_gain_of_an_exchange_is_the_change_in_likelihood():
     pairs = np.random.default_rng(1).integers(0, 6, (9, 9))
     class_of = np.arange(9) % 3
@@ -50,45 +54,59 @@ def test_words_that_play_one_part_share_a_class(spark):
     random, parts = Random(1), [[f"{part}{n}" for n in range(6)] for part in ("the", "cat", "runs")]
     texts = (" ".join(random.choice(part) for part in parts * 4) for _ in range(200))
     model = fit_class_model(documents(spark, enumerate(texts)), ModelShape(classes=3, rounds=4))
-    class_of = dict(zip(model.frequent.words, model.frequent.classes))
-    found = [{class_of[word] for word in hashes(pa.array(part))} for part in parts]
+    found = [set(classes_of(model, part).values()) for part in parts]
     assert sorted(map(tuple, found)) == [(0,), (1,), (2,)]
 
 
+def test_unknown_words_are_classed_by_their_endings(spark):
+    random = Random(3)
+
+    def text(*suffixes: str) -> str:
+        return " ".join(f"{random.getrandbits(60)}{suffix}" for suffix in suffixes * 10)
+
+    training = documents(spark, ((n, text("ous", "ity", "ize")) for n in range(100)))
+    model = fit_class_model(training, ModelShape(classes=4))
+    unseen = documents(spark, [(1, text("ous", "ity", "ize")), (2, text("ity", "ous", "ize"))])
+    usual, scrambled = model.score(unseen).orderBy("doc_id").collect()
+    assert usual.unigram_score == scrambled.unigram_score and usual.score > scrambled.score + 30
+
+
 def test_scores_equal_plain_counting_when_most_words_are_looked_up(spark):
     random = Random(2)
     rows = [(n, prose(random, 60)) for n in range(60)] + odd_rows()
     training = [tokens_of(text) for _, text in rows[10:]]
-    shape = ModelShape(classes=4, clustered_words=12, carried_words=20, rounds=2)
+    shape = ModelShape(classes=4, unit_share=1e-3, carried_share=3e-4, rounds=2)
     model = fit_class_model(documents(spark, rows[10:]), shape)
 
     counts = Counter(token for tokens in training for token in tokens)
-    carried = dict(zip(model.frequent.words, model.frequent.classes))
-    class_of = {t: carried.get(word, 5) for t, word in zip(counts, hashes(pa.array(list(counts))))}
-    assert class_of[END] == 4 and sum(number < 4 for number in class_of.values()) == 12
-    follows, mass = np.zeros((6, 6)), np.array([0, 0, 0, 0, 0, 0.1])
+    words = list({word for _, text in rows for word in tokens_of(text)[:-1]})
+    class_of, of_ending = classes_of(model, words) | {END: 4}, model.frequent.class_of[:ENDINGS]
+    assert 10 < len(model.frequent.unit_words) < len(model.frequent.words) < len(counts) / 100
+    follows, mass = np.zeros((5, 5)), 0.1 * np.bincount(of_ending, minlength=5)
     for tokens in training:
         for first, second in pairwise([END, *tokens]):
             follows[class_of[first], class_of[second]] += 1
     for token, count in counts.items():
         mass[class_of[token]] += count + 0.1
-    steps = (follows + 6 * mass / mass.sum()) / (follows.sum(axis=1, keepdims=True) + 6)
+    steps = (follows + 5 * mass / mass.sum()) / (follows.sum(axis=1, keepdims=True) + 5)
 
     def chance(before: str, token: str) -> float:
-        own = class_of.get(token, 5)
-        return steps[class_of.get(before, 5), own] * (counts[token] + 0.1) / mass[own]
+        own = class_of[token]
+        return steps[class_of[before], own] * (counts[token] + 0.1) / mass[own]
 
     def score(text: str | None) -> float:
         return sum(log10(chance(*pair)) for pair in pairwise([END, *tokens_of(text)]))
 
-    assert sum(chance("ka", token) for token in [*counts, "never seen"]) == pytest.approx(1)
+    unknown = sum(steps[class_of["ka"], own] * 0.1 / mass[own] for own in of_ending)
+    assert unknown + sum(chance("ka", token) for token in counts) == pytest.approx(1)
     expected = [(n, *unigram_figures(text, counts, counts.total()), score(text)) for n, text in rows]
     assert_same_rows(model.score(documents(spark, rows)).drop("perplexity"), expected)
 
 
 def test_without_training_every_token_is_unknown(spark):
     model = fit_class_model(documents(spark, []), ModelShape(rounds=1))
-    assert_same_rows(model.score(documents(spark, [(1, "a b")])), [(1, 3, 0, 0.0, 0.0, 1.0)])
+    expected = (1, 3, 0, 0.0, -3 * log10(ENDINGS + 1), ENDINGS + 1.0)
+    assert_same_rows(model.score(documents(spark, [(1, "a b")])), [expected])
     assert model.score(documents(spark, [])).isEmpty()
 
 
