@@ -107,15 +107,17 @@ def find_members(
 
 def build_dimensions(
     loans: DataFrame, dimensions: Sequence[Dimension] = DIMENSIONS
-) -> dict[Dimension, DataFrame]:
-    """The ``find_members`` of each dimension, keyed from 1."""
-    found = find_members(loans, dimensions)
-    return {d: ordered_keys(members, d.key, d.order) for d, members in found.items()}
+) -> dict[Dimension, Lookup]:
+    """The ``find_members`` of each dimension, keyed from 1 and the same each time they are read."""
+    return {
+        dimension: replace(members, rows=ordered_keys(members, dimension.key, dimension.order))
+        for dimension, members in find_members(loans, dimensions).items()
+    }
 
 
 def build_dimension(loans: DataFrame, dimension: Dimension) -> DataFrame:
     """One dimension on its own, for which only its columns are read."""
-    return build_dimensions(loans, [dimension])[dimension]
+    return build_dimensions(loans, [dimension])[dimension].rows
 
 
 def new_members(known: DataFrame, seen: DataFrame, dimension: Dimension, after: int) -> DataFrame:

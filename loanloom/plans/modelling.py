@@ -1,7 +1,7 @@
 """Storing the clean table and the star schema built from it."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from datetime import date
 from functools import partial
 
@@ -18,6 +18,8 @@ from loanloom.sources.scratch import checkpointed, staging_scope
 
 log = logging.getLogger(__name__)
 
+LEAST_FILE_ROWS = 10_000
+
 
 class CheckFailed(RuntimeError):
     """Stored tables do not hold what they must."""
@@ -49,7 +51,10 @@ def store_clean(
         failures = parse_failures(raw, key)
         if not failures.isEmpty():
             raise UnreadableLoans(failures)
-    clean = warehouse.clean.write(clean_loans(raw, rules))
+    # A file for each core lets later steps use them all, even if one task had to read the input.
+    share = raw.count() // warehouse.spark.sparkContext.defaultParallelism
+    loans = clean_loans(raw, rules)
+    clean = warehouse.clean.write(loans, maxRecordsPerFile=max(share + 1, LEAST_FILE_ROWS))
     warehouse.clean.name_in_catalog(warehouse.table_name("loans_clean"), clean.schema)
     return clean
 
@@ -69,16 +74,25 @@ def check_clean(warehouse: Warehouse) -> DataFrame:
 
 
 @staging_scope()
-def store_dimensions(clean: DataFrame, draft: StoredStar, days: tuple[date, date] = CALENDAR) -> None:
+def store_dimensions(
+    clean: DataFrame,
+    draft: StoredStar,
+    days: tuple[date, date] = CALENDAR,
+    as_fact: Callable[[DataFrame], DataFrame] | None = None,
+) -> None:
     """Write the calendar and the four dimensions of the clean loans, which are scanned once.
 
     Keys shift when a new member appears, so a fact belongs in the same release as its dimensions.
+    Given ``as_fact``, what it makes of the keyed loans is written as the fact at the same time.
     """
-    spark = clean.sparkSession
+    spark, loans = clean.sparkSession, fill_unknown(clean)
 
     def store_keyed() -> None:
-        built = star.build_dimensions(fill_unknown(clean))
-        together(spark, *(partial(draft.write, d.name, rows) for d, rows in built.items()))
+        built = star.build_dimensions(loans)
+        writes = [partial(draft.write, d.name, members.rows) for d, members in built.items()]
+        if as_fact:
+            writes.insert(0, partial(draft.write_fact, as_fact(star.with_keys(loans, built))))
+        together(spark, *writes)
 
     together(spark, store_keyed, lambda: draft.write(CALENDAR_TABLE, star.calendar(spark, days)))
 
@@ -93,15 +107,14 @@ def store_star(
 ) -> DataFrame:
     """Create or replace the star's six tables, as Parquet and in the catalog; return the fact."""
     with warehouse.star.revised() as draft:
-        store_dimensions(clean, draft, days)
-        fact = draft.write_fact(star.build_fact(keyed_loans(clean, draft)))
+        store_dimensions(clean, draft, days, star.build_fact)
 
     def name_in_catalog(name: str) -> None:
         schema, layout = draft.release.schema(name), "issue_year int" if name == FACT else ""
         draft.release.written(name).name_in_catalog(warehouse.table_name(name), schema, layout)
 
     together(warehouse.spark, *(partial(name_in_catalog, name) for name in STAR_TABLES))
-    return fact
+    return draft.fact()
 
 
 def star_checks(stored: StoredStar, audit: DataFrame | None = None) -> DataFrame:

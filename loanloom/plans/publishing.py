@@ -22,7 +22,7 @@ from loanloom.operators.star import (
     star_join,
     with_gross_loss,
 )
-from loanloom.plans.modelling import keyed_loans, store_dimensions
+from loanloom.plans.modelling import store_dimensions
 from loanloom.plans.warehouse import BUDGET, StoredStar, Warehouse
 from loanloom.rules import CALENDAR, STANDARD_RULES, Rules
 from loanloom.sources.csv_tables import read_csv, write_csv, write_report
@@ -77,8 +77,8 @@ def export_serving(warehouse: Warehouse, cap: int = YEARLY_CAP, seed: int = SEED
 def publish_lean_star(clean: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Publish the dimensions and the lean fact straight from clean loans, without the full star."""
     with warehouse.serving.revised() as draft:
-        store_dimensions(clean, draft)
-        return draft.write_fact(lean_fact(keyed_loans(clean, draft)))
+        store_dimensions(clean, draft, as_fact=lean_fact)
+    return draft.fact()
 
 
 def score_serving_fact(warehouse: Warehouse, rules: Rules = STANDARD_RULES) -> DataFrame:
@@ -142,12 +142,14 @@ def publish_scored_star(
 ) -> DataFrame:
     """Publish the scored fact, the dimensions and the budget straight from clean loans."""
 
-    def write_star(draft: StoredStar) -> DataFrame:
-        store_dimensions(clean, draft, days)
-        scored = with_risk(with_gross_loss(keyed_loans(clean, draft)), rules)
-        return draft.write_fact(scored.selectExpr(*SCORED_COLUMNS))
+    def as_fact(keyed_loans: DataFrame) -> DataFrame:
+        return with_risk(with_gross_loss(keyed_loans), rules).selectExpr(*SCORED_COLUMNS)
 
     funding = clean.selectExpr("issue_date", f"{TALLIES['funded_cents']} AS funded_cents")
     with warehouse.serving.revised() as draft:
-        write_budget = partial(draft.write, BUDGET, budget_monthly(funding, growth))
-        return together(warehouse.spark, partial(write_star, draft), write_budget)[0]
+        together(
+            warehouse.spark,
+            partial(store_dimensions, clean, draft, days, as_fact),
+            partial(draft.write, BUDGET, budget_monthly(funding, growth)),
+        )
+    return draft.fact()

@@ -8,6 +8,10 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # A refresh generates several hundred classes, and Spark keeps only 100 by default.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # A task keeps a file open for each issue year instead of sorting its loans by year.
+    "spark.sql.maxConcurrentOutputFileWriters": "32",
+    # Describing wide plans in full, again after every stage, costs more than small stages do.
+    "spark.sql.ui.explainMode": "simple",
 }
 
 
