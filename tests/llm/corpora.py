@@ -71,7 +71,8 @@ def labels(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
 
 
 def sample_rows(data_dir: str, table: str = "documents", columns=("doc_id", "text")) -> list[tuple]:
-    return list(zip(*pq.read_table(f"{data_dir}/{table}.parquet", columns=list(columns)).to_pydict().values()))
+    found = pq.read_table(f"{data_dir}/{table}.parquet", columns=list(columns))
+    return list(zip(*found.to_pydict().values()))
 
 
 def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None:
