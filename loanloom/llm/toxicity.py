@@ -53,7 +53,8 @@ LONGEST_TERM = 64
 # DOUBT clean ones. Densities are measured at each of these strengths.
 DOUBT = 2
 STRENGTHS = (0.5, 0.7, 0.85)
-NEARBY_WORDS = 4
+# Hostile words are counted within each of these distances from a second-person pronoun.
+DISTANCES = (1, 4)
 
 
 def _plain_words(words: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -98,13 +99,15 @@ class Lexicon:
         )
         hostile = insulting | (by_any >= STRENGTHS[1])
 
-        tiers = [strength >= least for strength in (by_word, by_any) for least in STRENGTHS]
+        # Of equally good features trees take the first, and stems also cover forms never seen.
+        tiers = [strength >= least for strength in (by_any, by_word) for least in STRENGTHS]
         kinds = [*tiers, insulting, hostile, addressing, disguised, disguised & hostile]
         hits = [kind[words.codes] for kind in kinds]
-        hits.append(hostile[words.codes] & _near(addressing[words.codes], words.offsets))
+        is_hostile, pronouns = hostile[words.codes], addressing[words.codes]
+        hits += (is_hostile & _near(pronouns, words.offsets, distance) for distance in DISTANCES)
         counts = np.column_stack([row_sums(hit, words.offsets) for hit in hits])
         densities = counts / np.maximum(words.counts, 1)[:, None]
-        peaks = [reduce_rows(np.maximum, s[words.codes], words.offsets) for s in (by_word, by_any)]
+        peaks = [reduce_rows(np.maximum, s[words.codes], words.offsets) for s in (by_any, by_word)]
         return np.column_stack([counts, densities, *peaks, byte_shares(texts, MARKS), words.counts])
 
     def feature_lists(self, texts: pa.Array) -> pa.Array:
@@ -113,11 +116,11 @@ class Lexicon:
         return as_lists(rows.ravel(), np.arange(len(rows) + 1) * rows.shape[1])
 
 
-def _near(marked: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Which words lie within ``NEARBY_WORDS`` of a marked word of the same text."""
+def _near(marked: np.ndarray, offsets: np.ndarray, distance: int) -> np.ndarray:
+    """Which words lie within ``distance`` of a marked word of the same text."""
     places = np.flatnonzero(marked)[:, None]
     text = np.searchsorted(offsets, places, side="right") - 1
-    around = places + np.arange(-NEARBY_WORDS, NEARBY_WORDS + 1)
+    around = places + np.arange(-distance, distance + 1)
     near = np.zeros(len(marked), bool)
     near[np.clip(around, offsets[text], offsets[text + 1] - 1)] = True
     return near

@@ -7,13 +7,14 @@ from random import Random
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from loanloom.llm import queries
 from loanloom.llm.boosting import BoostedTrees, Isotonic
 from loanloom.llm.factorisation import Descent, FactorisationMachine, SparseRows
 from loanloom.llm.quality_classifier import fit_quality
 from loanloom.llm.toxicity import Lexicon, fit_toxicity
-from loanloom.llm.training import labelled_sample
+from loanloom.llm.training import draw, labelled_sample
 from tests.llm.corpora import ODD_TEXTS, documents, labels, odd_rows, prose, sample_rows
 from tests.results import in_order
 
@@ -31,6 +32,13 @@ def test_a_sample_is_bounded_repeatable_and_free_of_doubtful_labels(spark):
     assert first == second and 9 <= len(first) <= 10
 
 
+@pytest.mark.parametrize("size", [1, 300, 30_000])
+def test_a_draw_equals_sorting_all_rows_by_hash(spark, size):
+    rows = spark.range(20_000)
+    by_hash = rows.orderBy(F.shiftrightunsigned(F.xxhash64("id"), 1))
+    assert draw(rows, "id", size).collect() == by_hash.take(size)
+
+
 def test_trees_learn_an_interaction():
     rows = np.random.default_rng(1).random((4000, 4))
     truth = ((rows[:, 0] > 0.3) ^ (rows[:, 2] > 0.6)).astype(int)
