@@ -106,12 +106,33 @@ def _with_repeat_words(split: DataFrame) -> DataFrame:
     return split
 
 
+def _log_factorial(number: str) -> str:
+    """ln n!, beyond 20 by Stirling's series, whose next term is below 1e-12 there."""
+    n = f"double({number})"
+    series = f"1 / (12 * {n}) - 1 / (360 * pow({n}, 3)) + 1 / (1260 * pow({n}, 5))"
+    large = f"{n} * (ln({n}) - 1) + ln(2 * pi() * {n}) / 2 + {series}"
+    return f"if({n} <= 20, ln(factorial(int({n}))), {large})"
+
+
 def log_binomial_tail(events: str, trials: str, chance: float) -> Column:
-    """ln P(at most ``events`` in ``trials``), summed term by term in logarithms."""
-    ratio = f"ln(({trials} - k + 1) / k) + {log(chance) - log1p(-chance)}D + rest"
-    nested = f"""aggregate(sequence({events}, 1L, -1L), 0D,
+    """ln P(at most ``events`` in ``trials``), summed term by term in logarithms.
+
+    Below the mean, terms shrink ever faster. Those too small to change a double are left out, so
+    billions of trials need only a few terms, or near the mean a multiple of their square root.
+    """
+
+    def rise(k: str) -> str:
+        return f"ln(({trials} - {k} + 1) / {k}) + {log(chance) - log1p(-chance)}D"
+
+    above_mean = f"greatest({events} - {trials} * {chance}D, 0)"
+    terms = f"ceil({above_mean} + 50 / greatest({rise(events)}, 1 / sqrt({trials})))"
+    choices = " - ".join(map(_log_factorial, (trials, "low", f"{trials} - low")))
+    lowest_term = f"{choices} + low * {log(chance)}D + ({trials} - low) * {log1p(-chance)}D"
+    ratio = f"{rise('k')} + rest"
+    multiple = f"""aggregate(sequence({events}, low + 1, -1L), 0D,
         (rest, k) -> greatest({ratio}, 0D) + log1p(exp(-abs({ratio}))))"""
-    return F.expr(f"{trials} * {log1p(-chance)}D + if({events} > 0, {nested}, 0D)")
+    tail = f"transform(array(greatest({events} - {terms}, 0L)), low -> {lowest_term} + {multiple})[0]"
+    return F.expr(f"if({events} > 0, {tail}, {trials} * {log1p(-chance)}D)")
 
 
 def calibrate(measured: DataFrame, labels: DataFrame, risk=RiskControl()) -> DataFrame:

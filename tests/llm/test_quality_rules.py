@@ -4,9 +4,10 @@ import re
 from collections import Counter
 from fractions import Fraction
 from itertools import product
-from math import comb, log
+from math import comb, lgamma, log
 from random import Random
 
+import numpy as np
 import pytest
 
 from loanloom.llm import queries
@@ -49,7 +50,7 @@ def test_counts_equal_plain_python_and_need_no_python_or_shuffle(spark):
 
 
 def test_the_binomial_tail_is_exact_even_where_doubles_underflow(spark):
-    cases = [(0, 0), (0, 10), (1, 10), (10, 10), (7, 400), (30, 20_000)]
+    cases = [(0, 0), (0, 10), (1, 10), (10, 10), (7, 400), (30, 20_000), (45, 3000), (390, 400)]
     table = spark.sql(f"VALUES {', '.join(f'({k}L, {n}L)' for k, n in cases)} AS cases(k, n)")
     tails = (binomial_tail(*case, Fraction(1, 20)) for case in cases)
     expected = [log(tail.numerator) - log(tail.denominator) for tail in tails]
@@ -57,6 +58,15 @@ def test_the_binomial_tail_is_exact_even_where_doubles_underflow(spark):
     assert found == pytest.approx(expected, abs=1e-9)
 
 
+def test_the_tail_of_billions_of_trials_needs_few_terms(spark):
+    events, trials = 499_900_000, 10**10
+    counts = np.arange(events - 200_000, events + 1)
+    logs = [lgamma(trials + 1) - lgamma(k + 1) - lgamma(trials - k + 1) for k in counts]
+    expected = np.logaddexp.reduce(logs + counts * log(0.05) + (trials - counts) * log(0.95))
+    tail = log_binomial_tail(f"{events}L", f"{trials}L", 0.05)
+    assert spark.range(1).select(tail).first()[0] == pytest.approx(expected, abs=1e-3)
+
+
 def noisy_corpus(random: Random, first_id: int, sizes: dict) -> tuple[list[tuple], dict]:
     """Good texts have up to 20 symbols and bad ones 10 to 40, or twice that in the stratum 'code'."""
     rows, good = [], {}
