@@ -28,6 +28,7 @@ ROLES = ("system", "user", "assistant", "tool")
 _PREPARED = """conv_id long, turn long, role string, call_id string, json string,
     problems array<string>,
     calls array<struct<call_id string, needs array<string>, problems array<string>>>"""
+_VALID = "every(size(problems) = 0) AS valid"
 
 
 def topological_order(calls: Sequence[Mapping]) -> tuple[list[int], list[int]]:
@@ -168,5 +169,17 @@ def conversation_report(formatted: DataFrame) -> DataFrame:
         F.count("json").alias("n_messages"),
         F.expr("count_if(step > 0) AS n_calls"),
         F.expr("sum(size(problems)) AS n_problems"),
-        F.expr("every(size(problems) = 0) AS valid"),
+        F.expr(_VALID),
     )
+
+
+def transcripts(formatted: DataFrame, turns: int = 1024) -> DataFrame:
+    """Training records: per ``conv_id`` and ``part`` one canonical ``json``, and if it is ``valid``.
+
+    A part spans ``turns`` turn numbers, so an endless conversation becomes many records. Results
+    always stay in the part of their calls, and messages without a turn have a null part.
+    """
+    messages = "array_join(sort_array(collect_list(struct(turn, step, json))).json, ',')"
+    record = F.concat(F.lit('{"messages":['), F.expr(messages), F.lit("]}")).alias("json")
+    part = F.floor(F.col("turn") / turns).alias("part")
+    return formatted.groupBy("conv_id", part).agg(record, F.expr(_VALID))

@@ -6,7 +6,7 @@ from random import Random
 
 import pytest
 
-from loanloom.llm.chat import MESSAGE, conversation_report, format_chats, topological_order
+from loanloom.llm.chat import MESSAGE, conversation_report, format_chats, topological_order, transcripts
 from loanloom.llm.json_values import canonical, parse, require_supported, violations
 from tests.results import in_order
 
@@ -134,5 +134,14 @@ def test_every_fault_is_reported_and_no_message_is_lost(spark):
     ]
 
 
+def test_a_long_transcript_is_cut_into_parts_that_keep_results_with_their_calls(spark):
+    messages = [answers(1, 5, "a", "noon"), asks(1, 3, call("a")), asks(1, 4, call("b"))]
+    parts = in_order(transcripts(formatted(spark, [(1, 0, "user", "When?", None, None), *messages]), 4))
+    contents = [[message["content"] for message in json.loads(part[2])["messages"]] for part in parts]
+    assert contents == [["When?", "", "noon"], [""]]
+    assert [(part, valid) for _, part, _, valid in parts] == [(0, True), (1, False)]
+    assert all(text == canonical(json.loads(text)) for _, _, text, _ in parts)
+
+
 def test_no_messages_give_no_rows(spark):
     assert formatted(spark, []).isEmpty()
