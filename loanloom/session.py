@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.sql.maxConcurrentOutputFileWriters": "32",
     # Describing wide plans in full, again after every stage, costs more than small stages do.
     "spark.sql.ui.explainMode": "simple",
+    # Recording the Python line of every column operation takes several calls into the JVM each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

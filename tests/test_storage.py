@@ -8,8 +8,9 @@ import pytest
 
 from loanloom.concurrency import together
 from loanloom.sources import scratch, sorted_tables, versioned
+from loanloom.sources.csv_tables import write_csv
 from loanloom.sources.versioned import VersionedTable
-from tests.results import column, file_states, in_order, physical_plan
+from tests.results import column, csv_rows, file_states, in_order, physical_plan
 
 
 @pytest.fixture
@@ -123,6 +124,15 @@ def test_a_failed_write_keeps_the_earlier_table(spark, folder):
     assert column(table.write(table.read().selectExpr("id + 5 AS id")), "id") == [5, 6]
 
 
+def test_files_that_a_write_replaces_are_kept_aside(spark, folder):
+    report = folder / "report"
+    (report / "notes.txt").write_text("put here by hand")
+    write_csv(spark.range(1), report)
+    assert csv_rows(report) == [{"id": "0"}] and not (report / "notes.txt").exists()
+    (kept,) = Path(folder.path).glob("_replaced/report-*/old/notes.txt")
+    assert kept.read_text() == "put here by hand"
+
+
 def test_a_lookup_in_a_sorted_table_opens_only_the_files_of_its_keys(spark, folder, monkeypatch):
     monkeypatch.setattr(sorted_tables, "ROWS_PER_FILE", 10)
     rows = spark.range(100).repartition(3)
