@@ -122,13 +122,18 @@ def near_copy_components(spark: SparkSession, data_dir: str) -> DataFrame:
 NEAR_COPY_COMPONENTS_SQL = rf"""
 WITH RECURSIVE split AS (
   SELECT doc_id, regexp_extract_all({_LOWERED}, '[^\x20\x09-\x0D]+') AS words FROM documents
-), sets AS (
-  SELECT doc_id, list_distinct(
-    [array_to_string(words[i:i + 4], ' ') FOR i IN range(1, greatest(len(words) - 3, 2)) IF len(words) > 0]
-  ) AS shingles
+), placed AS (
+  SELECT doc_id, len(words) AS n_words, unnest(words) AS word, generate_subscripts(words, 1) AS place
   FROM split
+), shingles AS (
+  SELECT DISTINCT doc_id,
+    concat_ws(' ', {", ".join(f"lead(word, {n}) OVER along" for n in range(5))}) AS shingle
+  FROM placed WINDOW along AS (PARTITION BY doc_id ORDER BY place)
+  QUALIFY place <= greatest(n_words - 4, 1)
+), sets AS (
+  SELECT doc_id, count(shingle) AS size FROM split LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
 ), cells AS (
-  SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets
+  SELECT * FROM shingles JOIN sets USING (doc_id)
 ), links AS (
   SELECT a.doc_id, b.doc_id AS other FROM cells a JOIN cells b USING (shingle)
   GROUP BY a.doc_id, b.doc_id, a.size, b.size
@@ -138,8 +143,7 @@ WITH RECURSIVE split AS (
   UNION
   SELECT reached.doc_id, links.other FROM reached JOIN links ON links.doc_id = reached.other
 )
-SELECT doc_id, any_value(len(shingles)) AS n_shingles, min(other) AS component_id,
-  count(*) AS component_size
+SELECT doc_id, any_value(size) AS n_shingles, min(other) AS component_id, count(*) AS component_size
 FROM sets JOIN reached USING (doc_id) GROUP BY doc_id
 """
 

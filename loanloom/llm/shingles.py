@@ -12,12 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.grouping import partitions_for
-from loanloom.llm.arrays import mix, offsets_of, owners_of, run_offsets
+from loanloom.llm.arrays import mix, offsets_of, run_offsets
 from loanloom.llm.texts import Words, chunked, hashes
 from loanloom.llm.transport import as_blobs, from_blobs
 
 # The fewest and the most bytes of text whose shingles one task compares at a time.
 SHARD_TEXT_BYTES = (2**20, 2**25)
+# A task gathers this many witnesses before it deals them out.
+BLOCK_WITNESSES = 2**20
 
 # What a task has learned about the rows of one key.
 TALLY = np.dtype([("key", "<i8"), ("rows", "<i4"), ("n_shingles", "<i4"), ("witnesses", "<i4")])
@@ -82,23 +84,22 @@ def screen(texts: DataFrame, similarity: Similarity) -> DataFrame:
     shards = partitions_for(texts.sparkSession, size, *SHARD_TEXT_BYTES)
 
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunked(batches):
-            keys, sets = batch["key"].to_numpy(), shingle_sets(batch["text"], similarity.words)
-            yield _witnesses(keys, *sets, similarity, shards)
-            yield _dealt_by_key(_row_counts(batch, np.diff(sets[1])), shards)
+        for tallies, witnesses in _blocks(batches, similarity):
+            yield _dealt_by_witness(tallies, witnesses, shards)
+            tallies["witnesses"] = 0
+            yield _dealt_by_key(_summed(tallies), shards)
 
     def count_lone(shard: pa.Table) -> pa.Table:
         return pa.table(_dealt_by_key(_lone_witnesses(shard), shards))
 
     def add_up(shard: pa.Table) -> pa.Table:
-        tallies, _ = from_blobs(shard["tallies"], TALLY)
-        keys, places = np.unique(tallies["key"], return_inverse=True)
-        sums = {name: np.bincount(places, tallies[name]).astype(np.int64) for name in TALLY.names[1:]}
-        return pa.table({"key": keys, **sums})
+        totals = _summed(from_blobs(shard["tallies"], TALLY)[0])
+        return pa.table({name: totals[name].astype(np.int64) for name in TALLY.names})
 
     parcel = "shard long, tallies binary, codes binary"
+    # Witnesses prove nothing for a key of several rows. A row without an id counts as several.
     totals = (
-        texts.select("key", F.isnull("doc_id").alias("nameless"), "text")
+        texts.selectExpr("key", "if(doc_id IS NULL, 2, 1) AS rows", "text")
         .mapInArrow(scatter, parcel)
         .groupBy("shard")
         .applyInArrow(count_lone, parcel)
@@ -109,36 +110,47 @@ def screen(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return totals.selectExpr("key", "n_shingles", f"rows = 1 AND ({hopeless}) AS isolated")
 
 
-def _row_counts(batch: pa.RecordBatch, sizes: np.ndarray) -> np.ndarray:
-    """Witnesses prove nothing for a key of several rows. A row without an id counts as several."""
-    keys, first, counts = np.unique(batch["key"].to_numpy(), return_index=True, return_counts=True)
-    tallies = np.zeros(len(keys), TALLY)
-    tallies["key"], tallies["n_shingles"] = keys, sizes[first]
-    tallies["rows"] = counts + np.asarray(batch["nameless"])[first]
-    return tallies
-
-
-def _witnesses(keys, shingles, offsets, similarity: Similarity, shards: int) -> pa.RecordBatch:
-    """Per shard a chunk's witnesses, and how many of them in turn belong to each key."""
+def _blocks(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[tuple]:
+    """A tally for each of some rows, and the witnesses of these rows in turn."""
     # Twice the share that a document needs to be cleared.
-    chosen = np.flatnonzero(100 * (shingles >> 32 & 0xFF) < 2 * 256 * max(100 - similarity.percent, 1))
-    chosen = chosen[np.argsort(shingles[chosen])]
+    share = 2 * max(100 - similarity.percent, 1) / 100
+    tallies, witnesses = [], []
+    for batch in chunked(batches):
+        shingles, offsets = shingle_sets(batch["text"], similarity.words)
+        chosen = shingles >> 32 & 0xFF < 256 * share
+        columns = batch["key"], batch["rows"], np.diff(offsets), np.diff(offsets_of(chosen)[offsets])
+        tallies.append(np.rec.fromarrays(columns, TALLY))
+        witnesses.append(shingles[chosen])
+        if sum(map(len, witnesses)) >= BLOCK_WITNESSES:
+            block, tallies, witnesses = (np.concatenate(tallies), np.concatenate(witnesses)), [], []
+            yield block
+    if tallies:
+        yield np.concatenate(tallies), np.concatenate(witnesses)
+
+
+def _summed(tallies: np.ndarray) -> np.ndarray:
+    keys, places = np.unique(tallies["key"], return_inverse=True)
+    sums = (np.bincount(places, tallies[name]).clip(max=2**31 - 1) for name in TALLY.names[1:])
+    return np.rec.fromarrays([keys, *sums], TALLY)
+
+
+def _dealt_by_witness(rows: np.ndarray, witnesses: np.ndarray, shards: int) -> pa.RecordBatch:
+    """Per shard a block's witnesses, and how many of them in turn belong to each key."""
     # Two occurrences show that a shingle is shared, so a very common one cannot flood its shard.
-    needed = np.ones(len(chosen), bool)
-    needed[2:] = shingles[chosen[2:]] != shingles[chosen[:-2]]
-    chosen = chosen[needed]
+    order, needed = np.argsort(witnesses), np.ones(len(witnesses), bool)
+    needed[order[2:]] = witnesses[order[2:]] != witnesses[order[:-2]]
 
-    cells = np.sort(short_codes(shingles[chosen], shards) >> 32 << 32 | chosen)
-    shard, chosen = cells >> 32, cells & 0xFFFFFFFF
-    owners = owners_of(offsets)[chosen]
+    cells = np.sort(short_codes(witnesses[needed], shards) >> 32 << 32 | np.flatnonzero(needed))
+    shard, places = cells >> 32, cells & 0xFFFFFFFF
+    owners = np.repeat(np.arange(len(rows), dtype=np.int32), rows["witnesses"])[places]
     parcels, runs = run_offsets(shard), run_offsets(shard << 32 | owners)
     tallies = np.zeros(len(runs) - 1, TALLY)
-    tallies["key"], tallies["witnesses"] = keys[owners[runs[:-1]]], np.diff(runs)
+    tallies["key"], tallies["witnesses"] = rows["key"][owners[runs[:-1]]], np.diff(runs)
     return pa.record_batch(
         {
             "shard": shard[parcels[:-1]],
             "tallies": as_blobs(tallies, np.searchsorted(runs, parcels)),
-            "codes": as_blobs(shingles[chosen].astype(np.uint32), parcels),
+            "codes": as_blobs(witnesses.astype(np.uint32)[places], parcels),
         }
     )
 

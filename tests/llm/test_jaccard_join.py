@@ -72,6 +72,7 @@ def tangled_corpus(random: Random) -> list[tuple]:
 )
 def test_components_and_link_counts_are_exact(spark, monkeypatch, similarity, block_sets):
     monkeypatch.setattr("loanloom.llm.shingles.SHARD_TEXT_BYTES", (2**15, 2**16))
+    monkeypatch.setattr("loanloom.llm.shingles.BLOCK_WITNESSES", 2**11)
     monkeypatch.setattr("loanloom.llm.token_matrix.SHARD_TOKENS", (2**11, 2**12))
     monkeypatch.setattr("loanloom.llm.token_matrix.BUNDLE_BYTES", 2**13)
     monkeypatch.setattr("loanloom.llm.texts.CHUNK_BYTES", 2**14)
@@ -92,7 +93,7 @@ def test_the_threshold_itself_links_and_one_whole_row_of_each_component_stays(sp
 
 
 def test_a_large_family_is_connected_with_few_comparisons(spark, monkeypatch):
-    """The copies link with their original only, and many other texts quote most of it."""
+    """Many copies are edited in one place and a few elsewhere, and longer texts quote the original."""
     random = Random(1)
     original = fresh_words(random, 54)
     texts = [original[:n] + fresh_words(random, 2) + original[n + 2 :] for n in range(4, 44)] * 3
@@ -105,9 +106,8 @@ def test_a_large_family_is_connected_with_few_comparisons(spark, monkeypatch):
     index = GroupIndex.build(documents(spark, enumerate(map(" ".join, texts))), block_sets=2)
     sizes = Counter(row.component_size for row in index.components().collect())
     assert sizes == {1021: 1021, 1: 300}
-    assert sum(opened) < 5 * len(texts) < jaccard_join.meeting_pairs(
-        index.matrix.selectExpr("*", "group AS family")
-    ).count()
+    without_leaders = jaccard_join.meeting_pairs(index.matrix.selectExpr("*", "group AS family"))
+    assert sum(opened) < 5 * len(texts) < without_leaders.count()
 
 
 def test_an_empty_table_has_no_components(spark):
