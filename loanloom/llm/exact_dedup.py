@@ -46,7 +46,7 @@ class Snapshot:
     @classmethod
     def seal(cls, docs: DataFrame, folder: Folder, shard_digests=SHARD_DIGESTS) -> Snapshot:
         """Index ``docs`` in ``folder``, which must not hold a snapshot yet."""
-        bucket_table(docs).write.parquet((folder / "buckets").path)
+        bucket_table(digest_table(docs)).write.parquet((folder / "buckets").path)
         filters = build_filters((folder / "buckets").read(), shard_digests)
         filters.write.parquet((folder / "filters").path)
         return cls.open(docs, folder)
@@ -84,21 +84,25 @@ def checksums(texts: pa.Array) -> list[bytes]:
     return [hashlib.sha256(text).digest() for text in as_bytes(_lowered(texts))]
 
 
-def bucket_table(docs: DataFrame, batches: int = 1) -> DataFrame:
-    """Per ``batch`` and ``sha256``, its number of ``rows`` and the ``key`` of one of them.
+def digest_table(docs: DataFrame) -> DataFrame:
+    """Per row its ``key``, ``doc_id`` and ``sha256``, whose first 8 bytes are the ``digest``."""
 
-    The first 8 bytes are the ``digest``. Rows are dealt into ``batches`` by a hash of their key.
-    """
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in chunked(batches):
+            sums = checksums(batch["text"])
+            hashes = {"digest": np.frombuffer(b"".join(sums), "<i8")[::4], "sha256": sums}
+            yield pa.record_batch({"key": batch["key"], "doc_id": batch["doc_id"], **hashes})
+
+    texts = keyed_texts(docs).select("key", "doc_id", "text")
+    return texts.mapInArrow(describe, "key long, doc_id long, digest long, sha256 binary")
 
-    def describe(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunked(chunks):
-            sums = checksums(chunk["text"])
-            digests = np.frombuffer(b"".join(sums), "<i8")[::4]
-            yield pa.record_batch({"key": chunk["key"], "digest": digests, "sha256": sums})
 
-    texts = keyed_texts(docs).select("key", "text")
-    described = texts.mapInArrow(describe, "key long, digest long, sha256 binary")
-    grouped = described.groupBy(F.pmod(F.xxhash64("key"), batches).alias("batch"), "digest", "sha256")
+def bucket_table(digests: DataFrame, batches: int = 1) -> DataFrame:
+    """Per ``batch``, ``digest`` and ``sha256``, the number of ``rows`` and the ``key`` of one.
+
+    Rows are dealt into ``batches`` by a hash of their key.
+    """
+    grouped = digests.groupBy(F.pmod(F.xxhash64("key"), batches).alias("batch"), "digest", "sha256")
     return grouped.agg(F.count("*").alias("rows"), F.max("key").alias("key"))
 
 
@@ -144,13 +148,17 @@ def _compare_bytes(texts: DataFrame) -> DataFrame:
 
 
 def _verdicts(
-    docs: DataFrame, buckets: DataFrame, matches: Sequence[DataFrame], earlier: Sequence[DataFrame] = ()
+    docs: DataFrame,
+    digests: DataFrame,
+    buckets: DataFrame,
+    matches: Sequence[DataFrame],
+    earlier: Sequence[DataFrame] = (),
 ) -> DataFrame:
     """Rows that are alone in their bucket and among no ``matches`` stay; the rest are compared."""
     texts, alone = keyed_texts(docs), buckets.where("rows = 1")
     for match in matches:
         alone = alone.join(match.select("digest"), "digest", "anti")
-    keys = texts.groupBy("key").agg(F.max("doc_id").alias("doc_id"), F.count("*").alias("rows"))
+    keys = digests.groupBy("key").agg(F.max("doc_id").alias("doc_id"), F.count("*").alias("rows"))
     screened = keys.join(alone.select("key", "sha256"), "key", "left")
     screened = stored(screened.selectExpr("*", "rows > 1 OR sha256 IS NULL AS suspect"), "screened")
 
@@ -171,22 +179,24 @@ def match_batch(batch: DataFrame, snapshots: Sequence[Snapshot]) -> DataFrame:
     """
 
     def match() -> DataFrame:
-        incoming = stored(bucket_table(batch), "buckets")
+        digests = stored(digest_table(batch), "digests")
+        incoming = stored(bucket_table(digests), "buckets")
         matches = [stored(snapshot.matching_buckets(incoming), "matches") for snapshot in snapshots]
         earlier = [fetch(keyed_texts(s.docs), found) for s, found in zip(snapshots, matches)]
-        return _verdicts(batch, incoming, matches, earlier).select(*VERDICT, "seen_before")
+        return _verdicts(batch, digests, incoming, matches, earlier).select(*VERDICT, "seen_before")
 
     return stored_result(match, "exact-copies")
 
 
 def _judge_in_batches(docs: DataFrame, batches: int = 2, shard_digests=SHARD_DIGESTS) -> DataFrame:
-    buckets = stored(bucket_table(docs, batches), "buckets")
+    digests = stored(digest_table(docs), "digests")
+    buckets = stored(bucket_table(digests, batches), "buckets")
     matches = []
     for number in range(batches - 1):
         sealed, later = buckets.where(f"batch = {number}"), buckets.where(f"batch > {number}")
         snapshot = Snapshot(docs, sealed, stored(build_filters(sealed, shard_digests), "filters"))
         matches.append(snapshot.matching_buckets(later))
-    return _verdicts(docs, buckets, matches)
+    return _verdicts(docs, digests, buckets, matches)
 
 
 def find_copies(docs: DataFrame, batches: int = 2, shard_digests=SHARD_DIGESTS) -> DataFrame:
