@@ -5,11 +5,13 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loanloom.llm.texts import limit_batches
 from loanloom.sources.tables import table_folder
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Texts with their ``doc_id``, ``lang``, ``source`` and ``n_chars``."""
+    """Texts with their ``doc_id``, ``lang``, ``source`` and ``n_chars``; calls ``limit_batches``."""
+    limit_batches(spark)
     return table_folder(spark, data_dir, "documents").read_spread(None, "doc_id")
 
 

@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from loanloom.llm.arrays import offsets_of, owners_of, run_offsets, tally
@@ -26,6 +26,16 @@ CHUNK_BYTES = 2**21
 HASH_SEED = 42
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark hand Python a few chunks at a time, unless the session has a limit of its own.
+
+    Both sides keep buffers of several times the largest batch, which by default is 64 MB.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, 2 * CHUNK_BYTES)
+
+
 def text_of(column: Column | str = "text") -> Column:
     """A text column in which null is empty and bytes that are not UTF-8 are U+FFFD."""
     column = F.col(column) if isinstance(column, str) else column
@@ -34,8 +44,8 @@ def text_of(column: Column | str = "text") -> Column:
 
 def chunk_ranges(texts: pa.Array) -> Iterator[slice]:
     """Consecutive ranges of about ``CHUNK_BYTES`` of text. No text is ever cut."""
-    ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
-    return (slice(start, end) for start, end in pairwise(run_offsets(ends // CHUNK_BYTES)))
+    starts = offsets_of(pc.binary_length(texts).to_numpy())[:-1]
+    return (slice(start, end) for start, end in pairwise(run_offsets(starts // CHUNK_BYTES)))
 
 
 def chunked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
