@@ -7,7 +7,7 @@ from loanloom.operators.measures import loan_book
 from loanloom.plans.warehouse import Warehouse
 from loanloom.sources.buckets import buckets_for
 from loanloom.sources.scratch import new_folder
-from loanloom.sources.tables import raw_loans, table_folder
+from loanloom.sources.tables import raw_loans, shared_raw_loans, table_folder
 
 
 def loans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,7 +17,7 @@ def loans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def numbered_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the clean table, not stored."""
-    return clean_loans(raw_loans(spark, data_dir))
+    return clean_loans(shared_raw_loans(spark, data_dir))
 
 
 def book(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from loanloom.plans.warehouse import CALENDAR_TABLE, Warehouse
 from loanloom.queries import inputs, sql
 from loanloom.queries.reports import PROFIT_REPORT
 from loanloom.sources.scratch import new_folder
-from loanloom.sources.tables import csv_records, raw_loans, table_folder
+from loanloom.sources.tables import csv_records, raw_loans, shared_raw_loans, table_folder
 
 log = logging.getLogger(__name__)
 
@@ -36,7 +36,7 @@ def _dimension(spark: SparkSession, data_dir: str, dimension: star.Dimension) ->
 
 def clean_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored clean table: every loan with its id, parsed fields, outcome, bands and profit."""
-    return modelling.store_clean(raw_loans(spark, data_dir), inputs.new_warehouse(spark))
+    return modelling.store_clean(shared_raw_loans(spark, data_dir), inputs.new_warehouse(spark))
 
 
 CLEAN_LOANS_WITHOUT_LOAN_ID_SQL = f"""
@@ -75,7 +75,7 @@ SELECT id, 'issue_d', issue_d FROM loans WHERE issue_date IS NULL
 def check_clean_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outcome totals, repeated loan ids and missing values of the stored clean table."""
     warehouse = inputs.new_warehouse(spark)
-    modelling.store_clean(raw_loans(spark, data_dir), warehouse)
+    modelling.store_clean(shared_raw_loans(spark, data_dir), warehouse)
     return modelling.check_clean(warehouse)
 
 
@@ -209,7 +209,7 @@ def _fact_sql(*columns: str) -> str:
 def build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored fact, after the star has been built from the clean table and checked."""
     warehouse = inputs.new_warehouse(spark)
-    clean = modelling.store_clean(raw_loans(spark, data_dir), warehouse)
+    clean = modelling.store_clean(shared_raw_loans(spark, data_dir), warehouse)
     fact = modelling.store_star(clean, warehouse)
     modelling.check_star(warehouse)
     return fact
@@ -238,7 +238,7 @@ UNPIVOT checks ON COLUMNS(*) INTO NAME check_name VALUE n
 def star_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Default rates per grade from the stored clean table and from the stored star, compared."""
     warehouse = inputs.new_warehouse(spark)
-    modelling.store_star(modelling.store_clean(raw_loans(spark, data_dir), warehouse), warehouse)
+    modelling.store_star(modelling.store_clean(shared_raw_loans(spark, data_dir), warehouse), warehouse)
     return modelling.reconcile(warehouse)
 
 

@@ -6,7 +6,7 @@ import re
 import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +24,8 @@ SMALL_TABLE_BYTES = 8 * 2**20
 # The least of a file that Spark gives a task by default, and the least that costly work merits.
 MIN_SPLIT_BYTES = 4 * 2**20
 COSTLY_TASK_BYTES = 2**18
+# The most tasks that decode the same small table.
+MAX_SHARES = 4
 
 
 def escape_wildcards(path: str) -> str:
@@ -66,6 +68,18 @@ class Folder:
         splits = size // MIN_SPLIT_BYTES + 1
         return table.repartition(tasks, unique_key) if tasks >= 2 * splits else table
 
+    def read_in_shares(self, schema: StructType | str) -> DataFrame:
+        """The table stored here, for costly work on rows that must not be shuffled.
+
+        One that Spark would give to a task or two is decoded by a few, which each keep a share.
+        """
+        table = self.read(schema)
+        shares = min(self.spark.sparkContext.defaultParallelism, MAX_SHARES)
+        if not shares * COSTLY_TASK_BYTES <= self.size() <= 2 * MIN_SPLIT_BYTES:
+            return table
+        parts = (table.where(f"_metadata.row_index % {shares} = {n}") for n in range(shares))
+        return reduce(DataFrame.union, parts)
+
     def read_for_join(self, schema: StructType | str | None = None) -> DataFrame:
         """The table stored here, broadcast if it is measured small and shuffled otherwise."""
         table = self.read(schema)

@@ -12,9 +12,13 @@ def pin_splits(spark: SparkSession) -> None:
 
 
 def is_file_scan(rows: DataFrame) -> bool:
-    """Whether ``rows`` come from one listing of files through filters and projections alone."""
-    step = rows._jdf.queryExecution().analyzed()
-    repeatable = step.deterministic()
-    while step.nodeName() in ("Project", "Filter", "SubqueryAlias"):
-        step = step.child()
-    return repeatable and step.nodeName() == "LogicalRelation" and bool(rows.inputFiles())
+    """Whether ``rows`` come from listed files through filters, projections and unions alone."""
+
+    def scans(step) -> bool:
+        if step.nodeName() not in ("Project", "Filter", "SubqueryAlias", "Union"):
+            return step.nodeName() == "LogicalRelation"
+        inputs = step.children()
+        return all(scans(inputs.apply(n)) for n in range(inputs.size()))
+
+    plan = rows._jdf.queryExecution().analyzed()
+    return plan.deterministic() and scans(plan) and bool(rows.inputFiles())

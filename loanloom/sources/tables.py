@@ -20,6 +20,11 @@ def raw_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "loans_raw")
 
 
+def shared_raw_loans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The loan book for a job that numbers and writes all of it, in several tasks even if small."""
+    return table_folder(spark, data_dir, "loans_raw").read_in_shares(ddl(RAW_LOAN))
+
+
 def spread_raw_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loan book for a job that writes all of it out, spread over the cores even if small."""
     return table_folder(spark, data_dir, "loans_raw").read_spread(ddl(RAW_LOAN), "id")

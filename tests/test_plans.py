@@ -10,7 +10,7 @@ from loanloom.plans.warehouse import Warehouse
 from loanloom.queries import inputs
 from loanloom.queries.catalogue import queries
 from loanloom.sources.tables import csv_records
-from tests.results import physical_plan
+from tests.results import column, physical_plan
 
 SINGLE_PASS = (
     "overview_kpis",
@@ -73,3 +73,14 @@ def test_numbering_shuffles_only_the_count_of_each_split(spark, small_dir):
     plan = physical_plan(inputs.numbered_loans(spark, small_dir))
     shuffled = re.findall(r"\bExchange .*\n(.*)", plan)
     assert len(shuffled) == 1 and "partial_count" in shuffled[0]
+
+
+def test_a_small_file_is_numbered_by_several_tasks_without_a_gap(spark, small_dir, monkeypatch):
+    expected = column(inputs.loans(spark, small_dir), "id")
+    monkeypatch.setattr("loanloom.sources.folders.COSTLY_TASK_BYTES", 1)
+    loans = inputs.numbered_loans(spark, small_dir)
+    assert all(name.endswith("loans_raw.parquet") for name in loans.inputFiles())
+    assert column(loans, "id") == expected
+    assert column(loans, "loan_id", "loan_id") == list(range(1, len(expected) + 1))
+    tasks = loans.selectExpr("spark_partition_id()").distinct().count()
+    assert tasks == min(spark.sparkContext.defaultParallelism, 4)
