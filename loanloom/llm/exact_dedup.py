@@ -21,6 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from loanloom.llm.arrays import offsets_of
 from loanloom.llm.fuse_filter import FuseFilter
 from loanloom.llm.survivors import drop_rejected, fetch, keyed_texts
 from loanloom.llm.texts import as_bytes, chunked
@@ -31,6 +32,7 @@ from loanloom.sources.scratch import stored, stored_result
 # The digests in one filter, which one task builds or probes.
 SHARD_DIGESTS = 2**19
 FILTER = "shard long, shards long, seed long, segment_length long, cells binary"
+PART = "bytes binary, rows array<struct<doc_id long, text_hash long>>, seen boolean"
 
 VERDICT = ("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
@@ -119,31 +121,46 @@ def build_filters(buckets: DataFrame, shard_digests: int = SHARD_DIGESTS) -> Dat
     return dealt.groupBy("shard").applyInArrow(build, FILTER)
 
 
+def _equal_in_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row of ``PART`` for each distinct text of a chunk."""
+    for batch in chunked(batches):
+        encoded, earlier = pc.dictionary_encode(_lowered(batch["text"])), np.asarray(batch["earlier"])
+        codes, size = encoded.indices.to_numpy(), len(encoded.dictionary)
+        order = np.flatnonzero(~earlier)[np.argsort(codes[~earlier])]
+        rows = batch.select(["doc_id", "text_hash"]).take(order).to_struct_array()
+        lists = pa.ListArray.from_arrays(offsets_of(np.bincount(codes[order], minlength=size)), rows)
+        seen = np.bincount(codes[earlier], minlength=size) > 0
+        yield pa.record_batch({"bytes": encoded.dictionary, "rows": lists, "seen": seen})
+
+
 def _compare_bytes(texts: DataFrame) -> DataFrame:
     """The verdicts of ``keyed_texts``, grouped by their bytes; ``earlier`` ones only mark a group.
 
-    A group is first split into parts, each of which keeps its list of rows. Only one text per part
-    goes on to meet the other parts.
+    Equal texts of one chunk form a part, which keeps their short list of rows. One text per part
+    goes on to meet the others, first by salt and then all together, so no task gets a whole group
+    even if all its rows share one id.
     """
-    row = F.when(~F.col("earlier"), F.struct("doc_id", "text_hash"))
-    parts = (
-        texts.withColumn("bytes", F.arrow_udf(lambda chunk: _lowered(chunk), "binary")("text"))
-        .groupBy("bytes", salt(texts, "key").alias("salt"))
-        .agg(F.sort_array(F.collect_list(row), asc=False).alias("rows"), F.max("earlier").alias("seen"))
+    parts = texts.drop("key").mapInArrow(_equal_in_chunks, PART)
+    numbered = {"rows": F.sort_array("rows", asc=False), "part": F.monotonically_increasing_id()}
+    parts = stored(parts.withColumns(numbered), "text-parts")
+    salted = parts.groupBy("bytes", salt(parts, "part")).agg(
+        F.collect_list("part").alias("parts"),
+        F.expr("max(struct(get(rows, 0) AS row, part)) AS last"),
+        F.expr("sum(size(rows)) AS size"),
+        F.max("seen").alias("seen"),
     )
-    parts = stored(parts.withColumn("part", F.monotonically_increasing_id()), "text-parts")
     same = Window.partitionBy("bytes")
-    totals = parts.selectExpr("part", "bytes", "seen", "get(rows, 0) last", "size(rows) size").select(
-        "part",
+    totals = salted.select(
+        "parts",
         F.max("last").over(same).alias("keeper"),
         F.sum("size").over(same).alias("group_size"),
         F.max("seen").over(same).alias("seen_before"),
         F.sha2("bytes", 256).alias("text_sha256"),
-    )
+    ).selectExpr("explode(parts) AS part", "* EXCEPT (parts)")
     rows = parts.select("part", "rows").join(totals, "part")
     return rows.selectExpr("*", "posexplode(rows) AS (place, row)").selectExpr(
-        *("row.doc_id", "keeper.doc_id AS keep_id", "group_size", "place = 0 AND row = keeper AS kept"),
-        *("text_sha256", "seen_before", "row.text_hash"),
+        *("row.doc_id", "keeper.row.doc_id AS keep_id", "group_size"),
+        *("place = 0 AND part = keeper.part AS kept", "text_sha256", "seen_before", "row.text_hash"),
     )
 
 

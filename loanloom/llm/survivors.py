@@ -50,7 +50,10 @@ def drop_rejected(docs: DataFrame, judge: Callable[[], DataFrame]) -> DataFrame:
     contested = stored_result(with_a_loser, "contested")
     rows = docs.select(_key(_text_hash()), _text_hash(), F.struct("*").alias("row"))
     doubtful, certain = sieve(rows, contested, "key")
-    place = F.row_number().over(Window.partitionBy(*identity).orderBy(*identity))
-    judged = doubtful.join(contested, identity, "left").withColumn("place", place)
-    left = judged.where("kept IS NULL OR kept AND place = 1")
-    return certain.select("row.*").union(left.select("row.*"))
+    left = certain.unionByName(doubtful.join(contested, identity, "anti"))
+    if not (repeated := contested.where("kept")).isEmpty():
+        # Repeats are thinned where they are read, so only one per task reaches the shuffle.
+        place = F.row_number().over(Window.partitionBy(*identity).orderBy(*identity))
+        firsts = sieve(rows, repeated, "key")[0].withColumn("place", place).where("place = 1")
+        left = left.unionByName(firsts.drop("place").join(repeated, identity, "semi"))
+    return left.select("row.*")

@@ -78,6 +78,16 @@ def test_one_whole_row_of_each_text_stays(spark):
     assert {lowered(row.text) for row in rows} == {lowered(text) for _, text in ROWS}
 
 
+@pytest.mark.parametrize("doc_id", [None, 7])
+def test_a_row_repeated_across_many_chunks_stays_once(spark, configure, doc_id):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 16)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    rows = [(doc_id, "Hot text") if n % 3 == 0 else (100 + n, f"Text {n}") for n in range(900)]
+    docs = documents(spark, rows)
+    assert in_order(find_copies(docs)) == expected_verdicts(rows)
+    assert in_order(drop_copies(docs).select("doc_id", "text")) == in_order(list(set(rows)))
+
+
 def test_an_empty_table_has_no_copies(spark):
     assert find_copies(documents(spark, [])).isEmpty()
 
