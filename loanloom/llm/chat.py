@@ -111,39 +111,46 @@ def format_chats(messages: DataFrame, schemas: Mapping[str, Mapping]) -> DataFra
     prepared = _prepare(messages, schemas).withColumn("row", F.monotonically_increasing_id())
     prepared = stored(prepared, "chat-messages")
 
+    in_place = "conv_id, turn, 0 AS step, role, call_id"
+    results = prepared.where("role = 'tool'")
+    as_stray = f"struct({in_place}, array_append(problems, 'unmatched_result') AS problems)"
+    # Links are settled on identifiers alone, so the text of a result is shuffled only here.
+    answered = (
+        _claims(prepared, results)
+        .hint("shuffle_hash")
+        .join(results.selectExpr("row", "json", f"{as_stray} AS stray"), "row", "full")
+        .selectExpr("coalesce(claim, stray) AS entry", "json")
+    )
+    spoken = prepared.where("NOT role <=> 'tool'").selectExpr(f"struct({in_place}, problems)", "json")
+    entries = answered.union(spoken).select("entry.*", "json")
+    return entries.select("conv_id", "turn", "step", "role", "call_id", "json", "problems")
+
+
+def _claims(prepared: DataFrame, results: DataFrame) -> DataFrame:
+    """Per call the ``row`` of its result, or a negative one, and as ``claim`` its output columns."""
     link = "struct(conv_id, call_id) AS link"
     calls = prepared.selectExpr("conv_id", "turn", "row", "json", "posexplode(calls) AS (step, call)")
     calls = calls.selectExpr(
         "conv_id", "struct(turn, xxhash64(json) AS tie, row, step + 1 AS step) AS place", "call.*"
     ).selectExpr("*", link)
-    results = prepared.where("role = 'tool'").selectExpr(
-        "*", "struct(turn, xxhash64(json) AS tie, row, 0 AS step) AS place", link
-    )
+    results = results.selectExpr("call_id", "struct(turn, xxhash64(json) AS tie, row) AS place", link)
     first_calls, first_results = (
         side.where("call_id IS NOT NULL").groupBy("link").agg(F.min("place").alias(name))
         for side, name in ((calls, "call"), (results, "result"))
     )
     links = first_calls.join(first_results.hint("shuffle_hash"), "link", "left")
-    links = stored(links, "chat-links")
-
-    results = salted_join(results, links, ["link"], "row", "left")
-    answers = results.where("place = result").selectExpr("call AS place", "json")
-    answered = (
-        salted_join(calls, links, ["link"], "place", "left")
-        .join(answers.hint("shuffle_hash"), "place", "left")
-        .join(_unmet_dependencies(calls, links), "place", "left")
-        .selectExpr(
-            *("conv_id", "place.turn", "place.step", "'tool' AS role", "call_id", "json"),
-            """concat(problems, array_compact(array(unmet,
-                if(place <> call, 'duplicate_call', NULL),
-                if(json IS NULL, 'missing_result', NULL)))) AS problems""",
-        )
+    links = stored(links.select("link", "call", "result.row"), "chat-links")
+
+    linked = salted_join(calls, links, ["link"], "place", "left")
+    linked = linked.join(_unmet_dependencies(calls, links), "place", "left")
+    answered = "place = call AND row IS NOT NULL"
+    problems = f"""concat(problems, array_compact(array(unmet,
+        if(place <> call, 'duplicate_call', NULL), if({answered}, NULL, 'missing_result'))))"""
+    return linked.selectExpr(
+        f"if({answered}, row, -1 - place.row) AS row",
+        f"""struct(link.conv_id, place.turn, place.step, 'tool' AS role, link.call_id,
+            {problems} AS problems) AS claim""",
     )
-    in_place = ("conv_id", "turn", "0 AS step", "role", "call_id", "json")
-    spoken = prepared.where("NOT role <=> 'tool'").selectExpr(*in_place, "problems")
-    strays = results.where("NOT place <=> result")
-    strays = strays.selectExpr(*in_place, "array_append(problems, 'unmatched_result')")
-    return spoken.union(answered).union(strays)
 
 
 def _prepare(messages: DataFrame, schemas: Mapping[str, Mapping]) -> DataFrame:
