@@ -49,12 +49,17 @@ MARKS = (string.ascii_uppercase.encode(), b"!", b"?", b".,;:", b"*#@$%&")
 FOLDS = 4
 STEM_LENGTHS = (3, 4, 5, 6, 7)
 LONGEST_TERM = 64
-# A term's strength is the share of toxic examples among those that hold it, after adding
-# DOUBT clean ones. Densities are measured at each of these strengths.
+# A term's strength is the toxic share of its uses, after adding DOUBT clean ones. An example uses
+# it once for each of its different spellings and forms there, so that a stem is known from few
+# examples while mere repetition proves nothing. Densities are measured at each of these strengths.
 DOUBT = 2
 STRENGTHS = (0.5, 0.7, 0.85)
+# An example with more different words than this weighs less, as each says less about its label.
+FULL_WEIGHT_WORDS = 100
 # Hostile words are counted within each of these distances from a second-person pronoun.
 DISTANCES = (1, 4)
+# Toxic examples are few, and deeper trees would learn them by their length and punctuation.
+SHALLOW_TREES = Boosting(trees=40, depth=2, learning_rate=0.15, l2=5.0)
 
 
 def _plain_words(words: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -103,8 +108,9 @@ class Lexicon:
         tiers = [strength >= least for strength in (by_any, by_word) for least in STRENGTHS]
         kinds = [*tiers, insulting, hostile, addressing, disguised, disguised & hostile]
         hits = [kind[words.codes] for kind in kinds]
-        is_hostile, pronouns = hostile[words.codes], addressing[words.codes]
-        hits += (is_hostile & _near(pronouns, words.offsets, distance) for distance in DISTANCES)
+        # A learned term may be a false one, so listed insults are also counted on their own.
+        aimed = [_near(addressing[words.codes], words.offsets, distance) for distance in DISTANCES]
+        hits += (kind[words.codes] & near for kind in (insulting, hostile) for near in aimed)
         counts = np.column_stack([row_sums(hit, words.offsets) for hit in hits])
         densities = counts / np.maximum(words.counts, 1)[:, None]
         peaks = [reduce_rows(np.maximum, s[words.codes], words.offsets) for s in (by_any, by_word)]
@@ -148,7 +154,7 @@ def fit_toxicity(
     max_rows: int = MAX_TRAINING_ROWS,
     max_terms: int = 50_000,
     insults: Sequence[str] = INSULTS,
-    boosting: Boosting = Boosting(),
+    boosting: Boosting = SHALLOW_TREES,
 ) -> ToxicityModel:
     """Learn from ``labels`` (``doc_id``, ``label``: 1 if toxic) and the texts in ``docs``.
 
@@ -179,6 +185,11 @@ def fit_toxicity(
     return ToxicityModel(whole, trees, Isotonic.fit(margins, toxic))
 
 
+def _example_weights(different_words: np.ndarray) -> np.ndarray:
+    """Weights in 64ths, whose sums are exact in any order."""
+    return np.ceil(64 * np.sqrt(FULL_WEIGHT_WORDS / different_words.clip(FULL_WEIGHT_WORDS))) / 64
+
+
 def _learn_lexicons(sample: DataFrame, max_terms: int, insults: Sequence[str]) -> list[Lexicon]:
     """The lexicon of all examples, followed by the lexicon without each fold."""
     cells = [f"{kind}{fold}" for fold in range(FOLDS) for kind in ("clean", "toxic")]
@@ -186,12 +197,14 @@ def _learn_lexicons(sample: DataFrame, max_terms: int, insults: Sequence[str]) -
     def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunked(batches):
             words = Words.of(batch["text"])
-            cell = 2 * batch["fold"].to_numpy() + batch["label"].to_numpy()
+            forms, _, offsets = words.bags()
+            example = owners_of(offsets)
+            cell = (2 * batch["fold"].to_numpy() + batch["label"].to_numpy())[example]
+            weights = _example_weights(np.diff(offsets))[example]
             for terms in _terms(_plain_words(words.distinct)[0]):
                 encoded = pc.dictionary_encode(terms, null_encoding="encode")
-                held, _, offsets = words.bags(encoded.indices.to_numpy())
-                size = len(encoded.dictionary)
-                counts = np.bincount(cell[owners_of(offsets)] * size + held, None, len(cells) * size)
+                used, size = encoded.indices.to_numpy()[forms], len(encoded.dictionary)
+                counts = np.bincount(cell * size + used, weights, len(cells) * size).astype(float)
                 columns = [encoded.dictionary, *counts.reshape(len(cells), size)]
                 yield pa.record_batch(columns, ["term", *cells])
 
@@ -202,7 +215,7 @@ def _learn_lexicons(sample: DataFrame, max_terms: int, insults: Sequence[str]) -
 
     each = ", ".join(strength(left_out) for left_out in (None, *range(FOLDS)))
     table = (
-        sample.mapInArrow(count_terms, "term string, " + ", ".join(f"{c} long" for c in cells))
+        sample.mapInArrow(count_terms, "term string, " + ", ".join(f"{c} double" for c in cells))
         .where(f"length(term) BETWEEN 2 AND {LONGEST_TERM}")
         .groupBy("term")
         .agg(*(F.sum(cell).alias(cell) for cell in cells))

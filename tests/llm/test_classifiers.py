@@ -79,6 +79,13 @@ def test_toxicity_learns_stems_disguises_and_whom_an_insult_is_aimed_at(spark):
     assert odd[0] == odd[1] and all(0 <= score < 0.3 for score in odd)
 
 
+def test_different_forms_attest_a_stem_but_repetition_does_not(spark):
+    # The insults are made up for this test.
+    rows = [(1, "zorga zorgb zorgc zorgd zorge zorgf"), (2, "blarn " * 50), (3, "a calm remark")]
+    lexicon = fit_toxicity(documents(spark, rows), labels(spark, [(1, 1), (2, 1), (3, 0)])).lexicon
+    assert dict(zip(lexicon.terms.to_pylist(), lexicon.strengths)) == {"zor": 0.75, "zorg": 0.75}
+
+
 def test_the_linear_time_margin_equals_the_sum_over_all_pairs():
     random = np.random.default_rng(4)
     parameters, values = random.normal(size=(4, 20)), random.normal(size=12)
