@@ -93,7 +93,8 @@ class Folder:
         """Replace what lies here with what ``fill`` writes into the folder that it is given.
 
         Earlier content stays until the new is complete, so a failed write loses nothing. It is then
-        moved to ``_replaced`` beside this folder and left for a retention policy.
+        moved to ``_replaced`` beside this folder and left for a retention policy, or put back if
+        the new content cannot take its place.
         """
         if not any(self.names_descending()):
             fill(self)
@@ -102,7 +103,11 @@ class Folder:
         aside = Folder(self.spark, parent) / "_replaced" / f"{name}-{uuid.uuid4().hex}"
         fill(aside / "new")
         self.move_to(aside / "old")
-        (aside / "new").move_to(self)
+        try:
+            (aside / "new").move_to(self)
+        finally:
+            if not self.exists():
+                (aside / "old").move_to(self)
 
     def write(self, rows: DataFrame, **options) -> DataFrame:
         """``replace`` the table stored here and return it as stored."""

@@ -9,6 +9,7 @@ import pytest
 from loanloom.concurrency import together
 from loanloom.sources import scratch, sorted_tables, versioned
 from loanloom.sources.csv_tables import write_csv
+from loanloom.sources.folders import Folder
 from loanloom.sources.versioned import VersionedTable
 from tests.results import column, csv_rows, file_states, in_order, physical_plan
 
@@ -142,3 +143,18 @@ def test_a_lookup_in_a_sorted_table_opens_only_the_files_of_its_keys(spark, fold
     assert column(around, "id") == [*range(10), *range(50, 60)]
     assert len(around.inputFiles()) == 2
     assert table.read_around(spark.range(0)).inputFiles() == []
+
+
+def test_a_table_is_put_back_if_its_replacement_cannot_move_in(spark, folder, monkeypatch):
+    table, move_to = folder / "table", Folder.move_to
+    table.write(spark.range(3))
+
+    def refuse_new(source: Folder, target: Folder) -> None:
+        if source.path.endswith("/new"):
+            raise OSError("rename refused")
+        move_to(source, target)
+
+    monkeypatch.setattr(Folder, "move_to", refuse_new)
+    with pytest.raises(OSError, match="rename refused"):
+        table.write(spark.range(5))
+    assert table.read().count() == 3
