@@ -2,47 +2,54 @@
 
 A text's tokens are its words, with A to Z in lower case, and then one end mark. Every token of the
 training texts is counted, and exchange clustering gives every word a class. It moves *units*: a
-frequent word is a unit of its own, and rarer words, whose few neighbours prove little, move together
-with those that end alike. An unknown word takes the class of its ending too.
+word seen a fixed number of times is a unit of its own, and rarer words, whose few neighbours prove
+little, move together with those that end alike. An unknown word takes the class of its ending too.
 
-The counts of frequent words travel with the tasks. The others stay in a table that is joined, so no
-frequent word is ever a join key. Words are known by their ``xxhash64``.
+The counts and classes of frequent words travel with the tasks. The others stay in tables that are
+joined, so no frequent word is ever a join key. Words are known by their ``xxhash64``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextvars import copy_context
 from dataclasses import dataclass
 from math import log10
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanloom.llm.arrays import as_lists, mix, offsets_of, places_in, row_sums, tally
+from loanloom.llm.arrays import as_lists, from_lists, mix, offsets_of, places_in, row_sums, tally
 from loanloom.llm.texts import Words, chunked, flat_bytes, hashes, text_of
+from loanloom.llm.transport import as_blobs, from_blobs
 from loanloom.llm.word_classes import WordClasses, cluster_words
-from loanloom.sources.scratch import stored
+from loanloom.operators.joins import Lookup
+from loanloom.operators.numbering import ordered_keys
+from loanloom.sources.scratch import staging_scope, stored, stored_result
 
 # The first units are hashes of a word's last bytes. The end mark follows, then the frequent words.
 ENDING_BYTES = 3
 ENDINGS = 1024
 END_UNIT = ENDINGS
 
+# The tokens whose words do not travel with the tasks, and their places in their row.
+_OTHERS = "other_words array<long>, other_places array<int>"
+_EACH_OTHER = "inline(arrays_zip(other_words, other_places)) AS (word, place)"
+
 
 @dataclass(frozen=True)
 class ModelShape:
     """The classes and smoothing of a model.
 
-    A word is a unit of its own if it makes up ``unit_share`` of all tokens and occurs ``unit_count``
-    times. Its count travels with the tasks from ``carried_share`` on, which never changes a score.
-    At most ``1 / share`` words can reach a share, whatever the size of the corpus.
+    A word is a unit of its own if it occurs ``unit_count`` times, whatever the size of the corpus.
+    Its count and class travel with the tasks from ``carried_share`` of all tokens on, which never
+    changes a score. At most ``1 / carried_share`` words can reach that share.
     """
 
     classes: int = 48
-    unit_share: float = 2**-16
     unit_count: int = 20
     carried_share: float = 2**-21
     rounds: int = 8
@@ -73,6 +80,16 @@ class Tokens:
         places = places_in(unit_words, self.words)
         return np.where(places < 0, self.endings, END_UNIT + 1 + places)[self.codes]
 
+    def others(self, carried: np.ndarray, offsets: np.ndarray) -> dict[str, pa.Array]:
+        """Per range of ``offsets``, the tokens that are not among the sorted words ``carried``."""
+        found = np.flatnonzero((places_in(carried, self.words) < 0)[self.codes])
+        bounds = np.searchsorted(found, offsets)
+        places = found - np.repeat(offsets[:-1], np.diff(bounds))
+        return {
+            "other_words": as_lists(self.words[self.codes[found]], bounds),
+            "other_places": as_lists(places.astype(np.int32), bounds),
+        }
+
 
 def endings(words: pa.Array) -> np.ndarray:
     """The unit that each word shares with those that end like it."""
@@ -101,29 +118,50 @@ class FrequentWords:
         codes, offsets, places = tokens.codes, tokens.offsets, places_in(self.words, tokens.words)
         emitted = np.log10(np.append(self.counts, 0)[places] + self.added_word_count)[codes]
         classes = self.class_of[tokens.units(self.unit_words)]
-        other = (places < 0)[codes]
-        other_offsets = offsets_of(other)[offsets]
-        # Each text follows an end mark, the first one too once the chunk is read as a circle.
+        others = tokens.others(self.words, offsets)
         return pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
                 "n_tokens": np.diff(offsets),
-                "n_known": np.diff(offsets - other_offsets),
+                "n_known": np.diff(offsets) - others["other_words"].value_lengths().to_numpy(),
                 "word_score": row_sums(emitted, offsets),
-                "class_score": row_sums(self.steps[np.roll(classes, 1), classes], offsets),
-                "other_words": as_lists(tokens.words[codes[other]], other_offsets),
+                "classes": as_blobs(classes, offsets),
+                **others,
             }
         )
 
+    def class_score(self, assumed: pa.Array, corrections: pa.Array) -> pa.Array:
+        """The sum of each text's ``steps``, once the classes that were looked up are in place."""
+        classes, offsets = _corrected(assumed, corrections, self.class_of.dtype)
+        # Each text follows an end mark, the first one too once the batch is read as a circle.
+        return pa.array(row_sums(self.steps[np.roll(classes, 1), classes], offsets))
+
+
+def _corrections(value: str) -> Column:
+    """Gathers each ``place`` whose ``value`` is not null, as the two halves of one number."""
+    return F.expr(f"collect_list(shiftleft(bigint(place), 32) + {value})").alias("corrections")
+
+
+def _corrected(blobs: pa.Array, corrections: pa.Array, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The values and offsets of ``blobs``, with each row's ``_corrections`` applied."""
+    values, offsets = from_blobs(pa.chunked_array([blobs]), kind)
+    values, (found, bounds) = values.copy(), from_lists(corrections)
+    values[np.repeat(offsets[:-1], np.diff(bounds)) + (found >> 32)] = found & 0xFFFFFFFF
+    return values, offsets
+
 
 @dataclass(frozen=True)
 class ClassModel:
-    """The stored ``count`` of every ``word``, their number and total, and the frequent ones."""
+    """The stored ``count`` of every ``word``, their number and total, and the frequent ones.
+
+    ``other_classes`` has the class, as ``home``, of each other ``word`` that is a unit of its own.
+    """
 
     counts: DataFrame
     n_words: int
     n_tokens: int
     frequent: FrequentWords
+    other_classes: DataFrame
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Per row: ``doc_id``, ``n_tokens``, ``n_known``, ``unigram_score``, ``score``, ``perplexity``.
@@ -137,18 +175,24 @@ class ClassModel:
         def score_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return map(frequent.score, chunked(batches))
 
+        def class_score(assumed: pa.Array, corrections: pa.Array) -> pa.Array:
+            return frequent.class_score(assumed, corrections)
+
         texts = docs.select(F.col("doc_id").cast("long"), text_of().alias("text"))
-        sums = "n_tokens long, n_known long, word_score double, class_score double"
-        partial = texts.mapInArrow(score_chunks, f"doc_id long, {sums}, other_words array<long>")
+        sums = "n_tokens long, n_known long, word_score double"
+        partial = texts.mapInArrow(score_chunks, f"doc_id long, {sums}, classes binary, {_OTHERS}")
         partial = stored(partial.withColumn("row", F.monotonically_increasing_id()), "scores")
 
-        others = partial.select("row", F.explode("other_words").alias("word"))
+        others = partial.selectExpr("row", _EACH_OTHER)
         # A decimal sum is the same in any order.
         gain = F.log10(1 + F.col("count") / added).cast("decimal(18, 14)")
-        known = others.join(self.counts.select("word", gain.alias("gain")), "word").groupBy("row")
-        known = known.agg(F.count("*").alias("found"), F.sum("gain").cast("double").alias("gain"))
+        entries = self.counts.select("word", gain.alias("gain")).join(self.other_classes, "word", "left")
+        found = F.count("*").alias("found"), F.sum("gain").cast("double").alias("gain")
+        known = others.join(entries, "word").groupBy("row").agg(*found, _corrections("home"))
+        stepped = F.arrow_udf(class_score, "double")("classes", "corrections")
+        scored = partial.join(known, "row", "left").withColumn("class_score", stepped)
         words = "word_score + coalesce(gain, 0)"
-        return partial.join(known, "row", "left").selectExpr(
+        return scored.selectExpr(
             "doc_id",
             "n_tokens",
             "n_known + coalesce(found, 0) AS n_known",
@@ -168,27 +212,40 @@ def fit_class_model(docs: DataFrame, shape: ModelShape = ModelShape()) -> ClassM
     """
     texts = docs.select(text_of().alias("text"))
     counts = stored(_word_counts(texts), "word-counts")
-    totals = counts.groupBy("ending").agg(F.count("*"), F.sum("count")).collect()
+    own_unit = (F.col("count") >= shape.unit_count) & (F.col("ending") != END_UNIT)
+    totals = counts.groupBy("ending").agg(F.count("*"), F.sum("count"), F.count_if(~own_unit)).collect()
     n_words, n_tokens = (sum(total[column] for total in totals) for column in (1, 2))
-    unit_count = max(shape.unit_share * n_tokens, shape.unit_count)
-    carried = counts.where(F.col("count") >= min(shape.carried_share * n_tokens, unit_count))
-    words, word_endings, word_counts = (c.to_numpy() for c in carried.toArrow().sort_by("word"))
+    travels = F.col("count") >= shape.carried_share * n_tokens
+    carried = counts.where(travels).select("word", "count", own_unit.alias("is_unit"))
+    words, word_counts, is_unit = (c.to_numpy() for c in carried.toArrow().sort_by("word"))
 
-    is_unit = (word_counts >= unit_count) & (word_endings != END_UNIT)
+    # Clustering numbers the words by falling count, so a number is the same whichever words travel.
     ranks = np.argsort(np.argsort(-word_counts[is_unit], kind="stable"))
+    numbers = np.r_[np.arange(END_UNIT + 1), END_UNIT + 1 + ranks].astype(np.int32)
     # The end mark stays in a class of its own.
-    start = np.r_[np.arange(ENDINGS) % shape.classes, shape.classes, ranks % shape.classes]
-    classes = cluster_words(_pair_counts(texts, words[is_unit]), start, shape.classes, shape.rounds)
+    start = np.r_[np.arange(ENDINGS) % shape.classes, shape.classes, np.arange(len(ranks)) % shape.classes]
+    start = start.astype(np.min_scalar_type(shape.classes))
+    outer = copy_context()
+    with staging_scope():
+        units = Lookup.of(counts.where(own_unit & ~travels).selectExpr("word", "-count rarity"), "units")
+        units = stored(ordered_keys(units, "unit", ["rarity", "word"], len(start) - 1), "unit-numbers")
+        pairs = stored_result(lambda: _pair_counts(texts, words, words[is_unit], numbers, units), "pairs")
+        homes = units.selectExpr("unit AS word", f"(unit - {END_UNIT + 1}) % {shape.classes} AS home")
+        classes, homes = cluster_words(pairs, start, homes, shape.classes, shape.rounds)
+        homes = units.join(homes.withColumnRenamed("word", "unit"), "unit").select("word", "home")
+        other_classes = outer.run(stored, homes, "word-classes")
 
     members = np.ones(len(start), np.int64)
-    for ending, size, _ in totals:
-        members[ending] += size * (ending != END_UNIT)
-    np.subtract.at(members, word_endings[is_unit], 1)
-    steps = _steps(classes, np.bincount(classes.class_of, members), shape)
+    for ending, _, _, pooled in totals:
+        members[ending] += pooled * (ending != END_UNIT)
+    class_sizes = np.bincount(classes.class_of, members)
+    for home, size in other_classes.groupBy("home").count().collect():
+        class_sizes[home] += size
+    steps = _steps(classes, class_sizes, shape)
     frequent = FrequentWords(
-        words, word_counts, words[is_unit], classes.class_of, steps, shape.added_word_count
+        words, word_counts, words[is_unit], classes.class_of[numbers], steps, shape.added_word_count
     )
-    return ClassModel(counts, n_words, n_tokens, frequent)
+    return ClassModel(counts, n_words, n_tokens, frequent, other_classes)
 
 
 def _word_counts(texts: DataFrame) -> DataFrame:
@@ -202,18 +259,29 @@ def _word_counts(texts: DataFrame) -> DataFrame:
     return partial.groupBy("word").agg(F.max("ending").alias("ending"), F.sum("count").alias("count"))
 
 
-def _pair_counts(texts: DataFrame, unit_words: np.ndarray) -> DataFrame:
-    """How often each unit follows each."""
-    size = END_UNIT + 1 + len(unit_words)
+def _pair_counts(
+    texts: DataFrame, carried: np.ndarray, unit_words: np.ndarray, numbers: np.ndarray, units: DataFrame
+) -> DataFrame:
+    """How often each unit follows each: those that travel by ``numbers``, the rest as in ``units``."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunked(batches):
-            units = Tokens.of(batch["text"]).units(unit_words)
-            yield pa.record_batch(list(tally(np.roll(units, 1) * size + units)), ["pair", "count"])
+            tokens = Tokens.of(batch["text"])
+            assumed = as_blobs(numbers[tokens.units(unit_words)], tokens.offsets)
+            yield pa.record_batch({"units": assumed, **tokens.others(carried, tokens.offsets)})
 
-    partial = texts.mapInArrow(count, "pair long, count long")
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = _corrected(batch["units"], batch["corrections"], np.int32)[0].astype(np.int64)
+            yield pa.record_batch(list(tally(np.roll(found, 1) << 32 | found)), ["pair", "count"])
+
+    encoded = texts.mapInArrow(encode, f"units binary, {_OTHERS}")
+    encoded = stored(encoded.withColumn("row", F.monotonically_increasing_id()), "encoded")
+    known = encoded.selectExpr("row", _EACH_OTHER).join(units, "word")
+    joined = encoded.join(known.groupBy("row").agg(_corrections("unit")), "row", "left")
+    partial = joined.select("units", "corrections").mapInArrow(count, "pair long, count long")
     totals = partial.groupBy("pair").agg(F.sum("count").alias("count"))
-    return totals.selectExpr(f"int(pair DIV {size}) first", f"int(pair % {size}) second", "count")
+    return totals.selectExpr(f"int(pair DIV {2**32}) first", f"int(pair % {2**32}) second", "count")
 
 
 def _steps(classes: WordClasses, members: np.ndarray, shape: ModelShape) -> np.ndarray:

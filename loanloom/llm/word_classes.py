@@ -3,8 +3,11 @@
 The classes maximise the likelihood of a class bigram model. Each round Spark totals the class
 bigrams, and tasks try each of their words in every class and propose the exchange that gains most.
 Proposals do not see each other, so a random half of the words moves in one round and the other half
-in the next, and the classes of the best round are returned. The result does not depend on how the
-words are shared among tasks.
+in the next, and the classes of the best round are returned.
+
+The classes of the first words travel with the tasks. Those of the others stay in a table, and each
+such word sends its class to its neighbours. The result depends neither on how many classes travel
+nor on how the words are shared among tasks.
 """
 
 from collections.abc import Iterator
@@ -15,16 +18,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanloom.llm.arrays import from_lists, owners_of
-from loanloom.sources.scratch import staging_scope, stored
+from loanloom.llm.arrays import mix, owners_of, run_offsets
+from loanloom.llm.transport import as_blobs, from_blobs
+from loanloom.sources.scratch import stored
 
 WORDS_PER_STEP = 128
+WORDS_PER_SHARD = 4096
 SEED = 7
 
+_CONTEXTS = "shard long, cells binary, counts binary"
+
 
 @dataclass(frozen=True)
 class WordClasses:
-    """The class of each word, and how often each class is followed by each class."""
+    """The class of each word that travels, and how often each class is followed by each class."""
 
     class_of: np.ndarray
     bigrams: np.ndarray
@@ -35,24 +42,27 @@ class WordClasses:
         margins = self.bigrams.sum(axis=0), self.bigrams.sum(axis=1)
         return float(_xlogx(self.bigrams).sum() - sum(_xlogx(totals).sum() for totals in margins))
 
-    def gains(self, word: int, after: np.ndarray, before: np.ndarray, repeats: int) -> np.ndarray:
-        """The change in ``likelihood`` from moving ``word`` to each class.
+    def gains(
+        self, homes: np.ndarray, after: np.ndarray, before: np.ndarray, repeats: np.ndarray
+    ) -> np.ndarray:
+        """Per word, the change in ``likelihood`` from moving it from its home to each class.
 
         ``after`` and ``before`` count its neighbours by class, apart from its ``repeats`` of itself.
         """
-        home, bigrams = self.class_of[word], self.bigrams.astype(float)
-        bigrams[home] -= after
-        bigrams[:, home] -= before
-        bigrams[home, home] -= repeats
-        own = bigrams.diagonal()
-        joined = (
-            _growth(bigrams[:, after > 0], after[after > 0]).sum(axis=1)
-            + _growth(bigrams[before > 0], before[before > 0, None]).sum(axis=0)
-            + (_growth(own, after + before + repeats) - _growth(own, after) - _growth(own, before))
-            - _growth(bigrams.sum(axis=1) + before, after.sum() + repeats)
-            - _growth(bigrams.sum(axis=0) + after, before.sum() + repeats)
-        )
-        return joined - joined[home]
+        bigrams, repeats = self.bigrams.astype(float), repeats[:, None]
+        at_home = np.eye(len(bigrams))[homes]
+        own = bigrams.diagonal() - at_home * (after + before + repeats)
+        joined = _growth(own, after + before + repeats) - _growth(own, after) - _growth(own, before)
+        for table, near, opposite in ((bigrams.T, after, before), (bigrams, before, after)):
+            words, classes = np.nonzero(near)
+            added, rest, inside = near[words, classes], table[classes], classes == homes[words]
+            rest[np.arange(len(words)), homes[words]] -= added
+            rest[inside] -= (opposite + at_home * repeats)[words[inside]]
+            starts = run_offsets(words)[:-1]
+            joined[words[starts]] += np.add.reduceat(_growth(rest, added[:, None]), starts)
+            total = near.sum(axis=1, keepdims=True) + repeats
+            joined -= _growth(table.sum(axis=0) - at_home * total, total)
+        return joined - joined[np.arange(len(homes)), homes, None]
 
 
 def _xlogx(counts: np.ndarray) -> np.ndarray:
@@ -63,67 +73,146 @@ def _growth(counts: np.ndarray, added) -> np.ndarray:
     return _xlogx(counts + added) - _xlogx(counts)
 
 
-def cluster_words(pairs: DataFrame, start: np.ndarray, open_classes: int, rounds: int) -> WordClasses:
-    """Improve the classes ``start`` by exchanges among the first ``open_classes`` of them.
+def cluster_words(
+    pairs: DataFrame, start: np.ndarray, others: DataFrame, open_classes: int, rounds: int
+) -> tuple[WordClasses, DataFrame]:
+    """Improve the classes ``start`` and ``others`` by exchanges among the first ``open_classes``.
 
-    ``pairs`` has the ``count`` of each pair of word numbers ``first`` and ``second``. A word has at
-    most ``len(start)`` neighbours on a side, and only classes and their totals are collected.
+    ``pairs`` has the ``count`` of each pair of word numbers ``first`` and ``second``. ``others`` has
+    the class, as ``home``, of each ``word`` from ``len(start)`` on, without gaps. It is returned as a
+    stored table; only the classes of the first words and the totals are collected.
     """
+    size, n_words = int(max(start.max() + 1, open_classes)), len(start) + others.count()
+    shards = max(-(-n_words // WORDS_PER_SHARD), pairs.sparkSession.sparkContext.defaultParallelism)
+    neighbours = stored(_neighbours(pairs), "word-neighbours")
+    class_of, best = start, None
+    for number in range(rounds + 1):
+        contexts = stored(_contexts(neighbours, class_of, others, size, shards), "word-contexts")
+        current = _with_totals(contexts, class_of, size, shards)
+        if best is None or current.likelihood > best[0].likelihood:
+            best = current, others
+        if number < rounds:
+            homes = stored(_exchanged(contexts, current, number, open_classes, shards), "word-homes")
+            carried, class_of = homes.where(f"word < {len(start)}").toArrow(), class_of.copy()
+            class_of[carried["word"].to_numpy()] = carried["home"].to_numpy()
+            others = homes.where(f"word >= {len(start)}")
+    return best
+
+
+def _neighbours(pairs: DataFrame) -> DataFrame:
+    """Each word's neighbours, doubled and plus one if they precede it. Long lists take many rows."""
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words, neighbours, counts = (column.to_numpy() for column in batch.columns)
+            runs = run_offsets(words)
+            columns = [words[runs[:-1]], as_blobs(neighbours, runs), as_blobs(counts, runs)]
+            yield pa.record_batch(columns, ["word", "neighbours", "counts"])
+
     sides = "stack(2, first, 2 * second, second, 2 * first + 1) AS (word, neighbour)"
-    listed = F.collect_list(F.struct("neighbour", "count")).alias("listed")
-    neighbours = pairs.selectExpr(sides, "count").groupBy("word").agg(listed)
-    neighbours = neighbours.selectExpr("word", "listed.neighbour", "listed.count")
-    halves = np.random.default_rng(SEED).integers(2, size=(rounds, len(start)))
-    with staging_scope():
-        neighbours = stored(neighbours, "word-neighbours")
-        best = current = _with_totals(neighbours, start, max(start.max() + 1, open_classes))
-        for number in range(rounds):
-            movable = (start < open_classes) & (halves[number // 2] == number % 2)
-            class_of = _exchanged(neighbours, current, movable, open_classes)
-            current = _with_totals(neighbours, class_of, len(current.bigrams))
-            best = max(best, current, key=lambda classes: classes.likelihood)
-        return best
-
-
-def _contexts(batches: Iterator[pa.RecordBatch], class_of: np.ndarray, size: int) -> Iterator[tuple]:
-    """Per word: its number, the classes after it, the classes before it, and its own repeats."""
-    steps = (b[n : n + WORDS_PER_STEP] for b in batches for n in range(0, len(b), WORDS_PER_STEP))
-    for batch in steps:
-        words = batch["word"].to_numpy()
-        (neighbours, offsets), (counts, _) = from_lists(batch["neighbour"]), from_lists(batch["count"])
-        rows, others, precede = owners_of(offsets), neighbours >> 1, neighbours & 1
-        classes = np.where(others == words[rows], size, class_of[others])
-        cells = (2 * rows + precede) * (size + 1) + classes
-        table = np.bincount(cells, counts, 2 * len(words) * (size + 1)).reshape(-1, 2, size + 1)
-        yield from zip(words, table[:, 0, :size], table[:, 1, :size], table[:, 0, size])
-
-
-def _with_totals(neighbours: DataFrame, class_of: np.ndarray, size: int) -> WordClasses:
+    ordered = pairs.selectExpr(sides, "count").orderBy(F.expr("shiftleft(bigint(word), 32) + neighbour"))
+    return ordered.mapInArrow(listed, "word int, neighbours binary, counts binary")
+
+
+def _links(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+    """Per listed neighbour: its row, that row's word, itself, whether it precedes, and its count."""
+    table = pa.table(batch)
+    neighbours, offsets = from_blobs(table["neighbours"], np.int32)
+    rows, (counts, _) = owners_of(offsets), from_blobs(table["counts"], np.int64)
+    return rows, table["word"].to_numpy()[rows], neighbours >> 1, neighbours & 1, counts
+
+
+def _summed(cells: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    order = np.argsort(cells)
+    starts = run_offsets(cells[order])[:-1]
+    return cells[order[starts]], np.add.reduceat(counts[order], starts)
+
+
+def _contexts(
+    neighbours: DataFrame, class_of: np.ndarray, others: DataFrame, size: int, shards: int
+) -> DataFrame:
+    """Per shard the filled cells of a table with a line for each of its words.
+
+    A line counts the classes after the word and those before it, marks the word's home unless that
+    travels, and ends with the word's repeats of itself.
+    """
+    width = 3 * size + 1
+
+    def dealt(words: np.ndarray, columns: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+        line, shard = np.divmod(words.astype(np.int64), shards)
+        cells, counts = _summed(shard << 32 | line * width + columns, counts)
+        runs = run_offsets(cells >> 32)
+        parts = [cells[runs[:-1]] >> 32, as_blobs(cells.astype(np.int32), runs), as_blobs(counts, runs)]
+        return pa.record_batch(parts, ["shard", "cells", "counts"])
+
+    def look_around(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, words, beside, precede, counts in map(_links, batches):
+            repeated = beside == words
+            columns = np.where(repeated, 3 * size, precede * size + class_of.take(beside, mode="clip"))
+            known = np.where(repeated, precede == 0, beside < len(class_of))
+            yield dealt(words[known], columns[known], counts[known])
+
+    def announce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, words, beside, precede, counts = _links(batch)
+            homes, apart = batch["home"].to_numpy(), beside != words
+            yield dealt(beside[apart], ((1 - precede) * size + homes[rows])[apart], counts[apart])
+            yield dealt(batch["word"].to_numpy(), 2 * size + homes, np.ones(len(homes), np.int64))
+
+    def merge(parts: pa.Table) -> pa.Table:
+        filled = from_blobs(parts["cells"], np.int32)[0], from_blobs(parts["counts"], np.int64)[0]
+        cells, counts = ([values.tobytes()] for values in _summed(*filled))
+        return pa.table({"shard": parts["shard"][:1], "cells": cells, "counts": counts})
+
+    homed = neighbours.where(f"word >= {len(class_of)}").join(others, "word")
+    parts = neighbours.mapInArrow(look_around, _CONTEXTS).union(homed.mapInArrow(announce, _CONTEXTS))
+    return parts.groupBy("shard").applyInArrow(merge, _CONTEXTS)
+
+
+def _lines(
+    batches: Iterator[pa.RecordBatch], class_of: np.ndarray, size: int, shards: int
+) -> Iterator[tuple]:
+    """Per shard: its words, their homes, the classes after and before them, and their repeats."""
+    for row in (row for batch in batches for row in batch.to_pylist()):
+        table = np.zeros((WORDS_PER_SHARD, 3 * size + 1))
+        table.ravel()[np.frombuffer(row["cells"], np.int32)] = np.frombuffer(row["counts"], np.int64)
+        lines = np.flatnonzero(table.any(axis=1))
+        after, before, marks, repeats = np.hsplit(table[lines], [size, 2 * size, 3 * size])
+        words = lines * shards + row["shard"]
+        homes = np.where(words < len(class_of), class_of.take(words, mode="clip"), marks.argmax(axis=1))
+        yield words, homes, after, before, repeats[:, 0]
+
+
+def _with_totals(contexts: DataFrame, class_of: np.ndarray, size: int, shards: int) -> WordClasses:
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros((size, size))
-        for word, after, _, repeats in _contexts(batches, class_of, size):
-            totals[class_of[word]] += after
-            totals[class_of[word], class_of[word]] += repeats
+        for _, homes, after, _, repeats in _lines(batches, class_of, size, shards):
+            np.add.at(totals, homes, after)
+            np.add.at(totals, (homes, homes), repeats)
         cells = np.flatnonzero(totals)
         yield pa.record_batch({"cell": cells, "count": totals.ravel()[cells].astype(np.int64)})
 
-    partial = neighbours.mapInArrow(add_up, "cell long, count long")
+    partial = contexts.mapInArrow(add_up, "cell long, count long")
     table = partial.groupBy("cell").agg(F.sum("count").alias("count")).toArrow()
     bigrams = np.zeros(size * size, np.int64)
     bigrams[table["cell"].to_numpy()] = table["count"].to_numpy()
     return WordClasses(class_of, bigrams.reshape(size, size))
 
 
-def _exchanged(neighbours: DataFrame, classes: WordClasses, movable, open_classes: int) -> np.ndarray:
+def _exchanged(
+    contexts: DataFrame, classes: WordClasses, number: int, open_classes: int, shards: int
+) -> DataFrame:
+    """The ``home`` of every ``word`` once those whose turn it is have taken their best class."""
+    salt = np.random.default_rng([SEED, number // 2]).integers(2**63, dtype=np.uint64)
+
     def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        targets = classes.class_of.astype(np.int64)
-        for word, *context in _contexts(batches, classes.class_of, len(classes.bigrams)):
-            if movable[word] and (gains := classes.gains(word, *context)[:open_classes]).max() > 0:
-                targets[word] = gains.argmax()
-        moved = np.flatnonzero(targets != classes.class_of)
-        yield pa.record_batch({"word": moved, "target": targets[moved]})
-
-    moves = neighbours.mapInArrow(propose, "word long, target long").toArrow()
-    class_of = classes.class_of.copy()
-    class_of[moves["word"].to_numpy()] = moves["target"].to_numpy()
-    return class_of
+        for words, homes, *context in _lines(batches, classes.class_of, len(classes.bigrams), shards):
+            in_turn = mix(words.astype(np.uint64) + salt) % 2 == number % 2
+            movable = np.flatnonzero(in_turn & (homes < open_classes))
+            for first in range(0, len(movable), WORDS_PER_STEP):
+                step = movable[first : first + WORDS_PER_STEP]
+                gains = classes.gains(homes[step], *(part[step] for part in context))[:, :open_classes]
+                homes[step] = np.where(gains.max(axis=1) > 0, gains.argmax(axis=1), homes[step])
+            yield pa.record_batch({"word": words, "home": homes})
+
+    return contexts.mapInArrow(propose, "word long, home long")

@@ -12,6 +12,7 @@ import pytest
 
 from loanloom.llm import queries
 from loanloom.llm.language_model import ENDINGS, ModelShape, Tokens, fit_class_model
+from loanloom.llm.texts import hashes
 from loanloom.llm.word_classes import WordClasses
 from tests.llm.corpora import documents, lowered, odd_rows, prose, sample_rows, words_of
 from tests.results import assert_same_rows
@@ -31,7 +32,9 @@ def unigram_figures(text: str | None, counts: Counter, total: int) -> tuple:
 
 def classes_of(model, words: list[str]) -> dict[str, int]:
     units = Tokens.of(pa.array([" ".join(words)])).units(model.frequent.unit_words)
-    return dict(zip(words, model.frequent.class_of[units]))
+    looked_up = dict(model.other_classes.collect())
+    keys = hashes(pa.array(words)).tolist()
+    return dict(zip(words, map(looked_up.get, keys, model.frequent.class_of[units])))
 
 
 def test_the_gain_of_an_exchange_is_the_change_in_likelihood():
@@ -47,7 +50,8 @@ def test_the_gain_of_an_exchange_is_the_change_in_likelihood():
         context = pairs[word] @ others, pairs[:, word] @ others, pairs[word, word]
         moved = (totals(np.where(np.arange(9) == word, target, class_of)) for target in range(3))
         changes = [classes.likelihood - totals(class_of).likelihood for classes in moved]
-        assert totals(class_of).gains(word, *context) == pytest.approx(changes)
+        (gains,) = totals(class_of).gains(*(np.array([part]) for part in (class_of[word], *context)))
+        assert gains == pytest.approx(changes)
 
 
 def test_words_that_play_one_part_share_a_class(spark):
@@ -58,6 +62,26 @@ def test_words_that_play_one_part_share_a_class(spark):
     assert sorted(map(tuple, found)) == [(0,), (1,), (2,)]
 
 
+def test_twenty_occurrences_give_a_word_its_own_class_in_a_large_corpus(spark):
+    texts = ["the cat " * 1000] * 800 + ["the xing the cat", "the cat ying cat"] * 20
+    model = fit_class_model(documents(spark, enumerate(texts)), ModelShape(classes=2, rounds=2))
+    assert model.n_tokens > 20 * 2**16
+    found = classes_of(model, ["the", "cat", "xing", "ying"])
+    assert found["xing"] == found["cat"] != found["ying"] == found["the"]
+
+
+def test_classes_and_scores_are_the_same_whichever_words_travel(spark):
+    random, words = Random(4), [f"w{n}" for n in range(150)]
+    weights = [1 / (n + 1) for n in range(150)]
+    docs = documents(spark, ((n, " ".join(random.choices(words, weights, k=80))) for n in range(100)))
+    whole, split = (
+        fit_class_model(docs, ModelShape(classes=5, carried_share=share, rounds=2)) for share in (0, 0.02)
+    )
+    assert whole.other_classes.isEmpty() and split.other_classes.count() > 50 > len(split.frequent.words)
+    assert classes_of(split, words) == classes_of(whole, words)
+    assert_same_rows(split.score(docs), [tuple(row) for row in whole.score(docs).collect()])
+
+
 def test_unknown_words_are_classed_by_their_endings(spark):
     random = Random(3)
 
@@ -75,7 +99,7 @@ def test_scores_equal_plain_counting_when_most_words_are_looked_up(spark):
     random = Random(2)
     rows = [(n, prose(random, 60)) for n in range(60)] + odd_rows()
     training = [tokens_of(text) for _, text in rows[10:]]
-    shape = ModelShape(classes=4, unit_share=1e-3, carried_share=3e-4, rounds=2)
+    shape = ModelShape(classes=4, carried_share=3e-4, rounds=2)
     model = fit_class_model(documents(spark, rows[10:]), shape)
 
     counts = Counter(token for tokens in training for token in tokens)
