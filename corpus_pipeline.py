@@ -37,8 +37,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its place in a sequence of 4,096 tokens."""
-    return packing_plan(docs)
+    """One row per piece of a document, with its token ``ids`` and its place in a sequence of 4,096."""
+    return packing_plan(docs, with_ids=True)
 
 
 STAGES = [

@@ -51,10 +51,10 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
     return fit_toxicity(tables.documents(spark, data_dir), labels)
 
 
-def packing_plan(docs: DataFrame) -> DataFrame:
-    """Where each piece of each document lies in sequences of 4,096 tokens."""
+def packing_plan(docs: DataFrame, with_ids: bool = False) -> DataFrame:
+    """Where each piece of each document lies in sequences of 4,096 tokens and, if asked, its ``ids``."""
     tokenizer = tables.tokenizer_file(PACKING_TOKENIZER)
-    return pack_pieces(cut_documents(docs, tokenizer, DOCUMENT_END_ID, with_ids=False))
+    return pack_pieces(cut_documents(docs, tokenizer, DOCUMENT_END_ID, with_ids=with_ids))
 
 
 def _predictions(docs: DataFrame, score: Column, holdout: tuple[int, int]) -> DataFrame:

@@ -5,8 +5,12 @@ from random import Random
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from loanloom.llm.packing import assemble_sequences
+from loanloom.llm.queries import PACKING_TOKENIZER
+from loanloom.llm.tables import tokenizer_file
 from tests.llm.corpora import documents, odd_rows, prose
 from tests.llm.test_packing import assert_packed
 
@@ -59,5 +63,14 @@ def test_planted_documents_go_at_their_stage_and_clean_ones_are_packed(run):
     assert_packed(pieces, left, 4096)
 
 
+def test_the_last_stage_holds_the_tokens_of_its_sequences(spark, tmp_path):
+    texts = ["the longer of two texts comes first", "a short one"]
+    tokenizer = Tokenizer.from_file(str(tokenizer_file(PACKING_TOKENIZER)))
+    ids = [n for text in texts for n in (*tokenizer.encode(text, add_special_tokens=False).ids, 2)]
+    pieces = corpus_pipeline.pack(spark, documents(spark, enumerate(texts)), str(tmp_path))
+    (sequence,) = assemble_sequences(pieces, pad_id=0).collect()
+    assert sequence.ids == ids + [0] * (4096 - len(ids))
+
+
 def test_an_empty_corpus_passes_through_every_stage(run):
     assert run([], []) == [[]] * 6
