@@ -180,13 +180,16 @@ def conversation_report(formatted: DataFrame) -> DataFrame:
     )
 
 
-def transcripts(formatted: DataFrame, turns: int = 1024) -> DataFrame:
+def transcripts(formatted: DataFrame, turns: int = 1024, with_problems: bool = False) -> DataFrame:
     """Training records: per ``conv_id`` and ``part`` one canonical ``json``, and if it is ``valid``.
 
     A part spans ``turns`` turn numbers, so an endless conversation becomes many records. Results
-    always stay in the part of their calls, and messages without a turn have a null part.
+    always stay in the part of their calls, and messages without a turn have a null part. If asked for,
+    ``problems`` lists each ``problem`` of a record in order, with its ``turn``, ``step`` and ``call_id``.
     """
     messages = "array_join(sort_array(collect_list(struct(turn, step, json))).json, ',')"
     record = F.concat(F.lit('{"messages":['), F.expr(messages), F.lit("]}")).alias("json")
     part = F.floor(F.col("turn") / turns).alias("part")
-    return formatted.groupBy("conv_id", part).agg(record, F.expr(_VALID))
+    placed = "transform(problems, problem -> struct(turn, step, call_id, problem AS problem))"
+    problems = [F.expr(f"sort_array(flatten(collect_list({placed}))) AS problems")] * with_problems
+    return formatted.groupBy("conv_id", part).agg(record, F.expr(_VALID), *problems)
