@@ -333,7 +333,7 @@ FROM keyed QUALIFY is_new = max(is_new) OVER (PARTITION BY id)
 
 def yearly_capped_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """The draws of two stored samples of the lean fact, of 35,000 and of 100 loans a year."""
-    samples = store_samples(raw_loans(spark, data_dir), inputs.new_warehouse(spark), SAMPLE_CAPS)
+    samples = store_samples(shared_raw_loans(spark, data_dir), inputs.new_warehouse(spark), SAMPLE_CAPS)
     shown = ("year(issue_date) AS issue_year", "draw_no", "year_loans", "id", "funded_amnt")
     large, small = (sample.selectExpr(f"{cap} AS cap", *shown) for cap, sample in samples.items())
     return large.union(small)

@@ -12,6 +12,7 @@ from loanloom.plans.warehouse import Warehouse
 from loanloom.queries import inputs, sql
 from loanloom.queries.underwriting import sample_estimated_kpis
 from loanloom.queries.warehouse import yearly_capped_sample
+from loanloom.sources import folders
 from loanloom.sources.tables import raw_loans
 from tests.results import in_order, run_sql
 
@@ -63,6 +64,15 @@ def test_a_stored_sample_holds_rows_of_the_lean_fact(spark, small_dir, folder):
     assert sample and set(sample) <= set(fact.collect())
 
 
+def test_sampled_loans_keep_their_ids_when_the_book_is_read_in_shares(spark, small_dir, folder, monkeypatch):
+    monkeypatch.setattr(folders, "COSTLY_TASK_BYTES", 1)
+    monkeypatch.setattr(inputs, "new_warehouse", lambda session: Warehouse(folder))
+    yearly_capped_sample(spark, small_dir)
+    sample = (folder / "sample" / "cap_100").read().collect()
+    fact = publish_lean_star(inputs.numbered_loans(spark, small_dir), Warehouse(folder))
+    assert sample and set(sample) <= set(fact.collect())
+
+
 def test_estimates_are_within_sampling_error_and_exact_for_whole_years(spark, medium_dir):
     _, years = run_sql(
         medium_dir,
