@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from loanloom.llm.arrays import as_lists, from_lists, offsets_of, owners_of
 from loanloom.llm.texts import chunked, text_of
@@ -122,10 +123,16 @@ def pack_pieces(
 
     Sequence ids are unique but not consecutive. Pieces of equal length go in the order of their
     documents. No pieces give no rows.
+
+    A shard is held whole in memory, so it gets only the columns in ``PIECE``. Any others, such as the
+    ``ids``, stream past the finished places in a join.
     """
-    pieces = stored(pieces.withColumn("shard", F.monotonically_increasing_id()), "pieces")
+    columns = pieces.columns
+    described = [name for name in columns if name in StructType.fromDDL(PIECE).names]
+    pieces = stored(pieces.withColumn("_piece", F.monotonically_increasing_id()), "pieces")
     shards = max(math.ceil(pieces.count() / shard_pieces), 1)
-    order = [("length", "descending"), *((c, "ascending") for c in ("doc_id", "start", "ids_crc32"))]
+    ties = "doc_id", "start", "ids_crc32", "_piece"
+    order = [("length", "descending"), *((name, "ascending") for name in ties)]
 
     def pack(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by(order)
@@ -134,9 +141,13 @@ def pack_pieces(
         placed = shard.drop_columns("shard").append_column("sequence_id", numbers)
         return placed.append_column("offset", pa.array(offsets))
 
-    schema = f"{pieces.drop('shard').schema.toDDL()}, sequence_id long, offset long"
-    dealt = pieces.withColumn("shard", F.pmod(F.xxhash64("shard"), shards))
-    return dealt.groupBy("shard").applyInArrow(pack, schema)
+    slim = pieces.select(*described, "_piece")
+    schema = f"{slim.schema.toDDL()}, sequence_id long, offset long"
+    dealt = slim.withColumn("shard", F.pmod(F.xxhash64("_piece"), shards))
+    packed = dealt.groupBy("shard").applyInArrow(pack, schema)
+    if described != columns:
+        packed = pieces.join(packed.drop(*described).hint("shuffle_hash"), "_piece")
+    return packed.drop("_piece")
 
 
 def assemble_sequences(packed: DataFrame, pad_id: int, capacity=SEQUENCE_TOKENS) -> DataFrame:

@@ -76,6 +76,23 @@ def test_odd_documents_are_cut_packed_in_shards_and_assembled(spark):
         assert ids == [*(n for piece in sequences[number] for n in piece.ids), *[0] * 128][:128]
 
 
+def test_ids_reach_their_places_without_being_gathered_in_shards(spark, capsys):
+    random = Random(3)
+    rows = [(n % 20, prose(random, random.randint(1, 90))) for n in range(60)] + odd_rows()
+    docs, tokenizer = documents(spark, rows), tokenizer_file(queries.PACKING_TOKENIZER)
+    packed, planned = (
+        pack_pieces(cut_documents(docs, tokenizer, 2, 128, with_ids), 128, shard_pieces=300)
+        for with_ids in (True, False)
+    )
+    packed.explain()
+    (placing,) = (line for line in capsys.readouterr().out.splitlines() if "FlatMapGroups" in line)
+    assert "ids#" not in placing
+    pieces = packed.collect()
+    assert in_order((*piece[:5], *piece[6:]) for piece in pieces) == in_order(planned.collect())
+    for piece in pieces:
+        assert zlib.crc32(struct.pack(f"<{piece.length}I", *piece.ids)) == piece.ids_crc32
+
+
 def test_the_query_wastes_under_a_hundredth(spark, medium_dir):
     pieces = queries.packed_documents(spark, medium_dir).collect()
     sequences = assert_packed(pieces, sample_rows(medium_dir), 4096)
