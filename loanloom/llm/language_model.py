@@ -22,11 +22,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanloom.llm.arrays import as_lists, from_lists, mix, offsets_of, places_in, row_sums, tally
-from loanloom.llm.texts import Words, chunked, flat_bytes, hashes, text_of
-from loanloom.llm.transport import as_blobs, from_blobs
-from loanloom.llm.word_classes import WordClasses, cluster_words
-from loanloom.operators.joins import Lookup
+from loanloom.llm.arrays import as_lists, from_lists, mix, offsets_of, places_in, row_sums
+from loanloom.llm.tallies import TALLY, added_up
+from loanloom.llm.texts import Words, chunk_ranges, chunked, flat_bytes, hashes, text_of
+from loanloom.llm.transport import as_blobs, as_varints, from_blobs, from_varints
+from loanloom.llm.word_classes import PairCells, WordClasses, cluster_words
+from loanloom.operators.joins import Lookup, sieved_join
 from loanloom.operators.numbering import ordered_keys
 from loanloom.sources.scratch import staging_scope, stored, stored_result
 
@@ -132,7 +133,8 @@ class FrequentWords:
 
     def class_score(self, assumed: pa.Array, corrections: pa.Array) -> pa.Array:
         """The sum of each text's ``steps``, once the classes that were looked up are in place."""
-        classes, offsets = _corrected(assumed, corrections, self.class_of.dtype)
+        classes, offsets = from_blobs(pa.chunked_array([assumed]), self.class_of.dtype)
+        classes = _corrected(classes, offsets, corrections)
         # Each text follows an end mark, the first one too once the batch is read as a circle.
         return pa.array(row_sums(self.steps[np.roll(classes, 1), classes], offsets))
 
@@ -142,12 +144,11 @@ def _corrections(value: str) -> Column:
     return F.expr(f"collect_list(shiftleft(bigint(place), 32) + {value})").alias("corrections")
 
 
-def _corrected(blobs: pa.Array, corrections: pa.Array, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
-    """The values and offsets of ``blobs``, with each row's ``_corrections`` applied."""
-    values, offsets = from_blobs(pa.chunked_array([blobs]), kind)
+def _corrected(values: np.ndarray, offsets: np.ndarray, corrections: pa.Array) -> np.ndarray:
+    """Ragged rows of ``values``, with each row's ``_corrections`` applied."""
     values, (found, bounds) = values.copy(), from_lists(corrections)
     values[np.repeat(offsets[:-1], np.diff(bounds)) + (found >> 32)] = found & 0xFFFFFFFF
-    return values, offsets
+    return values
 
 
 @dataclass(frozen=True)
@@ -229,9 +230,12 @@ def fit_class_model(docs: DataFrame, shape: ModelShape = ModelShape()) -> ClassM
     with staging_scope():
         units = Lookup.of(counts.where(own_unit & ~travels).selectExpr("word", "-count rarity"), "units")
         units = stored(ordered_keys(units, "unit", ["rarity", "word"], len(start) - 1), "unit-numbers")
-        pairs = stored_result(lambda: _pair_counts(texts, words, words[is_unit], numbers, units), "pairs")
+        cells = PairCells(len(start) + units.count(), n_tokens)
+        pairs = stored_result(
+            lambda: _pair_counts(texts, words, words[is_unit], numbers, units, cells), "pairs"
+        )
         homes = units.selectExpr("unit AS word", f"(unit - {END_UNIT + 1}) % {shape.classes} AS home")
-        classes, homes = cluster_words(pairs, start, homes, shape.classes, shape.rounds)
+        classes, homes = cluster_words(pairs, cells, start, homes, shape.classes, shape.rounds)
         homes = units.join(homes.withColumnRenamed("word", "unit"), "unit").select("word", "home")
         other_classes = outer.run(stored, homes, "word-classes")
 
@@ -260,28 +264,32 @@ def _word_counts(texts: DataFrame) -> DataFrame:
 
 
 def _pair_counts(
-    texts: DataFrame, carried: np.ndarray, unit_words: np.ndarray, numbers: np.ndarray, units: DataFrame
+    texts: DataFrame,
+    carried: np.ndarray,
+    unit_words: np.ndarray,
+    numbers: np.ndarray,
+    units: DataFrame,
+    cells: PairCells,
 ) -> DataFrame:
     """How often each unit follows each: those that travel by ``numbers``, the rest as in ``units``."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunked(batches):
             tokens = Tokens.of(batch["text"])
-            assumed = as_blobs(numbers[tokens.units(unit_words)], tokens.offsets)
+            assumed = as_varints(numbers[tokens.units(unit_words)], tokens.offsets)
             yield pa.record_batch({"units": assumed, **tokens.others(carried, tokens.offsets)})
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = _corrected(batch["units"], batch["corrections"], np.int32)[0].astype(np.int64)
-            yield pa.record_batch(list(tally(np.roll(found, 1) << 32 | found)), ["pair", "count"])
+        for chunk in (batch[rows] for batch in batches for rows in chunk_ranges(batch["units"])):
+            found = _corrected(*from_varints(chunk["units"]), chunk["corrections"])
+            yield cells.tallies(np.roll(found, 1), found)
 
     encoded = texts.mapInArrow(encode, f"units binary, {_OTHERS}")
     encoded = stored(encoded.withColumn("row", F.monotonically_increasing_id()), "encoded")
-    known = encoded.selectExpr("row", _EACH_OTHER).join(units, "word")
+    # Most other words are too rare to be units, and a task finds too few of one row to gather them first.
+    known = sieved_join(encoded.selectExpr("row", _EACH_OTHER), units, "word").repartition("row")
     joined = encoded.join(known.groupBy("row").agg(_corrections("unit")), "row", "left")
-    partial = joined.select("units", "corrections").mapInArrow(count, "pair long, count long")
-    totals = partial.groupBy("pair").agg(F.sum("count").alias("count"))
-    return totals.selectExpr(f"int(pair DIV {2**32}) first", f"int(pair % {2**32}) second", "count")
+    return added_up(joined.select("units", "corrections").mapInArrow(count, TALLY), cells.span)
 
 
 def _steps(classes: WordClasses, members: np.ndarray, shape: ModelShape) -> np.ndarray:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from loanloom.llm.arrays import offsets_of
 from loanloom.llm.texts import flat_bytes
 
 # Rows become Python objects this many at a time, and are handed back at this many values or bytes.
@@ -28,6 +29,34 @@ def from_blobs(blobs: pa.ChunkedArray, kind: np.dtype) -> tuple[np.ndarray, np.n
     return data.view(kind), ends // np.dtype(kind).itemsize
 
 
+def as_varints(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """Like ``as_blobs`` for whole numbers from 0 on, each in one byte per seven bits that it needs."""
+    lengths = np.ones(len(values), np.uint8)
+    for bits in range(7, int(values.max(initial=0)).bit_length(), 7):
+        lengths += values >= 1 << bits
+    ends = offsets_of(lengths)
+    data, places = np.empty(ends[-1], np.uint8), ends[:-1]
+    while len(values):
+        more = values > 127
+        data[places] = values.astype(np.uint8) | more.view(np.uint8) << 7
+        longer = np.flatnonzero(more)
+        values, places = values[longer] >> 7, places[longer] + 1
+    return as_blobs(data, ends[offsets])
+
+
+def from_varints(blobs: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The values and offsets that ``as_varints`` was given."""
+    data, ends = flat_bytes(blobs)
+    last = np.flatnonzero(data < 128)
+    values, longer = data[last].astype(np.int64), np.flatnonzero(data[last - 1] > 127)
+    places = last[longer] - 1
+    while len(longer):
+        values[longer] = values[longer] << 7 | data[places] & 127
+        more = np.flatnonzero(data[places - 1] > 127)
+        longer, places = longer[more], places[more] - 1
+    return values, np.searchsorted(last, ends)
+
+
 def arrow_schema(schema: str) -> pa.Schema:
     """Spark's Arrow form of a schema given as text."""
     return to_arrow_schema(StructType.fromDDL(schema))

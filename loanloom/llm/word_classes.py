@@ -10,23 +10,89 @@ such word sends its class to its neighbours. The result depends neither on how m
 nor on how the words are shared among tasks.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from contextvars import copy_context
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanloom.llm.arrays import mix, owners_of, run_offsets
-from loanloom.llm.transport import as_blobs, from_blobs
-from loanloom.sources.scratch import stored
+from loanloom.llm.arrays import mix, run_offsets, tally
+from loanloom.llm.tallies import TALLY, added_up, as_tallies, each_tally, summed
+from loanloom.operators.joins import shuffle_partitions
+from loanloom.sources.scratch import staging_scope, stored
 
 WORDS_PER_STEP = 128
 WORDS_PER_SHARD = 4096
+PAIRS_PER_SHARD = 2**20
+LINKS_PER_BLOCK = 2**19
 SEED = 7
 
-_CONTEXTS = "shard long, cells binary, counts binary"
+
+@dataclass(frozen=True)
+class PairCells:
+    """Numbers the pairs of ``n_words`` words as cells of tallies, for a corpus of ``n_tokens``.
+
+    Both words choose the shard, so the pairs of a very frequent word are spread over all shards.
+    """
+
+    n_words: int
+    n_tokens: int
+
+    @property
+    def shards(self) -> int:
+        return min(self.n_tokens // PAIRS_PER_SHARD + 1, self.n_words)
+
+    @property
+    def width(self) -> int:
+        return -(-self.n_words // self.shards)
+
+    @property
+    def span(self) -> int:
+        return self.n_words * self.width
+
+    def tallies(self, first: np.ndarray, second: np.ndarray) -> pa.RecordBatch:
+        """How often each pair occurs among those given."""
+        shard = (first + second) % self.shards
+        cells = shard * self.span + first * self.width + second // self.shards
+        return as_tallies(*tally(cells), self.span)
+
+    def words(self, cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The first and the second word of each cell."""
+        line, column = np.divmod(cells, self.width)
+        shard, first = np.divmod(line, self.n_words)
+        return first, column * self.shards + (shard - first) % self.shards
+
+
+@dataclass(frozen=True)
+class _Layout:
+    """Numbers the cells of a table with ``width`` columns, whose line for each word lies in one shard."""
+
+    n_words: int
+    shards: int
+    width: int
+
+    @property
+    def height(self) -> int:
+        return -(-self.n_words // self.shards)
+
+    @property
+    def span(self) -> int:
+        return self.height * self.width
+
+    def cells(self, words: np.ndarray, columns: np.ndarray) -> np.ndarray:
+        line, shard = np.divmod(words, self.shards)
+        return shard * self.span + line * self.width + columns
+
+    def places(self, cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The word and column of each cell. Shards beyond the last hold the same lines again."""
+        lines, columns = np.divmod(cells, self.width)
+        shard, line = np.divmod(lines, self.height)
+        return line * self.shards + shard % self.shards, columns
 
 
 @dataclass(frozen=True)
@@ -74,119 +140,135 @@ def _growth(counts: np.ndarray, added) -> np.ndarray:
 
 
 def cluster_words(
-    pairs: DataFrame, start: np.ndarray, others: DataFrame, open_classes: int, rounds: int
+    pairs: DataFrame, cells: PairCells, start: np.ndarray, others: DataFrame, open_classes: int, rounds: int
 ) -> tuple[WordClasses, DataFrame]:
     """Improve the classes ``start`` and ``others`` by exchanges among the first ``open_classes``.
 
-    ``pairs`` has the ``count`` of each pair of word numbers ``first`` and ``second``. ``others`` has
+    ``pairs`` has the stored tallies, added up, of the pairs of word numbers in ``cells``. ``others`` has
     the class, as ``home``, of each ``word`` from ``len(start)`` on, without gaps. It is returned as a
     stored table; only the classes of the first words and the totals are collected.
     """
-    size, n_words = int(max(start.max() + 1, open_classes)), len(start) + others.count()
+    size, n_words = int(max(start.max() + 1, open_classes)), cells.n_words
     shards = max(-(-n_words // WORDS_PER_SHARD), pairs.sparkSession.sparkContext.defaultParallelism)
-    neighbours = stored(_neighbours(pairs), "word-neighbours")
-    class_of, best = start, None
-    for number in range(rounds + 1):
-        contexts = stored(_contexts(neighbours, class_of, others, size, shards), "word-contexts")
-        current = _with_totals(contexts, class_of, size, shards)
-        if best is None or current.likelihood > best[0].likelihood:
-            best = current, others
-        if number < rounds:
-            homes = stored(_exchanged(contexts, current, number, open_classes, shards), "word-homes")
-            carried, class_of = homes.where(f"word < {len(start)}").toArrow(), class_of.copy()
-            class_of[carried["word"].to_numpy()] = carried["home"].to_numpy()
-            others = homes.where(f"word >= {len(start)}")
+    n_links = 2 * (pairs.agg(F.sum("size")).first()[0] or 0)
+    # A multiple of the shards, so that the words of a block of lists have their contexts in one shard.
+    blocks = shards * (n_links // (shards * LINKS_PER_BLOCK) + 1)
+    lists, lines = _Layout(n_words, blocks, 2 * n_words), _Layout(n_words, shards, 3 * size + 1)
+    neighbours = stored(_neighbours(pairs, cells, lists, len(start)), "word-neighbours")
+    class_of, best, outer = start, None, copy_context()
+    with _kept_by_shard(neighbours.where(f"shard >= {blocks}"), shards) as staying:
+        for number in range(rounds + 1):
+            with staging_scope():
+                contexts = _contexts(neighbours, staying, lists, class_of, others, size, lines)
+                contexts = stored(contexts, "word-contexts")
+                current = _with_totals(contexts, class_of, size, lines)
+                if best is None or current.likelihood > best[0].likelihood:
+                    best = current, others
+                if number < rounds:
+                    exchanged = _exchanged(contexts, current, number, open_classes, lines)
+                    homes = outer.run(stored, exchanged, "word-homes")
+                    carried, class_of = homes.where(f"word < {len(start)}").toArrow(), class_of.copy()
+                    class_of[carried["word"].to_numpy()] = carried["home"].to_numpy()
+                    others = homes.where(f"word >= {len(start)}")
     return best
 
 
-def _neighbours(pairs: DataFrame) -> DataFrame:
-    """Each word's neighbours, doubled and plus one if they precede it. Long lists take many rows."""
+@contextmanager
+def _kept_by_shard(tallies: DataFrame, most_tasks: int) -> Iterator[DataFrame]:
+    """Stored ``tallies`` shuffled once for all rounds. A part that is lost is made again from the table."""
+    tasks = min(most_tasks, shuffle_partitions(tallies))
+    kept = tallies.repartition(tasks, "shard").persist(StorageLevel.DISK_ONLY)
+    try:
+        # Spark plans with the partitioning of a cache only once that is filled.
+        kept.count()
+        yield kept
+    finally:
+        kept.unpersist()
 
-    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            words, neighbours, counts = (column.to_numpy() for column in batch.columns)
-            runs = run_offsets(words)
-            columns = [words[runs[:-1]], as_blobs(neighbours, runs), as_blobs(counts, runs)]
-            yield pa.record_batch(columns, ["word", "neighbours", "counts"])
-
-    sides = "stack(2, first, 2 * second, second, 2 * first + 1) AS (word, neighbour)"
-    ordered = pairs.selectExpr(sides, "count").orderBy(F.expr("shiftleft(bigint(word), 32) + neighbour"))
-    return ordered.mapInArrow(listed, "word int, neighbours binary, counts binary")
 
+def _neighbours(pairs: DataFrame, cells: PairCells, lists: _Layout, n_carried: int) -> DataFrame:
+    """Tallies of each word's neighbours, doubled and plus one if they precede it.
 
-def _links(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
-    """Per listed neighbour: its row, that row's word, itself, whether it precedes, and its count."""
-    table = pa.table(batch)
-    neighbours, offsets = from_blobs(table["neighbours"], np.int32)
-    rows, (counts, _) = owners_of(offsets), from_blobs(table["counts"], np.int64)
-    return rows, table["word"].to_numpy()[rows], neighbours >> 1, neighbours & 1, counts
+    A word that travels lists only those that travel too, which bounds its list. The other words
+    announce themselves to all their neighbours, and their lists follow in blocks of their own.
+    """
 
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for found, counts in each_tally(batches):
+            first, second = cells.words(found)
+            for precede, (words, beside) in enumerate([(first, second), (second, first)]):
+                stays = words >= n_carried
+                links = lists.cells(words, 2 * beside + precede) + stays * (lists.shards * lists.span)
+                needed = stays | (beside < n_carried)
+                yield as_tallies(*summed(links[needed], counts[needed]), lists.span)
 
-def _summed(cells: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    order = np.argsort(cells)
-    starts = run_offsets(cells[order])[:-1]
-    return cells[order[starts]], np.add.reduceat(counts[order], starts)
+    return added_up(pairs.mapInArrow(listed, TALLY), lists.span)
 
 
 def _contexts(
-    neighbours: DataFrame, class_of: np.ndarray, others: DataFrame, size: int, shards: int
+    neighbours: DataFrame,
+    staying: DataFrame,
+    lists: _Layout,
+    class_of: np.ndarray,
+    others: DataFrame,
+    size: int,
+    lines: _Layout,
 ) -> DataFrame:
-    """Per shard the filled cells of a table with a line for each of its words.
+    """Per shard the tally of a table with a line for each of its words.
 
     A line counts the classes after the word and those before it, marks the word's home unless that
-    travels, and ends with the word's repeats of itself.
+    travels, and ends with the word's repeats of itself. ``staying`` has the lists of the ``others``.
     """
-    width = 3 * size + 1
 
-    def dealt(words: np.ndarray, columns: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-        line, shard = np.divmod(words.astype(np.int64), shards)
-        cells, counts = _summed(shard << 32 | line * width + columns, counts)
-        runs = run_offsets(cells >> 32)
-        parts = [cells[runs[:-1]] >> 32, as_blobs(cells.astype(np.int32), runs), as_blobs(counts, runs)]
-        return pa.record_batch(parts, ["shard", "cells", "counts"])
+    def links(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
+        for cells, counts in each_tally(batches):
+            words, listed = lists.places(cells)
+            yield words, listed >> 1, listed & 1, counts
 
     def look_around(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, words, beside, precede, counts in map(_links, batches):
+        for words, beside, precede, counts in links(batches):
             repeated = beside == words
             columns = np.where(repeated, 3 * size, precede * size + class_of.take(beside, mode="clip"))
             known = np.where(repeated, precede == 0, beside < len(class_of))
-            yield dealt(words[known], columns[known], counts[known])
-
-    def announce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows, words, beside, precede, counts = _links(batch)
-            homes, apart = batch["home"].to_numpy(), beside != words
-            yield dealt(beside[apart], ((1 - precede) * size + homes[rows])[apart], counts[apart])
-            yield dealt(batch["word"].to_numpy(), 2 * size + homes, np.ones(len(homes), np.int64))
-
-    def merge(parts: pa.Table) -> pa.Table:
-        filled = from_blobs(parts["cells"], np.int32)[0], from_blobs(parts["counts"], np.int64)[0]
-        cells, counts = ([values.tobytes()] for values in _summed(*filled))
-        return pa.table({"shard": parts["shard"][:1], "cells": cells, "counts": counts})
-
-    homed = neighbours.where(f"word >= {len(class_of)}").join(others, "word")
-    parts = neighbours.mapInArrow(look_around, _CONTEXTS).union(homed.mapInArrow(announce, _CONTEXTS))
-    return parts.groupBy("shard").applyInArrow(merge, _CONTEXTS)
+            table = np.bincount(words // lines.shards * lines.width + columns, counts * known)
+            filled, first = np.flatnonzero(table > 0), words[0] % lines.shards * lines.span
+            yield as_tallies(first + filled, table[filled].astype(np.int64), lines.span)
+
+    def announce(block: pa.Table, homed: pa.Table) -> pa.Table:
+        members, homes = homed["word"].to_numpy(), homed["home"].to_numpy()
+        home_of_line = np.zeros(lists.height, np.int64)
+        home_of_line[members // lists.shards] = homes
+        cells, totals = lines.cells(members, 2 * size + homes), np.ones(len(homes), np.int64)
+        for words, beside, precede, counts in links(block.to_batches()):
+            told = lines.cells(beside, (1 - precede) * size + home_of_line[words // lists.shards])
+            apart = beside != words
+            cells, totals = np.append(cells, told[apart]), np.append(totals, counts[apart])
+        return pa.table(as_tallies(*summed(cells, totals), lines.span))
+
+    block = f"bigint(word) % {lists.shards} + {lists.shards} AS shard"
+    homed = others.selectExpr(block, "bigint(word) AS word", "bigint(home) AS home").groupBy("shard")
+    announced = staying.groupBy("shard").cogroup(homed).applyInArrow(announce, TALLY)
+    return added_up(neighbours.mapInArrow(look_around, TALLY).union(announced), lines.span)
 
 
 def _lines(
-    batches: Iterator[pa.RecordBatch], class_of: np.ndarray, size: int, shards: int
+    batches: Iterator[pa.RecordBatch], class_of: np.ndarray, size: int, lines: _Layout
 ) -> Iterator[tuple]:
     """Per shard: its words, their homes, the classes after and before them, and their repeats."""
-    for row in (row for batch in batches for row in batch.to_pylist()):
-        table = np.zeros((WORDS_PER_SHARD, 3 * size + 1))
-        table.ravel()[np.frombuffer(row["cells"], np.int32)] = np.frombuffer(row["counts"], np.int64)
-        lines = np.flatnonzero(table.any(axis=1))
-        after, before, marks, repeats = np.hsplit(table[lines], [size, 2 * size, 3 * size])
-        words = lines * shards + row["shard"]
+    for cells, counts in each_tally(batches):
+        shard, table = cells[0] // lines.span, np.zeros((lines.height, lines.width))
+        table.ravel()[cells - shard * lines.span] = counts
+        filled = np.flatnonzero(table.any(axis=1))
+        after, before, marks, repeats = np.hsplit(table[filled], [size, 2 * size, 3 * size])
+        words = filled * lines.shards + shard
         homes = np.where(words < len(class_of), class_of.take(words, mode="clip"), marks.argmax(axis=1))
         yield words, homes, after, before, repeats[:, 0]
 
 
-def _with_totals(contexts: DataFrame, class_of: np.ndarray, size: int, shards: int) -> WordClasses:
+def _with_totals(contexts: DataFrame, class_of: np.ndarray, size: int, lines: _Layout) -> WordClasses:
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros((size, size))
-        for _, homes, after, _, repeats in _lines(batches, class_of, size, shards):
+        for _, homes, after, _, repeats in _lines(batches, class_of, size, lines):
             np.add.at(totals, homes, after)
             np.add.at(totals, (homes, homes), repeats)
         cells = np.flatnonzero(totals)
@@ -200,13 +282,13 @@ def _with_totals(contexts: DataFrame, class_of: np.ndarray, size: int, shards: i
 
 
 def _exchanged(
-    contexts: DataFrame, classes: WordClasses, number: int, open_classes: int, shards: int
+    contexts: DataFrame, classes: WordClasses, number: int, open_classes: int, lines: _Layout
 ) -> DataFrame:
     """The ``home`` of every ``word`` once those whose turn it is have taken their best class."""
     salt = np.random.default_rng([SEED, number // 2]).integers(2**63, dtype=np.uint64)
 
     def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for words, homes, *context in _lines(batches, classes.class_of, len(classes.bigrams), shards):
+        for words, homes, *context in _lines(batches, classes.class_of, len(classes.bigrams), lines):
             in_turn = mix(words.astype(np.uint64) + salt) % 2 == number % 2
             movable = np.flatnonzero(in_turn & (homes < open_classes))
             for first in range(0, len(movable), WORDS_PER_STEP):

@@ -4,7 +4,9 @@ import zlib
 from collections import Counter
 from itertools import pairwise
 from math import log10
+from pathlib import Path
 from random import Random
+from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +16,7 @@ from loanloom.llm import queries
 from loanloom.llm.language_model import ENDINGS, ModelShape, Tokens, fit_class_model
 from loanloom.llm.texts import hashes
 from loanloom.llm.word_classes import WordClasses
+from loanloom.sources import scratch
 from tests.llm.corpora import documents, lowered, odd_rows, prose, sample_rows, words_of
 from tests.results import assert_same_rows
 
@@ -82,6 +85,40 @@ def test_classes_and_scores_are_the_same_whichever_words_travel(spark):
     assert_same_rows(split.score(docs), [tuple(row) for row in whole.score(docs).collect()])
 
 
+def test_classes_and_scores_are_the_same_however_small_the_shards(spark, monkeypatch):
+    random, words = Random(5), [f"w{n}" for n in range(150)]
+    weights = [1 / (n + 1) for n in range(150)]
+    docs = documents(spark, ((n, " ".join(random.choices(words, weights, k=80))) for n in range(100)))
+    shape = ModelShape(classes=5, carried_share=0.02, rounds=1)
+    whole = fit_class_model(docs, shape)
+    for limit in ("PAIRS_PER_SHARD", "LINKS_PER_BLOCK", "WORDS_PER_SHARD"):
+        monkeypatch.setattr(f"loanloom.llm.word_classes.{limit}", 100)
+    split = fit_class_model(docs, shape)
+    assert classes_of(split, words) == classes_of(whole, words)
+    assert_same_rows(split.score(docs), [tuple(row) for row in whole.score(docs).collect()])
+
+
+def test_fitting_stores_few_bytes_a_pair_and_one_table_of_contexts_at_a_time(spark, monkeypatch):
+    random, words = Random(6), [f"w{n}" for n in range(1000)]
+    texts = [random.choices(words, k=1000) for _ in range(200)]
+    staged, sizes, contexts, held = scratch.staged, {}, [], []
+
+    def watched(rows, purpose: str):
+        folder = staged(rows, purpose)
+        path = Path(urlparse(folder.path).path)
+        sizes[purpose] = sum(file.stat().st_size for file in path.glob("*.parquet"))
+        if purpose == "word-contexts":
+            contexts.append(path)
+            held.append(sum(table.exists() for table in contexts))
+        return folder
+
+    monkeypatch.setattr(scratch, "staged", watched)
+    fit_class_model(documents(spark, enumerate(map(" ".join, texts))), ModelShape(classes=4, rounds=2))
+    n_pairs = len({pair for text in texts for pair in pairwise(text)})
+    assert held == [1, 1, 1]
+    assert 0 < sizes["pairs"] + sizes["word-neighbours"] < 4 * n_pairs
+
+
 def test_unknown_words_are_classed_by_their_endings(spark):
     random = Random(3)
 
