@@ -22,11 +22,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanloom.llm.arrays import as_lists, from_lists, mix, offsets_of, places_in, row_sums
+from loanloom.llm.arrays import as_lists, from_lists, mix, row_sums, tally
 from loanloom.llm.tallies import TALLY, added_up
-from loanloom.llm.texts import Words, chunk_ranges, chunked, flat_bytes, hashes, text_of
+from loanloom.llm.texts import chunk_ranges, chunked, flat_bytes, text_of
 from loanloom.llm.transport import as_blobs, as_varints, from_blobs, from_varints
 from loanloom.llm.word_classes import PairCells, WordClasses, cluster_words
+from loanloom.llm.word_keys import WordKeys, span_hashes, word_spans
 from loanloom.operators.joins import Lookup, sieved_join
 from loanloom.operators.numbering import ordered_keys
 from loanloom.sources.scratch import staging_scope, stored, stored_result
@@ -60,54 +61,56 @@ class ModelShape:
 
 @dataclass(frozen=True)
 class Tokens:
-    """A chunk's distinct ``words`` with their ``endings``, and its texts as indexes into them."""
+    """A chunk's tokens as hashed ``words`` and as spans of ``data``, and the ``offsets`` of its texts."""
 
     words: np.ndarray
-    endings: np.ndarray
-    codes: np.ndarray
     offsets: np.ndarray
+    data: np.ndarray
+    starts: np.ndarray
+    lengths: np.ndarray
 
     @classmethod
     def of(cls, texts: pa.Array) -> Tokens:
         """Split ``texts``. The end mark is the empty word, which no text contains."""
-        split = Words.of(pc.ascii_lower(texts))
-        words = np.append(hashes(split.distinct), hashes(pa.array([""])))
-        codes = np.insert(split.codes, split.offsets[1:], len(split.distinct))
-        units = np.append(endings(split.distinct), END_UNIT)
-        return cls(words, units, codes, offsets_of(split.counts + 1))
-
-    def units(self, unit_words: np.ndarray) -> np.ndarray:
-        """The unit of every token, given the sorted words that are units of their own."""
-        places = places_in(unit_words, self.words)
-        return np.where(places < 0, self.endings, END_UNIT + 1 + places)[self.codes]
-
-    def others(self, carried: np.ndarray, offsets: np.ndarray) -> dict[str, pa.Array]:
-        """Per range of ``offsets``, the tokens that are not among the sorted words ``carried``."""
-        found = np.flatnonzero((places_in(carried, self.words) < 0)[self.codes])
-        bounds = np.searchsorted(found, offsets)
-        places = found - np.repeat(offsets[:-1], np.diff(bounds))
+        # One more word closes each text, and is then cut down to the end mark.
+        closed = pc.binary_join_element_wise(pc.ascii_lower(texts).cast(pa.binary()), b". ", b" ")
+        data, bounds = flat_bytes(closed)
+        starts, lengths = word_spans(data)
+        offsets = np.searchsorted(starts, bounds)
+        lengths[offsets[1:] - 1] = 0
+        return cls(span_hashes(data, starts, lengths), offsets, data, starts, lengths)
+
+    def endings(self, tokens: np.ndarray) -> np.ndarray:
+        """The unit that each of the numbered ``tokens`` shares with the words that end like it."""
+        starts, lengths, tails = self.starts[tokens], self.lengths[tokens], np.zeros(len(tokens), np.uint64)
+        for back in range(1, ENDING_BYTES + 1):
+            tails = tails << 8 | self.data[starts + np.maximum(lengths - back, 0)]
+        return np.where(lengths > 0, (mix(tails) % ENDINGS).astype(np.int64), END_UNIT)
+
+    def units(self, unit_words: WordKeys) -> np.ndarray:
+        """The unit of every token, given the words that are units of their own."""
+        units = END_UNIT + 1 + unit_words.places(self.words)
+        pooled = np.flatnonzero(units == END_UNIT)
+        units[pooled] = self.endings(pooled)
+        return units
+
+    def others(self, found: np.ndarray) -> dict[str, pa.Array]:
+        """Per text, the words and places of the tokens with the rising numbers ``found``."""
+        bounds = np.searchsorted(found, self.offsets)
+        places = found - np.repeat(self.offsets[:-1], np.diff(bounds))
         return {
-            "other_words": as_lists(self.words[self.codes[found]], bounds),
+            "other_words": as_lists(self.words[found], bounds),
             "other_places": as_lists(places.astype(np.int32), bounds),
         }
 
 
-def endings(words: pa.Array) -> np.ndarray:
-    """The unit that each word shares with those that end like it."""
-    data, offsets = flat_bytes(words)
-    tails = np.zeros(len(words), np.uint64)
-    for back in range(1, ENDING_BYTES + 1):
-        tails = tails << 8 | data[np.maximum(offsets[1:] - back, offsets[:-1])]
-    return (mix(tails) % ENDINGS).astype(np.int64)
-
-
 @dataclass(frozen=True)
 class FrequentWords:
     """The bounded part of a model: sorted words with their counts, and the class of each unit."""
 
-    words: np.ndarray
+    words: WordKeys
     counts: np.ndarray
-    unit_words: np.ndarray
+    unit_words: WordKeys
     class_of: np.ndarray
     # log10 of P(next class | class) divided by the smoothed count of the next class's words.
     steps: np.ndarray
@@ -116,10 +119,10 @@ class FrequentWords:
     def score(self, batch: pa.RecordBatch) -> pa.RecordBatch:
         """Scores as if all other words were unknown, and those ``other_words`` to be looked up."""
         tokens = Tokens.of(batch["text"])
-        codes, offsets, places = tokens.codes, tokens.offsets, places_in(self.words, tokens.words)
-        emitted = np.log10(np.append(self.counts, 0)[places] + self.added_word_count)[codes]
+        offsets, places = tokens.offsets, self.words.places(tokens.words)
+        emitted = np.log10(np.append(self.counts, 0) + self.added_word_count)[places]
         classes = self.class_of[tokens.units(self.unit_words)]
-        others = tokens.others(self.words, offsets)
+        others = tokens.others(np.flatnonzero(places < 0))
         return pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
@@ -139,6 +142,12 @@ class FrequentWords:
         return pa.array(row_sums(self.steps[np.roll(classes, 1), classes], offsets))
 
 
+def _steady_sum(value: str) -> Column:
+    """A sum of logarithms that is the same in any order, as it adds the halves of fixed-point numbers."""
+    fixed = f"bigint({value} * {2**52}D)"
+    return F.expr(f"sum({fixed} >> 30) / {2**22}D + sum({fixed} & {2**30 - 1}) / {2**52}D")
+
+
 def _corrections(value: str) -> Column:
     """Gathers each ``place`` whose ``value`` is not null, as the two halves of one number."""
     return F.expr(f"collect_list(shiftleft(bigint(place), 32) + {value})").alias("corrections")
@@ -185,11 +194,11 @@ class ClassModel:
         partial = stored(partial.withColumn("row", F.monotonically_increasing_id()), "scores")
 
         others = partial.selectExpr("row", _EACH_OTHER)
-        # A decimal sum is the same in any order.
-        gain = F.log10(1 + F.col("count") / added).cast("decimal(18, 14)")
-        entries = self.counts.select("word", gain.alias("gain")).join(self.other_classes, "word", "left")
-        found = F.count("*").alias("found"), F.sum("gain").cast("double").alias("gain")
-        known = others.join(entries, "word").groupBy("row").agg(*found, _corrections("home"))
+        entries = self.counts.select("word", "count").join(self.other_classes, "word", "left")
+        found = F.count("*").alias("found"), _steady_sum(f"log10(1 + count / {added}D)").alias("gain")
+        # A task finds too few words of one row to gather them before the shuffle.
+        known = others.join(entries, "word").repartition("row")
+        known = known.groupBy("row").agg(*found, _corrections("home"))
         stepped = F.arrow_udf(class_score, "double")("classes", "corrections")
         scored = partial.join(known, "row", "left").withColumn("class_score", stepped)
         words = "word_score + coalesce(gain, 0)"
@@ -219,6 +228,7 @@ def fit_class_model(docs: DataFrame, shape: ModelShape = ModelShape()) -> ClassM
     travels = F.col("count") >= shape.carried_share * n_tokens
     carried = counts.where(travels).select("word", "count", own_unit.alias("is_unit"))
     words, word_counts, is_unit = (c.to_numpy() for c in carried.toArrow().sort_by("word"))
+    words, unit_words = WordKeys(words), WordKeys(words[is_unit])
 
     # Clustering numbers the words by falling count, so a number is the same whichever words travel.
     ranks = np.argsort(np.argsort(-word_counts[is_unit], kind="stable"))
@@ -232,7 +242,7 @@ def fit_class_model(docs: DataFrame, shape: ModelShape = ModelShape()) -> ClassM
         units = stored(ordered_keys(units, "unit", ["rarity", "word"], len(start) - 1), "unit-numbers")
         cells = PairCells(len(start) + units.count(), n_tokens)
         pairs = stored_result(
-            lambda: _pair_counts(texts, words, words[is_unit], numbers, units, cells), "pairs"
+            lambda: _pair_counts(texts, words, unit_words, numbers, units, cells), "pairs"
         )
         homes = units.selectExpr("unit AS word", f"(unit - {END_UNIT + 1}) % {shape.classes} AS home")
         classes, homes = cluster_words(pairs, cells, start, homes, shape.classes, shape.rounds)
@@ -247,7 +257,7 @@ def fit_class_model(docs: DataFrame, shape: ModelShape = ModelShape()) -> ClassM
         class_sizes[home] += size
     steps = _steps(classes, class_sizes, shape)
     frequent = FrequentWords(
-        words, word_counts, words[is_unit], classes.class_of[numbers], steps, shape.added_word_count
+        words, word_counts, unit_words, classes.class_of[numbers], steps, shape.added_word_count
     )
     return ClassModel(counts, n_words, n_tokens, frequent, other_classes)
 
@@ -256,8 +266,10 @@ def _word_counts(texts: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunked(batches):
             tokens = Tokens.of(batch["text"])
-            columns = [tokens.words, tokens.endings, np.bincount(tokens.codes)]
-            yield pa.record_batch(columns, ["word", "ending", "count"])
+            words, counts = tally(tokens.words)
+            examples = np.empty(len(words), np.int64)
+            examples[WordKeys(words).places(tokens.words)] = np.arange(len(tokens.words))
+            yield pa.record_batch({"word": words, "ending": tokens.endings(examples), "count": counts})
 
     partial = texts.mapInArrow(count, "word long, ending long, count long")
     return partial.groupBy("word").agg(F.max("ending").alias("ending"), F.sum("count").alias("count"))
@@ -265,8 +277,8 @@ def _word_counts(texts: DataFrame) -> DataFrame:
 
 def _pair_counts(
     texts: DataFrame,
-    carried: np.ndarray,
-    unit_words: np.ndarray,
+    carried: WordKeys,
+    unit_words: WordKeys,
     numbers: np.ndarray,
     units: DataFrame,
     cells: PairCells,
@@ -276,8 +288,10 @@ def _pair_counts(
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunked(batches):
             tokens = Tokens.of(batch["text"])
-            assumed = as_varints(numbers[tokens.units(unit_words)], tokens.offsets)
-            yield pa.record_batch({"units": assumed, **tokens.others(carried, tokens.offsets)})
+            assumed = tokens.units(unit_words)
+            pooled = np.flatnonzero(assumed < END_UNIT)
+            others = tokens.others(pooled[carried.places(tokens.words[pooled]) < 0])
+            yield pa.record_batch({"units": as_varints(numbers[assumed], tokens.offsets), **others})
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in (batch[rows] for batch in batches for rows in chunk_ranges(batch["units"])):

@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from loanloom.llm.arrays import offsets_of, run_offsets
+from loanloom.llm.arrays import run_offsets
 from loanloom.llm.texts import chunk_ranges
 from loanloom.llm.transport import as_varints, from_varints
 
@@ -19,23 +19,38 @@ TALLY = "shard long, size long, gaps binary, counts binary"
 
 def summed(cells: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct ``cells`` in order, and the sum of the ``counts`` of each."""
-    order = np.argsort(cells)
-    starts = run_offsets(cells[order])[:-1]
-    return cells[order[starts]], np.add.reduceat(counts[order], starts)
+    if not len(cells):
+        return cells, counts
+    least, bits = cells.min(), int(counts.max()).bit_length()
+    if int(cells.max() - least).bit_length() + bits < 64:
+        # Sorting numbers that carry their counts is several times faster than finding their order.
+        packed = (cells - least) << bits | counts
+        packed.sort()
+        cells, counts = (packed >> bits) + least, packed & 2**bits - 1
+    else:
+        order = np.argsort(cells)
+        cells, counts = cells[order], counts[order]
+    last = run_offsets(cells)[1:] - 1
+    if len(last) == len(cells):
+        return cells, counts
+    return cells[last], np.diff(np.cumsum(counts, out=counts)[last], prepend=0)
 
 
 def as_tallies(cells: np.ndarray, counts: np.ndarray, span: int) -> pa.RecordBatch:
     """Rising ``cells`` below 2**62 with positive ``counts``, as a row per shard of ``span`` cells."""
     shards = cells // span
     runs = run_offsets(shards)
-    gaps, repeated = np.diff(cells, prepend=0), counts > 1
+    gaps, repeated = cells.copy(), np.flatnonzero(counts > 1)
+    gaps[1:] -= cells[:-1]
     gaps[runs[:-1]] = cells[runs[:-1]]
+    gaps <<= 1
+    gaps |= counts > 1
     return pa.record_batch(
         {
             "shard": shards[runs[:-1]],
             "size": np.diff(runs),
-            "gaps": as_varints(2 * gaps + repeated, runs),
-            "counts": as_varints(counts[repeated], offsets_of(repeated)[runs]),
+            "gaps": as_varints(gaps, runs),
+            "counts": as_varints(counts[repeated], np.searchsorted(repeated, runs)),
         }
     )
 
@@ -44,10 +59,12 @@ def from_tallies(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """The cells and counts of ``rows``, one row after another."""
     gaps, offsets = from_varints(rows["gaps"])
     counts = np.ones(len(gaps), np.int64)
-    counts[np.flatnonzero(gaps & 1 == 1)] = from_varints(rows["counts"])[0]
-    # Should the running sum wrap around, its differences are still exact.
-    reached = offsets_of(gaps >> 1)
-    return reached[1:] - np.repeat(reached[offsets[:-1]], np.diff(offsets)), counts
+    counts[np.flatnonzero(gaps.astype(np.uint8) & 1 == 1)] = from_varints(rows["counts"])[0]
+    gaps >>= 1
+    if len(rows) > 1:
+        # Each row's first gap takes back the last cell of the row before, so one running sum serves all.
+        gaps[offsets[1:-1]] -= np.add.reduceat(gaps, offsets[:-1])[:-1]
+    return np.cumsum(gaps, out=gaps), counts
 
 
 def each_tally(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:

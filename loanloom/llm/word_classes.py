@@ -21,7 +21,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanloom.llm.arrays import mix, run_offsets, tally
+from loanloom.llm.arrays import mix, places_in, run_offsets, tally
 from loanloom.llm.tallies import TALLY, added_up, as_tallies, each_tally, summed
 from loanloom.operators.joins import shuffle_partitions
 from loanloom.sources.scratch import staging_scope, stored
@@ -33,6 +33,12 @@ LINKS_PER_BLOCK = 2**19
 SEED = 7
 
 
+def _divided(values: np.ndarray, divisor: int) -> tuple[np.ndarray, np.ndarray]:
+    """The same as ``np.divmod``, which unlike a plain division is not vectorised."""
+    quotients = values // divisor
+    return quotients, quotients * -divisor + values
+
+
 @dataclass(frozen=True)
 class PairCells:
     """Numbers the pairs of ``n_words`` words as cells of tallies, for a corpus of ``n_tokens``.
@@ -57,15 +63,17 @@ class PairCells:
 
     def tallies(self, first: np.ndarray, second: np.ndarray) -> pa.RecordBatch:
         """How often each pair occurs among those given."""
-        shard = (first + second) % self.shards
-        cells = shard * self.span + first * self.width + second // self.shards
-        return as_tallies(*tally(cells), self.span)
+        cells = _divided(first + second, self.shards)[1] * self.span
+        cells += first * self.width
+        cells += second // self.shards
+        cells, counts = tally(cells)
+        return as_tallies(cells, counts, self.span)
 
     def words(self, cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The first and the second word of each cell."""
-        line, column = np.divmod(cells, self.width)
-        shard, first = np.divmod(line, self.n_words)
-        return first, column * self.shards + (shard - first) % self.shards
+        line, column = _divided(cells, self.width)
+        shard, first = _divided(line, self.n_words)
+        return first, column * self.shards + _divided(shard - first, self.shards)[1]
 
 
 @dataclass(frozen=True)
@@ -85,14 +93,14 @@ class _Layout:
         return self.height * self.width
 
     def cells(self, words: np.ndarray, columns: np.ndarray) -> np.ndarray:
-        line, shard = np.divmod(words, self.shards)
+        line, shard = _divided(words, self.shards)
         return shard * self.span + line * self.width + columns
 
     def places(self, cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The word and column of each cell. Shards beyond the last hold the same lines again."""
-        lines, columns = np.divmod(cells, self.width)
-        shard, line = np.divmod(lines, self.height)
-        return line * self.shards + shard % self.shards, columns
+        lines, columns = _divided(cells, self.width)
+        shard, line = _divided(lines, self.height)
+        return line * self.shards + _divided(shard, self.shards)[1], columns
 
 
 @dataclass(frozen=True)
@@ -121,18 +129,24 @@ class WordClasses:
         joined = _growth(own, after + before + repeats) - _growth(own, after) - _growth(own, before)
         for table, near, opposite in ((bigrams.T, after, before), (bigrams, before, after)):
             words, classes = np.nonzero(near)
-            added, rest, inside = near[words, classes], table[classes], classes == homes[words]
-            rest[np.arange(len(words)), homes[words]] -= added
-            rest[inside] -= (opposite + at_home * repeats)[words[inside]]
+            added, home = near[words, classes], homes[words]
+            # Away from a word's home, the growth depends only on the neighbours' class and number.
+            kinds, kind_of = np.unique(added.astype(np.int64) * len(table) + classes, return_inverse=True)
+            grown = _growth(table[kinds % len(table)], (kinds // len(table))[:, None])[kind_of]
+            grown[np.arange(len(words)), home] = _growth(table[classes, home] - added, added)
+            inside = np.flatnonzero(classes == home)
+            leaving = (opposite + at_home * (near + repeats))[words[inside]]
+            grown[inside] = _growth(table[home[inside]] - leaving, added[inside, None])
             starts = run_offsets(words)[:-1]
-            joined[words[starts]] += np.add.reduceat(_growth(rest, added[:, None]), starts)
+            joined[words[starts]] += np.add.reduceat(grown, starts)
             total = near.sum(axis=1, keepdims=True) + repeats
             joined -= _growth(table.sum(axis=0) - at_home * total, total)
         return joined - joined[np.arange(len(homes)), homes, None]
 
 
 def _xlogx(counts: np.ndarray) -> np.ndarray:
-    return counts * np.log(np.maximum(counts, 1))
+    logs = np.maximum(counts, 1.0)
+    return np.multiply(np.log(logs, out=logs), counts, out=logs)
 
 
 def _growth(counts: np.ndarray, added) -> np.ndarray:
@@ -150,7 +164,7 @@ def cluster_words(
     """
     size, n_words = int(max(start.max() + 1, open_classes)), cells.n_words
     shards = max(-(-n_words // WORDS_PER_SHARD), pairs.sparkSession.sparkContext.defaultParallelism)
-    n_links = 2 * (pairs.agg(F.sum("size")).first()[0] or 0)
+    n_links = 2 * _n_cells(pairs)
     # A multiple of the shards, so that the words of a block of lists have their contexts in one shard.
     blocks = shards * (n_links // (shards * LINKS_PER_BLOCK) + 1)
     lists, lines = _Layout(n_words, blocks, 2 * n_words), _Layout(n_words, shards, 3 * size + 1)
@@ -173,10 +187,14 @@ def cluster_words(
     return best
 
 
+def _n_cells(tallies: DataFrame) -> int:
+    return tallies.agg(F.sum("size")).first()[0] or 0
+
+
 @contextmanager
 def _kept_by_shard(tallies: DataFrame, most_tasks: int) -> Iterator[DataFrame]:
     """Stored ``tallies`` shuffled once for all rounds. A part that is lost is made again from the table."""
-    tasks = min(most_tasks, shuffle_partitions(tallies))
+    tasks = min(most_tasks, shuffle_partitions(tallies), _n_cells(tallies) // LINKS_PER_BLOCK + 1)
     kept = tallies.repartition(tasks, "shard").persist(StorageLevel.DISK_ONLY)
     try:
         # Spark plans with the partitioning of a cache only once that is filled.
@@ -226,13 +244,24 @@ def _contexts(
             yield words, listed >> 1, listed & 1, counts
 
     def look_around(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for words, beside, precede, counts in links(batches):
-            repeated = beside == words
-            columns = np.where(repeated, 3 * size, precede * size + class_of.take(beside, mode="clip"))
-            known = np.where(repeated, precede == 0, beside < len(class_of))
-            table = np.bincount(words // lines.shards * lines.width + columns, counts * known)
-            filled, first = np.flatnonzero(table > 0), words[0] % lines.shards * lines.span
-            yield as_tallies(first + filled, table[filled].astype(np.int64), lines.span)
+        # A spare column takes the neighbours that announce themselves, and the second listing of repeats.
+        spare = lines.width
+        column_of = np.append(np.add.outer(class_of, [0, size]), spare).astype(np.min_scalar_type(spare))
+        for cells, counts in each_tally(batches):
+            starts = cells[0] // lists.span * lists.span + np.arange(lists.height) * lists.width
+            words, lengths = lists.places(starts)[0], np.diff(cells.searchsorted(starts), append=len(cells))
+            columns = column_of.take(np.repeat(-starts, lengths) + cells, mode="clip")
+            for precede, column in enumerate([3 * size, spare]):
+                repeated = places_in(cells, starts + 2 * words + precede)
+                columns[repeated[repeated >= 0]] = column
+            words, lengths = words[lengths > 0], lengths[lengths > 0]
+            places = np.repeat(np.arange(len(words)) * (spare + 1), lengths) + columns
+            table = np.bincount(places, counts)
+            table[spare :: spare + 1] = 0
+            filled = np.flatnonzero(table > 0)
+            owners, columns = _divided(filled, spare + 1)
+            found = lines.cells(words, 0)[owners] + columns
+            yield as_tallies(found, table[filled].astype(np.int64), lines.span)
 
     def announce(block: pa.Table, homed: pa.Table) -> pa.Table:
         members, homes = homed["word"].to_numpy(), homed["home"].to_numpy()

@@ -11,8 +11,9 @@ from urllib.parse import urlparse
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 
-from loanloom.llm import queries
+from loanloom.llm import queries, word_classes
 from loanloom.llm.language_model import ENDINGS, ModelShape, Tokens, fit_class_model
 from loanloom.llm.texts import hashes
 from loanloom.llm.word_classes import WordClasses
@@ -40,6 +41,39 @@ def classes_of(model, words: list[str]) -> dict[str, int]:
     return dict(zip(words, map(looked_up.get, keys, model.frequent.class_of[units])))
 
 
+def test_tokens_are_the_hashed_words_of_each_text_and_an_end_mark():
+    texts = ["left out", *(text or "" for _, text in odd_rows()), ".", "", " A\x1fb\x08\x0b\x0ec\x00 . "]
+    tokens = Tokens.of(pa.array(texts)[1:])
+    found = [tokens.words[start:end].tolist() for start, end in pairwise(tokens.offsets)]
+    assert found == [hashes(pa.array(tokens_of(text))).tolist() for text in texts[1:]]
+
+
+def test_only_long_words_cost_a_call_of_their_own(monkeypatch):
+    digest, hashed = xxhash.xxh64_intdigest, []
+
+    def watched(word: bytes, seed: int) -> int:
+        hashed.append(len(word))
+        return digest(word, seed)
+
+    monkeypatch.setattr(xxhash, "xxh64_intdigest", watched)
+    Tokens.of(pa.array([" ".join(f"w{n}" for n in range(500)), "x" * 40]))
+    assert hashed == [40]
+
+
+def test_short_neighbour_lists_take_one_task_at_each_exchange(spark, monkeypatch):
+    contexts, tasks = word_classes._contexts, []
+
+    def watched(neighbours, staying, *more):
+        tasks.append(staying.rdd.getNumPartitions())
+        return contexts(neighbours, staying, *more)
+
+    monkeypatch.setattr(word_classes, "_contexts", watched)
+    monkeypatch.setattr(word_classes, "WORDS_PER_SHARD", 100)
+    docs = documents(spark, [(1, "the cat the dog " * 30)])
+    model = fit_class_model(docs, ModelShape(classes=2, carried_share=0.3, rounds=1))
+    assert model.other_classes.count() == 2 and tasks == [1, 1]
+
+
 def test_the_gain_of_an_exchange_is_the_change_in_likelihood():
     pairs = np.random.default_rng(1).integers(0, 6, (9, 9))
     class_of = np.arange(9) % 3

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from loanloom.llm.tallies import added_up, as_tallies, each_tally, from_tallies
+from loanloom.llm.tallies import added_up, as_tallies, each_tally, from_tallies, summed
 from loanloom.llm.transport import as_varints, from_varints
 from loanloom.llm.word_classes import PAIRS_PER_SHARD, PairCells
 
@@ -26,6 +26,13 @@ def test_the_largest_cells_and_counts_come_back(size):
     assert [part.tolist() for part in found] == [cells.tolist(), counts.tolist()]
 
 
+@pytest.mark.parametrize("bits", [2, 52, 53, 54, 62])
+def test_counts_are_summed_however_far_apart_their_cells_lie(bits):
+    low, high = 2**62 - 2**bits, 2**62 - 1
+    found = summed(np.array([high, low, high, low + 1, low]), np.array([1023, 1, 1023, 5, 2]))
+    assert [part.tolist() for part in found] == [[low, low + 1, high], [3, 5, 2046]]
+
+
 def test_the_pairs_of_a_very_frequent_word_are_counted_in_even_shards(spark, monkeypatch):
     monkeypatch.setattr("loanloom.llm.texts.CHUNK_BYTES", 200)
     texts = np.random.default_rng(1).integers(0, 500, (6, 2000))
